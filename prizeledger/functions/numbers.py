@@ -3,42 +3,46 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from prizeledger.functions.text import trimmed
+from prizeledger.functions.text import SPACE
 from prizeledger.schemas import MONEY
 
-_NUMERAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_LIMIT = 1e18
 
-# Nearly all values look like this. They skip trimming and range checks, which halves the cost.
-_PLAIN_NUMERAL = r"\A\d{1,15}+(?:\.\d++)?+\z"
+# Nearly all values look like this. They are below the limit and need no further checks.
+_PLAIN = r"\A[+-]?\d{1,18}+(?:\.\d++)?+\z"
 
-_TOO_LARGE = 1e18
-_ROUNDS_TO_ZERO = 1e-11
+_ONE_WORD = rf"\A{SPACE}*+[-+.,\deE]++{SPACE}*+\z"
+_NOTATION = rf"\A{SPACE}*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE](?:-\d++|\+?0*\d{{1,4}}))?{SPACE}*+\z"
+
+# Exponents that a decimal cast would refuse, or spell out digit by digit, although the value is zero.
+_ZERO = rf"\A{SPACE}*+[+-]?(?:(?:0++\.?0*+|\.0++)[eE][+-]?\d++|(?:\d++\.?\d*+|\.\d++)[eE]-0*+\d{{5,}}+){SPACE}*+\z"
 
 
 def _numeral(text: Column) -> Column:
-    """The text without padding and commas if that is a number. A bare cast would accept ``12d``."""
-    return F.regexp_substr(F.replace(trimmed(text), F.lit(",")), F.lit(_NUMERAL))
+    """The text in a form that is safe to cast, or null. A bare cast would accept ``12d`` and ``NaN``."""
+    without_commas = F.replace(text, F.lit(","))
+    return (
+        F.when(text.rlike(_PLAIN), text)
+        .when(~text.rlike(_ONE_WORD), None)
+        .when(without_commas.rlike(_ZERO), "0")
+        .when(without_commas.rlike(_NOTATION), F.regexp_replace(without_commas, SPACE, ""))
+    )
 
 
 def parse_money(text: Column) -> Column:
     """Read an exact amount with ten decimals; null if it is unreadable or reaches 1e18.
 
-    Commas, a sign and an exponent are allowed. The magnitude is checked as a double first,
-    because a decimal cast would spell out an exponent such as ``1e-999999999``.
+    Padding, commas, a sign and an exponent are allowed.
     """
-    numeral = _numeral(text)
-    magnitude = F.abs(numeral.cast("double"))
-    return (
-        F.when(text.rlike(_PLAIN_NUMERAL), text.try_cast(MONEY))
-        .when(magnitude < _ROUNDS_TO_ZERO, F.lit(0).cast(MONEY))
-        .when(magnitude <= _TOO_LARGE, numeral.try_cast(MONEY))
-    )
+    return _numeral(text).try_cast(MONEY)
 
 
 def parse_number(text: Column) -> Column:
-    """Read a double wherever :func:`parse_money` reads an amount. It is never NaN or infinite."""
-    readable = parse_money(text).isNotNull()
-    return F.when(text.rlike(_PLAIN_NUMERAL), text.try_cast("double")).when(readable, _numeral(text).cast("double"))
+    """Read a double by the rules of :func:`parse_money`. It is never NaN or infinite."""
+    value = _numeral(text).cast("double")
+    # As a factor, the value is a common subexpression and gets a generated method of its own.
+    # Inlined for all columns of a finding, it makes a method too long for the JVM to compile.
+    return value * F.when((F.abs(value) < _LIMIT) | text.rlike(_PLAIN), 1)
 
 
 def ratio(part: Column, whole: Column) -> Column:

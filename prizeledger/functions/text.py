@@ -3,20 +3,32 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space and the four information separators. None lies above U+3000.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Unicode white space and the four information separators, and any other character.
+SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
+VISIBLE = SPACE.replace("[", "[^")
 
 UNKNOWN_SPONSOR = "Unknown"
 
 
-def trimmed(text: Column | str) -> Column:
+def trimmed(text: Column) -> Column:
     """Remove leading and trailing white space of any kind; Spark's ``trim`` knows only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s){VISIBLE}(?:.*{VISIBLE})?", 0)
 
 
-def cleaned(text: Column | str) -> Column:
+def cleaned(text: Column) -> Column:
     """Trim the text, and give null if nothing is left."""
-    return F.nullif(trimmed(text), F.lit(""))
+    is_trim = _starts_plainly(text) & _starts_plainly(F.substring(text, -1, 1))
+    return F.when(is_trim, text).when(text.rlike(VISIBLE), trimmed(text))
+
+
+def is_filled(text: Column) -> Column:
+    """Whether the text holds more than white space; null for null."""
+    return _starts_plainly(text) | text.rlike(VISIBLE)
+
+
+def _starts_plainly(text: Column) -> Column:
+    """True only if the first character is visible ASCII. This spares most values a regular expression."""
+    return text.between("!", "~")
 
 
 def sponsor_name(sponsor: Column | str) -> Column:

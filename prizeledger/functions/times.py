@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from prizeledger.functions.numbers import quotient
 
 _ISO_TIME = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?"
+_SLASHED_DATE = r"\A(\d\d?)/(\d\d?)/(\d{4})\z"
+_WORDED_DATE = r"\A([A-Za-z]+) (\d\d?), (\d{4})\z"
 
-# Dates without a clock, in the order in which they are tried.
-_DATE_FORMATS = ("MMM d, yyyy", "MMMM d, yyyy", "M/d/yyyy", "d/M/yyyy")
+_MONTH_NAMES = "january february march april may june july august september october november december".split()
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -20,12 +21,24 @@ def parse_time(text: Column | str) -> Column:
     """Read trimmed text as a timestamp without zone; null if it holds no complete, possible date.
 
     The first ISO date anywhere in the text wins, with its clock if it has one. An offset is
-    dropped, so that a contest stays on the day on which it was announced to start.
+    dropped, so that a contest stays on the day on which it was announced to start. Otherwise the
+    whole text is read like ``Feb 7, 2021``, ``February 7, 2021``, ``2/7/2021`` or, failing that,
+    ``13/02/2021``. These are rewritten to ISO, since Spark's format strings go through a time zone.
     """
-    iso = F.regexp_substr(text, F.lit(_ISO_TIME))
-    written = F.coalesce(*[F.try_to_date(text, date_format) for date_format in _DATE_FORMATS])
-    without_year_zero = F.regexp_replace(F.coalesce(iso, written.cast("string")), r"\A0000.*", "")
-    return without_year_zero.try_cast("timestamp_ntz")
+
+    def rewritten(shape: str, as_iso: Column | str) -> Column:
+        return F.regexp_replace(F.regexp_extract(text, shape, 0), F.lit(shape), F.lit(as_iso))
+
+    templates = {name[:size]: f"$3-{month}-$2" for month, name in enumerate(_MONTH_NAMES, 1) for size in (3, None)}
+    by_month_name = F.map_from_arrays(F.lit(list(templates)), F.lit(list(templates.values())))
+    readings = [
+        F.regexp_extract(text, _ISO_TIME, 0),
+        rewritten(_WORDED_DATE, by_month_name[F.lower(F.substring_index(text, " ", 1))]),
+        rewritten(_SLASHED_DATE, "$3-$1-$2"),
+        rewritten(_SLASHED_DATE, "$3-$2-$1"),
+    ]
+    # Spark knows a year 0, but the calendar does not.
+    return F.coalesce(*[F.replace(reading, F.lit("0000-"), F.lit("?")).try_cast("timestamp_ntz") for reading in readings])
 
 
 def year_label(time: Column) -> Column:

@@ -28,14 +28,8 @@ DEFAULT_SOURCE = "official contest site exports"
 
 AGGREGATES = {"contest_results": results.contest_results, "leaderboard_snapshots": results.leaderboard}
 
-# Each file is sorted by the column that readers look rows up by, so that they can skip most of it.
-_LOOKUP_COLUMNS = {
-    "contests": "contestid",
-    "findings": "handle",
-    "contest_results": "handle_norm",
-    "leaderboard_snapshots": "handle_norm",
-    "import_meta": "key",
-}
+# Bloom filters let a lookup of one handle or contest skip the row groups that lack it.
+_LOOKUP_OPTIONS = {f"parquet.bloom.filter.enabled#{column}": "true" for column in ("contest", "handle", "handle_norm")}
 
 _USD_COLUMNS = {"findings": "awardusd", "contest_results": "prize_money_usd", "leaderboard_snapshots": "prize_money_usd"}
 
@@ -117,7 +111,7 @@ def store_tables(version: Version, tables: dict[str, Callable[[], DataFrame]], s
     def store(name: str) -> None:
         rows = tables[name]()
         schema = StructType([*rows.select(*scope).schema, *SNAPSHOT_TABLES[name]])
-        version.write(name, conform(rows, schema).sortWithinPartitions(*scope, _LOOKUP_COLUMNS[name]))
+        version.write(name, conform(rows, schema), **_LOOKUP_OPTIONS)
         log.info("Wrote %s", version.path(name))
 
     run_together(version.spark, [partial(store, name) for name in tables])

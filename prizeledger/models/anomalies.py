@@ -72,13 +72,13 @@ def _median(value: Column) -> Column:
 def _fit(awards: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Median polish: rough weights give the contests' levels, and those give the final weights and spreads."""
     log_usd, quartiles = F.col("log_usd"), F.col("quartiles")
-    rough = awards.groupBy(*_KIND).agg(_median(log_usd).alias("weight"))
+    rough = materialize(awards.groupBy(*_KIND).agg(_median(log_usd).alias("weight")))
     levels = materialize(
         lookup(awards, rough, _KIND)
         .groupBy("contest")
         .agg(_median(log_usd - F.col("weight")).alias("level"), F.count(log_usd).alias("paid_in_contest"))
     )
-    kinds = (
+    kinds = materialize(
         lookup(awards, levels, "contest")
         .groupBy(*_KIND)
         .agg(

@@ -6,37 +6,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.functions.numbers import parse_money, parse_number
-from prizeledger.functions.text import cleaned, trimmed
+from prizeledger.functions.text import cleaned, is_filled
 from prizeledger.schemas import CONTEST_COLUMNS, FINDING_COLUMNS, MONEY_COLUMNS, SCORE_COLUMNS
+from prizeledger.session import built_once
 
 
 class DuplicateContestError(ValueError):
     """An export lists a contest id more than once, which would multiply that contest's awards."""
 
 
+@built_once
+def _contest_values() -> dict[str, Column]:
+    values = {name: cleaned(F.col(name)) for name in CONTEST_COLUMNS}
+    return values | {"hide": F.coalesce(values["hide"], F.lit(""))}
+
+
+@built_once
+def _finding_values() -> dict[str, Column]:
+    readers = dict.fromkeys(SCORE_COLUMNS, parse_number) | dict.fromkeys(MONEY_COLUMNS, parse_money)
+    return {name: readers.get(name, cleaned)(F.col(name)) for name in FINDING_COLUMNS}
+
+
 def clean_contest_values(raw: DataFrame) -> DataFrame:
     """Trim every value of every row. Blanks become null, but a blank ``hide`` is ``''``."""
-    values = {name: cleaned(name) for name in CONTEST_COLUMNS}
-    values["hide"] = F.coalesce(trimmed("hide"), F.lit(""))
-    return raw.withColumns(values)
+    return raw.withColumns(_contest_values())
 
 
 def clean_contests(raw: DataFrame) -> DataFrame:
     """Clean the contests that have an id. Times and amounts stay text, and hidden contests stay."""
-    return clean_contest_values(raw.where(trimmed("contestid") != ""))
+    return clean_contest_values(raw.where(is_filled(F.col("contestid"))))
 
 
 def clean_finding_values(raw: DataFrame) -> DataFrame:
     """Trim the text and read the numbers of every row. Blank and unreadable values become null."""
-    values = {name: cleaned(name) for name in FINDING_COLUMNS}
-    values |= {name: parse_number(F.col(name)) for name in SCORE_COLUMNS}
-    values |= {name: parse_money(F.col(name)) for name in MONEY_COLUMNS}
-    return raw.withColumns(values)
+    return raw.withColumns(_finding_values())
 
 
 def names_contest_and_handle() -> Column:
     """True for a raw finding that says who was paid in which contest; otherwise false or null."""
-    return (trimmed("contest") != "") & (trimmed("handle") != "")
+    return is_filled(F.col("contest")) & is_filled(F.col("handle"))
 
 
 def clean_findings(raw: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """The derived columns that analyses use, added to clean contests and clean findings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.functions import times
 from prizeledger.functions.categories import severity
 from prizeledger.functions.money import prize_pool
 from prizeledger.functions.text import repo_slug
+from prizeledger.session import built_once
 
 DEFAULT_COIN = "USD"
 
@@ -14,48 +15,60 @@ DEFAULT_COIN = "USD"
 DEFAULT_REPO_HOME = "git.example.org/audit-org"
 
 
+@built_once
+def _periods() -> dict[str, Column]:
+    start = F.col("contest_start")
+    return {
+        "start_date": start.cast("date"),
+        "year": times.year_label(start),
+        "month": times.month_label(start),
+        "week": times.week_label(start),
+        "month_index": times.month_index(start),
+    }
+
+
+@built_once
+def _contest_facts(repo_home: str) -> dict[str, Column]:
+    return {
+        "contest_start": times.parse_time("start_time"),
+        "end_date": times.parse_time("end_time").cast("date"),
+        "prize_pool_usd": prize_pool("amount"),
+        "repo_slug": repo_slug("repo", repo_home),
+    }
+
+
+@built_once
+def _award_facts() -> dict[str, Column]:
+    return {
+        "handle_norm": F.lower("handle"),
+        "severity": severity("finding"),
+        "award_usd": F.coalesce("awardusd", F.lit(0)),
+        "award_native": F.coalesce("award", F.lit(0)),
+        "award_coin": F.coalesce("awardcoin", F.lit(DEFAULT_COIN)),
+    }
+
+
 def add_periods(rows: DataFrame) -> DataFrame:
     """Add the ``start_date``, ``year``, ``month``, ``week`` and ``month_index`` of ``contest_start``."""
-    start = F.col("contest_start")
-    return rows.withColumns(
-        {
-            "start_date": start.cast("date"),
-            "year": times.year_label(start),
-            "month": times.month_label(start),
-            "week": times.week_label(start),
-            "month_index": times.month_index(start),
-        }
-    )
+    return rows.withColumns(_periods())
 
 
 def describe_contests(contests: DataFrame, repo_home: str = DEFAULT_REPO_HOME) -> DataFrame:
-    """Read times, prize pool and repository name from clean contests, and name the key ``contest``.
+    """Add ``contest_start`` with its periods, ``end_date``, ``prize_pool_usd`` and ``repo_slug`` to clean contests.
 
-    This runs before any join, so that free text is read once per contest, not once per award.
+    Id, title and sponsor become ``contest``, ``contest_title`` and ``contest_sponsor``. This runs
+    before any join, so that free text is read once per contest, not once per award.
     """
-    described = contests.withColumns(
-        {
-            "contest_start": times.parse_time("start_time"),
-            "end_date": times.parse_time("end_time").cast("date"),
-            "prize_pool_usd": prize_pool("amount"),
-            "repo_slug": repo_slug("repo", repo_home),
-        }
-    )
     names = {"contestid": "contest", "title": "contest_title", "sponsor": "contest_sponsor"}
-    return add_periods(described).withColumnsRenamed(names)
+    return add_periods(contests.withColumns(_contest_facts(repo_home))).withColumnsRenamed(names)
 
 
 def classify_awards(findings: DataFrame) -> DataFrame:
-    """Add to clean findings the lower-case handle, the severity, and amounts and coin with defaults."""
-    return findings.withColumns(
-        {
-            "handle_norm": F.lower("handle"),
-            "severity": severity("finding"),
-            "award_usd": F.coalesce("awardusd", F.lit(0)),
-            "award_native": F.coalesce("award", F.lit(0)),
-            "award_coin": F.coalesce("awardcoin", F.lit(DEFAULT_COIN)),
-        }
-    )
+    """Add to clean findings ``handle_norm``, ``severity``, and ``award_usd``, ``award_native`` and ``award_coin``.
+
+    None of them is null: missing amounts are 0 and a missing coin is the dollar.
+    """
+    return findings.withColumns(_award_facts())
 
 
 def add_severity_flags(awards: DataFrame) -> DataFrame:

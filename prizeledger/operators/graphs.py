@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.operators.joins import lookup
-from prizeledger.session import materialize
+from prizeledger.session import checkpoint, materialize
 
 # One number per node is broadcast up to this many nodes, which is some tens of megabytes.
 BROADCAST_NODES = 500_000
@@ -34,7 +34,7 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
     for done in range(1, times + 1):
         state = step(state)
         if done % _STEPS_PER_CHECKPOINT == 0:
-            state = materialize(state)
+            state = checkpoint(state)
     return state
 
 

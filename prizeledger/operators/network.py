@@ -94,14 +94,14 @@ def co_finder_groups(graph: FinderGraph, min_shared: int = 3, min_percent: int =
     return lookup(members, teams, "team").select("handle_norm", "group_id", "group_size", "links")
 
 
-def neighbour_counts(finds: DataFrame, large_crowd: int = LARGE_CROWD) -> DataFrame:
+def neighbour_counts(finds: DataFrame) -> DataFrame:
     """For each ``handle_id``, the number of ``neighbours``: other handles with which it shares an issue.
 
     Handles that stand in the same large crowds form a class, and whole classes are counted as
-    neighbours of one another. Small crowds add at most ``large_crowd`` candidates per find, which
+    neighbours of one another. Small crowds add at most :data:`LARGE_CROWD` candidates per find, which
     count unless their class has been counted already.
     """
-    in_large = finds.where(F.col("crowd") > large_crowd).select("handle_id", "issue_id")
+    in_large = finds.where(F.col("crowd") > LARGE_CROWD).select("handle_id", "issue_id")
     classes = twin_classes(in_large)
     class_finds = lookup(in_large, classes.where(F.col("handle_id") == F.col("class_id")), "handle_id")
     touching = materialize(
@@ -115,7 +115,7 @@ def neighbour_counts(finds: DataFrame, large_crowd: int = LARGE_CROWD) -> DataFr
     reach = touching.groupBy("class_id").agg((F.sum("class_size") - 1).alias("count"))
     through_large = lookup(classes, reach, "class_id")
 
-    in_small = lookup(finds.where(F.col("crowd") <= large_crowd), classes, "handle_id", "left").select(
+    in_small = lookup(finds.where(F.col("crowd") <= LARGE_CROWD), classes, "handle_id", "left").select(
         "issue_id", "handle_id", "class_id"
     )
     through_small = lookup(
@@ -166,11 +166,11 @@ def page_rank(finds: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return iterate(handles.select("handle_id", F.lit(even_score).alias("score")), step, iterations)
 
 
-def handle_centrality(graph: FinderGraph, iterations: int = 20, large_crowd: int = LARGE_CROWD) -> DataFrame:
+def handle_centrality(graph: FinderGraph, iterations: int = 20) -> DataFrame:
     """The number of neighbours and the PageRank score of every handle that shares an issue."""
     neighbours, scores = run_together(
         graph.finds.sparkSession,
-        [lambda: materialize(neighbour_counts(graph.finds, large_crowd)), lambda: page_rank(graph.finds, iterations)],
+        [lambda: materialize(neighbour_counts(graph.finds)), lambda: page_rank(graph.finds, iterations)],
     )
     named = graph.handles.join(neighbours, "handle_id").join(scores, "handle_id")
     return named.select("handle_norm", "neighbours", "score")

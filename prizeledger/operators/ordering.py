@@ -54,8 +54,8 @@ def positions(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFram
             F.sum("_rows").over(group).alias("group_size"),
         )
     )
-    # Without groups there is one row for each partition.
-    parts = parts if by else F.broadcast(parts)
+    # Without groups there is one row per partition. With groups, the stored size decides on a broadcast.
+    parts = materialize(parts) if by else F.broadcast(parts)
     return (
         lookup(placed, parts, [*by, "_part"])
         .withColumn("position", F.col("_place") + F.col("_shift"))
@@ -103,9 +103,10 @@ def _running_total(
     carried = _running_total(totals, block, F.col("_total"), "_through", by, block_bits[1:]).select(
         *by, block, (F.col("_through") - F.col("_total")).alias("_carried")
     )
+    # The window has partitioned the rows by block already, so this join moves only the blocks' totals.
     return (
         rows.withColumn(name, within(*by, block))
-        .join(carried, [*by, block])
+        .join(carried.hint("merge"), [*by, block])
         .withColumn(name, F.col(name) + F.col("_carried"))
         .drop(block, "_carried")
     )

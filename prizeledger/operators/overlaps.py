@@ -69,9 +69,10 @@ def twin_classes(finds: DataFrame) -> DataFrame:
     return materialize(lookup(prints, classes, alike).select("handle_id", "class_id", "class_size"))
 
 
-def meet_on_issue(left: DataFrame, right: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+def meet_on_issue(left: DataFrame, right: DataFrame) -> DataFrame:
     """Join two tables on ``issue_id``, cutting an issue with many ``left`` rows into tiles for separate tasks."""
-    crowded = left.groupBy("issue_id").agg(quotient_up(F.count("*"), tile_size).alias("tiles")).where("tiles > 1")
+    per_issue = left.groupBy("issue_id").agg(quotient_up(F.count("*"), TILE_SIZE).alias("tiles"))
+    crowded = materialize(per_issue.where(F.col("tiles") > 1))
     tiles = F.coalesce("tiles", F.lit(1))
     in_one_tile = lookup(left, crowded, "issue_id", "left").withColumn("tile", F.pmod(F.xxhash64(*left.columns), tiles))
     in_every_tile = lookup(right, crowded, "issue_id", "left").withColumn(
@@ -80,7 +81,7 @@ def meet_on_issue(left: DataFrame, right: DataFrame, tile_size: int = TILE_SIZE)
     return in_one_tile.drop("tiles").join(in_every_tile.drop("tiles"), ["issue_id", "tile"]).drop("tile")
 
 
-def overlapping_pairs(finds: DataFrame, rule: OverlapRule, tile_size: int = TILE_SIZE) -> DataFrame:
+def overlapping_pairs(finds: DataFrame, rule: OverlapRule) -> DataFrame:
     """All pairs that meet ``rule``: ``a``, ``b``, ``issues_a``, ``issues_b``, ``shared_issues``, ``shared_contests``.
 
     A handle that must share ``k`` issues holds back up to ``k - 1`` of its most crowded ones: any
@@ -106,8 +107,8 @@ def overlapping_pairs(finds: DataFrame, rule: OverlapRule, tile_size: int = TILE
     required = rule.required(smaller, larger)
     # Below the lower cut the join finds every shared issue. All others are held back by that cut's owner.
     a_owns_cut = F.col("cut_a") <= F.col("cut_b")
-    met = (
-        meet_on_issue(side("a"), side("b").drop("contest"), tile_size)
+    met = materialize(
+        meet_on_issue(side("a"), side("b").drop("contest"))
         .where(((smaller < larger) | ((smaller == larger) & (F.col("a") < F.col("b")))) & (smaller >= required))
         .withColumns({"a_owns_cut": a_owns_cut, "held": F.when(a_owns_cut, F.col("held_a")).otherwise(F.col("held_b"))})
         .groupBy(*pair, "a_owns_cut", "held", "contest")

@@ -42,8 +42,8 @@ def population_funnel(raw_findings: DataFrame, contests: DataFrame, min_year: in
         ),
     )
     rows = raw_findings.select(
-        cleaned("contest").alias("contest"),
-        F.lower(cleaned("handle")).alias("handle_norm"),
+        cleaned(F.col("contest")).alias("contest"),
+        F.lower(cleaned(F.col("handle"))).alias("handle_norm"),
         parse_money(F.col("awardusd")).alias("usd"),
     )
     is_kept = F.col("contest").isNotNull() & F.col("handle_norm").isNotNull()
@@ -84,12 +84,12 @@ def flagged_findings(raw_findings: DataFrame, contests: DataFrame, min_year: int
     listed = contests.select(F.col("contest").alias("key"), _reasons(contest_faults).alias("of_contest"))
     key = F.col("key")
     reasons = F.concat(
-        _reasons({"blank_contest": key.isNull(), "blank_handle": cleaned("handle").isNull()}),
+        _reasons({"blank_contest": key.isNull(), "blank_handle": cleaned(F.col("handle")).isNull()}),
         F.coalesce("of_contest", _reasons({"orphan": key.isNotNull()})),
         _reasons({"no_usd": parse_money(F.col("awardusd")).isNull()}),
     )
     return (
-        lookup(raw_findings.withColumn("key", cleaned("contest")), listed, "key", "left")
+        lookup(raw_findings.withColumn("key", cleaned(F.col("contest"))), listed, "key", "left")
         .select(*raw_findings.columns, F.array_compact(reasons).alias("reasons"))
         .where(F.array_size("reasons") > 0)
     )
@@ -109,7 +109,7 @@ def _profile(table: str, raw: DataFrame, columns: Sequence[str], typed: Sequence
     value, cells = F.col("value"), F.col("cells")
     values = (
         raw.unpivot([], list(columns), "column_name", "raw")
-        .withColumn("value", cleaned("raw"))
+        .withColumn("value", cleaned(F.col("raw")))
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("cells"), F.count_if(value != F.col("raw")).alias("padded"))
     )

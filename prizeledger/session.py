@@ -5,9 +5,10 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,6 +19,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -30,6 +35,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Reuse the column expressions that a function builds; each node of one costs a call into the JVM."""
+
+    @lru_cache(maxsize=8)
+    def build_in(_context: SparkContext, *arguments: object) -> Result:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: build_in(SparkContext.getOrCreate(), *arguments))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
@@ -50,7 +65,19 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, a table is read column by column and has a true size, from which Spark
+    decides whether to broadcast it before it shuffles the other side of a join.
+    """
+    spark = rows.sparkSession
+    path = work_dir(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of a loop's state. Spark can clean a checkpoint up once the loop has moved on."""
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
 
@@ -72,19 +99,3 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
-
-
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and put the earlier values back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

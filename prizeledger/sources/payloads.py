@@ -34,27 +34,26 @@ def decode_files(files: DataFrame, kind: str) -> DataFrame:
     names = F.col("names")
     # If a header repeats a name, its last cell counts.
     places = [F.array_size(names) - F.nullif(F.array_position(F.reverse(names), name), F.lit(0)) for name in headers]
+    values = [
+        F.nullif(F.get("cells", F.col("places")[i]), F.lit("")).alias(name.lower()) for i, name in enumerate(headers)
+    ]
     return (
         files.where(F.col("kind") == kind)
         .select(*identity, F.make_valid_utf8(F.col("payload").cast("string")).alias("text"))
         .select(*identity, F.regexp_extract_all(without_mark, F.lit(rf"\G{_RECORD}")).alias("records"))
-        .withColumn("names", F.transform(_cells(F.get("records", 0)), _unquoted))
+        .withColumn("names", _cells(F.get("records", 0)))
         .withColumn("places", F.array(*places).cast("array<int>"))
         .select(*identity, "places", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("cells", _cells(F.col("record")))
-        .withColumns({name.lower(): F.get("cells", F.col("places")[i]) for i, name in enumerate(headers)})
-        .select(
-            *identity,
-            "record_no",
-            *[F.nullif(_unquoted(F.col(name.lower())), F.lit("")).alias(name.lower()) for name in headers],
-        )
+        # Later filters cannot be pushed through a generator, so they do not split the record again.
+        .withColumn("cells", F.explode(F.array(_cells(F.col("record")))))
+        .select(*identity, "record_no", *values)
     )
 
 
 def _cells(record: Column) -> Column:
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"))
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"))
+    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
 
 
 def _unquoted(cell: Column) -> Column:

@@ -41,9 +41,9 @@ class Version:
         """Where one of this version's tables lies."""
         return f"{self.folder}/{table}"
 
-    def write(self, table: str, rows: DataFrame) -> None:
+    def write(self, table: str, rows: DataFrame, **options: str) -> None:
         """Store a table as Parquet."""
-        rows.write.parquet(self.path(table))
+        rows.write.options(**options).parquet(self.path(table))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Store several tables at the same time."""
@@ -57,16 +57,23 @@ class Version:
 
 def versions(spark: SparkSession, root: str) -> Iterator[Version]:
     """The complete versions under ``root``, newest first. Of two with the same number, one counts."""
-    system, path = _open(spark, root)
-    names = [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
     last_number = None
-    for match in filter(None, map(_FOLDER_NAME.fullmatch, sorted(names, reverse=True))):
-        version = Version(spark, f"{root}/{match[0]}", int(match["number"]), match["kind"] == "full")
-        if version.number != last_number and system.exists(_open(spark, version.path(_MARKER))[1]):
+    for version in _attempts(spark, root):
+        system, marker = _open(spark, version.path(_MARKER))
+        if version.number != last_number and system.exists(marker):
             last_number = version.number
             yield version
 
 
+def superseded(spark: SparkSession, root: str) -> list[str]:
+    """The folders, complete or not, that the latest full version makes obsolete.
+
+    The library deletes nothing. These may be removed once no query is reading them any more.
+    """
+    base = next((version for version in versions(spark, root) if version.full), None)
+    return [old.folder for old in _attempts(spark, root) if base and old.number <= base.number and old != base]
+
+
 def latest_version(spark: SparkSession, root: str) -> Version:
     """The version that readers should use; raises :class:`NotPublishedError` if there is none."""
     for version in versions(spark, root):
@@ -101,6 +108,13 @@ def provenance(spark: SparkSession, **entries: object) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(pairs))
 
 
+def _attempts(spark: SparkSession, root: str) -> Iterator[Version]:
+    system, path = _open(spark, root)
+    names = [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
+    for match in filter(None, map(_FOLDER_NAME.fullmatch, sorted(names, reverse=True))):
+        yield Version(spark, f"{root}/{match[0]}", int(match["number"]), match["kind"] == "full")
+
+
 def _open(spark: SparkSession, location: str):
     """Hadoop's file system and path for a location, so that every store that Spark can write to works."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
