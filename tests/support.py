@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -107,7 +108,24 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
     assert len(actual) == len(expected)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside a ``with`` block."""
+    earlier = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
-    """Run a query and return the physical plan that it ended up with."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    """Run a query and return the plan that adaptive execution ended up with."""
+    rows.toArrow()
+    return physical_plan(rows).split("== Initial Plan ==")[0]
