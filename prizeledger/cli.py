@@ -22,12 +22,12 @@ from prizeledger.plans.catalog import all_queries
 from prizeledger.session import build_session
 from prizeledger.sources.csv_files import read_contest_export, read_finding_export
 from prizeledger.sources.snapshot import Snapshot
-from prizeledger.sources.versions import NotPublishedError, superseded
+from prizeledger.sources.versions import NotPublishedError, latest_version, superseded
 from prizeledger.streaming.award_feed import AwardBursts, AwardIngest, DailyAwards
 from prizeledger.streaming.contest_feed import ContestUpsert
 from prizeledger.streaming.job import StreamingJob, read_landing
 from prizeledger.streaming.sponsors import SponsorPayouts, both_feeds
-from prizeledger.streaming.standings import RunningCareers, RunningLeaderboard, RunningMonthlyTrend
+from prizeledger.streaming.standings import MAX_BATCH_BYTES, RunningCareers, RunningLeaderboard, RunningMonthlyTrend
 
 _STANDINGS = {"leaderboard": RunningLeaderboard, "monthly-trend": RunningMonthlyTrend, "careers": RunningCareers}
 
@@ -40,7 +40,8 @@ _ARGUMENTS = {
     "landing": {"help": "the folder in which the stream's Parquet files land"},
     "contest_landing": {"help": "the folder in which the contest feed lands"},
     "award_landing": {"help": "the folder in which the award feed lands"},
-    "table": {"choices": _STANDINGS},
+    "aggregate": {"choices": _STANDINGS},
+    "table": {"help": "the name of a stored table, report section or dashboard view"},
     "handle": {"help": "a handle, spelled as in the export"},
     "statement": {"help": "Spark SQL over the snapshot's five tables"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of those that the command 'list' prints"},
@@ -57,7 +58,7 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
     "--save": {"help": "write the whole result as Parquet to this new folder instead of printing it"},
     "--every": {"help": "keep running with a batch this often, as in '5 minutes'; by default, catch up and stop"},
-    "--max-files": {"type": int, "help": "the most files in one batch"},
+    "--batch-bytes": {"type": int, "default": MAX_BATCH_BYTES, "help": "the most input in one batch"},
 }
 
 
@@ -116,6 +117,11 @@ def _sketch(spark: SparkSession, args: Namespace) -> None:
     _deliver(side_tables.participants_from_sketches(spark, args.output).orderBy("grain", "period"), args)
 
 
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Show one table of a batch job's latest output."""
+    _deliver(latest_version(spark, args.output).read(args.table), args)
+
+
 def _handle(spark: SparkSession, args: Namespace) -> None:
     """Show one handle's first awards in the snapshot."""
     snapshot = Snapshot.open(spark, args.snapshot)
@@ -141,7 +147,7 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_standings(spark: SparkSession, args: Namespace) -> None:
     """Keep an aggregate current from a stream of raw findings and the snapshot's contests."""
-    job = _STANDINGS[args.table](Snapshot.open(spark, args.snapshot).table("contests"), args.output)
+    job = _STANDINGS[args.aggregate](Snapshot.open(spark, args.snapshot).table("contests"), args.output)
     _follow(job, _landing(spark, args, args.landing, schemas.RAW_FINDINGS), args)
 
 
@@ -175,14 +181,15 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "income": (_income, "snapshot output"),
     "dashboard": (_dashboard, "snapshot output --from --to --sponsor --handle --coin --top-n"),
     "sketch": (_sketch, "snapshot output --rows --save"),
+    "show": (_show, "output table --rows --save"),
     "handle": (_handle, "snapshot handle --rows"),
     "sql": (_sql, "snapshot statement --rows --save"),
     "query": (_query, "name data --rows --save"),
     "superseded": (_superseded, "output"),
-    "stream-standings": (_stream_standings, "table snapshot landing output --every --max-files"),
-    "stream-awards": (_stream_awards, "award_landing output --every --max-files"),
-    "stream-contests": (_stream_contests, "snapshot contest_landing output --every --max-files"),
-    "stream-sponsors": (_stream_sponsors, "snapshot contest_landing award_landing output --every --max-files"),
+    "stream-standings": (_stream_standings, "aggregate snapshot landing output --every --batch-bytes"),
+    "stream-awards": (_stream_awards, "award_landing output --every --batch-bytes"),
+    "stream-contests": (_stream_contests, "snapshot contest_landing output --every --batch-bytes"),
+    "stream-sponsors": (_stream_sponsors, "snapshot contest_landing award_landing output --every --batch-bytes"),
 }
 
 
@@ -194,7 +201,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def _landing(spark: SparkSession, args: Namespace, folder: str, schema: StructType) -> DataFrame:
-    return read_landing(spark, folder, schema, args.max_files)
+    return read_landing(spark, folder, schema, args.batch_bytes)
 
 
 def _follow(job: StreamingJob, stream: DataFrame, args: Namespace) -> None:

@@ -6,39 +6,43 @@ Contest times are wall-clock values. Nothing here depends on the session's time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from prizeledger.functions.numbers import quotient
+from prizeledger.functions.numbers import quotient, quotient_up
 
-_ISO_TIME = r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?"
-_SLASHED_DATE = r"\A(\d\d?)/(\d\d?)/(\d{4})\z"
-_WORDED_DATE = r"\A([A-Za-z]+) (\d\d?), (\d{4})\z"
+# The calendar has no year 0, although Spark would read one. Its dates match but capture nothing.
+_ISO_TIME = r"0000-\d\d-\d\d|(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?)"
+_WORDED_DATE = r"\A[A-Za-z]+ \d\d?, (?!0000)\d{4}\z"
+_SLASHED_DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
 
 _MONTH_NAMES = "january february march april may june july august september october november december".split()
 
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def parse_time(text: Column | str) -> Column:
+def parse_time(text: Column) -> Column:
     """Read trimmed text as a timestamp without zone; null if it holds no complete, possible date.
 
     The first ISO date anywhere in the text wins, with its clock if it has one. An offset is
     dropped, so that a contest stays on the day on which it was announced to start. Otherwise the
     whole text is read like ``Feb 7, 2021``, ``February 7, 2021``, ``2/7/2021`` or, failing that,
-    ``13/02/2021``. These are rewritten to ISO, since Spark's format strings go through a time zone.
+    ``13/02/2021``. These are rearranged to ISO, since Spark's format strings go through a time zone.
     """
 
-    def rewritten(shape: str, as_iso: Column | str) -> Column:
-        return F.regexp_replace(F.regexp_extract(text, shape, 0), F.lit(shape), F.lit(as_iso))
-
-    templates = {name[:size]: f"$3-{month}-$2" for month, name in enumerate(_MONTH_NAMES, 1) for size in (3, None)}
-    by_month_name = F.map_from_arrays(F.lit(list(templates)), F.lit(list(templates.values())))
-    readings = [
-        F.regexp_extract(text, _ISO_TIME, 0),
-        rewritten(_WORDED_DATE, by_month_name[F.lower(F.substring_index(text, " ", 1))]),
-        rewritten(_SLASHED_DATE, "$3-$1-$2"),
-        rewritten(_SLASHED_DATE, "$3-$2-$1"),
-    ]
-    # Spark knows a year 0, but the calendar does not.
-    return F.coalesce(*[F.replace(reading, F.lit("0000-"), F.lit("?")).try_cast("timestamp_ntz") for reading in readings])
+    def between(before: str, after: str, occurrence: int = 1) -> Column:
+        return F.substring_index(F.substring_index(text, after, occurrence), before, -1)
+
+    def as_iso(month: Column, day: Column) -> Column:
+        return F.concat_ws("-", F.substring(text, -4, 4), month, day)
+
+    spellings = [spelling for name in _MONTH_NAMES for spelling in (name[:3], name)]
+    named_month = quotient_up(F.array_position(F.lit(spellings), F.lower(F.substring_index(text, " ", 1))), 2)
+    first, second = between("/", "/"), between("/", "/", 2)
+    slashed = F.when(first.try_cast("int") <= 12, as_iso(first, second)).otherwise(as_iso(second, first))
+    return (
+        F.when(text.rlike(_WORDED_DATE), as_iso(named_month, between(" ", ",")))
+        .when(text.rlike(_SLASHED_DATE), slashed)
+        .otherwise(F.regexp_extract(text, _ISO_TIME, 1))
+        .try_cast("timestamp_ntz")
+    )
 
 
 def year_label(time: Column) -> Column:

@@ -41,14 +41,15 @@ def publish_downloads(
     contests = materialize(clean_contests(decode_files(fetched, "contests")))
     statuses = materialize(_statuses(files, contests))
     sound = statuses.where(F.col("status") == "published")
+    sound_files = lookup(fetched, sound, _SCOPE, "left_semi")
 
     def findings() -> DataFrame:
-        records = decode_files(lookup(fetched, sound, _SCOPE, "left_semi"), "findings").where(names_contest_and_handle())
+        records = decode_files(sound_files, "findings").where(names_contest_and_handle())
         numbered = positions(records, ["file_id", "record_no"], by=_SCOPE).withColumnRenamed("position", "id")
         return clean_finding_values(numbered)
 
     def import_meta() -> DataFrame:
-        return _provenance(lookup(fetched, sound, _SCOPE, "left_semi"), min_year)
+        return _provenance(sound_files, min_year)
 
     with publish(files.sparkSession, root) as version:
         base = {"contests": lambda: lookup(contests, sound, _SCOPE, "left_semi"), "findings": findings}

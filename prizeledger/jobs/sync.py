@@ -31,7 +31,7 @@ AGGREGATES = {"contest_results": results.contest_results, "leaderboard_snapshots
 # Bloom filters let a lookup of one handle or contest skip the row groups that lack it.
 _LOOKUP_OPTIONS = {f"parquet.bloom.filter.enabled#{column}": "true" for column in ("contest", "handle", "handle_norm")}
 
-_USD_COLUMNS = {"findings": "awardusd", "contest_results": "prize_money_usd", "leaderboard_snapshots": "prize_money_usd"}
+_USD_COLUMNS = {"findings": "awardusd", **dict.fromkeys(AGGREGATES, "prize_money_usd")}
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,8 @@ def sync_exports(
     multiline: bool = True,
 ) -> Snapshot:
     """Publish a snapshot at ``root`` from two CSV exports, each a file or a folder of files."""
-    contests, findings = run_together(
-        spark,
-        [partial(read_contest_export, spark, contests_csv), partial(read_finding_export, spark, findings_csv, multiline)],
-    )
+    contests = read_contest_export(spark, contests_csv)
+    findings = read_finding_export(spark, findings_csv, multiline)
     return publish_snapshot(contests, findings, root, Origin(contests_csv, findings_csv), min_year, repo_home)
 
 

@@ -77,7 +77,8 @@ def _spelled_alike(handles: DataFrame) -> DataFrame:
     """Link every handle to one handle with the same skeleton, which connects them all without pairing them."""
     named = handles.select(F.col("node").alias("a"), _skeleton(F.col("handle_norm")).alias("skeleton")).dropna()
     hubs = named.groupBy("skeleton").agg(F.min("a").alias("b"), F.count("*").alias("alike")).where(F.col("alike") > 1)
-    return lookup(named, hubs, "skeleton").where(F.col("a") != F.col("b")).select("a", "b", F.lit("spelling").alias("evidence"))
+    links = lookup(named, hubs, "skeleton").where(F.col("a") != F.col("b"))
+    return links.select("a", "b", F.lit("spelling").alias("evidence"))
 
 
 def _renamed(awards: DataFrame, handles: DataFrame) -> DataFrame:
@@ -100,7 +101,9 @@ def _renamed(awards: DataFrame, handles: DataFrame) -> DataFrame:
         .groupBy("old", "new")
         .agg(F.count("*").alias("moves"))
     )
-    vanished = handles.where(F.col("awards") == 0).select(F.col("handle_norm").alias("old"), F.col("node").alias("a"), "prior_awards")
+    vanished = handles.where(F.col("awards") == 0).select(
+        F.col("handle_norm").alias("old"), F.col("node").alias("a"), "prior_awards"
+    )
     successors = handles.select(F.col("handle_norm").alias("new"), F.col("node").alias("b"))
     return (
         lookup(lookup(moves, vanished, "old"), successors, "new")

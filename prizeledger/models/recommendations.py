@@ -15,9 +15,8 @@ def sponsor_recommendations(dated: DataFrame, n: int = 5) -> DataFrame:
     Auditors keep to their leagues. A sponsor's score is its share of each league's entries, weighted
     by how often the handle entered that league, plus once its share of all entries.
     """
-    entries = materialize(
-        dated.select("handle_norm", "contest", "month_index", F.col("contest_sponsor").alias("sponsor"), "league").distinct()
-    )
+    sponsor = F.col("contest_sponsor").alias("sponsor")
+    entries = materialize(dated.select("handle_norm", "contest", "month_index", sponsor, "league").distinct())
     history = entries.where((F.col("month_index") < first_test_month(entries)) & F.col("sponsor").isNotNull())
     # Every entry counts in its own league, which may be blank, and in the null league that stands for all.
     in_leagues = history.withColumn("league", F.explode(F.array(F.coalesce(F.lower("league"), F.lit("")), F.lit(None))))
@@ -26,8 +25,9 @@ def sponsor_recommendations(dated: DataFrame, n: int = 5) -> DataFrame:
     charts = positions(popularity, [F.desc("entries"), "sponsor"], by=["league"])
     league_sizes = charts.groupBy("league").agg(F.sum("entries").alias("league_entries"))
     tastes = in_leagues.groupBy("handle_norm", "league").agg(F.greatest(F.count("league"), F.lit(1)).alias("taste"))
+    known = history.select("handle_norm", "sponsor").distinct()
     # Reading this far down a chart is sure to meet n sponsors that are new to the handle, or all there are.
-    depths = history.groupBy("handle_norm").agg((F.count_distinct("sponsor") + n).alias("depth"))
+    depths = known.groupBy("handle_norm").agg((F.count("*") + n).alias("depth"))
 
     readers = lookup(lookup(tastes, depths, "handle_norm"), league_sizes, "league").withColumn(
         "tier", F.explode(F.sequence(F.lit(1), _tier(F.col("depth"))))
@@ -38,8 +38,9 @@ def sponsor_recommendations(dated: DataFrame, n: int = 5) -> DataFrame:
         .groupBy("handle_norm", "sponsor")
         .agg(F.round(F.sum(F.col("entries") / F.col("league_entries") * F.col("taste")), 12).alias("score"))
     )
-    unknown = scores.join(history, ["handle_norm", "sponsor"], "left_anti")
-    return top_per_group(unknown, n, ["handle_norm"], [F.desc("score"), "sponsor"]).select("handle_norm", "position", "sponsor")
+    unknown = scores.join(known, known.columns, "left_anti")
+    best = top_per_group(unknown, n, ["handle_norm"], [F.desc("score"), "sponsor"])
+    return best.select("handle_norm", "position", "sponsor")
 
 
 def _tier(position: Column) -> Column:

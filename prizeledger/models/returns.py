@@ -24,11 +24,12 @@ def return_prediction(dated: DataFrame) -> DataFrame:
         )
     )
     test_start = first_test_month(months)
-    training = materialize(_as_of(months, test_start - TEST_MONTHS).withColumn("label", F.col("returned").cast("double")))
+    training = materialize(_as_of(months, test_start - TEST_MONTHS))
     handles = _as_of(months, test_start)
     examples, returns = training.agg(F.count("*"), F.count_if("returned")).first()
     if 0 < returns < examples:
-        model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(training)
+        labelled = training.withColumn("label", F.col("returned").cast("double"))
+        model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(labelled)
         handles = model.transform(handles).withColumn("probability", vector_to_array(F.col("probability"))[1])
     else:
         # With a single outcome there is nothing to tell apart, and the smoothed rate is the best guess.

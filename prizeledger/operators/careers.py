@@ -9,6 +9,7 @@ from prizeledger.functions.numbers import quotient, share_of_max
 from prizeledger.functions.times import month_index, month_label
 from prizeledger.operators.joins import lookup, with_overall
 from prizeledger.operators.ordering import top
+from prizeledger.session import materialize
 
 
 def career_measures() -> list[Column]:
@@ -103,7 +104,7 @@ def span_payout_segments(all_careers: DataFrame, highlighted: int = 10) -> DataF
 def span_payout_density(all_careers: DataFrame, span_bins: int = 20, payout_bins: int = 18) -> DataFrame:
     """Count handles on an even grid of span by payout, with payouts taken to the nearest thousand."""
     thousands = (F.bround("total_payout_usd", -3) / 1000).cast("decimal(28,0)")
-    points = all_careers.groupBy(F.col("span_months").alias("x"), thousands.alias("y")).count()
+    points = materialize(all_careers.groupBy(F.col("span_months").alias("x"), thousands.alias("y")).count())
 
     def bin_on(axis: str, bins: int) -> Column:
         value, lowest, highest = F.col(axis), F.col(f"{axis}_min"), F.col(f"{axis}_max")

@@ -1,14 +1,13 @@
-"""What changed from one export to the next, and from one message about a contest to the next."""
+"""What changed from one export to the next."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.functions.money import total
-from prizeledger.operators.cleaning import clean_contest_values, first_deliveries
 from prizeledger.operators.joins import stack
-from prizeledger.operators.ordering import positions, ranks
+from prizeledger.operators.ordering import ranks
 from prizeledger.schemas import CONTEST_COLUMNS
 
 
@@ -30,6 +29,22 @@ def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     )
 
 
+def contests_diff(prior_contests: DataFrame, contests: DataFrame) -> DataFrame:
+    """One row per value that differs between two tables of clean contests, and one per added or removed contest."""
+
+    def compare(name: str) -> Column:
+        old, new = F.col("old")[name], F.col("new")[name]
+        return F.struct(F.lit(name).alias("column_name"), old.alias("old_value"), new.alias("new_value"))
+
+    edited = F.col("action") == "update"
+    values = F.array(*[compare(name) for name in CONTEST_COLUMNS if name != "contestid"])
+    return (
+        row_changes(prior_contests, contests, ["contestid"])
+        .select("contestid", "action", F.inline_outer(F.when(edited, values)))
+        .where(~edited | ~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
+
+
 def findings_diff(prior_kept: DataFrame, kept: DataFrame) -> DataFrame:
     """The awards that were added, withdrawn or repriced.
 
@@ -69,31 +84,3 @@ def leaderboard_movement(prior_leaderboard: DataFrame, leaderboard: DataFrame) -
         )
         .withColumn("places_gained", F.col("old_rank") - F.col("new_rank"))
     )
-
-
-def contest_history(contest_feed: DataFrame) -> DataFrame:
-    """Each version of each contest in the raw feed, and from when to when it held.
-
-    A message opens a version if its cleaned values differ from those of the message published
-    before it. Neighbours are found by joining on position, not with a window per contest, so a
-    contest with a flood of messages is spread over many tasks.
-    """
-    shown = ["message_id", "title", "sponsor", "start_time", "amount"]
-    content = F.unhex(F.sha2(F.to_json(F.struct(*CONTEST_COLUMNS)), 256))
-    deliveries = clean_contest_values(contest_feed).select(
-        "contestid", *shown, "received_at", F.col("published_at").alias("valid_from"), content.alias("content")
-    )
-    messages = positions(
-        first_deliveries(deliveries).dropna(subset=["contestid", "valid_from"]),
-        ["valid_from", "message_id"],
-        by=["contestid"],
-    )
-    predecessors = messages.select("contestid", (F.col("position") + 1).alias("position"), "content")
-    openers = messages.join(predecessors, predecessors.columns, "left_anti").select("contestid", *shown, "valid_from")
-    versions = positions(openers, ["valid_from", "message_id"], by=["contestid"])
-    successors = versions.select(
-        "contestid", (F.col("position") - 1).alias("position"), F.col("valid_from").alias("valid_to")
-    )
-    return versions.join(successors, ["contestid", "position"], "left").select(
-        "contestid", F.col("position").cast("int").alias("version_no"), *shown, "valid_from", "valid_to"
-    )

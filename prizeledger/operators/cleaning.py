@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prizeledger.functions.evaluation import built_once
 from prizeledger.functions.numbers import parse_money, parse_number
 from prizeledger.functions.text import cleaned, is_filled
 from prizeledger.schemas import CONTEST_COLUMNS, FINDING_COLUMNS, MONEY_COLUMNS, SCORE_COLUMNS
-from prizeledger.session import built_once
 
 
 class DuplicateContestError(ValueError):
@@ -68,9 +68,3 @@ def require_unique_contests(contests: DataFrame) -> DataFrame:
         ids = ", ".join(repr(row.contestid) for row in examples)
         raise DuplicateContestError(f"The export repeats contest ids, among them {ids}.")
     return contests
-
-
-def first_deliveries(feed: DataFrame, key: Sequence[str] = ("message_id",)) -> DataFrame:
-    """Keep the earliest-received row of each message. Copies collapse before the shuffle."""
-    content = F.struct(*[name for name in feed.columns if name not in key])
-    return feed.groupBy(*key).agg(F.min_by(content, "received_at").alias("first")).select(*key, "first.*")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from prizeledger.functions import times
 from prizeledger.functions.categories import severity
+from prizeledger.functions.evaluation import built_once, computed_once
 from prizeledger.functions.money import prize_pool
 from prizeledger.functions.text import repo_slug
-from prizeledger.session import built_once
 
 DEFAULT_COIN = "USD"
 
@@ -30,8 +30,8 @@ def _periods() -> dict[str, Column]:
 @built_once
 def _contest_facts(repo_home: str) -> dict[str, Column]:
     return {
-        "contest_start": times.parse_time("start_time"),
-        "end_date": times.parse_time("end_time").cast("date"),
+        "contest_start": computed_once(times.parse_time(F.col("start_time"))),
+        "end_date": times.parse_time(F.col("end_time")).cast("date"),
         "prize_pool_usd": prize_pool("amount"),
         "repo_slug": repo_slug("repo", repo_home),
     }

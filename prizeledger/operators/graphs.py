@@ -11,7 +11,8 @@ from prizeledger.session import checkpoint, materialize
 # One number per node is broadcast up to this many nodes, which is some tens of megabytes.
 BROADCAST_NODES = 500_000
 
-_STEPS_PER_CHECKPOINT = 2
+# The steps between two checkpoints form one query, in which Spark shuffles the edges only once.
+_STEPS_PER_CHECKPOINT = 5
 
 
 def with_node_ids(nodes: DataFrame, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.functions.money import to_cents, total
+from prizeledger.functions.numbers import percent, ratio
 from prizeledger.operators.joins import stack
 
 ISSUE = ("contest", "finding")
@@ -44,21 +45,33 @@ def solo_findings(eligible: DataFrame) -> DataFrame:
     )
 
 
+def issue_crowding(dated: DataFrame) -> DataFrame:
+    """Per year and severity: how many handles report the same issue, and what one find is left to earn."""
+    issues = (
+        issue_awards(dated)
+        .groupBy("year", "severity", *ISSUE)
+        .agg(F.count_distinct("handle_norm").alias("finders"), F.sum("award_usd").alias("usd"))
+    )
+    return issues.groupBy("year", "severity").agg(
+        F.count("*").alias("issues"),
+        ratio(F.sum("finders"), F.count("*")).alias("finders_per_issue"),
+        F.max("finders").alias("most_finders"),
+        percent(F.count_if(F.col("finders") == 1), F.count("*")).alias("solo_pct"),
+        ratio(F.sum("usd"), F.sum("finders")).alias("usd_per_find"),
+    )
+
+
 def award_split_audit(kept: DataFrame) -> DataFrame:
     """The issues that pay a finder twice, declare the wrong number of finders or share points unevenly."""
     uneven = F.abs(F.col("slice") - F.try_divide("pie", "split")) > SLICE_TOLERANCE
-    claims = (
-        issue_awards(kept)
-        .groupBy(*ISSUE, "handle_norm", "split")
-        .agg(F.count("*").alias("rows"), F.count_if(uneven).alias("uneven"))
-    )
-    issues = claims.groupBy(*ISSUE).agg(
-        F.sum("rows").alias("award_rows"),
+    awards = issue_awards(kept)
+    issues = awards.groupBy(*ISSUE).agg(
+        F.count("*").alias("award_rows"),
         F.count_distinct("handle_norm").alias("finders"),
-        total(F.when(F.col("split").isNotNull(), F.col("rows"))).alias("declaring"),
-        F.sum("uneven").alias("wrong_slice_rows"),
+        F.count("split").alias("declaring"),
+        F.count_if(uneven).alias("wrong_slice_rows"),
     )
-    declared = issue_awards(kept).groupBy(*ISSUE, "split").agg(F.count("*").alias("right"))
+    declared = awards.groupBy(*ISSUE, "split").agg(F.count("*").alias("right"))
     return (
         issues.withColumn("split", F.col("finders").cast("double"))
         .join(declared, [*ISSUE, "split"], "left")

@@ -51,9 +51,8 @@ def similar_handles(graph: FinderGraph, min_issues: int = 5, min_percent: int =
     )
     pairs = overlapping_pairs(graph.finds.where(F.col("issues") >= min_issues), rule)
     shared = F.col("shared_issues")
-    return _name_pairs(pairs, graph.handles).select(
-        "handle_a", "handle_b", shared, ratio(shared, F.col("issues_a") + F.col("issues_b") - shared).alias("similarity")
-    )
+    similarity = ratio(shared, F.col("issues_a") + F.col("issues_b") - shared)
+    return _name_pairs(pairs, graph.handles).select("handle_a", "handle_b", shared, similarity.alias("similarity"))
 
 
 def co_finder_groups(graph: FinderGraph, min_shared: int = 3, min_percent: int = 25) -> DataFrame:
@@ -72,7 +71,8 @@ def co_finder_groups(graph: FinderGraph, min_shared: int = 3, min_percent: int =
     classes = twin_classes(linkable.select("handle_id", "issues", "issue_id"))
     delegates = classes.where(F.col("handle_id") == F.col("class_id"))
     rule = OverlapRule(lambda _smaller, larger: enough(larger), enough, enough)
-    links = materialize(overlapping_pairs(lookup(graph.finds, delegates, "handle_id", "left_semi"), rule).select("a", "b"))
+    pairs = overlapping_pairs(lookup(graph.finds, delegates, "handle_id", "left_semi"), rule)
+    links = materialize(pairs.select("a", "b"))
 
     both_ways = stack(links.toDF("class_id", "handle_id"), links.toDF("handle_id", "class_id"))
     outside = (
@@ -80,8 +80,9 @@ def co_finder_groups(graph: FinderGraph, min_shared: int = 3, min_percent: int =
         .groupBy("class_id")
         .agg(F.sum("class_size").alias("outside"))
     )
+    linked_classes = outside.join(connected_components(links).toDF("class_id", "team"), "class_id")
     members = materialize(
-        lookup(classes, outside.join(connected_components(links).toDF("class_id", "team"), "class_id"), "class_id", "left")
+        lookup(classes, linked_classes, "class_id", "left")
         .join(graph.handles, "handle_id")
         .select(
             "handle_norm",

@@ -61,12 +61,13 @@ def twin_classes(finds: DataFrame) -> DataFrame:
     """Unite handles with the same ``finds``: ``handle_id``, ``class_id`` (one member's id) and ``class_size``.
 
     Sets are compared by a 128-bit fingerprint, so no handle's issues are gathered in one place.
+    Any columns of ``finds`` besides ``handle_id`` and ``issue_id`` must be equal too.
     """
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "issue_id")).alias(f"fingerprint{seed}") for seed in (1, 2)]
-    prints = finds.groupBy(*finds.drop("issue_id").columns).agg(*fingerprint)
+    prints = materialize(finds.groupBy(*finds.drop("issue_id").columns).agg(*fingerprint))
     alike = prints.drop("handle_id").columns
     classes = prints.groupBy(*alike).agg(F.min("handle_id").alias("class_id"), F.count("*").alias("class_size"))
-    return materialize(lookup(prints, classes, alike).select("handle_id", "class_id", "class_size"))
+    return materialize(lookup(prints, materialize(classes), alike).select("handle_id", "class_id", "class_size"))
 
 
 def meet_on_issue(left: DataFrame, right: DataFrame) -> DataFrame:

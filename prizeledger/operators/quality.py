@@ -13,6 +13,7 @@ from prizeledger.functions.text import cleaned
 from prizeledger.functions.times import parse_time
 from prizeledger.operators.joins import lookup, stack
 from prizeledger.operators.ledger import DEFAULT_MIN_YEAR, is_complete, is_dated, is_eligible, is_shown, join_contests
+from prizeledger.operators.trends import payout_measures
 from prizeledger.schemas import CONTEST_COLUMNS, FINDING_COLUMNS, MONEY_COLUMNS, SCORE_COLUMNS, TIME_COLUMNS
 
 POPULATIONS = ("raw", "kept", "joined", "dated", "eligible", "shown")
@@ -131,6 +132,20 @@ def _profile(table: str, raw: DataFrame, columns: Sequence[str], typed: Sequence
     )
 
 
+def orphan_contests(kept: DataFrame, contests: DataFrame) -> DataFrame:
+    """The unlisted contest ids that awards name, with the money at stake and the listed id probably meant.
+
+    Spreadsheets turn ``7`` into ``07`` or ``7.0``. An id is suggested if it is the only one that
+    equals the orphan apart from such zeros and from case.
+    """
+    likeness = F.lower(F.regexp_replace("contest", r"\A0+(?=\d)|\.0+\z", "")).alias("likeness")
+    only_match = F.when(F.count("*") == 1, F.min("contest"))
+    suggestions = contests.groupBy(likeness).agg(only_match.alias("suggested_contestid"))
+    sums = kept.groupBy("contest").agg(*payout_measures())
+    orphans = join_contests(sums, contests, "left_anti").select("*", likeness)
+    return lookup(orphans, suggestions, "likeness", "left").drop("likeness")
+
+
 def leaderboard_reconciliation(eligible: DataFrame) -> DataFrame:
     """The handles whose leaderboard lines and summed contest results disagree, by spelling or by rounding."""
     per_contest = eligible.groupBy("handle", "contest").agg(F.sum("award_usd").alias("usd"))

@@ -9,10 +9,9 @@ from prizeledger.functions.money import to_cents, total
 from prizeledger.functions.numbers import percent, share_of_max
 from prizeledger.functions.text import sponsor_name
 from prizeledger.functions.times import year_label
-from prizeledger.operators.joins import with_overall
 from prizeledger.operators.ledger import is_shown, join_contests
 from prizeledger.operators.ordering import ranks, top, top_per_group
-from prizeledger.operators.trends import income, payout_measures
+from prizeledger.operators.trends import handle_days, income, payout_measures
 
 DEFAULT_TOP_N = 20
 
@@ -98,7 +97,6 @@ def payout_concentration(kept: DataFrame, sizes: Sequence[int] = (10, 25)) -> Da
 def period_leaderboards(eligible: DataFrame, trailing_days: Sequence[int] = (90, 365)) -> DataFrame:
     """Complete leaderboards for each year, and for the last days up to the latest start. Ties share a place."""
     day, latest = F.col("start_date"), F.col("latest")
-    daily = eligible.groupBy("handle_norm", "start_date").agg(F.sum("award_usd").alias("usd"), F.count("*").alias("n"))
 
     def timeframe(name: Column, first: Column, last: Column) -> Column:
         return F.struct(name.alias("timeframe"), first.alias("period_start"), last.alias("period_end"))
@@ -108,10 +106,10 @@ def period_leaderboards(eligible: DataFrame, trailing_days: Sequence[int] = (90,
         *[timeframe(F.lit(f"last_{days}_days"), F.date_sub(latest, days - 1), latest) for days in trailing_days],
     )
     boards = (
-        with_overall(daily, latest=F.max(day))
+        handle_days(eligible)
         .select("*", F.inline(timeframes))
         .where(day.between(F.col("period_start"), F.col("period_end")))
         .groupBy("timeframe", "period_start", "period_end", "handle_norm")
-        .agg(to_cents(F.sum("usd")).alias("prize_money_usd"), F.sum("n").alias("total_reports"))
+        .agg(to_cents(F.sum("usd")).alias("prize_money_usd"), F.sum("awards").alias("total_reports"))
     )
     return ranks(boards, "prize_money_usd", "handle_norm", by=["timeframe"]).withColumnRenamed("rank", "place")

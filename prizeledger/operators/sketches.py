@@ -38,7 +38,8 @@ def estimate_participants(daily_sketches: DataFrame) -> DataFrame:
 def award_quantiles(dated: DataFrame) -> DataFrame:
     """Estimate the median and the 90th and 99th percentile of single awards, per year and severity."""
     percentiles = (50, 90, 99)
-    estimates = F.percentile_approx(F.col("award_usd").cast("double"), [p / 100 for p in percentiles], QUANTILE_ACCURACY)
+    usd = F.col("award_usd").cast("double")
+    estimates = F.percentile_approx(usd, [p / 100 for p in percentiles], QUANTILE_ACCURACY)
     return (
         dated.groupBy("year", "severity")
         .agg(F.count("*").alias("findings_count"), estimates.alias("estimates"))

@@ -2,21 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from prizeledger.functions.money import to_cents
 from prizeledger.functions.numbers import percent, quotient_up, ratio, share_of_max
 from prizeledger.functions.text import sponsor_name
-from prizeledger.functions.times import each_period
+from prizeledger.functions.times import each_period, year_label
+from prizeledger.operators.joins import with_overall
 from prizeledger.operators.ordering import positions
+from prizeledger.session import materialize
 
 
-def payout_measures() -> list[Column]:
-    """Aggregates for the payout in cents, the number of awards and the exact number of handles."""
+def payout_measures(usd: str = "award_usd", awards: str | None = None) -> list[Column]:
+    """Aggregates for the payout in cents, the number of awards and the exact number of handles.
+
+    Over rows that are sums already, ``usd`` and ``awards`` name the columns to add up.
+    """
     return [
-        to_cents(F.sum("award_usd")).alias("payout_usd"),
-        F.count("*").alias("findings_count"),
+        to_cents(F.sum(usd)).alias("payout_usd"),
+        (F.sum(awards) if awards else F.count("*")).alias("findings_count"),
         F.count_distinct("handle_norm").alias("unique_handles"),
     ]
 
@@ -36,9 +41,60 @@ def income(dated: DataFrame, grain: str) -> DataFrame:
     return dated.groupBy("handle_norm", grain).agg(F.sum("award_usd").alias("award_usd"))
 
 
+def handle_days(dated: DataFrame) -> DataFrame:
+    """Each handle's ``usd`` and number of ``awards`` per start date, next to the ``latest`` start date of all."""
+    days = dated.groupBy("handle_norm", "start_date").agg(F.sum("award_usd").alias("usd"), F.count("*").alias("awards"))
+    return with_overall(materialize(days), latest=F.max("start_date"))
+
+
+def _year_before(*by: str) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(F.col("year").cast("int")).rangeBetween(-1, -1)
+
+
+def year_to_date_trend(dated: DataFrame) -> DataFrame:
+    """The yearly trend with every year cut at the month and day of the latest start.
+
+    The latest year is still running, so only these figures compare fairly with the year before.
+    """
+
+    def month_and_day(date: str) -> Column:
+        return F.substring(F.col(date).cast("string"), 6, 5)
+
+    payout = F.col("payout_usd")
+    payout_before = F.max(payout).over(_year_before())
+    return (
+        handle_days(dated)
+        .where(month_and_day("start_date") <= month_and_day("latest"))
+        .groupBy(year_label(F.col("start_date")).alias("year"), month_and_day("latest").alias("through"))
+        .agg(*payout_measures("usd", "awards"))
+        .withColumn("payout_change_pct", percent(payout - payout_before, F.abs(payout_before)))
+    )
+
+
+def coin_payouts(dated: DataFrame) -> DataFrame:
+    """What was paid in each coin per month, at what rate, and that coin's share of the month's dollars.
+
+    The dashboard's native amounts add unlike coins; these do not. A coin's case does not matter,
+    and the rate comes only from awards whose two amounts are both readable.
+    """
+    quoted = F.col("award").isNotNull() & F.col("awardusd").isNotNull()
+    rate = ratio(F.sum(F.when(quoted, F.col("awardusd"))), F.sum(F.when(quoted, F.col("award"))))
+    return (
+        dated.groupBy("month", F.upper("award_coin").alias("coin"))
+        .agg(
+            F.count("*").alias("findings_count"),
+            F.sum("award_native").alias("native_amount"),
+            to_cents(F.sum("award_usd")).alias("payout_usd"),
+            rate.alias("usd_per_coin"),
+        )
+        .withColumn("share_pct", percent(F.col("payout_usd"), F.sum("payout_usd").over(Window.partitionBy("month"))))
+    )
+
+
 def newest_periods_first(periods: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add each period's ``position`` within its grain, counted from the newest."""
-    return periods.withColumn("position", F.row_number().over(Window.partitionBy(*by, "grain").orderBy(F.desc("period"))))
+    newest_first = Window.partitionBy(*by, "grain").orderBy(F.desc("period"))
+    return periods.withColumn("position", F.row_number().over(newest_first))
 
 
 def period_payouts(shown: DataFrame, ascending: bool = False) -> DataFrame:
@@ -72,11 +128,7 @@ def payout_cube(dated: DataFrame) -> DataFrame:
     cells = dated.groupBy(
         "year", sponsor_name("contest_sponsor").alias("sponsor"), F.col("award_coin").alias("coin"), "handle_norm"
     ).agg(F.sum("award_usd").alias("usd"), F.count("*").alias("awards"))
-    return cells.cube("year", "sponsor", "coin").agg(
-        to_cents(F.sum("usd")).alias("payout_usd"),
-        F.sum("awards").alias("findings_count"),
-        F.count_distinct("handle_norm").alias("unique_handles"),
-    )
+    return cells.cube("year", "sponsor", "coin").agg(*payout_measures("usd", "awards"))
 
 
 def sponsor_monitoring(dated: DataFrame) -> DataFrame:
@@ -88,7 +140,6 @@ def sponsor_monitoring(dated: DataFrame) -> DataFrame:
         F.count_if(is_high).alias("high_awards"),
         F.count_distinct("contest", F.when(is_high, F.upper("finding"))).alias("high_issues"),
     )
-    year_before = Window.partitionBy("sponsor").orderBy(F.col("year").cast("int")).rangeBetween(-1, -1)
     payout = F.col("payout_usd")
     return years.select(
         "sponsor",
@@ -100,7 +151,7 @@ def sponsor_monitoring(dated: DataFrame) -> DataFrame:
         percent(F.col("high_awards"), F.col("findings_count")).alias("high_pct"),
         "high_issues",
         ratio(payout, F.col("high_issues")).alias("usd_per_high_issue"),
-        (payout - F.max(payout).over(year_before)).alias("payout_change_usd"),
+        (payout - F.max(payout).over(_year_before("sponsor"))).alias("payout_change_usd"),
     )
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from prizeledger.jobs.side_tables import publish_flagged_findings
-from prizeledger.operators import changes, issues, quality
+from prizeledger.operators import changes, feeds, issues, quality
 from prizeledger.operators.results import leaderboard
 from prizeledger.plans.output import as_doubles
 from prizeledger.session import work_dir
-from prizeledger.sources.tables import PRIOR, read_awards, read_export, read_ledger, read_table
+from prizeledger.sources.tables import PRIOR, read_awards, read_contests, read_export, read_ledger, read_table
 
 
 def population_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +54,28 @@ def award_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.award_split_audit(read_awards(spark, data_dir))
 
 
+def orphan_contests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlisted contest ids that awards name, with the money at stake and a suggested repair."""
+    ledger = read_ledger(spark, data_dir)
+    return as_doubles(quality.orphan_contests(ledger.kept, ledger.contests))
+
+
+def contests_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contests that were added or removed since the prior export, and each value that was edited."""
+    return changes.contests_diff(read_contests(spark, data_dir, PRIOR), read_contests(spark, data_dir))
+
+
 def contest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of each contest in the feed, and when it held."""
-    return changes.contest_history(read_table(spark, data_dir, "contest_feed"))
+    return feeds.contest_history(read_table(spark, data_dir, "contest_feed"))
+
+
+def awards_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each award of the feed with the title and sponsor that its contest had at that moment."""
+    awards, contests = read_table(spark, data_dir, "finding_feed"), read_contests(spark, data_dir)
+    return as_doubles(feeds.awards_as_published(awards, contest_history(spark, data_dir), contests))
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each feed delivered per day, and how many came twice, late, early or undated."""
+    return feeds.feed_health(**{name: read_table(spark, data_dir, name) for name in ("contest_feed", "finding_feed")})

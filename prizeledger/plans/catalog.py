@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("exports", "snapshot", "report", "dashboard", "audits", "insights", "network", "estimates", "learning", "feeds")
+AREAS = (
+    "exports", "snapshot", "report", "dashboard", "audits", "insights", "network", "estimates", "learning", "feeds"
+)
 
 
 def all_queries() -> dict[str, Query]:

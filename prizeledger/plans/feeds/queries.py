@@ -5,32 +5,32 @@ from pyspark.sql import DataFrame, SparkSession
 from prizeledger.plans.output import as_doubles
 from prizeledger.session import work_dir
 from prizeledger.sources.tables import read_contests, read_table
+from prizeledger.streaming import standings
 from prizeledger.streaming.award_feed import AwardBursts, AwardIngest, AwardView, DailyAwards
 from prizeledger.streaming.contest_feed import ContestUpsert
 from prizeledger.streaming.replay import replay
 from prizeledger.streaming.sponsors import SponsorPayouts, both_feeds
-from prizeledger.streaming.standings import RunningAggregate, RunningCareers, RunningLeaderboard, RunningMonthlyTrend
 
 
-def _replay_findings(spark: SparkSession, data_dir: str, kind: type[RunningAggregate]) -> DataFrame:
+def _replay_findings(spark: SparkSession, data_dir: str, kind: type[standings.RunningAggregate]) -> DataFrame:
     job = kind(read_contests(spark, data_dir), work_dir(spark, "standings"))
-    replay(job.start, [read_table(spark, data_dir, "findings")], "row_no")
+    replay(job.start, [read_table(spark, data_dir, "findings")], "row_no", max_batch_bytes=standings.MAX_BATCH_BYTES)
     return as_doubles(job.result())
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time leaderboard, kept current as findings arrive."""
-    return _replay_findings(spark, data_dir, RunningLeaderboard)
+    return _replay_findings(spark, data_dir, standings.RunningLeaderboard)
 
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend, corrected by findings that arrive long after their month."""
-    return _replay_findings(spark, data_dir, RunningMonthlyTrend)
+    return _replay_findings(spark, data_dir, standings.RunningMonthlyTrend)
 
 
 def stream_participation_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every handle's career, kept current as findings arrive."""
-    return _replay_findings(spark, data_dir, RunningCareers)
+    return _replay_findings(spark, data_dir, standings.RunningCareers)
 
 
 def _replay_award_feed(spark: SparkSession, data_dir: str, *views: AwardView) -> AwardIngest:

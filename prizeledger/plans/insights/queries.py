@@ -22,6 +22,21 @@ def period_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(rankings.period_leaderboards(read_ledger(spark, data_dir).eligible()))
 
 
+def year_to_date_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every year up to the day that the latest year has reached, so that the years compare fairly."""
+    return as_doubles(trends.year_to_date_trend(read_ledger(spark, data_dir).dated))
+
+
+def coin_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was paid in each coin per month, and at what dollar rate."""
+    return as_doubles(trends.coin_payouts(read_ledger(spark, data_dir).dated))
+
+
+def issue_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many handles report the same issue and what one find earns, per year and severity."""
+    return issues.issue_crowding(read_ledger(spark, data_dir).dated)
+
+
 def payout_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payout, awards and handles by year, sponsor and coin, with all subtotals."""
     return as_doubles(trends.payout_cube(read_ledger(spark, data_dir).dated))

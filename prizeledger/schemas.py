@@ -71,7 +71,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 ENVELOPE = {"message_id": LONG, "published_at": INSTANT, "received_at": INSTANT}
-CLEAN_FINDING_VALUES = (
+_CLEAN_FINDING_VALUES = (
     texts(FINDING_COLUMNS) | dict.fromkeys(SCORE_COLUMNS, DOUBLE) | dict.fromkeys(MONEY_COLUMNS, MONEY)
 )
 
@@ -79,6 +79,7 @@ CONTESTS = layout(**texts(CONTEST_COLUMNS))
 RAW_FINDINGS = layout(row_no=LONG, **texts(FINDING_COLUMNS))
 CONTEST_FEED = layout(**ENVELOPE, **texts(CONTEST_COLUMNS))
 FINDING_FEED = layout(**ENVELOPE, **texts(FINDING_COLUMNS))
+AWARD_MESSAGES = layout(**ENVELOPE, **_CLEAN_FINDING_VALUES)
 EXPORT_FILES = layout(file_id=LONG, download_id=LONG, kind=TEXT, url=TEXT, fetched_at=INSTANT, payload=BinaryType())
 SAVED_FILTERS = layout(
     filter_id=LONG,
@@ -95,7 +96,7 @@ _STANDING = {
     **dict.fromkeys(("total_reports", "high_all", "high_solo", "med_all", "med_solo", "gas_all"), LONG),
 }
 
-FINDINGS = layout(id=LONG, **CLEAN_FINDING_VALUES)
+FINDINGS = layout(id=LONG, **_CLEAN_FINDING_VALUES)
 CONTEST_RESULTS = layout(
     id=LONG,
     contest=TEXT,

@@ -7,6 +7,7 @@ and cells by expressions. The bytes never leave the JVM.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prizeledger.functions.evaluation import computed_once
 from prizeledger.schemas import CONTEST_HEADERS, FINDING_HEADERS
 
 HEADERS_BY_KIND = {"contests": CONTEST_HEADERS, "findings": FINDING_HEADERS}
@@ -45,8 +46,7 @@ def decode_files(files: DataFrame, kind: str) -> DataFrame:
         .withColumn("places", F.array(*places).cast("array<int>"))
         .select(*identity, "places", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        # Later filters cannot be pushed through a generator, so they do not split the record again.
-        .withColumn("cells", F.explode(F.array(_cells(F.col("record")))))
+        .withColumn("cells", computed_once(_cells(F.col("record"))))
         .select(*identity, "record_no", *values)
     )
 

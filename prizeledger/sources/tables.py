@@ -41,9 +41,9 @@ def read_ledger(spark: SparkSession, data_dir: str, prefix: str = "") -> Ledger:
     return Ledger.from_raw(*read_export(spark, data_dir, prefix))
 
 
-def read_contests(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_contests(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
     """The clean contests alone. Fails if an id repeats."""
-    return require_unique_contests(clean_contests(read_table(spark, data_dir, "contests")))
+    return require_unique_contests(clean_contests(read_table(spark, data_dir, f"{prefix}contests")))
 
 
 def read_awards(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:

@@ -17,6 +17,8 @@ from prizeledger.streaming.job import StreamingJob
 
 _SPONSOR = {"matched": BOOLEAN, "sponsor": TEXT}
 _SUMS = {"findings_count": LONG, "payout_usd": MONEY_SUM}
+_ACCOUNTS = layout(contest=TEXT, **_SPONSOR, **_SUMS)
+_SPONSORS = layout(**_SPONSOR, contests_count=LONG, **_SUMS)
 
 
 def both_feeds(contest_feed: DataFrame, finding_feed: DataFrame) -> DataFrame:
@@ -36,8 +38,8 @@ class SponsorPayouts(StreamingJob):
         super().__init__(spark, root)
         self.awards = AwardIngest(spark, f"{root}/awards")
         self.revisions = ContestUpsert(spark, f"{root}/revisions")
-        self.accounts = KeyedTable(spark, f"{root}/accounts", layout(contest=TEXT, **_SPONSOR, **_SUMS), ["contest"])
-        self.sponsors = KeyedTable(spark, f"{root}/sponsors", layout(**_SPONSOR, contests_count=LONG, **_SUMS), [*_SPONSOR])
+        self.accounts = KeyedTable(spark, f"{root}/accounts", _ACCOUNTS, ["contest"])
+        self.sponsors = KeyedTable(spark, f"{root}/sponsors", _SPONSORS, list(_SPONSOR))
 
     def seed(self, contests: DataFrame) -> None:
         """Store the clean contests that are known before the feeds begin."""
@@ -51,7 +53,9 @@ class SponsorPayouts(StreamingJob):
                 partial(self.revisions.store, conform(batch.where("not is_award"), CONTEST_FEED), batch_id),
             ],
         )
-        paid = awards.groupBy("contest").agg(F.count("*").alias("findings_count"), total("awardusd").alias("payout_usd"))
+        paid = awards.groupBy("contest").agg(
+            F.count("*").alias("findings_count"), total("awardusd").alias("payout_usd")
+        )
         touched = stack(paid.select("contest"), revised.toDF("contest"))
         before = self.accounts.read(touched, before=batch_id)
         sums = stack(before, paid).groupBy("contest").agg(*[F.sum(name).alias(name) for name in _SUMS])

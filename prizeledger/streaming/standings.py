@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from prizeledger.functions.money import to_cents, total
+from prizeledger.functions.money import to_cents
 from prizeledger.operators.careers import add_spans, career_measures
 from prizeledger.operators.cleaning import clean_findings
-from prizeledger.operators.joins import stack
 from prizeledger.operators.ledger import DEFAULT_MIN_YEAR, Ledger
 from prizeledger.operators.results import SEVERITY_COUNTS, standing
 from prizeledger.schemas import CENTS, INT, LONG, MONEY_SUM, TEXT, layout
 from prizeledger.sources.incremental import KeyedTable
 from prizeledger.streaming.job import StreamingJob
 
+# Spark does not split a hot contest in the join of a stateful stream, so batches should be bounded.
+MAX_BATCH_BYTES = 2 * 1024**3
+
 
 class RunningAggregate(StreamingJob):
     """Joins findings to fixed, clean ``contests``, aggregates them, and upserts the groups that a batch touched.
@@ -37,7 +39,11 @@ class RunningAggregate(StreamingJob):
 
     @abstractmethod
     def aggregate(self, ledger: Ledger) -> DataFrame:
-        """The streaming aggregate, with the columns of ``schema``."""
+        """The streaming aggregate."""
+
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        """Turn the groups that a batch touched into rows with the columns of ``schema``."""
+        return batch
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self.aggregate(Ledger.from_clean(self.contests, clean_findings(stream)))
@@ -47,7 +53,7 @@ class RunningAggregate(StreamingJob):
             # The table has this batch, but Spark saves a batch's state only when its rows are read.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.upsert(batch_id, batch)
+            self.table.upsert(batch_id, self.changed_rows(batch))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -72,22 +78,30 @@ class RunningLeaderboard(RunningAggregate):
 class RunningMonthlyTrend(RunningAggregate):
     """Payout, awards and the exact number of handles per month.
 
-    Streams have no exact distinct count. Instead a handle's first award in a month also yields a
-    row that is counted, so the state is keyed by month and handle and no month's handles meet.
+    Streams have no exact distinct count. So the state has an entry for each month and one for each
+    handle in it, and a month's stored count grows by the entries that no earlier batch has touched.
     """
 
     schema = layout(month=TEXT, payout_usd=CENTS, findings_count=LONG, unique_handles=LONG)
 
     def aggregate(self, ledger: Ledger) -> DataFrame:
-        dated = ledger.dated
-        return (
-            stack(dated.select("month", "award_usd"), dated.select("month", "handle_norm").dropDuplicates())
-            .groupBy("month")
-            .agg(
-                to_cents(total("award_usd")).alias("payout_usd"),
-                F.count("award_usd").alias("findings_count"),
-                F.count("handle_norm").alias("unique_handles"),
-            )
+        # In a stream this is the time of the micro-batch, and a replayed batch keeps its time.
+        stamped = ledger.dated.withColumn("batch", F.current_timestamp())
+        return stamped.groupingSets([["month"], ["month", "handle_norm"]], "month", "handle_norm").agg(
+            F.sum("award_usd").alias("usd"),
+            F.count("*").alias("awards"),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
+        )
+
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        whole_month = F.col("handle_norm").isNull()
+        months = batch.groupBy("month").agg(
+            to_cents(F.max(F.when(whole_month, F.col("usd")))).alias("payout_usd"),
+            F.max(F.when(whole_month, F.col("awards"))).alias("findings_count"),
+            F.count_if(~whole_month & F.col("is_new")).alias("new_handles"),
+        )
+        return months.join(self.table.read().select("month", "unique_handles"), "month", "left").withColumn(
+            "unique_handles", F.coalesce("unique_handles", F.lit(0)) + F.col("new_handles")
         )
 
 

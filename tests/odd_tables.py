@@ -22,8 +22,8 @@ TIMES = [
     "2024-12-30T20:00:00.1234567Z", "2024-12-30", "2024-10-02", "2024-01-01", "2023-02-30", "2021", "TBD",
 ]
 NUMBERS = [
-    "0", "1", "1", "2", "3", "0.5", "0.005", "0.015", "1.005", "500", "1,500", "2500", "5000", "999,999", "-1", "-2500.5",
-    "+7.", ".25", "1e3", "2.5E-3", "0.00000000006", "1e18", "$5", "12d", "1_000", "NaN", "Infinity", "n/a",
+    "0", "1", "1", "2", "3", "0.5", "0.005", "0.015", "1.005", "500", "1,500", "2500", "5000", "999,999", "-1",
+    "-2500.5", "+7.", ".25", "1e3", "2.5E-3", "0.00000000006", "1e18", "$5", "12d", "1_000", "NaN", "Infinity", "n/a",
 ]
 FINDINGS = ["H-01", "h-01", "H-02", "M-01", "m-02", "L-01", "G-01", "Q-01", "H01"]
 AMOUNTS = ["$50,000 USD", "$31.5k", "$ 900", "17 ORV", "$0", "up to $5,000.50 + $20"]
@@ -73,7 +73,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         """Messages come early, late and again, and a later copy need not equal the first."""
         deliveries = []
         for message_id, row in enumerate(rows):
-            published = instant("2026-01-01T22:00") + timedelta(minutes=30 * rng.randrange(60), seconds=rng.randrange(2))
+            offset = timedelta(minutes=30 * rng.randrange(60), seconds=rng.randrange(2))
+            published = instant("2026-01-01T22:00") + offset
             received = published + timedelta(hours=rng.choice([-1, 0, 1, 24, 24.001, 90]))
             sent = {"message_id": message_id, "published_at": published if rng.random() > 0.05 else None}
             deliveries += [{**row, **sent, "received_at": received}] * rng.choice([1, 1, 1, 2])
@@ -84,7 +85,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     contests = [contest(pick([contestid], blank=0)) for contestid in CONTEST_IDS] + [contest(blank) for blank in BLANKS]
     findings = [finding() for _ in range(500)]
-    findings += findings[:30] + [{**row, "handle": "twin"} for row in findings if row["handle"] and "bob" in row["handle"]]
+    findings += findings[:30] + [{**row, "handle": "twin"} for row in findings if "bob" in str(row["handle"])]
     revisions = [contest(pick(["1", "2", "open-1", "new"])) for _ in range(12)]
     return {
         "contests": contests,

@@ -38,7 +38,7 @@ def contest(contestid: str | None, start_time: str | None = "2024-01-01", **valu
     return {"contestid": contestid, "start_time": start_time, **defaults, **values}
 
 
-def award(contest: str | None, handle: str | None, usd: object = 1, finding: str | None = "H-01", **values: object) -> dict:
+def award(contest: str, handle: str, usd: object = 1, finding: str | None = "H-01", **values: object) -> dict:
     """A raw finding."""
     return {"contest": contest, "handle": handle, "finding": finding, "awardusd": str(usd), **values}
 

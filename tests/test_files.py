@@ -53,7 +53,7 @@ def test_random_bytes_agree_with_pythons_reader(spark):
     pieces = [b"a", b" ", b",", b",", b'"', b'""', b"\n", b"\r\n", b"\\", b"\x00", b"\xff", b"\xe7\x8c", "猫".encode()]
     payloads = [rng.choice(headers) + b"\n" + b"".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(3_000)]
     payloads += [None, b"", b"\xef\xbb\xbf", b"contest,handle"]
-    expected = [(n, *row) for n, payload in enumerate(payloads) for row in python_records(payload, ["contest", "handle"])]
+    expected = [(n, *row) for n, file in enumerate(payloads) for row in python_records(file, ["contest", "handle"])]
     assert rows_of(decode(spark, payloads), "file_id", "contest", "handle") == expected
 
 

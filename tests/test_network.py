@@ -53,7 +53,8 @@ def brute_force_centrality(issues, iterations=20):
     weights = {handle: ties[handle].total() for handle in ties}
     scores = dict.fromkeys(ties, 1 / len(ties))
     for _ in range(iterations):
-        scores = {a: 0.15 / len(ties) + 0.85 * sum(scores[b] * n / weights[b] for b, n in ties[a].items()) for a in ties}
+        received = {a: sum(scores[b] * shared / weights[b] for b, shared in ties[a].items()) for a in ties}
+        scores = {handle: 0.15 / len(ties) + 0.85 * received[handle] for handle in ties}
     return sorted((handle, len(ties[handle]), scores[handle]) for handle in ties)
 
 
@@ -99,8 +100,8 @@ CROWD = 100_000
 
 def crowd_graph(spark, *findings):
     """Each of very many handles finds the given issues. All pairs of them would be five billion rows."""
-    handles = spark.range(CROWD).withColumn("handle_norm", F.col("id").cast("string"))
-    return FinderGraph.from_awards(handles.withColumns({"contest": F.lit("1"), "finding": F.explode(F.array(*findings))}))
+    handles = spark.range(CROWD).withColumns({"contest": F.lit("1"), "handle_norm": F.col("id").cast("string")})
+    return FinderGraph.from_awards(handles.withColumn("finding", F.explode(F.array(*findings))))
 
 
 def test_issues_that_everybody_found(spark):

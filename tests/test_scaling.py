@@ -31,8 +31,9 @@ ROWS = 60_000
 @pytest.fixture
 def skewed(spark):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 100 != 1, F.col("id") % 1_000)
+    rows = spark.range(ROWS).select(key.alias("key"), F.xxhash64("id").alias("name"), (F.col("id") % 7).alias("value"))
     with settings(spark, AS_IF_LARGE):
-        yield spark.range(ROWS).select(key.alias("key"), F.xxhash64("id").alias("name"), (F.col("id") % 7).alias("value"))
+        yield rows
 
 
 def largest_partition(rows):
@@ -64,13 +65,15 @@ def test_dense_ids_cover_the_whole_range_of_keys(spark):
 
 def test_lookup_splits_a_hot_key_between_two_aggregates(skewed):
     sizes = skewed.groupBy("key").count()
-    totals = lookup(skewed, sizes, "key").groupBy("key").agg(F.max("name"), (F.count("*") == F.max("count")).alias("whole"))
+    is_whole = F.count("*") == F.max("count")
+    totals = lookup(skewed, sizes, "key").groupBy("key").agg(F.max("name"), is_whole.alias("whole"))
     assert "skew=true" in final_plan(totals)
     assert set(rows_of(totals, "whole")) == {(True,)}
 
 
 def test_rankings_per_period_are_cut_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit .*20, Partial", physical_plan(QUERIES["top_earners_by_year"](spark, sample_dir)))
+    plan = physical_plan(QUERIES["top_earners_by_year"](spark, sample_dir))
+    assert re.search(r"WindowGroupLimit .*20, Partial", plan)
 
 
 def test_scans_read_only_the_columns_in_use(spark, sample_dir):
@@ -78,18 +81,15 @@ def test_scans_read_only_the_columns_in_use(spark, sample_dir):
     assert scans == ["contest:string,handle:string,awardusd:string", "contestid:string,start_time:string"]
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["latest_month_top", "payout_concentration", "span_payout_density", "earnings_history", "population_funnel"],
-)
+@pytest.mark.parametrize("name", ["latest_month_top", "solo_findings", "earnings_history", "population_funnel"])
 def test_findings_are_scanned_once(spark, sample_dir, name):
-    plan = final_plan(QUERIES[name](spark, sample_dir))
-    assert len(set(re.findall(r"FileScan parquet \[contest#\d+", plan))) <= 1
+    assert final_plan(QUERIES[name](spark, sample_dir)).count("FileScan parquet [contest#") == 1
 
 
-def test_cleaning_stays_within_the_method_size_that_the_jvm_compiles(spark, sample_dir):
+@pytest.mark.parametrize("name", ["eligible_findings", "joined_awards", "contest_times"])
+def test_cleaning_stays_within_the_method_size_that_the_jvm_compiles(spark, sample_dir, name):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}), contextlib.redirect_stdout(io.StringIO()) as output:
-        QUERIES["eligible_findings"](spark, sample_dir).explain("codegen")
+        QUERIES[name](spark, sample_dir).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", output.getvalue()))) < 8_000
 
 

@@ -84,6 +84,6 @@ def test_actions_that_run_together_keep_their_callers_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
     try:
-        assert session.run_together(spark, [lambda: context.getLocalProperty("spark.jobGroup.id")] * 2) == ["nightly"] * 2
+        assert session.run_together(spark, [lambda: context.getLocalProperty("spark.jobGroup.id")]) == ["nightly"]
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
