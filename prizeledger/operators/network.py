@@ -104,33 +104,48 @@ def neighbour_counts(finds: DataFrame) -> DataFrame:
     """
     in_large = finds.where(F.col("crowd") > LARGE_CROWD).select("handle_id", "issue_id")
     classes = twin_classes(in_large)
-    class_finds = lookup(in_large, classes.where(F.col("handle_id") == F.col("class_id")), "handle_id")
-    touching = materialize(
-        meet_on_issue(
-            class_finds.select("issue_id", "class_id"),
-            class_finds.select("issue_id", F.col("class_id").alias("other_class"), "class_size"),
-        )
-        .drop("issue_id")
-        .distinct()
-    )
-    reach = touching.groupBy("class_id").agg((F.sum("class_size") - 1).alias("count"))
+    touching = _touching_classes(in_large, classes)
+    reach = touching.groupBy("class_id").agg((F.sum(F.bit_count("bits") * F.col("other_size")) - 1).alias("count"))
     through_large = lookup(classes, reach, "class_id")
 
-    in_small = lookup(finds.where(F.col("crowd") <= LARGE_CROWD), classes, "handle_id", "left").select(
-        "issue_id", "handle_id", "class_id"
-    )
-    through_small = lookup(
-        in_small.join(in_small.toDF("issue_id", "other_id", "other_class"), "issue_id")
+    in_small = lookup(finds.where(F.col("crowd") <= LARGE_CROWD), classes, "handle_id", "left")
+    others = in_small.select("issue_id", F.col("handle_id").alias("other_id"), *_place_in_bitmap())
+    candidates = (
+        in_small.select("issue_id", "handle_id", "class_id")
+        .join(others, "issue_id")
         .where(F.col("handle_id") < F.col("other_id"))
-        .drop("issue_id")
-        .distinct(),
-        touching,
-        ["class_id", "other_class"],
-        "left_anti",
-    ).select(F.explode(F.array("handle_id", "other_id")).alias("handle_id"), F.lit(1).alias("count"))
+    )
+    through_small = (
+        lookup(candidates, touching, ["class_id", "other_size", "word"], "left")
+        .where(F.coalesce(F.col("bits").bitwiseAND(F.col("bit")), F.lit(0)) == 0)
+        .select("handle_id", "other_id")
+        .distinct()
+        .select(F.explode(F.array("handle_id", "other_id")).alias("handle_id"), F.lit(1).alias("count"))
+    )
     return stack(through_large, through_small).groupBy("handle_id").agg(F.sum("count").alias("neighbours"))
 
 
+def _place_in_bitmap() -> list[Column]:
+    """Where a set of classes records a row's class. A word holds classes of one size, so bits can be weighed."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("class_id") % 64).cast("int"))
+    return [F.col("class_size").alias("other_size"), F.shiftright("class_id", 6).alias("word"), bit.alias("bit")]
+
+
+def _touching_classes(in_large: DataFrame, classes: DataFrame) -> DataFrame:
+    """For each ``class_id``, the classes with which it shares a crowd, as ``bits`` in words of 64."""
+    members = lookup(in_large, classes.where(F.col("handle_id") == F.col("class_id")), "handle_id")
+    crowds = (
+        members.select("issue_id", *_place_in_bitmap())
+        .groupBy("issue_id", "other_size", "word")
+        .agg(F.bit_or("bit").alias("bits"))
+    )
+    return materialize(
+        meet_on_issue(members.select("issue_id", "class_id"), crowds)
+        .groupBy("class_id", "other_size", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+    )
+
+
 def page_rank(finds: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``handle_id``'s PageRank ``score``, with handles tied by the number of issues they share.
 

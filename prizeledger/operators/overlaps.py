@@ -79,7 +79,11 @@ def meet_on_issue(left: DataFrame, right: DataFrame) -> DataFrame:
     in_every_tile = lookup(right, crowded, "issue_id", "left").withColumn(
         "tile", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
     )
-    return in_one_tile.drop("tiles").join(in_every_tile.drop("tiles"), ["issue_id", "tile"]).drop("tile")
+    # The join yields far more than it reads, so the size of its input must not decide how many tasks it gets.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["issue_id", "tile"]
+    tiled = in_one_tile.drop("tiles").repartition(partitions, *keys).hint("merge")
+    return in_every_tile.drop("tiles").join(tiled, keys).drop("tile")
 
 
 def overlapping_pairs(finds: DataFrame, rule: OverlapRule) -> DataFrame:
@@ -143,7 +147,7 @@ def _cuts(finds: DataFrame, rule: OverlapRule) -> DataFrame:
             F.min(F.when(may_hold, F.col("crowd")).otherwise(_NO_CUT)).alias(f"cut_{name}"),
             F.max(F.when(may_hold, F.col("held")).otherwise(0)).alias(f"held_{name}"),
         ]
-    return sizes.groupBy("handle_id").agg(*aggregates)
+    return materialize(sizes.groupBy("handle_id").agg(*aggregates))
 
 
 def _shared_among_held_back(candidates: DataFrame, marked: DataFrame, finds: DataFrame) -> DataFrame:

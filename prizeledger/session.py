@@ -35,22 +35,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return this application's folder under ``spark.checkpoint.dir``, which all executors can reach.
+    """The folder that the session names in ``spark.checkpoint.dir``, which all executors can reach.
 
-    Only a local session may go without the setting; it gets a temporary folder instead.
+    Only a local session may go without one; it gets a temporary folder instead.
     """
     context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder and not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="prizeledger-"))
-    return context.getCheckpointDir()
+    return folder or context.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """Name a new, unused folder inside the shared folder."""
-    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Name a new, unused folder in this application's part of the shared folder."""
+    return f"{shared_dir(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Output that is replaced by publishing a newer version, never by changing or deleting files.
 
-A job writes its tables into a new folder and then adds an empty marker file. Readers look only at
-marked folders. So the tables of a version appear together, a job that dies leaves nothing visible,
-and a query that is still reading the previous version is not disturbed. No step needs an atomic
-rename, which object stores lack.
+A job writes its tables into a new folder and then puts an empty marker file beside it. Readers
+look only at marked folders. So the tables of a version appear together, a job that dies leaves
+nothing visible, and a query that is still reading the previous version is not disturbed. No step
+needs an atomic rename, which object stores lack.
 """
 
 import re
@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from prizeledger.session import run_together
 
-_MARKER = "_COMMITTED"
-_FOLDER_NAME = re.compile(r"(?P<number>\d{12})-(?P<kind>full|changes)-[0-9a-f]{32}")
+_MARKER = ".complete"
+_FOLDER_NAME = r"(\d{12})-(full|changes)-[0-9a-f]{32}"
 
 
 class NotPublishedError(FileNotFoundError):
@@ -55,30 +55,27 @@ class Version:
         return reader.parquet(self.path(table))
 
 
-def versions(spark: SparkSession, root: str) -> Iterator[Version]:
+def versions(spark: SparkSession, root: str) -> list[Version]:
     """The complete versions under ``root``, newest first. Of two with the same number, one counts."""
-    last_number = None
-    for version in _attempts(spark, root):
-        system, marker = _open(spark, version.path(_MARKER))
-        if version.number != last_number and system.exists(marker):
-            last_number = version.number
-            yield version
+    complete = {version.number: version for version in _listed(spark, root, _MARKER)}
+    return list(reversed(complete.values()))
 
 
 def superseded(spark: SparkSession, root: str) -> list[str]:
     """The folders, complete or not, that the latest full version makes obsolete.
 
-    The library deletes nothing. These may be removed once no query is reading them any more.
+    The library deletes nothing. These may be removed, with their markers, once no query is reading them.
     """
     base = next((version for version in versions(spark, root) if version.full), None)
-    return [old.folder for old in _attempts(spark, root) if base and old.number <= base.number and old != base]
+    return [old.folder for old in _listed(spark, root) if base and old.number <= base.number and old != base]
 
 
 def latest_version(spark: SparkSession, root: str) -> Version:
     """The version that readers should use; raises :class:`NotPublishedError` if there is none."""
-    for version in versions(spark, root):
-        return version
-    raise NotPublishedError(f"Nothing has been published at {root}.")
+    complete = versions(spark, root)
+    if not complete:
+        raise NotPublishedError(f"Nothing has been published at {root}.")
+    return complete[0]
 
 
 def next_number(spark: SparkSession, root: str) -> int:
@@ -92,7 +89,7 @@ def publish(spark: SparkSession, root: str, number: int | None = None, full: boo
     number = next_number(spark, root) if number is None else number
     version = Version(spark, f"{root}/{number:012d}-{'full' if full else 'changes'}-{uuid.uuid4().hex}", number, full)
     yield version
-    system, marker = _open(spark, version.path(_MARKER))
+    system, marker = _open(spark, version.folder + _MARKER)
     system.create(marker, False).close()
 
 
@@ -108,11 +105,18 @@ def provenance(spark: SparkSession, **entries: object) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(pairs))
 
 
-def _attempts(spark: SparkSession, root: str) -> Iterator[Version]:
+def _listed(spark: SparkSession, root: str, suffix: str = "") -> list[Version]:
+    """The versions for which ``root`` has an entry with that ``suffix``, oldest first. Takes one listing."""
     system, path = _open(spark, root)
-    names = [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
-    for match in filter(None, map(_FOLDER_NAME.fullmatch, sorted(names, reverse=True))):
-        yield Version(spark, f"{root}/{match[0]}", int(match["number"]), match["kind"] == "full")
+    if not system.exists(path):
+        return []
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+    # One text of the form "{a,b}", because fetching the entries one by one costs a call into the JVM each.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(entries)
+    return [
+        Version(spark, f"{root}/{name}", int(number), kind == "full")
+        for name, number, kind in sorted(re.findall(f"/({_FOLDER_NAME}){re.escape(suffix)}[,}}]", listing))
+    ]
 
 
 def _open(spark: SparkSession, location: str):
