@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from prizeledger import schemas
 from prizeledger.jobs import dashboard, downloads, income, merge, report, side_tables, sync
+from prizeledger.jobs.report_page import report_page
 from prizeledger.operators.cleaning import DuplicateContestError
 from prizeledger.operators.enrichment import DEFAULT_REPO_HOME
 from prizeledger.operators.ledger import DEFAULT_MIN_YEAR
@@ -94,6 +95,11 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     print(f"report: {report.publish_report(spark, args.snapshot, args.output).folder}")
 
 
+def _page(spark: SparkSession, args: Namespace) -> None:
+    """Print the latest stored report as a web page."""
+    print(report_page(latest_version(spark, args.output)))
+
+
 def _income(spark: SparkSession, args: Namespace) -> None:
     """Export every handle's monthly and yearly income as CSV."""
     export = income.export_income(spark, args.snapshot, args.output)
@@ -178,6 +184,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "validate": (_validate, "contests findings output --min-year --single-line --rows"),
     "merge": (_merge, "snapshot output --min-year --repo-home"),
     "report": (_report, "snapshot output"),
+    "page": (_page, "output"),
     "income": (_income, "snapshot output"),
     "dashboard": (_dashboard, "snapshot output --from --to --sponsor --handle --coin --top-n"),
     "sketch": (_sketch, "snapshot output --rows --save"),
