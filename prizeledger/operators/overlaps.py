@@ -10,7 +10,7 @@ from prizeledger.functions.numbers import quotient_up
 from prizeledger.operators.graphs import with_node_ids
 from prizeledger.operators.issues import ISSUE, issue_awards
 from prizeledger.operators.joins import lookup, stack
-from prizeledger.session import materialize, run_together
+from prizeledger.session import PARTITIONS_SETTING, materialize, run_together
 
 # When the finders of one issue must meet, a task takes about this many of them from one side.
 TILE_SIZE = 1_000
@@ -80,7 +80,7 @@ def meet_on_issue(left: DataFrame, right: DataFrame) -> DataFrame:
         "tile", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
     )
     # The join yields far more than it reads, so the size of its input must not decide how many tasks it gets.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(left.sparkSession.conf.get(PARTITIONS_SETTING))
     keys = ["issue_id", "tile"]
     tiled = in_one_tile.drop("tiles").repartition(partitions, *keys).hint("merge")
     return in_every_tile.drop("tiles").join(tiled, keys).drop("tile")

@@ -14,7 +14,7 @@ from prizeledger.streaming.sponsors import SponsorPayouts, both_feeds
 
 def _replay_findings(spark: SparkSession, data_dir: str, kind: type[standings.RunningAggregate]) -> DataFrame:
     job = kind(read_contests(spark, data_dir), work_dir(spark, "standings"))
-    replay(job.start, [read_table(spark, data_dir, "findings")], "row_no", max_batch_bytes=standings.MAX_BATCH_BYTES)
+    job.backfill(read_table(spark, data_dir, "findings"))
     return as_doubles(job.result())
 
 

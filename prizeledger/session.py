@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -22,15 +23,18 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job adds code to its session, so sessions and streams can share their compiled query code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 Result = TypeVar("Result")
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults; ``settings`` take precedence over them."""
-    builder = SparkSession.builder.appName("prizeledger").config(map={**SESSION_DEFAULTS, **(settings or {})})
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with the library's defaults; ``overrides`` take precedence over them."""
+    builder = SparkSession.builder.appName("prizeledger").config(map={**SESSION_DEFAULTS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -72,12 +76,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during a ``with`` block. Lost parts are computed again."""
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside a ``with`` block."""
+    earlier = {name: spark.conf.get(name) for name in values}
     try:
-        yield rows.persist()
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        rows.unpersist()
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -5,6 +5,7 @@ no watermark. Their state holds exact sums; rounding happens on the way to the s
 """
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,13 @@ from prizeledger.operators.results import SEVERITY_COUNTS, standing
 from prizeledger.schemas import CENTS, INT, LONG, MONEY_SUM, TEXT, layout
 from prizeledger.sources.incremental import KeyedTable
 from prizeledger.streaming.job import StreamingJob
+from prizeledger.streaming.replay import replay
 
 # Spark does not split a hot contest in the join of a stateful stream, so batches should be bounded.
 MAX_BATCH_BYTES = 2 * 1024**3
 
+_FINDINGS_PER_PARTITION = 100_000_000
+
 
 class RunningAggregate(StreamingJob):
     """Joins findings to fixed, clean ``contests``, aggregates them, and upserts the groups that a batch touched.
@@ -58,6 +62,11 @@ class RunningAggregate(StreamingJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def backfill(self, raw_findings: DataFrame) -> None:
+        """Replay a table of findings, with as many partitions of state as the cores or its size call for."""
+        partitions = max(self.spark.sparkContext.defaultParallelism, raw_findings.count() // _FINDINGS_PER_PARTITION)
+        replay(partial(self.start, partitions=partitions), [raw_findings], "row_no", max_batch_bytes=MAX_BATCH_BYTES)
+
 
 class RunningLeaderboard(RunningAggregate):
     """All-time payout and counts per handle as spelled."""

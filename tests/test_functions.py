@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from prizeledger.functions import categories, money, numbers, text, times
-from tests.support import frame, instant, rows_of, settings
+from prizeledger.session import settings
+from tests.support import frame, instant, rows_of
 
 
 @pytest.fixture

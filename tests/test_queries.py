@@ -15,8 +15,11 @@ STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_agrees_with_plain_sql(spark, sample_dir, odd_dir, empty_dir, name):
-    def compare(data_dir):
-        result = QUERIES[name](spark.newSession(), data_dir)
+    def compare(data_dir, partitions, zone):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.session.timeZone", zone)
+        result = QUERIES[name](session, data_dir)
         actual, expected = result.toArrow(), run_duckdb(data_dir, plain_sql(QUERIES[name]))
 
         assert actual.column_names == expected.column_names
@@ -24,7 +27,8 @@ def test_query_agrees_with_plain_sql(spark, sample_dir, odd_dir, empty_dir, name
         assert actual.num_rows > 0 or data_dir == empty_dir
         assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
 
-    run_together(spark, [partial(compare, data_dir) for data_dir in (sample_dir, odd_dir, empty_dir)])
+    cases = [(sample_dir, 8, "UTC"), (odd_dir, 3, "Asia/Kolkata"), (empty_dir, 1, "UTC")]
+    run_together(spark, [partial(compare, *case) for case in cases])
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
