@@ -3,7 +3,7 @@
 import inspect
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -30,6 +30,14 @@ from prizeledger.streaming.job import StreamingJob, read_landing
 from prizeledger.streaming.sponsors import SponsorPayouts, both_feeds
 from prizeledger.streaming.standings import MAX_BATCH_BYTES, RunningCareers, RunningLeaderboard, RunningMonthlyTrend
 
+
+def ranking_length(text: str) -> int:
+    """Read the option ``--top-n``."""
+    if not MIN_TOP_N <= int(text) <= MAX_TOP_N:
+        raise ArgumentTypeError(f"must be from {MIN_TOP_N} to {MAX_TOP_N}")
+    return int(text)
+
+
 _STANDINGS = {"leaderboard": RunningLeaderboard, "monthly-trend": RunningMonthlyTrend, "careers": RunningCareers}
 
 _ARGUMENTS = {
@@ -49,13 +57,12 @@ _ARGUMENTS = {
     "data": {"help": "a folder of raw tables, each stored as <name>.parquet"},
     "--min-year": {"type": int, "default": DEFAULT_MIN_YEAR, "help": "the first year that the aggregates count"},
     "--repo-home": {"default": DEFAULT_REPO_HOME, "help": "host and organisation of the site's own repositories"},
-    "--single-line": {"action": "store_true", "help": "no finding spans lines, so one large file may be split"},
     "--from": {"dest": "start_date", "type": date.fromisoformat, "help": "the first start date"},
     "--to": {"dest": "end_date", "type": date.fromisoformat, "help": "the range ends as this date begins"},
     "--sponsor": {"dest": "sponsors", "action": "append", "default": [], "help": "may be repeated"},
     "--handle": {"dest": "handles", "action": "append", "default": [], "type": str.lower, "help": "may be repeated"},
     "--coin": {"dest": "coins", "action": "append", "default": [], "help": "may be repeated"},
-    "--top-n": {"type": int, "default": DEFAULT_TOP_N, "choices": range(MIN_TOP_N, MAX_TOP_N + 1), "metavar": "N"},
+    "--top-n": {"type": ranking_length, "default": DEFAULT_TOP_N, "help": "the length of the rankings"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
     "--save": {"help": "write the whole result as Parquet to this new folder instead of printing it"},
     "--every": {"help": "keep running with a batch this often, as in '5 minutes'; by default, catch up and stop"},
@@ -65,9 +72,7 @@ _ARGUMENTS = {
 
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Replace the snapshot with one built from two CSV exports."""
-    snapshot = sync.sync_exports(
-        spark, args.contests, args.findings, args.snapshot, args.min_year, args.repo_home, not args.single_line
-    )
+    snapshot = sync.sync_exports(spark, args.contests, args.findings, args.snapshot, args.min_year, args.repo_home)
     sync.snapshot_summary(snapshot).show(truncate=False)
 
 
@@ -79,7 +84,7 @@ def _sync_downloads(spark: SparkSession, args: Namespace) -> None:
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Store the faulty findings of two CSV exports, and count them by their reasons."""
-    exports = read_contest_export(spark, args.contests), read_finding_export(spark, args.findings, not args.single_line)
+    exports = read_contest_export(spark, args.contests), read_finding_export(spark, args.findings)
     flagged = side_tables.publish_flagged_findings(*exports, args.output, args.min_year)
     flagged.groupBy("reasons").count().orderBy("count", ascending=False).show(args.rows, truncate=False)
 
@@ -179,9 +184,9 @@ def _stream_sponsors(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
-    "sync": (_sync, "contests findings snapshot --min-year --repo-home --single-line"),
+    "sync": (_sync, "contests findings snapshot --min-year --repo-home"),
     "sync-downloads": (_sync_downloads, "files output --min-year --repo-home"),
-    "validate": (_validate, "contests findings output --min-year --single-line --rows"),
+    "validate": (_validate, "contests findings output --min-year --rows"),
     "merge": (_merge, "snapshot output --min-year --repo-home"),
     "report": (_report, "snapshot output"),
     "page": (_page, "output"),

@@ -1,4 +1,4 @@
-"""The fixed classes that reports group by: severity, career length and career payout."""
+"""Classes that rows are put in: severity, career length, career payout, and reasons for a flag."""
 
 from collections.abc import Mapping
 
@@ -36,6 +36,11 @@ def bucket_order(label: Column, buckets: Mapping[str, int | None]) -> Column:
     return F.array_position(F.lit(list(buckets)), label)
 
 
+def reasons(tests: Mapping[str, Column]) -> Column:
+    """The names of the tests that hold, as an array in the order given."""
+    return F.array_compact(F.array(*[F.when(test, reason) for reason, test in tests.items()]))
+
+
 def _bucket(value: Column, buckets: Mapping[str, int | None]) -> Column:
     fits = {label: value.isNotNull() if edge is None else value <= edge for label, edge in buckets.items()}
     return F.coalesce(*[F.when(test, label) for label, test in fits.items()])

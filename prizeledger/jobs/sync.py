@@ -50,11 +50,10 @@ def sync_exports(
     root: str,
     min_year: int = DEFAULT_MIN_YEAR,
     repo_home: str = DEFAULT_REPO_HOME,
-    multiline: bool = True,
 ) -> Snapshot:
     """Publish a snapshot at ``root`` from two CSV exports, each a file or a folder of files."""
     contests = read_contest_export(spark, contests_csv)
-    findings = read_finding_export(spark, findings_csv, multiline)
+    findings = read_finding_export(spark, findings_csv)
     return publish_snapshot(contests, findings, root, Origin(contests_csv, findings_csv), min_year, repo_home)
 
 

@@ -5,10 +5,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prizeledger.functions.categories import reasons
+from prizeledger.functions.evaluation import computed_once
 from prizeledger.operators.joins import lookup
 from prizeledger.session import materialize, run_together
 
-# An amount is judged only against at least this many paid awards.
+# An amount is compared only with at least this many paid awards.
 MIN_PEERS = 5
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -16,8 +18,12 @@ _IQR_IN_DEVIATIONS = 1.349
 
 _QUANTILE_ACCURACY = 1_000
 
-# Awards of one kind earn about the same multiple of their contest's level.
+# Awards of one kind earn about the same multiple of their contest's level. The grade is the first
+# letter of the finding id, and each doubling of the number of finders is cut into a few bands.
 _KIND = ["grade", "split_band"]
+_BANDS_PER_DOUBLING = 4
+
+_SHOWN = ("row_no", "contest", "handle", "finding", "severity", "split", "award_coin", "award_usd")
 
 
 def unusual_awards(joined: DataFrame, min_factor: float = 3.0, min_deviations: float = 4.0) -> DataFrame:
@@ -37,16 +43,17 @@ def unusual_awards(joined: DataFrame, min_factor: float = 3.0, min_deviations: f
     usd, log_usd = F.col("award_usd"), F.col("log_usd")
     awards = materialize(
         joined.dropna(subset="awardusd").select(
-            "row_no", "contest", "handle", "finding", "severity", "split", "award_coin", "award_usd", "month",
+            *_SHOWN,
+            "month",
             F.upper(F.substring("finding", 1, 1)).alias("grade"),
-            F.round(F.log2("split") * 4).alias("split_band"),
+            F.round(F.log2("split") * _BANDS_PER_DOUBLING).alias("split_band"),
             F.upper("awardcoin").alias("coin"),
             F.log(usd).alias("log_usd"),
             (F.log(usd) - F.log("award")).alias("log_rate"),
         )
     )
     (levels, kinds), rates = run_together(joined.sparkSession, [lambda: _fit(awards), lambda: _coin_rates(awards)])
-    judged = lookup(lookup(lookup(awards, levels, "contest"), kinds, _KIND), rates, ["coin", "month"], "left")
+    compared = lookup(lookup(lookup(awards, levels, "contest"), kinds, _KIND), rates, ["coin", "month"], "left")
 
     has_peers = (F.col("paid_in_contest") >= MIN_PEERS) & (F.col("paid_of_kind") >= MIN_PEERS)
     expected = F.when(has_peers, F.col("level") + F.col("weight"))
@@ -58,10 +65,10 @@ def unusual_awards(joined: DataFrame, min_factor: float = 3.0, min_deviations: f
         "unpaid": (usd == 0) & F.col("mostly_paid") & (expected > 0),
         "negative": usd < 0,
     }
-    return judged.select(
-        "row_no", "contest", "handle", "finding", "severity", "split", "award_coin", "award_usd",
+    return compared.select(
+        *_SHOWN,
         F.round(F.exp(expected), 2).alias("expected_usd"),
-        F.array_compact(F.array(*[F.when(test, reason) for reason, test in tests.items()])).alias("reasons"),
+        computed_once(reasons(tests)).alias("reasons"),
     ).where(F.array_size("reasons") > 0)
 
 

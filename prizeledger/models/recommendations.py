@@ -13,11 +13,12 @@ def sponsor_recommendations(dated: DataFrame, n: int = 5) -> DataFrame:
     """``n`` new sponsors for each handle, best first, learned from the contests before the test period.
 
     Auditors keep to their leagues. A sponsor's score is its share of each league's entries, weighted
-    by how often the handle entered that league, plus once its share of all entries.
+    by how often the handle entered that league, plus once its share of all entries. Contests without
+    a sponsor are left out, also when the test period is set.
     """
-    sponsor = F.col("contest_sponsor").alias("sponsor")
-    entries = materialize(dated.select("handle_norm", "contest", "month_index", sponsor, "league").distinct())
-    history = entries.where((F.col("month_index") < first_test_month(entries)) & F.col("sponsor").isNotNull())
+    sponsored = dated.withColumnRenamed("contest_sponsor", "sponsor").dropna(subset="sponsor")
+    entries = materialize(sponsored.select("handle_norm", "contest", "month_index", "sponsor", "league").distinct())
+    history = entries.where(F.col("month_index") < first_test_month(entries))
     # Every entry counts in its own league, which may be blank, and in the null league that stands for all.
     in_leagues = history.withColumn("league", F.explode(F.array(F.coalesce(F.lower("league"), F.lit("")), F.lit(None))))
 

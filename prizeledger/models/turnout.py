@@ -1,4 +1,4 @@
-"""How many auditors a contest will attract, judged from its announcement."""
+"""How many auditors a contest will attract, estimated from its announcement."""
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression

@@ -12,6 +12,9 @@ ISSUE = ("contest", "finding")
 # A finder's points may differ from an even share by this much, since exports round them.
 SLICE_TOLERANCE = 0.001
 
+# As doubles, 1 and 0.999 differ by a little more than 0.001.
+_FLOAT_NOISE = 1e-12
+
 
 def issue_awards(awards: DataFrame) -> DataFrame:
     """The awards that name an issue, with ``finding`` in upper case."""
@@ -63,7 +66,7 @@ def issue_crowding(dated: DataFrame) -> DataFrame:
 
 def award_split_audit(kept: DataFrame) -> DataFrame:
     """The issues that pay a finder twice, declare the wrong number of finders or share points unevenly."""
-    uneven = F.abs(F.col("slice") - F.try_divide("pie", "split")) > SLICE_TOLERANCE
+    uneven = F.abs(F.col("slice") - F.try_divide("pie", "split")) > SLICE_TOLERANCE + _FLOAT_NOISE
     awards = issue_awards(kept)
     issues = awards.groupBy(*ISSUE).agg(
         F.count("*").alias("award_rows"),

@@ -1,12 +1,14 @@
 """Checks that explain what an export loses on its way into the totals, and where totals disagree."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prizeledger.functions.categories import reasons
+from prizeledger.functions.evaluation import computed_once
 from prizeledger.functions.money import to_cents, total
 from prizeledger.functions.numbers import parse_money, ratio
 from prizeledger.functions.text import cleaned
@@ -71,10 +73,6 @@ def population_funnel(raw_findings: DataFrame, contests: DataFrame, min_year: in
     return groups.agg(F.array(*map(measure, POPULATIONS)).alias("populations")).select(F.inline("populations"))
 
 
-def _reasons(tests: Mapping[str, Column]) -> Column:
-    return F.array(*[F.when(test, reason) for reason, test in tests.items()])
-
-
 def flagged_findings(raw_findings: DataFrame, contests: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
     """The raw findings that are dropped, left out of some total or counted as zero, with all ``reasons``."""
     contest_faults = {
@@ -82,16 +80,16 @@ def flagged_findings(raw_findings: DataFrame, contests: DataFrame, min_year: int
         "before_min_year": ~is_eligible(min_year),
         "incomplete_contest": ~is_complete(),
     }
-    listed = contests.select(F.col("contest").alias("key"), _reasons(contest_faults).alias("of_contest"))
+    listed = contests.select(F.col("contest").alias("key"), reasons(contest_faults).alias("of_contest"))
     key = F.col("key")
-    reasons = F.concat(
-        _reasons({"blank_contest": key.isNull(), "blank_handle": cleaned(F.col("handle")).isNull()}),
-        F.coalesce("of_contest", _reasons({"orphan": key.isNotNull()})),
-        _reasons({"no_usd": parse_money(F.col("awardusd")).isNull()}),
+    faults = F.concat(
+        reasons({"blank_contest": key.isNull(), "blank_handle": cleaned(F.col("handle")).isNull()}),
+        F.coalesce("of_contest", reasons({"orphan": key.isNotNull()})),
+        reasons({"no_usd": parse_money(F.col("awardusd")).isNull()}),
     )
     return (
         lookup(raw_findings.withColumn("key", cleaned(F.col("contest"))), listed, "key", "left")
-        .select(*raw_findings.columns, F.array_compact(reasons).alias("reasons"))
+        .select(*raw_findings.columns, computed_once(faults).alias("reasons"))
         .where(F.array_size("reasons") > 0)
     )
 

@@ -13,29 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-SESSION_DEFAULTS = {
+# Settings that Spark reads only when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds code to its session, so sessions and streams can share their compiled query code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# Settings that apply unless the cluster or spark-submit has its own.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job adds code to its session, so sessions and streams can share their compiled query code.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 Result = TypeVar("Result")
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults; ``overrides`` take precedence over them."""
-    builder = SparkSession.builder.appName("prizeledger").config(map={**SESSION_DEFAULTS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session with the library's settings; ``overrides`` take precedence over them.
+
+    Any other session works too, as long as it leaves adaptive execution on, which splits hot keys in joins.
+    """
+    builder = SparkSession.builder.appName("prizeledger").config(map={**STARTUP_SETTINGS, **(overrides or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:

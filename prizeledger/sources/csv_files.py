@@ -1,5 +1,6 @@
 """Headed CSV in the dialect of the exports: UTF-8, doubled quotes, and no special meaning for backslashes."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,21 +9,30 @@ from pyspark.sql import functions as F
 from prizeledger.operators.ordering import positions
 from prizeledger.schemas import CONTEST_HEADERS, FINDING_HEADERS, RAW_FINDINGS, conform
 
+log = logging.getLogger(__name__)
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A file of up to this many bytes is left to a single task.
+WHOLE_FILE_BYTES = 64 * 1024**2
+
+# A line that closes every quoted cell that it opens.
+_CLOSED_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_WHOLE_RECORD = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write one headed file per partition to a new folder. Sorted rows stay sorted across the file names."""
     rows.write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, or a folder of files with the same header, as text. Records may be ragged.
 
-    A file whose cells may hold line breaks cannot be split, so large exports should come in
-    many files. Without such cells, ``multiline=False`` lets Spark split a single file too.
+    Large files are split between tasks, unless cells hold line breaks. Then no task could tell
+    where a record starts, so such exports should come in many files.
     """
-    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    return spark.read.options(**_DIALECT, multiLine=not _should_split(spark, path), enforceSchema=False).csv(path)
 
 
 def write_export(raw: DataFrame, path: str) -> None:
@@ -30,15 +40,15 @@ def write_export(raw: DataFrame, path: str) -> None:
     write_csv(raw.withColumnsRenamed({header.lower(): header for header in CONTEST_HEADERS + FINDING_HEADERS}), path)
 
 
-def read_contest_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_contest_export(spark: SparkSession, path: str) -> DataFrame:
     """Read raw contests by header name. Absent columns are null and unknown ones are ignored."""
-    export = read_csv(spark, path, multiline)
+    export = read_csv(spark, path)
     return export.select(*_by_header(export, CONTEST_HEADERS))
 
 
-def read_finding_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_finding_export(spark: SparkSession, path: str) -> DataFrame:
     """Read raw findings by header name. Without a ``row_no`` column, rows are numbered in file order."""
-    export = read_csv(spark, path, multiline)
+    export = read_csv(spark, path)
     values = _by_header(export, FINDING_HEADERS)
     if "row_no" in export.columns:
         return conform(export.select("row_no", *values), RAW_FINDINGS)
@@ -49,6 +59,17 @@ def read_finding_export(spark: SparkSession, path: str, multiline: bool = True)
     return conform(numbered.withColumnRenamed("position", "row_no"), RAW_FINDINGS)
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether some file is large and every line is a whole record. Lines are read only if a file is large."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES).isEmpty():
+        return False
+    if lines.where(~F.col("value").rlike(_WHOLE_RECORD)).isEmpty():
+        return True
+    log.warning("Cells in %s hold line breaks, so each of its files is read by one task.", path)
+    return False
+
+
 def _by_header(export: DataFrame, headers: Sequence[str]) -> list[Column]:
     absent = F.lit(None).cast("string")
     return [(F.col(header) if header in export.columns else absent).alias(header.lower()) for header in headers]

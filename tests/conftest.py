@@ -39,7 +39,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Tables that are large enough to judge every model on."""
+    """Tables that are large enough to evaluate every model on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

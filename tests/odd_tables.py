@@ -1,12 +1,10 @@
 """Small raw tables in which nearly every value is an edge case. All of it is made up for the tests."""
 
-import csv
-import io
 import random
 from datetime import date, timedelta
 
 from prizeledger.schemas import CONTEST_HEADERS, FINDING_HEADERS
-from tests.support import instant
+from tests.support import csv_bytes, instant
 
 BLANKS = [None, "", " \t", "\N{NO-BREAK SPACE}"]
 PADS = ["", "", "", " ", "\r\n", "\x1f", "\N{IDEOGRAPHIC SPACE}", "\N{LINE SEPARATOR}"]
@@ -99,12 +97,6 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
-def csv_bytes(headers: tuple[str, ...], rows: list[dict]) -> bytes:
-    text = io.StringIO()
-    csv.writer(text).writerows([headers, *[[row.get(header.lower()) for header in headers] for row in rows]])
-    return text.getvalue().encode()
-
-
 def _downloads(contests: list[dict], findings: list[dict]) -> list[dict]:
     all_contests, some_findings = csv_bytes(CONTEST_HEADERS, contests), csv_bytes(FINDING_HEADERS, findings[:200])
     relisted = [*contests, contests[0], {**contests[1], "title": "Relisted"}]

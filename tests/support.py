@@ -1,5 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
@@ -65,6 +67,20 @@ def write_tables(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
+def csv_bytes(headers: tuple[str, ...], rows: list[dict]) -> bytes:
+    text = io.StringIO()
+    csv.writer(text).writerows([headers, *[[row.get(header.lower()) for header in headers] for row in rows]])
+    return text.getvalue().encode()
+
+
+def python_records(payload: bytes | None, headers: Sequence[str]) -> list[tuple]:
+    """The records of a CSV file according to Python's own reader."""
+    text = (payload or b"").decode("utf-8-sig", errors="replace")
+    names, *records = [record for record in csv.reader(io.StringIO(text, newline="")) if record] or [[]]
+    padded = [dict(zip(names, record + [""] * len(names))) for record in records]
+    return [tuple(cells.get(header) or None for header in headers) for cells in padded]
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in the order in which they come."""
     if isinstance(table, DataFrame):

@@ -1,7 +1,5 @@
 """Reading CSV from payloads and from files. The corrupted text here is made up for the tests."""
 
-import csv
-import io
 import random
 from collections import Counter
 
@@ -14,14 +12,7 @@ from prizeledger.session import settings
 from prizeledger.sources import csv_files
 from prizeledger.sources.payloads import HEADERS_BY_KIND, decode_files
 from prizeledger.sources.tables import read_export, table_path
-from tests.support import frame, rows_of, sorted_rows
-
-
-def python_records(payload, headers):
-    text = (payload or b"").decode("utf-8-sig", errors="replace")
-    names, *records = [record for record in csv.reader(io.StringIO(text, newline="")) if record] or [[]]
-    padded = [dict(zip(names, record + [""] * len(names))) for record in records]
-    return [tuple(cells.get(header) or None for header in headers) for cells in padded]
+from tests.support import frame, python_records, rows_of, sorted_rows
 
 
 def decode(spark, payloads):
@@ -81,12 +72,17 @@ def test_export_is_read_by_header_name(spark, tmp_path):
     ]
 
 
-def test_rows_of_split_files_are_numbered_in_file_order(spark, tmp_path):
+@pytest.mark.parametrize(("risk", "is_split"), [('a ""b"", c', True), ("two\nlines", False), ("lone\rreturn", False)])
+def test_large_files_are_split_only_between_records(spark, tmp_path, monkeypatch, risk, is_split):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 2_000)
     for part, numbers in enumerate([range(1, 40), range(40, 900)]):
-        (tmp_path / f"part-{part}.csv").write_text("handle\n" + "".join(f"{n}\n" for n in numbers))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        findings = csv_files.read_finding_export(spark, str(tmp_path), multiline=False)
-    assert sorted_rows(findings, "row_no", "handle") == [(n, str(n)) for n in range(1, 900)]
+        records = "".join(f'{n},5" disk,"{risk}"\n' for n in numbers)
+        (tmp_path / f"part-{part}.csv").write_bytes(f"handle,note,risk\n{records}".encode("utf-8-sig"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert (csv_files.read_csv(spark, str(tmp_path)).rdd.getNumPartitions() > 2) == is_split
+        findings = csv_files.read_finding_export(spark, str(tmp_path))
+    expected = [(n, str(n), risk.replace('""', '"')) for n in range(1, 900)]
+    assert sorted_rows(findings, "row_no", "handle", "risk") == expected
 
 
 def test_files_with_different_headers_are_refused(spark, tmp_path):

@@ -101,6 +101,14 @@ def test_sponsor_recommendations(spark, data_dir, large_dir):
         assert hits > 1.3 * popular_hits
 
 
+def test_contests_without_a_sponsor_do_not_move_the_test_period(spark):
+    starts = {"Acme": "2020-01-01", "Bolt": "2020-02-01", "Core": "2022-01-01", "": "2024-01-01"}
+    contests = [contest(start, start, sponsor=sponsor) for sponsor, start in starts.items()]
+    ledger = ledger_of(spark, contests, [award(start, f"fan of {sponsor}") for sponsor, start in starts.items()])
+    suggested = recommendations.sponsor_recommendations(ledger.dated)
+    assert sorted_rows(suggested) == [("fan of acme", 1, "Bolt"), ("fan of bolt", 1, "Acme")]
+
+
 @pytest.mark.parametrize(
     "forecast",
     [

@@ -1,37 +1,16 @@
-"""A tiny export on which all sets of awards differ, with results worked out by hand."""
+"""Results on a tiny export, worked out by hand."""
 
 from datetime import date
 
 import pytest
 
-from prizeledger.operators import careers, participation, rankings, results, summaries, trends
+from prizeledger.operators import careers, issues, participation, rankings, results, summaries, trends
 from prizeledger.operators.cleaning import DuplicateContestError, clean_contests
 from prizeledger.operators.selection import Selection
 from prizeledger.sources.tables import read_contests
+from tests.example_export import CONTESTS, FINDINGS
 from tests.support import award, contest, ledger_of, rows_of, sorted_rows
 
-CONTESTS = [
-    contest("1", "2021-01-03T00:00:00Z"),
-    contest("2", "2021-12-31T23:30:00-05:00", hide="True"),
-    contest("3", "2022-01-15", sponsor=""),
-    contest("4", "2019-06-01", sponsor="Bolt"),
-    contest("5", "TBD", sponsor="Bolt"),
-    contest("10", "2024-12-30T20:00:00Z", sponsor="Bolt"),
-    contest("", "2022-01-01"),
-]
-FINDINGS = [
-    award("1", "ann", "4,000"),
-    award("1", "ann", 500, "l-02"),
-    award("1", " bob ", "n/a", None),
-    award("2", "bob", 6000, "M-01", awardcoin="ORV"),
-    award("3", "cy", 300, "G-01"),
-    award("4", "cy", 100, "Q-01"),
-    award("5", "dee", 70),
-    award("10", "Ann", 500),
-    award("99", "bob", 30, "M-09"),
-    award("1", "", 999),
-]
-
 
 @pytest.fixture(scope="module")
 def ledger(spark):
@@ -116,6 +95,11 @@ def test_rankings_differ_in_when_they_use_cents(spark):
     assert rows_of(careers.top_earner_spans(ledger.dated, 1), "handle_norm") == [("bob",)]
 
 
+def test_points_may_be_off_by_exactly_the_tolerance(spark):
+    shares = [award("1", "ann", finding=points, pie="1", split="1", slice=points) for points in ("0.999", "0.998999")]
+    assert rows_of(issues.award_split_audit(ledger_of(spark, [], shares).kept), "finding") == [("0.998999",)]
+
+
 def test_ids_that_are_equal_once_trimmed_are_refused(spark):
     with pytest.raises(DuplicateContestError, match="'2'"):
         ledger_of(spark, [*CONTESTS, contest(" 2\t")], FINDINGS)
