@@ -11,11 +11,15 @@ _LIMIT = 1e18
 # Nearly all values look like this. They are below the limit and need no further checks.
 _PLAIN = r"\A[+-]?\d{1,18}+(?:\.\d++)?+\z"
 
-_ONE_WORD = rf"\A{SPACE}*+[-+.,\deE]++{SPACE}*+\z"
-_NOTATION = rf"\A{SPACE}*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE](?:-\d++|\+?0*\d{{1,4}}))?{SPACE}*+\z"
+_PADDED = rf"\A{SPACE}*+(?:%s){SPACE}*+\z"
+_MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 
-# Exponents that a decimal cast would refuse, or spell out digit by digit, although the value is zero.
-_ZERO = rf"\A{SPACE}*+[+-]?(?:(?:0++\.?0*+|\.0++)[eE][+-]?\d++|(?:\d++\.?\d*+|\.\d++)[eE]-0*+\d{{5,}}+){SPACE}*+\z"
+_ONE_WORD = _PADDED % r"[-+.,\deE]++"
+_NOTATION = _PADDED % rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?"
+
+# Zero with any exponent, or anything with a huge negative one. A decimal cast would refuse the
+# first, and spell the second out digit by digit.
+_ZERO = _PADDED % rf"(?![.+-]*+[0.]*+[1-9]){_MANTISSA}[eE][+-]?\d++|{_MANTISSA}[eE]-0*+\d{{5,}}+"
 
 
 def _numeral(text: Column) -> Column:

@@ -51,7 +51,8 @@ def read_finding_export(spark: SparkSession, path: str) -> DataFrame:
     export = read_csv(spark, path)
     values = _by_header(export, FINDING_HEADERS)
     if "row_no" in export.columns:
-        return conform(export.select("row_no", *values), RAW_FINDINGS)
+        row_no = F.coalesce(F.col("row_no").try_cast("long"), F.raise_error("The export has an unreadable row_no."))
+        return export.select(row_no.alias("row_no"), *values)
     located = export.select(
         *values, "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place")
     )

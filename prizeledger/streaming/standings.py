@@ -7,7 +7,7 @@ no watermark. Their state holds exact sums; rounding happens on the way to the s
 from abc import abstractmethod
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,7 +39,12 @@ class RunningAggregate(StreamingJob):
     def __init__(self, contests: DataFrame, root: str):
         super().__init__(contests.sparkSession, root)
         self.contests = contests
-        self.table = KeyedTable(self.spark, f"{root}/table", self.schema, self.schema.names[:1])
+        self.table = self.stored(self.spark, root)
+
+    @classmethod
+    def stored(cls, spark: SparkSession, root: str) -> KeyedTable:
+        """The table that such a job keeps at ``root``, for readers that do not run the job."""
+        return KeyedTable(spark, f"{root}/table", cls.schema, cls.schema.names[:1])
 
     @abstractmethod
     def aggregate(self, ledger: Ledger) -> DataFrame:

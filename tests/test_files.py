@@ -85,6 +85,12 @@ def test_large_files_are_split_only_between_records(spark, tmp_path, monkeypatch
     assert sorted_rows(findings, "row_no", "handle", "risk") == expected
 
 
+def test_a_row_without_its_number_is_refused(spark, tmp_path):
+    (tmp_path / "findings.csv").write_text("row_no,handle\n1,ann\n,bob\n")
+    with pytest.raises(Exception, match="unreadable row_no"):
+        csv_files.read_finding_export(spark, str(tmp_path)).collect()
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("contestid,title\n1,Alpha\n")
     (tmp_path / "b.csv").write_text("title,contestid\nBeta,2\n")
