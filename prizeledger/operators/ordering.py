@@ -10,9 +10,9 @@ from prizeledger.session import materialize
 
 Order = Sequence[Column | str]
 
-# A 64-bit key is cut into blocks of 2**16 values, and those into blocks of 2**24 blocks.
-# At most 2**24 of the latter exist, so no window of `running_total` can outgrow that size.
-_BLOCK_BITS = (16, 24)
+# A 64-bit key is cut into blocks of 2**14 values, and those are gathered into larger blocks twice.
+# That leaves 17 bits for the top, so no window of `running_total` holds more than 2**17 rows.
+_BLOCK_BITS = (14, 16, 17)
 
 
 def top(rows: DataFrame, n: int, order: Order) -> DataFrame:
@@ -98,7 +98,8 @@ def _running_total(
     if not block_bits:
         return rows.withColumn(name, within(*by))
     block = f"_block{len(block_bits)}"
-    rows = rows.withColumn(block, F.shiftright(key, block_bits[0]))
+    # For a nullable block Spark would infer a different filter at each level, and scan the rows for each.
+    rows = rows.withColumn(block, F.shiftright(F.coalesce(key, F.lit(0)), block_bits[0]))
     totals = rows.groupBy(*by, block).agg(F.sum(value).alias("_total"))
     carried = _running_total(totals, block, F.col("_total"), "_through", by, block_bits[1:]).select(
         *by, block, (F.col("_through") - F.col("_total")).alias("_carried")

@@ -59,7 +59,7 @@ def test_ranks_equal_a_window(skewed):
 
 
 def test_dense_ids_cover_the_whole_range_of_keys(spark):
-    keys = [-(2**63), -(2**40), -1, 0, 1, 2**16 - 1, 2**16, 2**40 - 1, 2**40, 2**63 - 1]
+    keys = [-(2**63), -(2**47), -1, 0, 1, *[2**bits + step for bits in range(2, 63) for step in (-1, 0)], 2**63 - 1]
     numbered = ordering.dense_ids(frame(spark, "key long", [(key,) for key in reversed(keys)]), "key")
     assert sorted_rows(numbered, "id", "key") == list(enumerate(keys, 1))
 
@@ -87,6 +87,11 @@ def test_findings_are_scanned_once(spark, sample_dir, name):
     assert final_plan(QUERIES[name](spark, sample_dir)).count("FileScan parquet [contest#") == 1
 
 
+def test_numbering_findings_takes_one_extra_scan_of_the_keys(spark, sample_dir):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(QUERIES["clean_findings"](spark, sample_dir)))
+    assert sorted(len(columns.split(",")) for columns in scans) == [3, 12]
+
+
 @pytest.mark.parametrize("name", ["eligible_findings", "joined_awards", "contest_times"])
 def test_cleaning_stays_within_the_method_size_that_the_jvm_compiles(spark, sample_dir, name):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}), contextlib.redirect_stdout(io.StringIO()) as output:
