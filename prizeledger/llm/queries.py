@@ -1,24 +1,50 @@
 """Ready-made queries over a folder of corpus tables, each stored as ``<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prizeledger.llm.decontamination import benchmark_overlap
+from prizeledger.llm.domains import DomainClassifier
+from prizeledger.llm.extraction import extract_main_text
+from prizeledger.llm.mixing import Mixture, copies, fit_rates
 from prizeledger.llm.near_duplicates import near_duplicates
+from prizeledger.llm.packing import read_packed, write_packed
 from prizeledger.llm.search import nearest, quantized
 from prizeledger.llm.sharding import assign_shards
+from prizeledger.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
 from prizeledger.llm.warc import read_archive, write_archive
 from prizeledger.session import work_dir
 from prizeledger.sources.tables import table_path
 
 SHARDS = 24
 
+# The share of the tokens that each language should have in the training mix.
+LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def held_out() -> Column:
+    """The third of the documents whose toxicity labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model for ``docs``, learnt from the labels that are not held out."""
+    return ToxicityModel.fit(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~held_out()))
+
+
+def language_mixture(docs: DataFrame, data_dir: str, max_rate: float) -> Mixture:
+    """Rates that give ``docs`` the :data:`LANGUAGE_WEIGHTS`. Only labelled documents' stated language is trusted."""
+    labelled = read_corpus_table(docs.sparkSession, data_dir, "labels").select("doc_id")
+    languages = docs.select("doc_id", F.col("lang").alias("domain")).join(labelled, "doc_id", "left_semi")
+    classifier = DomainClassifier.fit(docs, languages)
+    return fit_rates(classifier.memberships(docs), classifier.domains, LANGUAGE_WEIGHTS, max_rate=max_rate)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and describe each record as it is read back from the bundles."""
     location = work_dir(spark, "archive")
@@ -28,6 +54,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and read each sequence back with its segments."""
+    location = work_dir(spark, "packed")
+    write_packed(read_corpus_table(spark, data_dir, "documents"), location)
+    return read_packed(spark, location).drop("file").withColumns(
+        {"n_tokens": F.element_at("cu_seqlens", -1), "position_resets": F.slice("cu_seqlens", 1, F.size("doc_ids"))}
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 24 shards of equal row counts, with its stored size (text and id) and checksum."""
     content = F.coalesce("text", F.lit("")).cast("binary")
@@ -39,6 +80,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether its label was held out from learning."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(docs, data_dir)).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by 5-word shingles and a similarity of 0.75 or more."""
     return near_duplicates(read_corpus_table(spark, data_dir, "documents"))
@@ -61,3 +110,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's posterior over the ``domains``, its rate in the target mix (4 at most) and its drawn copies."""
+    mixture = language_mixture(read_corpus_table(spark, data_dir, "documents"), data_dir, max_rate=4.0)
+    domains = F.lit(list(mixture.target)).cast("array<string>").alias("domains")
+    return mixture.rates.select("doc_id", "n_tokens", domains, "posterior", "rate", copies().alias("copies"))
