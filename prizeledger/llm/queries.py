@@ -1,5 +1,8 @@
 """Ready-made queries over a folder of corpus tables, each stored as ``<name>.parquet``."""
 
+from collections.abc import Callable
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def plain_sql(query: Callable) -> str:
+    """The DuckDB statement that lies beside a query and states its result by brute force."""
+    return (resources.files(__package__) / f"{query.__name__}.sql").read_text("utf-8")
+
+
 def held_out() -> Column:
     """The third of the documents whose toxicity labels are kept for evaluation."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

@@ -2,7 +2,6 @@
 
 import random
 import re
-from importlib import resources
 from pathlib import Path
 
 import duckdb
@@ -38,9 +37,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *[F.lit("extra").alias(name) for name in CLASHING if name not in rows.columns])
 
 
-def plain_sql_result(data_dir: str, name: str) -> pa.Table:
-    """Run the statement that lies beside the query ``name``."""
-    statement = (resources.files("prizeledger.llm") / f"{name}.sql").read_text("utf-8")
+def plain_sql_result(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             if re.search(rf"\b{path.stem}\b", statement):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from prizeledger.llm import tables
 from prizeledger.llm.decontamination import benchmark_overlap, drop_contaminated, winnow
-from prizeledger.llm.queries import benchmark_contamination
+from prizeledger.llm.queries import benchmark_contamination, plain_sql
 from prizeledger.session import settings
 from tests.llm.support import DOCS, docs_of, plain_sql_result, prose, with_clashing_columns
 from tests.support import frame, rows_of, sorted_rows
@@ -85,6 +85,6 @@ def test_about_a_quarter_of_the_hashes_are_kept(spark):
 
 def test_query_agrees_with_plain_sql(spark, sample_dir):
     actual = benchmark_contamination(spark, sample_dir).toArrow()
-    expected = plain_sql_result(sample_dir, "benchmark_contamination")
+    expected = plain_sql_result(sample_dir, plain_sql(benchmark_contamination))
     assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert sorted_rows(actual) == sorted_rows(expected) and any(actual["contaminated"].to_pylist())

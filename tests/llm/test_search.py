@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from prizeledger.llm.queries import nearest_vectors
+from prizeledger.llm.queries import nearest_vectors, plain_sql
 from prizeledger.llm.search import METRICS, Block, nearest, quantized, search_tile, survivors
 from tests.llm.support import plain_sql_result, with_clashing_columns
 from tests.support import frame, rows_of, sorted_rows
@@ -82,6 +82,7 @@ def test_empty_sides(spark):
 
 
 def test_query_agrees_with_plain_sql(spark, sample_dir):
-    actual, expected = nearest_vectors(spark, sample_dir).toArrow(), plain_sql_result(sample_dir, "nearest_vectors")
+    actual = nearest_vectors(spark, sample_dir).toArrow()
+    expected = plain_sql_result(sample_dir, plain_sql(nearest_vectors))
     assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert sorted_rows(actual) == sorted_rows(expected) and actual.num_rows > 0
