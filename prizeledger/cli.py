@@ -11,24 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from prizeledger import schemas
-from prizeledger.jobs import dashboard, downloads, income, merge, report, side_tables, sync
+from prizeledger.jobs import dashboard, downloads, history, income, merge, report, side_tables, sync
 from prizeledger.jobs.report_page import report_page
 from prizeledger.operators.cleaning import DuplicateContestError
 from prizeledger.operators.enrichment import DEFAULT_REPO_HOME
 from prizeledger.operators.ledger import DEFAULT_MIN_YEAR
-from prizeledger.operators.rankings import DEFAULT_TOP_N
+from prizeledger.operators.rankings import DEFAULT_TOP_N, top_earners
 from prizeledger.operators.results import handle_findings
 from prizeledger.operators.selection import MAX_TOP_N, MIN_TOP_N, Selection
 from prizeledger.plans.catalog import all_queries
-from prizeledger.session import build_session
+from prizeledger.session import build_session, scratch_space
 from prizeledger.sources.csv_files import read_contest_export, read_finding_export
 from prizeledger.sources.snapshot import Snapshot
 from prizeledger.sources.versions import NotPublishedError, latest_version, superseded
 from prizeledger.streaming.award_feed import AwardBursts, AwardIngest, DailyAwards
+from prizeledger.streaming.both_feeds import BothFeedsJob, both_feeds
 from prizeledger.streaming.contest_feed import ContestUpsert
 from prizeledger.streaming.job import StreamingJob, read_landing
-from prizeledger.streaming.sponsors import SponsorPayouts, both_feeds
-from prizeledger.streaming.standings import MAX_BATCH_BYTES, RunningCareers, RunningLeaderboard, RunningMonthlyTrend
+from prizeledger.streaming.live_snapshot import LiveSnapshot
+from prizeledger.streaming.sponsors import SponsorPayouts
+from prizeledger.streaming.standings import RunningCareers, RunningLeaderboard, RunningMonthlyTrend
 
 
 def ranking_length(text: str) -> int:
@@ -52,6 +54,7 @@ _ARGUMENTS = {
     "aggregate": {"choices": _STANDINGS},
     "table": {"help": "the name of a stored table, report section or dashboard view"},
     "handle": {"help": "a handle, spelled as in the export"},
+    "period": {"help": "a month as in 2024-12, or a year"},
     "statement": {"help": "Spark SQL over the snapshot's five tables"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of those that the command 'list' prints"},
     "data": {"help": "a folder of raw tables, each stored as <name>.parquet"},
@@ -66,7 +69,7 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
     "--save": {"help": "write the whole result as Parquet to this new folder instead of printing it"},
     "--every": {"help": "keep running with a batch this often, as in '5 minutes'; by default, catch up and stop"},
-    "--batch-bytes": {"type": int, "default": MAX_BATCH_BYTES, "help": "the most input in one batch"},
+    "--batch-bytes": {"type": int, "help": "the most input in one batch; by default, all that has landed"},
 }
 
 
@@ -116,12 +119,23 @@ def _income(spark: SparkSession, args: Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Replace the dashboard's views with those of a selection."""
-    selection = Selection(args.start_date, args.end_date, args.sponsors, args.handles, args.coins)
-    views = dashboard.refresh_dashboard(spark, args.snapshot, args.output, selection, args.top_n)
+    views = dashboard.refresh_dashboard(spark, args.snapshot, args.output, _selection(args), args.top_n)
     print(f"views: {views.folder}")
     views.read("selection_kpis").show(truncate=False)
 
 
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Replace the monthly history of the all-time standings with that of the snapshot."""
+    print(f"{history.publish_history(spark, args.snapshot, args.output, args.min_year).count()} lines of standings")
+
+
+def _top(spark: SparkSession, args: Namespace) -> None:
+    """Show the top earners of one month or year in a selection."""
+    shown = _selection(args).apply(Snapshot.open(spark, args.snapshot).ledger().shown)
+    ranking = top_earners(shown, "month" if "-" in args.period else "year", args.top_n, args.period)
+    ranking.orderBy("position").show(args.top_n, truncate=False)
+
+
 def _sketch(spark: SparkSession, args: Namespace) -> None:
     """Store a sketch of each day's participants, and estimate all periods from them."""
     side_tables.publish_participant_sketches(Snapshot.open(spark, args.snapshot).ledger(), args.output)
@@ -179,8 +193,14 @@ def _stream_sponsors(spark: SparkSession, args: Namespace) -> None:
     """Keep the payouts per sponsor current from both feeds."""
     job = SponsorPayouts(spark, args.output)
     job.seed(Snapshot.open(spark, args.snapshot).table("contests"))
-    revisions = _landing(spark, args, args.contest_landing, schemas.CONTEST_FEED)
-    _follow(job, both_feeds(revisions, _landing(spark, args, args.award_landing, schemas.FINDING_FEED)), args)
+    _follow_both_feeds(job, args)
+
+
+def _stream_snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Keep all five tables of the snapshot current from both feeds."""
+    job = LiveSnapshot(spark, args.output, args.repo_home)
+    job.seed(Snapshot.open(spark, args.snapshot))
+    _follow_both_feeds(job, args)
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
@@ -192,6 +212,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "page": (_page, "output"),
     "income": (_income, "snapshot output"),
     "dashboard": (_dashboard, "snapshot output --from --to --sponsor --handle --coin --top-n"),
+    "history": (_history, "snapshot output --min-year"),
+    "top": (_top, "snapshot period --from --to --sponsor --handle --coin --top-n"),
     "sketch": (_sketch, "snapshot output --rows --save"),
     "show": (_show, "output table --rows --save"),
     "handle": (_handle, "snapshot handle --rows"),
@@ -202,9 +224,16 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "stream-awards": (_stream_awards, "award_landing output --every --batch-bytes"),
     "stream-contests": (_stream_contests, "snapshot contest_landing output --every --batch-bytes"),
     "stream-sponsors": (_stream_sponsors, "snapshot contest_landing award_landing output --every --batch-bytes"),
+    "stream-snapshot": (
+        _stream_snapshot, "snapshot contest_landing award_landing output --repo-home --every --batch-bytes"
+    ),
 }
 
 
+def _selection(args: Namespace) -> Selection:
+    return Selection(args.start_date, args.end_date, args.sponsors, args.handles, args.coins)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
@@ -220,6 +249,11 @@ def _follow(job: StreamingJob, stream: DataFrame, args: Namespace) -> None:
     job.start(stream, args.every).awaitTermination()
 
 
+def _follow_both_feeds(job: BothFeedsJob, args: Namespace) -> None:
+    revisions = _landing(job.spark, args, args.contest_landing, schemas.CONTEST_FEED)
+    _follow(job, both_feeds(revisions, _landing(job.spark, args, args.award_landing, schemas.FINDING_FEED)), args)
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands."""
     parser = ArgumentParser(prog="prizeledger", description="Analytics on contest awards.")
@@ -242,8 +276,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     run, _ = _COMMANDS[args.command]
+    spark = spark or build_session()
     try:
-        run(spark or build_session(), args)
+        with scratch_space(spark):
+            run(spark, args)
     except (DuplicateContestError, NotPublishedError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

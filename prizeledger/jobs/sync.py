@@ -16,8 +16,8 @@ from prizeledger.operators.enrichment import DEFAULT_REPO_HOME
 from prizeledger.operators.joins import stack
 from prizeledger.operators.ledger import DEFAULT_MIN_YEAR, Ledger
 from prizeledger.operators.ordering import dense_ids
-from prizeledger.schemas import MONEY_SUM, SNAPSHOT_TABLES, conform
-from prizeledger.session import run_together
+from prizeledger.schemas import MONEY_SUM, SNAPSHOT_TABLES, YEAR_FOLDERS, conform
+from prizeledger.session import materialize, run_together, scratch_space
 from prizeledger.sources.csv_files import read_contest_export, read_finding_export
 from prizeledger.sources.snapshot import Snapshot
 from prizeledger.sources.versions import Version, provenance, publish
@@ -29,7 +29,10 @@ DEFAULT_SOURCE = "official contest site exports"
 AGGREGATES = {"contest_results": results.contest_results, "leaderboard_snapshots": results.leaderboard}
 
 # Bloom filters let a lookup of one handle or contest skip the row groups that lack it.
-_LOOKUP_OPTIONS = {f"parquet.bloom.filter.enabled#{column}": "true" for column in ("contest", "handle", "handle_norm")}
+_LOOKUP_OPTIONS = {
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    **{f"parquet.bloom.filter.enabled#{column}": "true" for column in ("contest", "handle", "handle_norm")},
+}
 
 _USD_COLUMNS = {"findings": "awardusd", **dict.fromkeys(AGGREGATES, "prize_money_usd")}
 
@@ -51,10 +54,16 @@ def sync_exports(
     min_year: int = DEFAULT_MIN_YEAR,
     repo_home: str = DEFAULT_REPO_HOME,
 ) -> Snapshot:
-    """Publish a snapshot at ``root`` from two CSV exports, each a file or a folder of files."""
-    contests = read_contest_export(spark, contests_csv)
-    findings = read_finding_export(spark, findings_csv)
-    return publish_snapshot(contests, findings, root, Origin(contests_csv, findings_csv), min_year, repo_home)
+    """Publish a snapshot at ``root`` from two CSV exports, each a file or a folder of files. They are parsed once."""
+    with scratch_space(spark):
+        contests, findings = run_together(
+            spark,
+            [
+                lambda: materialize(read_contest_export(spark, contests_csv)),
+                lambda: materialize(read_finding_export(spark, findings_csv)),
+            ],
+        )
+        return publish_snapshot(contests, findings, root, Origin(contests_csv, findings_csv), min_year, repo_home)
 
 
 def publish_snapshot(
@@ -65,12 +74,14 @@ def publish_snapshot(
     min_year: int = DEFAULT_MIN_YEAR,
     repo_home: str = DEFAULT_REPO_HOME,
     check: Callable[[Ledger], None] | None = None,
+    with_aggregates: bool = True,
 ) -> Snapshot:
     """Replace the snapshot at ``root``. Until all five tables are written, readers see the old one.
 
     A repeated contest id fails the job before it writes anything. ``min_year`` limits only the
     two aggregates. ``check`` sees the stored clean tables before the aggregates are built, and can
-    call the refresh off by raising.
+    call the refresh off by raising. The other jobs read only the clean tables, so a snapshot that
+    serves nothing else can do without the aggregates.
     """
     spark = raw_contests.sparkSession
     contests = require_unique_contests(clean_contests(raw_contests))
@@ -89,7 +100,8 @@ def publish_snapshot(
             official_contests_url=origin.contests_url,
             source=origin.source,
         )
-        store_tables(version, {**aggregates(ledger, min_year), "import_meta": import_meta})
+        derived = aggregates(ledger, min_year) if with_aggregates else {}
+        store_tables(version, {**derived, "import_meta": import_meta})
     return snapshot
 
 
@@ -108,7 +120,7 @@ def store_tables(version: Version, tables: dict[str, Callable[[], DataFrame]], s
     def store(name: str) -> None:
         rows = tables[name]()
         schema = StructType([*rows.select(*scope).schema, *SNAPSHOT_TABLES[name]])
-        version.write(name, conform(rows, schema), **_LOOKUP_OPTIONS)
+        version.write(name, conform(rows, schema), YEAR_FOLDERS.keys() & schema.names, **_LOOKUP_OPTIONS)
         log.info("Wrote %s", version.path(name))
 
     run_together(version.spark, [partial(store, name) for name in tables])

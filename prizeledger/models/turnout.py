@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.models.holdout import first_test_month
-from prizeledger.operators.ledger import is_dated, join_contests
+from prizeledger.operators.ledger import is_dated
 from prizeledger.schemas import MONEY
 from prizeledger.session import materialize
 
@@ -28,7 +28,7 @@ def turnout_forecast(kept: DataFrame, contests: DataFrame) -> DataFrame:
     inputs = {name: F.coalesce(value, F.lit(0.0)) for name, value in numbers.items()}
     inputs |= {f"no_{name}": value.isNull().cast("double") for name, value in numbers.items()}
     announced = materialize(
-        join_contests(turnouts, contests.where(is_dated()))
+        turnouts.join(contests.where(is_dated()), "contest")
         .withColumns(inputs)
         .select("contest", "actual_handles", "month_index", F.lower("league").alias("league"), *inputs)
     )

@@ -67,17 +67,21 @@ def issue_crowding(dated: DataFrame) -> DataFrame:
 def award_split_audit(kept: DataFrame) -> DataFrame:
     """The issues that pay a finder twice, declare the wrong number of finders or share points unevenly."""
     uneven = F.abs(F.col("slice") - F.try_divide("pie", "split")) > SLICE_TOLERANCE + _FLOAT_NOISE
-    awards = issue_awards(kept)
-    issues = awards.groupBy(*ISSUE).agg(
-        F.count("*").alias("award_rows"),
-        F.count_distinct("handle_norm").alias("finders"),
-        F.count("split").alias("declaring"),
-        F.count_if(uneven).alias("wrong_slice_rows"),
-    )
-    declared = awards.groupBy(*ISSUE, "split").agg(F.count("*").alias("right"))
+    counts = {"award_rows": F.count("*"), "declaring": F.count("split"), "wrong_slice_rows": F.count_if(uneven)}
+    sums = [F.sum(name).alias(name) for name in counts]
+    is_issue = F.col("is_issue")
+    # One pass gives a row per issue and a row per split that it declares. The two meet where the split is right.
     return (
-        issues.withColumn("split", F.col("finders").cast("double"))
-        .join(declared, [*ISSUE, "split"], "left")
+        issue_awards(kept)
+        .groupingSets([[*ISSUE, "handle_norm"], [*ISSUE, "split"]], *ISSUE, "handle_norm", "split")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .groupBy(*ISSUE, "split", F.col("handle_norm").isNotNull().alias("is_issue"))
+        .agg(F.count("handle_norm").alias("finders"), *sums)
+        .groupBy(*ISSUE, F.when(is_issue, F.col("finders")).otherwise(F.col("split")).alias("split"))
+        .agg(
+            *[F.max(F.when(is_issue, F.col(name))).alias(name) for name in ["finders", *counts]],
+            F.max(F.when(~is_issue, F.col("award_rows"))).alias("right"),
+        )
         .withColumn("wrong_split_rows", F.col("declaring") - F.coalesce("right", F.lit(0)))
         .where((F.col("award_rows") > F.col("finders")) | (F.col("wrong_split_rows") + F.col("wrong_slice_rows") > 0))
         .select(*ISSUE, "award_rows", "finders", "wrong_split_rows", "wrong_slice_rows")

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prizeledger.functions.money import total
 from prizeledger.operators.cleaning import clean_contests, clean_findings, require_unique_contests
 from prizeledger.operators.enrichment import DEFAULT_REPO_HOME, classify_awards, describe_contests
 from prizeledger.operators.joins import lookup
@@ -48,9 +49,19 @@ def join_contests(rows: DataFrame, contests: DataFrame, how: str = "inner", scop
     return lookup(rows, contests, [*scope, "contest"], how)
 
 
+def award_count(rows: DataFrame) -> Column:
+    """The aggregate that counts awards, also where each of the ``rows`` is the sum of a number of ``awards``."""
+    return total("awards") if "awards" in rows.columns else F.count("*")
+
+
+def rolled_up(awards: DataFrame, *by: str) -> DataFrame:
+    """``award_usd`` and the number of ``awards`` per group: a stand-in for awards that are only summed and counted."""
+    return awards.groupBy(*by).agg(F.sum("award_usd").alias("award_usd"), award_count(awards).alias("awards"))
+
+
 @dataclass(frozen=True)
 class Ledger:
-    """Described ``contests`` and the classified, ``kept`` awards. The awards may be a stream."""
+    """Described ``contests`` and the classified, ``kept`` awards. The awards may be a stream, or sums per contest."""
 
     contests: DataFrame
     kept: DataFrame

@@ -139,8 +139,8 @@ def orphan_contests(kept: DataFrame, contests: DataFrame) -> DataFrame:
     likeness = F.lower(F.regexp_replace("contest", r"\A0+(?=\d)|\.0+\z", "")).alias("likeness")
     only_match = F.when(F.count("*") == 1, F.min("contest"))
     suggestions = contests.groupBy(likeness).agg(only_match.alias("suggested_contestid"))
-    sums = kept.groupBy("contest").agg(*payout_measures())
-    orphans = join_contests(sums, contests, "left_anti").select("*", likeness)
+    sums = kept.groupBy("contest").agg(*payout_measures(kept))
+    orphans = sums.join(contests, "contest", "left_anti").select("*", likeness)
     return lookup(orphans, suggestions, "likeness", "left").drop("likeness")
 
 

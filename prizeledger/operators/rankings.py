@@ -9,9 +9,11 @@ from prizeledger.functions.money import to_cents, total
 from prizeledger.functions.numbers import percent, share_of_max
 from prizeledger.functions.text import sponsor_name
 from prizeledger.functions.times import year_label
-from prizeledger.operators.ledger import is_shown, join_contests
+from prizeledger.operators.joins import with_overall
+from prizeledger.operators.ledger import award_count, is_shown, rolled_up
 from prizeledger.operators.ordering import ranks, top, top_per_group
 from prizeledger.operators.trends import handle_days, income, payout_measures
+from prizeledger.session import materialize
 
 DEFAULT_TOP_N = 20
 
@@ -28,11 +30,15 @@ def top_handles(shown: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     return _compared_with_leader(ranking.select("position", *sums.columns), "usd_amount")
 
 
-def top_earners(shown: DataFrame, by: str, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """:func:`top_handles` for every value of the column ``by``, such as ``month`` or ``year``."""
-    sums = shown.groupBy(by, "handle_norm").agg(F.sum("award_usd").alias("usd_amount"))
-    ranking = top_per_group(sums, n, [by], [F.desc("usd_amount"), "handle_norm"])
-    return _compared_with_leader(ranking.select(by, "position", "handle_norm", "usd_amount"), "usd_amount", [by])
+def top_earners(
+    shown: DataFrame, by: str | Sequence[str], n: int = DEFAULT_TOP_N, period: str | None = None
+) -> DataFrame:
+    """:func:`top_handles` for every value of ``by``, such as ``month`` or ``year``, or only for one ``period``."""
+    by = [by] if isinstance(by, str) else by
+    chosen = shown if period is None else shown.where(F.col(by[-1]) == period)
+    sums = chosen.groupBy(*by, "handle_norm").agg(F.sum("award_usd").alias("usd_amount"))
+    ranking = top_per_group(sums, n, by, [F.desc("usd_amount"), "handle_norm"])
+    return _compared_with_leader(ranking.select(*by, "position", "handle_norm", "usd_amount"), "usd_amount", by)
 
 
 def top_contests(kept: DataFrame, contests: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -40,7 +46,7 @@ def top_contests(kept: DataFrame, contests: DataFrame, n: int = DEFAULT_TOP_N) -
     sums = kept.groupBy("contest").agg(
         F.sum("award_usd").alias("total_payout_usd"), F.count_distinct("handle_norm").alias("unique_handles")
     )
-    named = join_contests(sums, contests.where(is_shown())).select(
+    named = sums.join(contests.where(is_shown()), "contest").select(
         "contest", "contest_title", "contest_sponsor", "total_payout_usd", "unique_handles"
     )
     ranking = top(named, n, [F.desc("total_payout_usd"), "contest"])
@@ -51,7 +57,7 @@ def top_handles_all_time(kept: DataFrame, n: int = 25) -> DataFrame:
     """The ``n`` handles with the highest payout in cents, with their numbers of awards and contests."""
     sums = kept.groupBy("handle_norm").agg(
         to_cents(F.sum("award_usd")).alias("payout_usd"),
-        F.count("*").alias("findings_count"),
+        award_count(kept).alias("findings_count"),
         F.count_distinct("contest").alias("contests_count"),
     )
     return top(sums, n, [F.desc("payout_usd"), "handle_norm"]).select("position", *sums.columns)
@@ -59,7 +65,7 @@ def top_handles_all_time(kept: DataFrame, n: int = 25) -> DataFrame:
 
 def top_sponsors(joined: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The ``n`` sponsors whose contests paid most in cents. Contests without one count as ``Unknown``."""
-    sums = joined.groupBy(sponsor_name("contest_sponsor").alias("sponsor")).agg(*payout_measures())
+    sums = joined.groupBy(sponsor_name("contest_sponsor").alias("sponsor")).agg(*payout_measures(joined))
     return top(sums, n, [F.desc("payout_usd"), "sponsor"]).select("position", *sums.columns)
 
 
@@ -110,6 +116,33 @@ def period_leaderboards(eligible: DataFrame, trailing_days: Sequence[int] = (90,
         .select("*", F.inline(timeframes))
         .where(day.between(F.col("period_start"), F.col("period_end")))
         .groupBy("timeframe", "period_start", "period_end", "handle_norm")
-        .agg(to_cents(F.sum("usd")).alias("prize_money_usd"), F.sum("awards").alias("total_reports"))
+        .agg(to_cents(F.sum("award_usd")).alias("prize_money_usd"), F.sum("awards").alias("total_reports"))
     )
     return ranks(boards, "prize_money_usd", "handle_norm", by=["timeframe"]).withColumnRenamed("rank", "place")
+
+
+def leaderboard_history(eligible: DataFrame) -> DataFrame:
+    """The all-time standings after each month that has awards, with each handle's best place so far.
+
+    A handle stays listed from its first month on, idle or not. Ties share a place. The calendar bounds
+    every window over a handle, and each month is ranked across the cluster.
+    """
+    career = Window.partitionBy("handle").orderBy("month")
+    active = with_overall(materialize(rolled_up(eligible, "handle", "month")), months=F.collect_set("month"))
+    totals = active.withColumns(
+        {
+            "prize_money_usd": to_cents(F.sum("award_usd").over(career)),
+            "total_reports": F.sum("awards").over(career),
+            "next_active": F.lead("month").over(career),
+        }
+    )
+
+    def is_unchanged(month: Column) -> Column:
+        return (month >= F.col("month")) & (F.col("next_active").isNull() | (month < F.col("next_active")))
+
+    lines = totals.select(
+        F.explode(F.filter("months", is_unchanged)).alias("month"), "handle", "prize_money_usd", "total_reports"
+    )
+    return ranks(lines, "prize_money_usd", "handle", by=["month"]).select(
+        *lines.columns, F.col("rank").alias("place"), F.min("rank").over(career).alias("best_place")
+    )

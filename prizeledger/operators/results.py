@@ -8,41 +8,44 @@ from pyspark.sql import functions as F
 from prizeledger.functions.money import to_cents
 from prizeledger.operators.ledger import DEFAULT_MIN_YEAR, is_eligible, join_contests
 from prizeledger.operators.ordering import positions
+from prizeledger.schemas import LONG, MONEY_SUM
 
 ALL_TIME = "all_time_official"
 
 SEVERITY_COUNTS = {"high_all": "high", "med_all": "medium", "gas_all": "gas"}
 
+# The columns of `tallies` that can be added up further.
+TALLIES = {"award_usd": MONEY_SUM, **dict.fromkeys(["total_reports", *SEVERITY_COUNTS], LONG)}
+
 
 def severity_counts() -> list[Column]:
     """Aggregates that count awards by severity."""
     return [F.count_if(F.col("severity") == severity).alias(name) for name, severity in SEVERITY_COUNTS.items()]
 
 
-def standing() -> list[Column]:
-    """Aggregates for a line of a leaderboard: the payout, rounded once, and the numbers of awards."""
-    payout = to_cents(F.sum("award_usd")).alias("prize_money_usd")
-    return [payout, F.count("*").alias("total_reports"), *severity_counts()]
+def tallies(awards: DataFrame, by: Sequence[str] = ("contest", "handle"), *more: Column) -> DataFrame:
+    """The unrounded payout and the numbers of awards of each group, and any ``more`` aggregates."""
+    payout = F.sum("award_usd").alias("award_usd")
+    return awards.groupBy(*by).agg(payout, F.count("*").alias("total_reports"), *severity_counts(), *more)
 
 
-def _standings(awards: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One line per group. The stored tables reserve the solo counts; ``issues.solo_findings`` has real ones."""
+def standings(tallied: DataFrame) -> DataFrame:
+    """Round tallies, once. The stored tables reserve the solo counts; ``issues.solo_findings`` has real ones."""
     zero = F.lit(0).cast("long")
-    return (
-        awards.groupBy(*keys)
-        .agg(F.min("row_no").alias("first_row_no"), *standing())
-        .withColumns({"handle_norm": F.lower("handle"), "high_solo": zero, "med_solo": zero})
-    )
+    return tallied.withColumns(
+        {"handle_norm": F.lower("handle"), "prize_money_usd": to_cents("award_usd"), "high_solo": zero, "med_solo": zero}
+    ).drop("award_usd")
 
 
-def contest_results(
-    kept: DataFrame, contests: DataFrame, min_year: int = DEFAULT_MIN_YEAR, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Payout and counts per eligible contest and handle as spelled, with the contest's details.
+def all_time(lines: DataFrame) -> DataFrame:
+    """Mark the lines of a leaderboard as covering no particular period."""
+    open_end = F.lit(None).cast("date")
+    return lines.withColumns({"timeframe": F.lit(ALL_TIME), "period_start": open_end, "period_end": open_end})
 
-    The awards are summed first, so that the join moves one row per handle and contest.
-    """
-    details = contests.where(is_eligible(min_year)).select(
+
+def contest_details(contests: DataFrame, min_year: int = DEFAULT_MIN_YEAR, scope: Sequence[str] = ()) -> DataFrame:
+    """What the stored results say about each eligible contest."""
+    return contests.where(is_eligible(min_year)).select(
         *scope,
         "contest",
         F.col("repo_slug").alias("contest_report_repo"),
@@ -51,8 +54,19 @@ def contest_results(
         "start_date",
         "end_date",
         "prize_pool_usd",
+        F.year("start_date").alias("start_year"),
     )
-    return join_contests(_standings(kept, [*scope, "contest", "handle"]), details, scope=scope)
+
+
+def contest_results(
+    kept: DataFrame, contests: DataFrame, min_year: int = DEFAULT_MIN_YEAR, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Payout and counts per eligible contest and handle as spelled, with the contest's details.
+
+    The awards are summed first, so that the join moves one row per handle and contest.
+    """
+    lines = standings(tallies(kept, [*scope, "contest", "handle"], _first_row()))
+    return join_contests(lines, contest_details(contests, min_year, scope), scope=scope)
 
 
 def leaderboard(
@@ -60,10 +74,11 @@ def leaderboard(
 ) -> DataFrame:
     """All-time payout and counts per handle as spelled, over the eligible contests."""
     eligible = join_contests(kept, contests.where(is_eligible(min_year)), "left_semi", scope)
-    open_end = F.lit(None).cast("date")
-    return _standings(eligible, [*scope, "handle"]).withColumns(
-        {"timeframe": F.lit(ALL_TIME), "period_start": open_end, "period_end": open_end}
-    )
+    return all_time(standings(tallies(eligible, [*scope, "handle"], _first_row())))
+
+
+def _first_row() -> Column:
+    return F.min("row_no").alias("first_row_no")
 
 
 def number_by_first_award(standings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -10,30 +10,28 @@ from prizeledger.functions.numbers import percent, quotient_up, ratio, share_of_
 from prizeledger.functions.text import sponsor_name
 from prizeledger.functions.times import each_period, year_label
 from prizeledger.operators.joins import with_overall
+from prizeledger.operators.ledger import award_count, rolled_up
 from prizeledger.operators.ordering import positions
 from prizeledger.session import materialize
 
 
-def payout_measures(usd: str = "award_usd", awards: str | None = None) -> list[Column]:
-    """Aggregates for the payout in cents, the number of awards and the exact number of handles.
-
-    Over rows that are sums already, ``usd`` and ``awards`` name the columns to add up.
-    """
+def payout_measures(rows: DataFrame) -> list[Column]:
+    """Aggregates for the payout in cents, the number of awards and the exact number of handles."""
     return [
-        to_cents(F.sum(usd)).alias("payout_usd"),
-        (F.sum(awards) if awards else F.count("*")).alias("findings_count"),
+        to_cents(F.sum("award_usd")).alias("payout_usd"),
+        award_count(rows).alias("findings_count"),
         F.count_distinct("handle_norm").alias("unique_handles"),
     ]
 
 
 def yearly_trend(dated: DataFrame) -> DataFrame:
     """Payout, awards and handles per year, oldest first."""
-    return dated.groupBy("year").agg(*payout_measures()).orderBy("year")
+    return dated.groupBy("year").agg(*payout_measures(dated)).orderBy("year")
 
 
 def monthly_trend(dated: DataFrame) -> DataFrame:
     """Payout, awards and handles for every month that has awards, newest first."""
-    return dated.groupBy("month").agg(*payout_measures()).orderBy(F.desc("month"))
+    return dated.groupBy("month").agg(*payout_measures(dated)).orderBy(F.desc("month"))
 
 
 def income(dated: DataFrame, grain: str) -> DataFrame:
@@ -42,9 +40,8 @@ def income(dated: DataFrame, grain: str) -> DataFrame:
 
 
 def handle_days(dated: DataFrame) -> DataFrame:
-    """Each handle's ``usd`` and number of ``awards`` per start date, next to the ``latest`` start date of all."""
-    days = dated.groupBy("handle_norm", "start_date").agg(F.sum("award_usd").alias("usd"), F.count("*").alias("awards"))
-    return with_overall(materialize(days), latest=F.max("start_date"))
+    """Each handle's ``award_usd`` and number of ``awards`` per start date, next to the ``latest`` start date of all."""
+    return with_overall(materialize(rolled_up(dated, "handle_norm", "start_date")), latest=F.max("start_date"))
 
 
 def _year_before(*by: str) -> WindowSpec:
@@ -62,11 +59,11 @@ def year_to_date_trend(dated: DataFrame) -> DataFrame:
 
     payout = F.col("payout_usd")
     payout_before = F.max(payout).over(_year_before())
+    days = handle_days(dated)
     return (
-        handle_days(dated)
-        .where(month_and_day("start_date") <= month_and_day("latest"))
+        days.where(month_and_day("start_date") <= month_and_day("latest"))
         .groupBy(year_label(F.col("start_date")).alias("year"), month_and_day("latest").alias("through"))
-        .agg(*payout_measures("usd", "awards"))
+        .agg(*payout_measures(days))
         .withColumn("payout_change_pct", percent(payout - payout_before, F.abs(payout_before)))
     )
 
@@ -125,17 +122,16 @@ def payout_cube(dated: DataFrame) -> DataFrame:
 
     Awards are summed per handle before the cube multiplies every row by eight.
     """
-    cells = dated.groupBy(
-        "year", sponsor_name("contest_sponsor").alias("sponsor"), F.col("award_coin").alias("coin"), "handle_norm"
-    ).agg(F.sum("award_usd").alias("usd"), F.count("*").alias("awards"))
-    return cells.cube("year", "sponsor", "coin").agg(*payout_measures("usd", "awards"))
+    named = dated.withColumns({"sponsor": sponsor_name("contest_sponsor"), "coin": F.col("award_coin")})
+    cells = rolled_up(named, "year", "sponsor", "coin", "handle_norm")
+    return cells.cube("year", "sponsor", "coin").agg(*payout_measures(cells))
 
 
 def sponsor_monitoring(dated: DataFrame) -> DataFrame:
     """What each sponsor paid per year, whom that attracted, and how many high-severity issues it bought."""
     is_high = F.col("severity") == "high"
     years = dated.groupBy(sponsor_name("contest_sponsor").alias("sponsor"), "year").agg(
-        *payout_measures(),
+        *payout_measures(dated),
         F.count_distinct("contest").alias("contests_count"),
         F.count_if(is_high).alias("high_awards"),
         F.count_distinct("contest", F.when(is_high, F.upper("finding"))).alias("high_issues"),

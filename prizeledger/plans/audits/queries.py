@@ -1,9 +1,12 @@
 """Queries that check an export, reconcile its totals, or compare it with what came before."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from prizeledger.functions.numbers import parse_money
 from prizeledger.jobs.side_tables import publish_flagged_findings
-from prizeledger.operators import changes, feeds, issues, quality
+from prizeledger.operators import apportionment, changes, feeds, issues, quality
+from prizeledger.operators.ledger import Ledger
 from prizeledger.operators.results import leaderboard
 from prizeledger.plans.output import as_doubles
 from prizeledger.session import work_dir
@@ -54,6 +57,14 @@ def award_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.award_split_audit(read_awards(spark, data_dir))
 
 
+def reproduce_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contest's payout shared out by points to the cent, next to what every handle was paid."""
+    contests, findings = read_export(spark, data_dir)
+    # Cleaning reads points as doubles, which cannot settle a tie for the last cent.
+    ledger = Ledger.from_raw(contests, findings.withColumn("exact_slice", parse_money(F.col("slice"))))
+    return as_doubles(apportionment.reproduce_awards(ledger.kept, ledger.contests, "exact_slice"))
+
+
 def orphan_contests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlisted contest ids that awards name, with the money at stake and a suggested repair."""
     ledger = read_ledger(spark, data_dir)

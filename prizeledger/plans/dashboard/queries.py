@@ -23,28 +23,36 @@ def _filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The awards that pass each saved filter."""
-    passing = selection.apply_saved_filters(read_ledger(spark, data_dir).joined, _filters(spark, data_dir))
+    passing = selection.apply_saved_filters(read_ledger(spark, data_dir), _filters(spark, data_dir))
     return as_doubles(passing.select("filter_id", "row_no", "contest", "handle_norm", "award_coin", "award_usd"))
 
 
 def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sponsors, handles and coins that each saved filter leaves to choose from."""
-    return selection.facet_options(read_ledger(spark, data_dir).joined, _filters(spark, data_dir))
+    return selection.facet_options(read_ledger(spark, data_dir), _filters(spark, data_dir))
 
 
 def period_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months and years that each saved filter offers, newest first."""
-    return selection.period_options(read_ledger(spark, data_dir).shown, _filters(spark, data_dir))
+    return selection.period_options(read_ledger(spark, data_dir), _filters(spark, data_dir))
 
 
 def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline figures under each saved filter."""
-    return as_doubles(selection.selection_kpis(read_ledger(spark, data_dir).shown, _filters(spark, data_dir)))
+    return as_doubles(selection.selection_kpis(read_ledger(spark, data_dir), _filters(spark, data_dir)))
 
 
 def filtered_top_handles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top earners under each saved filter, at that filter's ranking length."""
-    return as_doubles(selection.filtered_top_handles(read_ledger(spark, data_dir).shown, _filters(spark, data_dir)))
+    return as_doubles(selection.filtered_top_handles(read_ledger(spark, data_dir), _filters(spark, data_dir)))
+
+
+def chosen_period_top_earners(
+    spark: SparkSession, data_dir: str, month: str | None = None, year: str | None = None
+) -> DataFrame:
+    """The top earners of one month and one year under each saved filter, by default the newest."""
+    ledger = read_ledger(spark, data_dir)
+    return as_doubles(selection.chosen_period_top_earners(ledger, _filters(spark, data_dir), month, year))
 
 
 def _rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +65,12 @@ def participation(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(_rollup(spark, data_dir))
 
 
+def participation_coin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rollup with a row and a count per coin, in place of the list of every award's coin."""
+    ledger = read_ledger(spark, data_dir)
+    return as_doubles(rollups.participation_coin_counts(ledger.kept, ledger.contests))
+
+
 def participation_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full data table in order, with the scales for its bars."""
     return as_doubles(rollups.participation_detail(_rollup(spark, data_dir)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from prizeledger.jobs import sync
 from prizeledger.jobs.downloads import publish_downloads
+from prizeledger.jobs.history import publish_history
 from prizeledger.jobs.merge import merge_results
 from prizeledger.operators import results
 from prizeledger.operators.joins import stack
@@ -85,9 +86,14 @@ def merge_contest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(merge_results(read_ledger(spark, data_dir), root))
 
 
+def backfill_leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every handle's all-time total and place after each month, and read them back."""
+    return as_doubles(publish_history(spark, new_snapshot(spark, data_dir), work_dir(spark, "history")))
+
+
 def _stored_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Publish a snapshot, open it to SQL, and return some of its views."""
-    Snapshot.open(spark, new_snapshot(spark, data_dir)).register_views(VIEW_PREFIX)
+    Snapshot.open(spark, new_snapshot(spark, data_dir, with_aggregates=True)).register_views(VIEW_PREFIX)
     return [spark.table(VIEW_PREFIX + name) for name in names]
 
 

@@ -97,19 +97,18 @@ _STANDING = {
 }
 
 FINDINGS = layout(id=LONG, **_CLEAN_FINDING_VALUES)
-CONTEST_RESULTS = layout(
-    id=LONG,
-    contest=TEXT,
-    contest_report_repo=TEXT,
-    contest_sponsor=TEXT,
-    contest_desc=TEXT,
-    start_date=DATE,
-    end_date=DATE,
-    prize_pool_usd=MONEY,
-    handle=TEXT,
-    handle_norm=TEXT,
-    **_STANDING,
-)
+_ANNOUNCED = {
+    **texts(["contest_report_repo", "contest_sponsor", "contest_desc"]),
+    "start_date": DATE,
+    "end_date": DATE,
+    "prize_pool_usd": MONEY,
+}
+CONTEST_RESULTS = layout(id=LONG, contest=TEXT, **_ANNOUNCED, handle=TEXT, handle_norm=TEXT, **_STANDING)
+
+# A snapshot stores its results in one folder per year of the contests' start.
+YEAR_FOLDERS = {"start_year": INT}
+CONTEST_DETAILS = _ANNOUNCED | YEAR_FOLDERS
+
 LEADERBOARD = layout(
     id=LONG, handle=TEXT, handle_norm=TEXT, timeframe=TEXT, period_start=DATE, period_end=DATE, **_STANDING
 )
@@ -118,7 +117,7 @@ KEY_VALUES = layout(key=TEXT, value=TEXT)
 SNAPSHOT_TABLES = {
     "contests": CONTESTS,
     "findings": FINDINGS,
-    "contest_results": CONTEST_RESULTS,
+    "contest_results": StructType([*CONTEST_RESULTS, *layout(**YEAR_FOLDERS)]),
     "leaderboard_snapshots": LEADERBOARD,
     "import_meta": KEY_VALUES,
 }

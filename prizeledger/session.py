@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# The property of a thread, inherited by those it starts, that names the folder of its `scratch_space`.
+_SCRATCH_PROPERTY = "prizeledger.scratch"
+
 # Settings that Spark reads only when it starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,13 +27,7 @@ STARTUP_SETTINGS = {
 }
 
 # Settings that apply unless the cluster or spark-submit has its own.
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 Result = TypeVar("Result")
 
@@ -74,11 +71,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     decides whether to broadcast it before it shuffles the other side of a join.
     """
     spark = rows.sparkSession
-    path = work_dir(spark, "table")
+    scratch = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    path = f"{scratch}/table-{uuid.uuid4().hex}" if scratch else work_dir(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put what :func:`materialize` stores inside a ``with`` block into a new folder, and remove that at the end."""
+    context, folder = spark.sparkContext, work_dir(spark, "scratch")
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        system, path = hadoop_path(spark, folder)
+        system.delete(path, True)
+
+
+def hadoop_path(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location, so that every store that Spark can write to works."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of a loop's state. Spark can clean a checkpoint up once the loop has moved on."""
     shared_dir(rows.sparkSession)
@@ -95,7 +113,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

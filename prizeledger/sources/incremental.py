@@ -4,19 +4,24 @@ Every step is a numbered version. Writing a number again does nothing, which mak
 micro-batches and restarted jobs harmless. A table has one writer at a time.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from prizeledger.operators.joins import stack
+from prizeledger.operators.joins import stack, with_overall
 from prizeledger.schemas import BOOLEAN, LONG, conform, layout, no_rows
 from prizeledger.sources.versions import Version, next_number, publish, versions
 
 _ROWS = "rows"
 
+# A read of up to this many different keys names them to Parquet, which then skips the pages without any.
+_NAMED_KEYS = 500
+
 
 def _scan(spark: SparkSession, schema: StructType, steps: Sequence[Version]) -> DataFrame:
     if not steps:
@@ -34,30 +39,33 @@ class AppendTable:
 
     def append(self, step: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` unless the step is stored already, and return what is stored for it."""
-        if step >= next_number(self.spark, self.root):
-            with publish(self.spark, self.root, step, full=False) as version:
-                version.write(_ROWS, conform(rows, self.schema))
-        stored = next(version for version in versions(self.spark, self.root) if version.number == step)
+        stored = next((version for version in versions(self.spark, self.root) if version.number == step), None)
+        if stored is None:
+            with publish(self.spark, self.root, step, full=False) as stored:
+                stored.write(_ROWS, conform(rows, self.schema))
         return stored.read(_ROWS, self.schema)
 
-    def read(self) -> DataFrame:
-        """All rows of all complete steps."""
-        return _scan(self.spark, self.schema, list(versions(self.spark, self.root)))
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows of all complete steps, or of those ``before`` a step."""
+        steps = [step for step in versions(self.spark, self.root) if before is None or step.number < before]
+        return _scan(self.spark, self.schema, steps)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, which takes inserts, updates and deletes. Keys are never null.
 
-    A step stores only the rows that it changes, and readers take each key's latest row. Once
-    ``max_steps`` have piled up, the next one stores the whole table, so reads stay short.
+    A step stores only the rows that it changes, sorted by key, and readers take each key's latest row. Every
+    ``fan_in``-th step also takes in the steps since the last such one, every ``fan_in``-th of those does the same
+    with them, and so on. So the folders that a read opens, and the times that a row is rewritten, grow only with
+    the logarithm of the number of steps.
     """
 
     spark: SparkSession
     root: str
     schema: StructType
     key: Sequence[str]
-    max_steps: int = 16
+    fan_in: int = 8
 
     def next_step(self) -> int:
         """The lowest step that has yet to be stored."""
@@ -65,46 +73,69 @@ class KeyedTable:
 
     def upsert(self, step: int, changes: DataFrame) -> None:
         """Apply one row per changed key, unless the step is stored already. A true ``deleted`` column removes it."""
-        if step < self.next_step():
+        earlier = self._steps()
+        if earlier and step <= earlier[0].number:
             return
         deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
         rows = conform(changes.withColumns({"step": F.lit(step), "deleted": deleted}), self._stored_schema)
-        earlier = self._steps()
-        rewrite = len(earlier) >= self.max_steps
-        if rewrite:
-            rows = self._latest(stack(_scan(self.spark, self._stored_schema, earlier), rows))
-        with publish(self.spark, self.root, step, full=rewrite or not earlier) as version:
-            version.write(_ROWS, rows)
+        taken_in = [version for version in earlier if version.number >= self._first_covered(step)]
+        full = len(taken_in) == len(earlier)
+        if taken_in:
+            rows = self._latest(stack(_scan(self.spark, self._stored_schema, taken_in), rows))
+            # A deletion has to be remembered as long as an older folder may hold its key.
+            rows = (rows.where(~F.col("deleted")) if full else rows).repartitionByRange(*self.key)
+        with publish(self.spark, self.root, step, full) as version:
+            version.write(_ROWS, rows.sortWithinPartitions(*self.key))
 
     def add(self, step: int, increments: DataFrame, delete_if: Column | None = None) -> None:
         """Add ``increments`` to a table of running totals, in which all columns but the key are sums."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
-        increments = increments.groupBy(*self.key).agg(*sums)
         totals = stack(self.read(increments), increments).groupBy(*self.key).agg(*sums)
         self.upsert(step, totals if delete_if is None else totals.withColumn("deleted", delete_if))
 
     def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The table, now or as it was ``before`` a step. ``keys`` narrows it by some or all key columns."""
-        rows = _scan(self.spark, self._stored_schema, self._steps(before))
-        if keys is not None:
+        """The table, now or as it was ``before`` a step. ``keys`` narrows it by the first or more key columns."""
+        steps = self._steps(before)
+        rows = _scan(self.spark, self._stored_schema, steps)
+        if keys is not None and steps:
             given = [name for name in self.key if name in keys.columns]
-            rows = rows.join(keys.select(*given), given, "left_semi")
-        return conform(self._latest(rows), self.schema)
+            rows = rows.where(_may_hold(keys.select(given[0]))).join(keys.select(*given), given, "left_semi")
+        return conform(self._latest(rows).where(~F.col("deleted")), self.schema)
 
     @property
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, *layout(step=LONG, deleted=BOOLEAN)])
 
+    def _first_covered(self, step: int) -> int:
+        """The first step whose rows the folder of ``step`` holds."""
+        span = 1
+        while step and step % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return 0 if span == step > 1 else step - span + 1
+
     def _steps(self, before: int | None = None) -> list[Version]:
-        """The latest full version and the steps since."""
+        """The folders that together hold every step, newest first."""
         steps = []
         for version in versions(self.spark, self.root):
             if before is None or version.number < before:
                 steps.append(version)
-                if version.full:
-                    break
+                before = 0 if version.full else self._first_covered(version.number)
         return steps
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("step")))
-        return rows.withColumn("recency", recency).where((F.col("recency") == 1) & ~F.col("deleted")).drop("recency")
+        return rows.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
+
+
+def _may_hold(keys: DataFrame) -> Column:
+    """A test that every value in the one column of ``keys`` passes, and that Parquet can apply to whole pages."""
+    (field,) = keys.schema
+    key = F.col(field.name)
+    if field.dataType != LONG:
+        values = [value for (value,) in keys.distinct().take(_NAMED_KEYS + 1)]
+        return key.isin(values) if len(values) <= _NAMED_KEYS else F.lit(True)
+    # One range per power of ten of the distance from the highest id, so that one old id does not pull in all since.
+    distance = F.col("highest").cast("double") - key
+    by_distance = with_overall(keys, highest=F.max(key)).groupBy(F.floor(F.log10(distance + 1)).alias("power"))
+    ranges = by_distance.agg(F.min(key), F.max(key)).drop("power").collect()
+    return reduce(operator.or_, [key.between(lowest, highest) for lowest, highest in ranges], F.lit(False))

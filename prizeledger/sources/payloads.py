@@ -4,23 +4,17 @@ Spark's CSV reader needs files and one layout for all of them, so payloads are c
 and cells by expressions. The bytes never leave the JVM.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.functions.evaluation import computed_once
 from prizeledger.schemas import CONTEST_HEADERS, FINDING_HEADERS
+from prizeledger.sources import csv_syntax
 
 HEADERS_BY_KIND = {"contests": CONTEST_HEADERS, "findings": FINDING_HEADERS}
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# A cell is an optional quoted part and then anything up to a comma or line end. The quantifiers
-# are possessive, so that matching takes linear time and no stack however long a cell is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
-_QUOTED_CELL = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
-
 
 def decode_files(files: DataFrame, kind: str) -> DataFrame:
     """One row per record of each file of a ``kind``: ``download_id``, ``file_id``, ``record_no`` and the raw values.
@@ -32,30 +26,14 @@ def decode_files(files: DataFrame, kind: str) -> DataFrame:
     identity = ["download_id", "file_id"]
     text = F.col("text")
     without_mark = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    names = F.col("names")
-    # If a header repeats a name, its last cell counts.
-    places = [F.array_size(names) - F.nullif(F.array_position(F.reverse(names), name), F.lit(0)) for name in headers]
-    values = [
-        F.nullif(F.get("cells", F.col("places")[i]), F.lit("")).alias(name.lower()) for i, name in enumerate(headers)
-    ]
     return (
         files.where(F.col("kind") == kind)
         .select(*identity, F.make_valid_utf8(F.col("payload").cast("string")).alias("text"))
-        .select(*identity, F.regexp_extract_all(without_mark, F.lit(rf"\G{_RECORD}")).alias("records"))
-        .withColumn("names", _cells(F.get("records", 0)))
-        .withColumn("places", F.array(*places).cast("array<int>"))
+        .select(*identity, csv_syntax.records(without_mark).alias("records"))
+        .withColumn("names", csv_syntax.cells(F.get("records", 0)))
+        .withColumn("places", csv_syntax.header_places(F.col("names"), headers))
         .select(*identity, "places", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("cells", computed_once(_cells(F.col("record"))))
-        .select(*identity, "record_no", *values)
+        .withColumn("cells", computed_once(csv_syntax.cells(F.col("record"))))
+        .select(*identity, "record_no", *csv_syntax.named_values(F.col("cells"), F.col("places"), headers))
     )
-
-
-def _cells(record: Column) -> Column:
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"))
-    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
-
-
-def _unquoted(cell: Column) -> Column:
-    inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, _QUOTED_CELL, 2))).otherwise(cell)

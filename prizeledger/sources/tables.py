@@ -8,12 +8,14 @@ from prizeledger.operators.enrichment import classify_awards
 from prizeledger.operators.ledger import Ledger
 
 PRIOR = "prior_"
+NEXT = "next_"
 
 RAW_TABLES = {
     "contests": schemas.CONTESTS,
     "findings": schemas.RAW_FINDINGS,
     "prior_contests": schemas.CONTESTS,
     "prior_findings": schemas.RAW_FINDINGS,
+    "next_findings": schemas.RAW_FINDINGS,
     "contest_feed": schemas.CONTEST_FEED,
     "finding_feed": schemas.FINDING_FEED,
     "export_files": schemas.EXPORT_FILES,

@@ -8,7 +8,7 @@ needs an atomic rename, which object stores lack.
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from prizeledger.session import run_together
+from prizeledger.session import hadoop_path, run_together
 
 _MARKER = ".complete"
 _FOLDER_NAME = r"(\d{12})-(full|changes)-[0-9a-f]{32}"
@@ -41,9 +41,9 @@ class Version:
         """Where one of this version's tables lies."""
         return f"{self.folder}/{table}"
 
-    def write(self, table: str, rows: DataFrame, **options: str) -> None:
-        """Store a table as Parquet."""
-        rows.write.options(**options).parquet(self.path(table))
+    def write(self, table: str, rows: DataFrame, folders_by: Sequence[str] = (), **options: str) -> None:
+        """Store a table as Parquet, with a folder for each value of the columns ``folders_by``."""
+        rows.write.options(**options).parquet(self.path(table), partitionBy=list(folders_by) or None)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Store several tables at the same time."""
@@ -64,7 +64,7 @@ def versions(spark: SparkSession, root: str) -> list[Version]:
 def superseded(spark: SparkSession, root: str) -> list[str]:
     """The folders, complete or not, that the latest full version makes obsolete.
 
-    The library deletes nothing. These may be removed, with their markers, once no query is reading them.
+    The library deletes no output. These may be removed, with their markers, once no query is reading them.
     """
     base = next((version for version in versions(spark, root) if version.full), None)
     return [old.folder for old in _listed(spark, root) if base and old.number <= base.number and old != base]
@@ -89,7 +89,7 @@ def publish(spark: SparkSession, root: str, number: int | None = None, full: boo
     number = next_number(spark, root) if number is None else number
     version = Version(spark, f"{root}/{number:012d}-{'full' if full else 'changes'}-{uuid.uuid4().hex}", number, full)
     yield version
-    system, marker = _open(spark, version.folder + _MARKER)
+    system, marker = hadoop_path(spark, version.folder + _MARKER)
     system.create(marker, False).close()
 
 
@@ -107,7 +107,7 @@ def provenance(spark: SparkSession, **entries: object) -> DataFrame:
 
 def _listed(spark: SparkSession, root: str, suffix: str = "") -> list[Version]:
     """The versions for which ``root`` has an entry with that ``suffix``, oldest first. Takes one listing."""
-    system, path = _open(spark, root)
+    system, path = hadoop_path(spark, root)
     if not system.exists(path):
         return []
     entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
@@ -117,9 +117,3 @@ def _listed(spark: SparkSession, root: str, suffix: str = "") -> list[Version]:
         Version(spark, f"{root}/{name}", int(number), kind == "full")
         for name, number, kind in sorted(re.findall(f"/({_FOLDER_NAME}){re.escape(suffix)}[,}}]", listing))
     ]
-
-
-def _open(spark: SparkSession, location: str):
-    """Hadoop's file system and path for a location, so that every store that Spark can write to works."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,19 +1,14 @@
 """New payouts per sponsor, kept current from the contest feed and the award feed together."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prizeledger.functions.money import to_cents, total
 from prizeledger.functions.text import sponsor_name
 from prizeledger.operators.joins import stack
-from prizeledger.schemas import BOOLEAN, CONTEST_FEED, FINDING_FEED, LONG, MONEY_SUM, TEXT, conform, layout
-from prizeledger.session import run_together
+from prizeledger.schemas import BOOLEAN, LONG, MONEY_SUM, TEXT, layout
 from prizeledger.sources.incremental import KeyedTable
-from prizeledger.streaming.award_feed import AwardIngest
-from prizeledger.streaming.contest_feed import ContestUpsert
-from prizeledger.streaming.job import StreamingJob
+from prizeledger.streaming.both_feeds import BothFeedsJob
 
 _SPONSOR = {"matched": BOOLEAN, "sponsor": TEXT}
 _SUMS = {"findings_count": LONG, "payout_usd": MONEY_SUM}
@@ -21,13 +16,8 @@ _ACCOUNTS = layout(contest=TEXT, **_SPONSOR, **_SUMS)
 _SPONSORS = layout(**_SPONSOR, contests_count=LONG, **_SUMS)
 
 
-def both_feeds(contest_feed: DataFrame, finding_feed: DataFrame) -> DataFrame:
-    """Unite the two feeds into one stream, so that a single checkpoint covers both."""
-    return stack(contest_feed.withColumn("is_award", F.lit(False)), finding_feed.withColumn("is_award", F.lit(True)))
-
-
-class SponsorPayouts(StreamingJob):
-    """Credits every award to the latest sponsor of its contest. Start it on :func:`both_feeds`.
+class SponsorPayouts(BothFeedsJob):
+    """Credits every award to the latest sponsor of its contest.
 
     An award may precede its contest, and a contest may change sponsor. So awards are summed in one
     account per contest, known or not, and a revision moves the whole account to its new sponsor.
@@ -36,8 +26,6 @@ class SponsorPayouts(StreamingJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.awards = AwardIngest(spark, f"{root}/awards")
-        self.revisions = ContestUpsert(spark, f"{root}/revisions")
         self.accounts = KeyedTable(spark, f"{root}/accounts", _ACCOUNTS, ["contest"])
         self.sponsors = KeyedTable(spark, f"{root}/sponsors", _SPONSORS, list(_SPONSOR))
 
@@ -46,13 +34,7 @@ class SponsorPayouts(StreamingJob):
         self.revisions.seed(contests)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        awards, revised = run_together(
-            self.spark,
-            [
-                partial(self.awards.store, conform(batch.where("is_award"), FINDING_FEED), batch_id),
-                partial(self.revisions.store, conform(batch.where("not is_award"), CONTEST_FEED), batch_id),
-            ],
-        )
+        awards, revised = self.store_feeds(batch, batch_id)
         paid = awards.groupBy("contest").agg(
             F.count("*").alias("findings_count"), total("awardusd").alias("payout_usd")
         )

@@ -1,76 +1,77 @@
 """The leaderboard, the monthly trend and the careers, kept current from a stream of raw findings.
 
 An award belongs to its contest's start, however much later it arrives, so these aggregates have
-no watermark. Their state holds exact sums; rounding happens on the way to the stored table.
+no watermark. Their tables hold exact sums next to the rounded ones, and are all the state there is.
 """
 
 from abc import abstractmethod
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from prizeledger.functions.money import to_cents
-from prizeledger.operators.careers import add_spans, career_measures
+from prizeledger.operators.careers import add_spans
 from prizeledger.operators.cleaning import clean_findings
+from prizeledger.operators.enrichment import classify_awards, describe_contests
+from prizeledger.operators.joins import stack
 from prizeledger.operators.ledger import DEFAULT_MIN_YEAR, Ledger
-from prizeledger.operators.results import SEVERITY_COUNTS, standing
-from prizeledger.schemas import CENTS, INT, LONG, MONEY_SUM, TEXT, layout
+from prizeledger.operators.results import SEVERITY_COUNTS, TALLIES, tallies
+from prizeledger.schemas import CENTS, DATE, INT, LONG, MONEY_SUM, TEXT, conform, layout
+from prizeledger.session import materialize
 from prizeledger.sources.incremental import KeyedTable
 from prizeledger.streaming.job import StreamingJob
 from prizeledger.streaming.replay import replay
 
-# Spark does not split a hot contest in the join of a stateful stream, so batches should be bounded.
-MAX_BATCH_BYTES = 2 * 1024**3
-
-_FINDINGS_PER_PARTITION = 100_000_000
-
 
 class RunningAggregate(StreamingJob):
-    """Joins findings to fixed, clean ``contests``, aggregates them, and upserts the groups that a batch touched.
+    """Sums each batch per contest and handle, joins the sums to fixed, clean ``contests``, and upserts its groups.
 
-    The first column of ``schema`` is the key.
+    A busy contest thus reaches the join as one row per handle, where adaptive execution can split it further.
+    The first column of ``schema`` is the key. The table also has the ``working`` columns.
     """
 
-    output_mode = "update"
     schema: StructType
+    working: StructType
 
     def __init__(self, contests: DataFrame, root: str):
         super().__init__(contests.sparkSession, root)
-        self.contests = contests
+        self.contests = materialize(describe_contests(contests).drop("details"))
         self.table = self.stored(self.spark, root)
 
     @classmethod
     def stored(cls, spark: SparkSession, root: str) -> KeyedTable:
         """The table that such a job keeps at ``root``, for readers that do not run the job."""
-        return KeyedTable(spark, f"{root}/table", cls.schema, cls.schema.names[:1])
+        return KeyedTable(spark, f"{root}/table", StructType([*cls.schema, *cls.working]), cls.schema.names[:1])
 
     @abstractmethod
-    def aggregate(self, ledger: Ledger) -> DataFrame:
-        """The streaming aggregate."""
+    def increments(self, ledger: Ledger) -> DataFrame:
+        """What a batch adds to each group. The ledger's awards are the batch's tallies."""
 
-    def changed_rows(self, batch: DataFrame) -> DataFrame:
-        """Turn the groups that a batch touched into rows with the columns of ``schema``."""
-        return batch
+    @abstractmethod
+    def merged(self, stored: DataFrame, increments: DataFrame, batch_id: int) -> DataFrame:
+        """The new rows of the groups that a batch touches."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.aggregate(Ledger.from_clean(self.contests, clean_findings(stream)))
+    def ledger_of(self, batch: DataFrame) -> Ledger:
+        """The contests, with the tallies of a batch of raw findings as awards."""
+        sums = tallies(classify_awards(clean_findings(batch)))
+        return Ledger(self.contests, sums.withColumn("handle_norm", F.lower("handle")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id < self.table.next_step():
-            # The table has this batch, but Spark saves a batch's state only when its rows are read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(batch_id, self.changed_rows(batch))
+        if batch_id >= self.table.next_step():
+            increments = materialize(self.increments(self.ledger_of(batch)))
+            self.table.upsert(batch_id, self.merged(self.table.read(increments), increments, batch_id))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return conform(self.table.read(), self.schema)
 
     def backfill(self, raw_findings: DataFrame) -> None:
-        """Replay a table of findings, with as many partitions of state as the cores or its size call for."""
-        partitions = max(self.spark.sparkContext.defaultParallelism, raw_findings.count() // _FINDINGS_PER_PARTITION)
-        replay(partial(self.start, partitions=partitions), [raw_findings], "row_no", max_batch_bytes=MAX_BATCH_BYTES)
+        """Replay a table of findings in the order of ``row_no``."""
+        replay(self.start, [raw_findings], "row_no")
+
+
+def _sums(rows: DataFrame, by: list[str], names: list[str]) -> DataFrame:
+    return rows.groupBy(*by).agg(*[F.sum(name).alias(name) for name in names])
 
 
 class RunningLeaderboard(RunningAggregate):
@@ -79,48 +80,50 @@ class RunningLeaderboard(RunningAggregate):
     schema = layout(
         handle=TEXT, handle_norm=TEXT, prize_money_usd=CENTS, total_reports=LONG, **dict.fromkeys(SEVERITY_COUNTS, LONG)
     )
+    working = layout(award_usd=MONEY_SUM)
 
     def __init__(self, contests: DataFrame, root: str, min_year: int = DEFAULT_MIN_YEAR):
         super().__init__(contests, root)
         self.min_year = min_year
 
-    def aggregate(self, ledger: Ledger) -> DataFrame:
-        lines = ledger.eligible(self.min_year).groupBy("handle").agg(*standing())
-        return lines.withColumn("handle_norm", F.lower("handle"))
+    def increments(self, ledger: Ledger) -> DataFrame:
+        return _sums(ledger.eligible(self.min_year), ["handle"], list(TALLIES))
+
+    def merged(self, stored: DataFrame, increments: DataFrame, batch_id: int) -> DataFrame:
+        return _sums(stack(stored, increments), ["handle"], list(TALLIES)).withColumns(
+            {"handle_norm": F.lower("handle"), "prize_money_usd": to_cents("award_usd")}
+        )
 
 
 class RunningMonthlyTrend(RunningAggregate):
     """Payout, awards and the exact number of handles per month.
 
-    Streams have no exact distinct count. So the state has an entry for each month and one for each
-    handle in it, and a month's stored count grows by the entries that no earlier batch has touched.
+    A second table lists the handles of each month. A month's count grows by those that it did not list yet.
     """
 
     schema = layout(month=TEXT, payout_usd=CENTS, findings_count=LONG, unique_handles=LONG)
+    working = layout(award_usd=MONEY_SUM)
 
-    def aggregate(self, ledger: Ledger) -> DataFrame:
-        # In a stream this is the time of the micro-batch, and a replayed batch keeps its time.
-        stamped = ledger.dated.withColumn("batch", F.current_timestamp())
-        return stamped.groupingSets([["month"], ["month", "handle_norm"]], "month", "handle_norm").agg(
-            F.sum("award_usd").alias("usd"),
-            F.count("*").alias("awards"),
-            (F.min("batch") == F.max("batch")).alias("is_new"),
-        )
+    def __init__(self, contests: DataFrame, root: str):
+        super().__init__(contests, root)
+        members = layout(handle_norm=TEXT, month=TEXT)
+        self.members = KeyedTable(self.spark, f"{root}/members", members, members.names)
 
-    def changed_rows(self, batch: DataFrame) -> DataFrame:
-        whole_month = F.col("handle_norm").isNull()
-        months = batch.groupBy("month").agg(
-            to_cents(F.max(F.when(whole_month, F.col("usd")))).alias("payout_usd"),
-            F.max(F.when(whole_month, F.col("awards"))).alias("findings_count"),
-            F.count_if(~whole_month & F.col("is_new")).alias("new_handles"),
-        )
-        return months.join(self.table.read().select("month", "unique_handles"), "month", "left").withColumn(
-            "unique_handles", F.coalesce("unique_handles", F.lit(0)) + F.col("new_handles")
-        )
+    def increments(self, ledger: Ledger) -> DataFrame:
+        dated = ledger.dated.withColumnRenamed("total_reports", "findings_count")
+        return _sums(dated, self.members.key, ["award_usd", "findings_count"])
+
+    def merged(self, stored: DataFrame, increments: DataFrame, batch_id: int) -> DataFrame:
+        listed = self.members.read(increments, before=batch_id)
+        newcomers = increments.select(*self.members.key).join(listed, self.members.key, "left_anti")
+        self.members.upsert(batch_id, newcomers)
+        parts = stack(stored, increments, newcomers.withColumn("unique_handles", F.lit(1)))
+        months = _sums(parts, ["month"], ["award_usd", "findings_count", "unique_handles"])
+        return months.withColumn("payout_usd", to_cents("award_usd"))
 
 
 class RunningCareers(RunningAggregate):
-    """Each handle's span, active months, payout and buckets. Its state grows only with its distinct months."""
+    """Each handle's span, active months, payout and buckets. Its row grows only with its distinct months."""
 
     schema = layout(
         handle_norm=TEXT,
@@ -132,7 +135,20 @@ class RunningCareers(RunningAggregate):
         span_bucket=TEXT,
         payout_bucket=TEXT,
     )
+    working = layout(months=ArrayType(DATE))
+
+    def increments(self, ledger: Ledger) -> DataFrame:
+        return ledger.shown.groupBy("handle_norm").agg(
+            F.sum("award_usd").alias("total_payout_usd"), F.collect_set(F.trunc("start_date", "month")).alias("months")
+        )
 
-    def aggregate(self, ledger: Ledger) -> DataFrame:
-        active_months = F.array_size(F.collect_set("month_index")).alias("active_months")
-        return add_spans(ledger.shown.groupBy("handle_norm").agg(*career_measures(), active_months))
+    def merged(self, stored: DataFrame, increments: DataFrame, batch_id: int) -> DataFrame:
+        months = F.array_distinct(F.flatten(F.collect_list("months")))
+        careers = stack(stored, increments).groupBy("handle_norm").agg(
+            F.sum("total_payout_usd").alias("total_payout_usd"),
+            months.alias("months"),
+            F.array_size(months).alias("active_months"),
+            F.array_min(months).alias("first_contest"),
+            F.array_max(months).alias("last_contest"),
+        )
+        return add_spans(careers)

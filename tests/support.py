@@ -130,4 +130,4 @@ def physical_plan(rows: DataFrame) -> str:
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended up with."""
     rows.toArrow()
-    return physical_plan(rows).split("== Initial Plan ==")[0]
+    return physical_plan(rows).split("\n+- == Initial Plan ==")[0]

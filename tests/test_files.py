@@ -72,27 +72,55 @@ def test_export_is_read_by_header_name(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("risk", "is_split"), [('a ""b"", c', True), ("two\nlines", False), ("lone\rreturn", False)])
-def test_large_files_are_split_only_between_records(spark, tmp_path, monkeypatch, risk, is_split):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 2_000)
+@pytest.mark.parametrize("risk", ['a ""b"", c', "two\nlines", "lone\rreturn", "\r\n" * 150], ids=range(4))
+def test_one_large_file_is_read_by_many_tasks_whatever_its_cells_hold(spark, tmp_path, risk):
     for part, numbers in enumerate([range(1, 40), range(40, 900)]):
         records = "".join(f'{n},5" disk,"{risk}"\n' for n in numbers)
         (tmp_path / f"part-{part}.csv").write_bytes(f"handle,note,risk\n{records}".encode("utf-8-sig"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert (csv_files.read_csv(spark, str(tmp_path)).rdd.getNumPartitions() > 2) == is_split
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(len(records) // 9)}):
+        assert csv_files.read_csv(spark, str(tmp_path), ["handle"]).select("file", "block").distinct().count() > 9
         findings = csv_files.read_finding_export(spark, str(tmp_path))
     expected = [(n, str(n), risk.replace('""', '"')) for n in range(1, 900)]
     assert sorted_rows(findings, "row_no", "handle", "risk") == expected
 
 
+AWKWARD = {
+    b"contest,handle,awardUSD,Handle\n1,ann,5,x\n": [("1", "ann")],
+    b"handle,contest,handle\r\nx,1,ann\r\n": [("1", "ann")],
+    b"contest,handle\n7,a\rb,5\n": [("7", "a\rb")],
+    b'contest,handle\r\n"a\r\n\r\nb","a,b" c\r\n': [("a\r\n\r\nb", "a,b c")],
+    b'\xef\xbb\xbf\r\n\n"a\nnote",handle\n\n,ends\r': [(None, "ends\r")],
+    b'handle\n"' + b'""\n' * 40 + b'"\n"never closed\r\n': [(None, '"\n' * 40), (None, "never closed\r\n")],
+    b"contest,handle": [],
+    b"": [],
+}
+
+
+@pytest.mark.parametrize("bytes_per_task", ["24", "1m"])
+def test_files_give_the_rows_of_payloads_however_they_are_split(spark, tmp_path, bytes_per_task):
+    rng = random.Random(4)
+    pieces = [b"a", b",", b'"', b'"', b'""', b"\n", b"\n", b"\r\n", b"\r", b"\xff", "猫".encode()]
+    noise = [b"handle,contest\n" + b"".join(rng.choices(pieces, k=rng.randrange(90))) for _ in range(22)]
+    payloads = [*AWKWARD, *noise]
+    for number, payload in enumerate(payloads):
+        (tmp_path / f"{number:02}.csv").write_bytes(payload)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": bytes_per_task, "spark.sql.files.maxPartitionNum": "8"}):
+        records = csv_files.read_csv(spark, str(tmp_path), ["contest", "handle"]).orderBy(csv_files.FILE_ORDER)
+    from_files = [(int(file[-6:-4]), *cells) for file, *cells in rows_of(records, "file", "contest", "handle")]
+
+    expected = [(number, *row) for number, rows in enumerate(AWKWARD.values()) for row in rows]
+    assert from_files[: len(expected)] == expected
+    assert from_files == rows_of(decode(spark, payloads), "file_id", "contest", "handle")
+
+
 def test_a_row_without_its_number_is_refused(spark, tmp_path):
     (tmp_path / "findings.csv").write_text("row_no,handle\n1,ann\n,bob\n")
     with pytest.raises(Exception, match="unreadable row_no"):
         csv_files.read_finding_export(spark, str(tmp_path)).collect()
 
 
-def test_files_with_different_headers_are_refused(spark, tmp_path):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("contestid,title\n1,Alpha\n")
     (tmp_path / "b.csv").write_text("title,contestid\nBeta,2\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE|does not conform"):
-        csv_files.read_contest_export(spark, str(tmp_path)).collect()
+    contests = csv_files.read_contest_export(spark, str(tmp_path))
+    assert sorted_rows(contests, "contestid", "title") == [("1", "Alpha"), ("2", "Beta")]

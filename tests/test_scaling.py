@@ -3,16 +3,22 @@
 import contextlib
 import io
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from prizeledger import schemas
+from prizeledger.jobs.report import report_sections
 from prizeledger.operators import ordering
 from prizeledger.operators.activity import concurrent_contests
 from prizeledger.operators.joins import lookup
 from prizeledger.plans.catalog import all_queries
-from prizeledger.session import settings
+from prizeledger.session import materialize, settings
+from prizeledger.sources.tables import read_ledger
+from prizeledger.streaming.job import read_landing
+from prizeledger.streaming.standings import RunningLeaderboard
 from tests.support import contest, final_plan, frame, ledger_of, physical_plan, rows_of, sorted_rows
 
 QUERIES = all_queries()
@@ -41,6 +47,12 @@ def largest_partition(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def formatted(rows):
+    with contextlib.redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
+
+
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_positions_equal_a_window(skewed, by):
     order = [F.desc("value"), "name"]
@@ -72,6 +84,40 @@ def test_lookup_splits_a_hot_key_between_two_aggregates(skewed):
     assert set(rows_of(totals, "whole")) == {(True,)}
 
 
+def test_a_stream_splits_a_contest_that_holds_a_third_of_its_batch(spark, skewed, tmp_path):
+    given = {"contest": F.col("key"), "handle": F.col("name"), "awardusd": F.col("value")}
+    findings = skewed.withColumns({name: given.get(name, F.lit(None)) for name in schemas.RAW_FINDINGS.names})
+    schemas.conform(findings, schemas.RAW_FINDINGS).write.parquet(str(tmp_path / "in"))
+    largest = []
+
+    class Watched(RunningLeaderboard):
+        def increments(self, ledger):
+            tasks = ledger.eligible().select(F.spark_partition_id().alias("task"), "handle", "award_usd").toArrow()
+            largest.append(max(Counter(rows_of(tasks, "task")).values()))
+            return super().increments(ledger)
+
+    job = Watched(frame(spark, schemas.CONTESTS, [contest(str(key)) for key in range(1_000)]), str(tmp_path / "job"))
+    job.start(read_landing(spark, str(tmp_path / "in"), schemas.RAW_FINDINGS)).awaitTermination()
+    assert job.result().count() == skewed.dropna().count()
+    assert 0 < max(largest) < ROWS / 8
+
+
+@pytest.mark.parametrize("name", ["facet_options", "period_options", "selection_kpis", "filtered_top_handles"])
+def test_saved_filters_are_matched_with_contests_not_awards(spark, sample_dir, monkeypatch, name):
+    plans = []
+    monkeypatch.setattr(ordering, "materialize", lambda rows: plans.append(rows) or materialize(rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plans.append(QUERIES[name](spark, sample_dir))
+        exchanges = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\((sponsor_key.*)", formatted(plans[0]))
+    assert exchanges and all("month_key" in keys and "award_" not in columns for columns, keys in exchanges)
+
+
+def test_the_report_reads_the_findings_for_its_rollup_and_once_more(spark, sample_dir):
+    sections = report_sections(read_ledger(spark, sample_dir))
+    readers = [name for name, rows in sections.items() if any("findings" in file for file in rows.inputFiles())]
+    assert readers == ["severity_distribution"]
+
+
 def test_rankings_per_period_are_cut_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(QUERIES["top_earners_by_year"](spark, sample_dir))
     assert re.search(r"WindowGroupLimit .*20, Partial", plan)
@@ -82,7 +128,13 @@ def test_scans_read_only_the_columns_in_use(spark, sample_dir):
     assert scans == ["contest:string,handle:string,awardusd:string", "contestid:string,start_time:string"]
 
 
-@pytest.mark.parametrize("name", ["latest_month_top", "solo_findings", "earnings_history", "population_funnel"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "latest_month_top", "solo_findings", "earnings_history", "population_funnel", "dataset_overview",
+        "award_split_audit",
+    ],
+)
 def test_findings_are_scanned_once(spark, sample_dir, name):
     assert final_plan(QUERIES[name](spark, sample_dir)).count("FileScan parquet [contest#") == 1
 

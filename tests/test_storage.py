@@ -1,8 +1,10 @@
 """Published versions, tables that change in steps, and the shared folder."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,7 +12,7 @@ from prizeledger import session
 from prizeledger.schemas import LONG, layout
 from prizeledger.sources.incremental import AppendTable, KeyedTable
 from prizeledger.sources.versions import NotPublishedError, latest_version, publish, superseded, versions
-from tests.support import frame, sorted_rows
+from tests.support import frame, physical_plan, sorted_rows
 
 PAIRS = layout(key=LONG, value=LONG)
 
@@ -45,7 +47,7 @@ def test_appending_a_step_again_changes_nothing(spark, tmp_path):
 
 
 def test_keyed_table_behaves_like_a_dict_across_rewrites(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_steps=3)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], fan_in=2)
     rng, states = random.Random(3), [{}]
     for step in range(8):
         changes = [(key, rng.choice([None, step]), rng.random() < 0.3) for key in rng.sample(range(12), 5)]
@@ -58,7 +60,18 @@ def test_keyed_table_behaves_like_a_dict_across_rewrites(spark, tmp_path):
     assert [dict(sorted_rows(table.read(before=step))) for step in range(9)] == states
     some = frame(spark, "key long", [(key,) for key in (1, 1, 2, 3, 50)])
     assert sorted_rows(table.read(some)) == sorted(item for item in states[-1].items() if item[0] in (1, 2, 3))
-    assert [version.number for version in versions(spark, str(tmp_path)) if version.full] == [6, 3, 0]
+    assert [version.number for version in versions(spark, str(tmp_path)) if version.full] == [4, 2, 0]
+    assert {file.split("/")[-3][:12] for file in table.read().inputFiles()} == {f"{n:012}" for n in (4, 6, 7)}
+
+
+@pytest.mark.parametrize(("kind", "pushed"), [("long", "GreaterThanOrEqual(key,7)"), ("string", "In(key, [")])
+def test_a_keyed_read_passes_its_keys_to_the_scan(spark, tmp_path, kind, pushed):
+    rows = spark.range(100).selectExpr(f"cast(id AS {kind}) AS key")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["key"])
+    table.upsert(0, rows)
+    with session.settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        some = table.read(rows.where("key IN (7, 90)"))
+        assert pushed in physical_plan(some) and some.count() == 2
 
 
 def fake_session(master, folder):
@@ -80,6 +93,18 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert files and all(folder in file for file in files)
 
 
+def test_a_scratch_space_removes_just_the_tables_made_in_it(spark):
+    def exists(file):
+        return Path(urlparse(file).path).exists()
+
+    before = session.materialize(spark.range(5))
+    with session.scratch_space(spark):
+        (inside,) = session.run_together(spark, [lambda: session.materialize(spark.range(5)).inputFiles()])
+        assert inside and all(map(exists, inside))
+    assert not any(map(exists, inside))
+    assert before.count() == session.materialize(spark.range(5)).count() == 5
+
+
 def test_actions_that_run_together_keep_their_callers_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
