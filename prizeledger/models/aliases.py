@@ -12,25 +12,26 @@ from prizeledger.operators.joins import lookup, stack
 from prizeledger.operators.ledger import join_contests
 from prizeledger.session import materialize
 
-# Endings with which people mark a second account.
-_SECOND_ACCOUNT = r"[\s._-]++(?:alt|old|new|backup)\d*+\z"
+# A name that is another name, a separator and a short ending, as in `ann_alt`. The group is that other name.
+_EXTENDED_NAME = r"(?s)\A(.+)[\s._-][a-z0-9]{1,8}\z"
 
 _PUNCTUATION = r"(?U)[\s._-]"
 
-# A handle counts as renamed only if at least this many of its awards moved to the same successor.
-MIN_MOVED_AWARDS = 2
+# A handle counts as renamed only if at least this many of its issues moved to the same successor.
+MIN_MOVED_ISSUES = 2
 
 
 def resolve_handle_aliases(prior_kept: DataFrame, kept: DataFrame, contests: DataFrame) -> DataFrame:
     """One row per lower-case handle of either export, with its ``auditor`` and that auditor's united career.
 
-    Handles are united, through chains of any length, on two kinds of ``evidence``:
+    Handles are united, through chains of any length, on three kinds of ``evidence``:
 
-    * ``spelling``: the names differ only in accents, separators or an ending such as ``_alt``
-    * ``renamed``: a handle is gone from the current export, and most of its awards now go to one other
+    * ``spelling``: the names differ only in accents or separators
+    * ``second_account``: a name extends another, as ``ann_alt`` does, and most of its issues are that handle's too
+    * ``renamed``: a handle is gone from the current export, and one other has gained most of its issues
 
-    Shared issues or a mere likeness are not enough: teammates share issues, and ``ann1`` and
-    ``ann2`` are usually two people. An auditor goes by the handle with the most current awards.
+    Shared issues or a like name alone are not enough: teammates share issues, and ``team`` and
+    ``team_new`` may be strangers. An auditor goes by the handle with the most current awards.
     Career figures count the current export only.
     """
     awards = both_exports(prior_kept, join_contests(kept, contests.select("contest", "start_date"), "left"))
@@ -45,7 +46,12 @@ def resolve_handle_aliases(prior_kept: DataFrame, kept: DataFrame, contests: Dat
         ),
         "node",
     )
-    links = materialize(stack(_spelled_alike(handles), _renamed(both_exports(prior_kept, kept), handles)))
+    finds = materialize(
+        issue_awards(both_exports(prior_kept, kept))
+        .groupBy(*ISSUE, "handle_norm")
+        .agg(F.max("award_usd").alias("usd"), F.every(is_current).alias("gained"), F.every(~is_current).alias("lost"))
+    )
+    links = materialize(stack(_spelled_alike(handles), _second_accounts(finds, handles), _renamed(finds, handles)))
     evidence = (
         links.select(F.explode(F.array("a", "b")).alias("node"), "evidence")
         .groupBy("node")
@@ -68,8 +74,8 @@ def resolve_handle_aliases(prior_kept: DataFrame, kept: DataFrame, contests: Dat
 
 
 def _skeleton(handle_norm: Column) -> Column:
-    """What is left of a name without its ending and separators, compared without regard to accents."""
-    bare = F.regexp_replace(F.regexp_replace(handle_norm, _SECOND_ACCOUNT, ""), _PUNCTUATION, "")
+    """What is left of a name without its separators, compared without regard to accents."""
+    bare = F.regexp_replace(handle_norm, _PUNCTUATION, "")
     return F.collate(F.nullif(bare, F.lit("")), "UNICODE_CI_AI")
 
 
@@ -81,32 +87,44 @@ def _spelled_alike(handles: DataFrame) -> DataFrame:
     return links.select("a", "b", F.lit("spelling").alias("evidence"))
 
 
-def _renamed(awards: DataFrame, handles: DataFrame) -> DataFrame:
-    """Link a vanished handle to its successor. An award moved if exactly one handle lost it and one gained it."""
-    award = [*ISSUE, "award_usd"]
-    holders = (
-        issue_awards(awards)
-        .groupBy(*award, "handle_norm")
-        .agg(F.bool_and("is_current").alias("gained"), (~F.bool_or("is_current")).alias("lost"))
-        .where("gained or lost")
-    )
-    moves = (
-        holders.groupBy(*award)
+def _second_accounts(finds: DataFrame, handles: DataFrame) -> DataFrame:
+    extended = handles.select("handle_norm", F.regexp_extract("handle_norm", _EXTENDED_NAME, 1).alias("other"))
+    return _confirmed(extended.where("other != ''"), finds, finds, handles, min_issues=1, evidence="second_account")
+
+
+def _renamed(finds: DataFrame, handles: DataFrame) -> DataFrame:
+    """A successor is suspected wherever just one vanished handle lost an award and just one handle gained it."""
+    vanished = handles.where("awards = 0").select("handle_norm")
+    lost, gained = lookup(finds.where("lost"), vanished, "handle_norm"), finds.where("gained")
+    suspects = (
+        stack(lost, gained)
+        .groupBy(*ISSUE, "usd")
         .agg(
             ((F.count_if("lost") == 1) & (F.count_if("gained") == 1)).alias("moved"),
-            F.max(F.when(F.col("lost"), F.col("handle_norm"))).alias("old"),
-            F.max(F.when(F.col("gained"), F.col("handle_norm"))).alias("new"),
+            F.max(F.when(F.col("lost"), F.col("handle_norm"))).alias("handle_norm"),
+            F.max(F.when(F.col("gained"), F.col("handle_norm"))).alias("other"),
         )
         .where("moved")
-        .groupBy("old", "new")
-        .agg(F.count("*").alias("moves"))
-    )
-    vanished = handles.where(F.col("awards") == 0).select(
-        F.col("handle_norm").alias("old"), F.col("node").alias("a"), "prior_awards"
+        .groupBy("handle_norm", "other")
+        .count()
+        .groupBy("handle_norm")
+        .agg(F.max_by("other", F.struct("count", "other")).alias("other"))
     )
-    successors = handles.select(F.col("handle_norm").alias("new"), F.col("node").alias("b"))
-    return (
-        lookup(lookup(moves, vanished, "old"), successors, "new")
-        .where((F.col("moves") >= MIN_MOVED_AWARDS) & (F.col("moves") * 2 > F.col("prior_awards")))
-        .select("a", "b", F.lit("renamed").alias("evidence"))
+    return _confirmed(suspects, lost, gained, handles, MIN_MOVED_ISSUES, evidence="renamed")
+
+
+def _confirmed(
+    suspects: DataFrame, own: DataFrame, others: DataFrame, handles: DataFrame, min_issues: int, evidence: str
+) -> DataFrame:
+    """Link each ``handle_norm`` to its one ``other`` if most of its ``own`` finds are among that one's ``others``."""
+    matches = others.select(*ISSUE, F.col("handle_norm").alias("other"), F.lit(True).alias("shared"))
+    pairs = (
+        lookup(own, suspects, "handle_norm")
+        .join(matches, [*ISSUE, "other"], "left")
+        .groupBy("handle_norm", "other")
+        .agg(((F.count("shared") >= min_issues) & (2 * F.count("shared") > F.count("*"))).alias("confirmed"))
+        .where("confirmed")
     )
+    nodes = handles.select("handle_norm", "node")
+    linked = lookup(pairs.join(nodes.toDF("handle_norm", "a"), "handle_norm"), nodes.toDF("other", "b"), "other")
+    return linked.select("a", "b", F.lit(evidence).alias("evidence"))

@@ -1,49 +1,85 @@
 """Sponsors that an auditor has not worked for yet and is likely to."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prizeledger.functions.numbers import quotient
 from prizeledger.models.holdout import first_test_month
-from prizeledger.operators.joins import lookup
+from prizeledger.operators.joins import lookup, stack
 from prizeledger.operators.ordering import positions, top_per_group
 from prizeledger.session import materialize
 
+# Shares are whole numbers of this many parts, rounded up, so that scores and their ties are exact.
+SHARE_PARTS = 10**9
+
+# Each pass reads this many times further down the charts than the one before.
+_DEPTH_FACTOR = 4
+
 
 def sponsor_recommendations(dated: DataFrame, n: int = 5) -> DataFrame:
-    """``n`` new sponsors for each handle, best first, learned from the contests before the test period.
+    """The ``n`` best new sponsors for each handle, learned from the contests before the test period.
+
+    Auditors keep to their leagues. A sponsor's score is the sum, over the leagues, of its share of the league's
+    entries times the handle's number of entries there. Ties go to the name that sorts first. If the handle's
+    leagues have too few new sponsors, the most entered ones of all follow. Contests without a sponsor are left
+    out, also when the test period is set.
 
-    Auditors keep to their leagues. A sponsor's score is its share of each league's entries, weighted
-    by how often the handle entered that league, plus once its share of all entries. Contests without
-    a sponsor are left out, also when the test period is set.
+    The result is exact without scoring every sponsor. Each league's chart is read from the top, and a handle is
+    settled once its ``n``-th best beats the score that a sponsor next in all its charts would have (Fagin, Lotem
+    and Naor, "Optimal aggregation algorithms for middleware", 2001).
     """
     sponsored = dated.withColumnRenamed("contest_sponsor", "sponsor").dropna(subset="sponsor")
-    entries = materialize(sponsored.select("handle_norm", "contest", "month_index", "sponsor", "league").distinct())
+    league = F.coalesce(F.lower("league"), F.lit("")).alias("league")
+    entries = materialize(sponsored.select("handle_norm", "contest", "month_index", "sponsor", league).distinct())
     history = entries.where(F.col("month_index") < first_test_month(entries))
-    # Every entry counts in its own league, which may be blank, and in the null league that stands for all.
-    in_leagues = history.withColumn("league", F.explode(F.array(F.coalesce(F.lower("league"), F.lit("")), F.lit(None))))
 
-    popularity = in_leagues.groupBy("league", "sponsor").agg(F.count("*").alias("entries"))
-    charts = positions(popularity, [F.desc("entries"), "sponsor"], by=["league"])
-    league_sizes = charts.groupBy("league").agg(F.sum("entries").alias("league_entries"))
-    tastes = in_leagues.groupBy("handle_norm", "league").agg(F.greatest(F.count("league"), F.lit(1)).alias("taste"))
+    charts = materialize(_league_charts(history))
+    tastes = materialize(history.groupBy("handle_norm", "league").agg(F.count("*").alias("taste")))
     known = history.select("handle_norm", "sponsor").distinct()
     # Reading this far down a chart is sure to meet n sponsors that are new to the handle, or all there are.
-    depths = known.groupBy("handle_norm").agg((F.count("*") + n).alias("depth"))
-
-    readers = lookup(lookup(tastes, depths, "handle_norm"), league_sizes, "league").withColumn(
-        "tier", F.explode(F.sequence(F.lit(1), _tier(F.col("depth"))))
-    )
-    scores = (
-        lookup(readers, charts.withColumn("tier", _tier(F.col("position"))), ["league", "tier"])
-        .where(F.col("position") <= F.col("depth"))
-        .groupBy("handle_norm", "sponsor")
-        .agg(F.round(F.sum(F.col("entries") / F.col("league_entries") * F.col("taste")), 12).alias("score"))
-    )
-    unknown = scores.join(known, known.columns, "left_anti")
-    best = top_per_group(unknown, n, ["handle_norm"], [F.desc("score"), "sponsor"])
-    return best.select("handle_norm", "position", "sponsor")
-
-
-def _tier(position: Column) -> Column:
-    """Group positions as 1, 2-3, 4-7 and so on, so that "down to a depth" becomes an equi-join on few tiers."""
-    return F.length(F.bin(position))
+    depths = materialize(known.groupBy("handle_norm").agg((F.count("*") + n).alias("depth")))
+
+    settled, reading = [], depths
+    while not settled or not reading.isEmpty():
+        best, bounds = _read_charts(lookup(tastes, reading, "handle_norm"), charts, known, n)
+        last = best.where(F.col("position") == n).select("handle_norm", "score")
+        reading = materialize(
+            bounds.join(last, "handle_norm", "left")
+            .where(F.coalesce("score", F.lit(0)) <= F.col("bound"))
+            .select("handle_norm", (F.col("depth") * _DEPTH_FACTOR).alias("depth"))
+        )
+        settled.append(best.join(reading, "handle_norm", "left_anti"))
+    suggested = _filled_up(materialize(stack(*settled)), history, known, depths, n)
+    return suggested.select("handle_norm", "position", "sponsor")
+
+
+def _league_charts(history: DataFrame) -> DataFrame:
+    charts = positions(history.groupBy("league", "sponsor").count(), [F.desc("count"), "sponsor"], by=["league"])
+    sizes = charts.groupBy("league").agg(F.sum("count").alias("size"))
+    share = quotient(F.col("count").cast("decimal(20,0)") * SHARE_PARTS + F.col("size") - 1, F.col("size"))
+    return lookup(charts, sizes, "league").select("league", "position", "sponsor", share.alias("share"))
+
+
+def _read_charts(readers: DataFrame, charts: DataFrame, known: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """The best of the sponsors within each reader's ``depth``, fully scored, and a ``bound`` on those below, if any."""
+    places = readers.withColumn("position", F.explode(F.sequence(F.lit(1), "depth")))
+    met = lookup(places, charts, ["league", "position"])
+    unread = lookup(readers.withColumn("position", F.col("depth") + 1), charts, ["league", "position"])
+    points = F.sum(F.col("taste") * F.col("share"))
+    candidates = met.select(known.columns).distinct().join(known, known.columns, "left_anti")
+    terms = lookup(lookup(candidates, readers, "handle_norm"), charts, ["league", "sponsor"])
+    scores = terms.groupBy(known.columns).agg(points.alias("score"))
+    best = materialize(top_per_group(scores, n, ["handle_norm"], [F.desc("score"), "sponsor"]))
+    return best, unread.groupBy("handle_norm", "depth").agg(points.alias("bound"))
+
+
+def _filled_up(suggested: DataFrame, history: DataFrame, known: DataFrame, depths: DataFrame, n: int) -> DataFrame:
+    """Complete the few lists that are short with the most entered sponsors that are new to their handle."""
+    short = depths.join(suggested.where(F.col("position") == n), "handle_norm", "left_anti")
+    if short.isEmpty():
+        return suggested
+    chart = positions(history.groupBy("sponsor").count(), [F.desc("count"), "sponsor"])
+    places = short.select("handle_norm", F.explode(F.sequence(F.lit(1), "depth")).alias("position"))
+    spare = lookup(places, chart, "position").join(stack(known, suggested), known.columns, "left_anti")
+    both = stack(suggested, spare).withColumnRenamed("position", "place")
+    return top_per_group(both, n, ["handle_norm"], [F.col("score").isNull(), "place"])

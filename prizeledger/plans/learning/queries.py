@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from prizeledger.models import aliases, anomalies, recommendations, returns, segments, strength, turnout
 from prizeledger.operators.careers import careers
 from prizeledger.plans.output import as_doubles
-from prizeledger.sources.tables import PRIOR, read_awards, read_ledger
+from prizeledger.sources.tables import NEXT, PRIOR, read_awards, read_ledger
 
 
 def handle_strength(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +43,9 @@ def resolve_handle_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every handle with the auditor behind it, and that auditor's united career."""
     ledger = read_ledger(spark, data_dir)
     return as_doubles(aliases.resolve_handle_aliases(read_awards(spark, data_dir, PRIOR), ledger.kept, ledger.contests))
+
+
+def next_export_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The auditors behind the handles of the next export, in which some were renamed or opened a second account."""
+    ledger = read_ledger(spark, data_dir)
+    return as_doubles(aliases.resolve_handle_aliases(ledger.kept, read_awards(spark, data_dir, NEXT), ledger.contests))

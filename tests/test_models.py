@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 from statistics import fmean, median
 
 import numpy as np
@@ -80,6 +81,24 @@ def test_turnout_forecast(spark, data_dir, large_dir):
         assert error <= 0.6 * fmean(abs(math.log(usual / actual)) for _, actual, _ in rows)
 
 
+def best_sponsors(data_dir):
+    """Each handle's five, from scoring every sponsor."""
+    entries = exact(
+        data_dir,
+        f"""SELECT DISTINCT handle_norm, coalesce(lower(league), ''), sponsor, contest
+        FROM dated WHERE sponsor IS NOT NULL AND NOT {IN_TEST_PERIOD}""",
+    )
+    handles, leagues, sponsors, _ = (np.array(column, object) for column in zip(*entries))
+    counts, known = pd.crosstab(leagues, sponsors).to_numpy(), pd.crosstab(handles, sponsors)
+    shares = -(-counts * recommendations.SHARE_PARTS // counts.sum(axis=1, keepdims=True))
+    best = {}
+    for handle, tastes, entered in zip(known.index, pd.crosstab(handles, leagues).to_numpy(), known.to_numpy()):
+        scores = tastes @ shares
+        order = np.lexsort([-counts.sum(axis=0) * (scores == 0), -scores])
+        best[handle] = list(known.columns[order[entered[order] == 0][:5]])
+    return best
+
+
 def test_sponsor_recommendations(spark, data_dir, large_dir):
     history, later, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
     entries = f"SELECT DISTINCT handle_norm, sponsor, {IN_TEST_PERIOD} FROM dated WHERE sponsor IS NOT NULL"
@@ -89,6 +108,8 @@ def test_sponsor_recommendations(spark, data_dir, large_dir):
         suggested[handle].append(sponsor)
         assert position == len(suggested[handle]) and handle in history
 
+    assert suggested == {handle: best for handle, best in best_sponsors(data_dir).items() if best}
+
     audiences = Counter(sponsor for known in history.values() for sponsor in known)
     by_popularity = sorted(audiences, key=lambda sponsor: (-audiences[sponsor], sponsor))
     hits = popular_hits = 0
@@ -162,9 +183,11 @@ def test_aliases(spark):
         return [award("1", handle, 10, f"H-{first_issue + n}") for n in range(3)]
 
     lookalikes = [award("2", handle) for handle in ("ann1", "ann2", "__", "--", "🦉", "🐈", "salt", "s")]
+    lookalikes += [*career("team", 50), *career("team_new", 52)]
     unchanged = [*lookalikes, *career("team-a", 20), *career("team-b", 20), *career("José.R", 30), award("2", "stays")]
     prior = [*unchanged, *career("caterpillar", 0), *career("withdrawn", 10), *career("stays", 40)]
-    current = [*unchanged, *career("moth", 0), award("2", "Moth_alt", 5), award("2", "jose r"), *career("heir", 40)]
+    current = [*unchanged, *career("moth", 0), award("1", "Moth_alt", 5, "H-1"), award("2", "jose r")]
+    current += career("heir", 40)
     contests = [contest("1", "2021-05-01"), contest("2", "2023-01-01")]
     ledger = ledger_of(spark, contests, current)
     resolved = aliases.resolve_handle_aliases(ledger_of(spark, contests, prior).kept, ledger.kept, ledger.contests)
@@ -172,14 +195,50 @@ def test_aliases(spark):
     rows = sorted_rows(resolved)
     assert [row[0] for row in rows] == sorted({row["handle"].lower() for row in prior + current})
     assert [row for row in rows if row[0] != row[1] or row[2] > 1] == [
-        ("caterpillar", "moth", 3, 4, 35, "2021-05", "2023-01", ["renamed"]),
+        ("caterpillar", "moth", 3, 4, 35, "2021-05", "2021-05", ["renamed"]),
         ("jose r", "josé.r", 2, 4, 31, "2021-05", "2023-01", ["spelling"]),
         ("josé.r", "josé.r", 2, 4, 31, "2021-05", "2023-01", ["spelling"]),
-        ("moth", "moth", 3, 4, 35, "2021-05", "2023-01", ["renamed", "spelling"]),
-        ("moth_alt", "moth", 3, 4, 35, "2021-05", "2023-01", ["spelling"]),
+        ("moth", "moth", 3, 4, 35, "2021-05", "2021-05", ["renamed", "second_account"]),
+        ("moth_alt", "moth", 3, 4, 35, "2021-05", "2021-05", ["second_account"]),
     ]
 
 
+def test_aliases_find_planted_accounts_and_spare_look_alikes(spark, sample_dir):
+    rng, careers_of = random.Random(7), defaultdict(list)
+    rows = exact(sample_dir, "SELECT contest, handle_norm, usd, finding FROM kept ORDER BY row_no")
+    for row in rows:
+        careers_of[row[1]].append(row)
+
+    def under(name, awards):
+        return [award(contest, name, usd * rng.choice([1] * 19 + [2]), finding) for contest, _, usd, finding in awards]
+
+    current, planted = [], set()
+    for number, (handle, awards) in enumerate(careers_of.items()):
+        fate = rng.choice(["renamed", "doubled", "imitated", "teammate", "gone", *["same"] * 10])
+        fate = fate if len(awards) >= 4 else "same"
+        like_name = f"{handle}_{rng.choice(['alt', 'new', '2', 'team'])}"
+        if fate == "renamed":
+            current += under(f"fresh{number}", [row for row in awards if rng.random() < 0.95] + rng.sample(rows, 2))
+            planted.add(frozenset([handle, f"fresh{number}"]))
+        elif fate != "gone":
+            current += under(handle, awards)
+        if fate == "doubled":
+            current += under(like_name, rng.sample(awards, 4) + rng.sample(rows, 1))
+            planted.add(frozenset([handle, like_name]))
+        elif fate == "imitated":
+            current += under(like_name, rng.sample(awards, 1) + rng.sample(rows, 4))
+        elif fate == "teammate":
+            current += under(f"mate{number}", rng.sample(awards, 4))
+
+    prior, later = ledger_of(spark, [], [award(*row) for row in rows]), ledger_of(spark, [], current)
+    groups = defaultdict(list)
+    for handle, auditor, *_ in rows_of(aliases.resolve_handle_aliases(prior.kept, later.kept, later.contests)):
+        groups[auditor].append(handle)
+    found = {frozenset(pair) for group in groups.values() for pair in combinations(group, 2)}
+    assert len(planted) > 50
+    assert len(found & planted) >= 0.95 * len(found) and len(found & planted) >= 0.9 * len(planted)
+
+
 def test_aliases_keep_every_award(spark, data_dir):
     auditors = set(rows_of(queries.resolve_handle_aliases(spark, data_dir), "auditor", "auditor_findings"))
     assert [(sum(findings for _, findings in auditors),)] == exact(data_dir, "SELECT count(*) FROM kept")
