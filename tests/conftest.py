@@ -1,12 +1,13 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from prizeledger.plans.catalog import all_queries
 from prizeledger.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import assert_same_rows, numbered, sorted_rows, write_tables
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -23,6 +24,12 @@ SETTINGS = {
 }
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1.", returncode=2)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = build_session("local[*]", SETTINGS)
@@ -34,13 +41,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables with some 28,000 findings."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Tables that are large enough to evaluate every model on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +58,15 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def expect(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., None]:
+    """Check that a query over some small ``tables`` gives just these ``rows``, listed in sorted order."""
+
+    def check(query: str, rows: list[tuple], arguments: tuple = (), **tables: list[dict]) -> None:
+        tables = {name: numbered(given) if name.endswith("findings") else given for name, given in tables.items()}
+        data_dir = write_tables(tmp_path_factory.mktemp("tables"), **tables)
+        assert_same_rows(sorted_rows(all_queries()[query](spark, data_dir, *arguments)), rows)
+
+    return check

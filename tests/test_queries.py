@@ -4,6 +4,7 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from prizeledger.plans.catalog import all_queries, plain_sql
 from prizeledger.session import run_together
@@ -22,7 +23,8 @@ def test_query_agrees_with_plain_sql(spark, sample_dir, odd_dir, empty_dir, name
         result = QUERIES[name](session, data_dir)
         actual, expected = result.toArrow(), run_duckdb(data_dir, plain_sql(QUERIES[name]))
 
-        assert actual.column_names == expected.column_names
+        stated_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+        assert result.schema.simpleString() == stated_schema.simpleString()
         assert_same_rows(sorted_rows(actual), sorted_rows(expected))
         assert actual.num_rows > 0 or data_dir == empty_dir
         assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
