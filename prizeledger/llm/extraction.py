@@ -192,8 +192,8 @@ class ArticleReader:
 
     def _parts(self, parent: Part) -> list[Part]:
         node, term = parent
-        matched = zip(node.children, wrappers.match(term.children, node.children) if term is not node else node.children)
-        return [part for part in matched if not _is_furniture(part[0], node)]
+        terms = node.children if term is node else wrappers.match(term.children, node.children)
+        return [part for part in zip(node.children, terms) if not _is_furniture(part[0], node)]
 
     def _weight(self, part: Part) -> float:
         return self._holdings(part[1]).slots / part[1].seen

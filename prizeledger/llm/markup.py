@@ -115,7 +115,7 @@ def _close(path: list[Term], tag: str) -> None:
 
 
 def _kind(attributes: str) -> str:
-    """What tells an element from others with its tag: its first class or its id, without numbers; or that it is furniture."""
+    """What tells an element from others with its tag: its first class or id without numbers, marked if furniture."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]

@@ -67,9 +67,8 @@ def generalize(wrapper: Term, sample: Term) -> Term:
 
 def match(terms: list[Term], nodes: list[Term]) -> Iterator[Term]:
     """The term that describes each of a page's sibling ``nodes``. One that the wrapper lacks describes itself."""
-    slots = [
-        (place, member) for place, term in enumerate(terms) for member in (term.children if term.tag == GROUP else [term])
-    ]
+    members = [term.children if term.tag == GROUP else [term] for term in terms]
+    slots = [(place, member) for place, group in enumerate(members) for member in group]
     first = 0
     for node in nodes:
         fitting = [slot for slot in slots if slot[1].tag == node.tag and slot[1].kind == node.kind]

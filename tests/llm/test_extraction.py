@@ -42,7 +42,8 @@ def site_page(number, layout):
     """A made-up page, and its article."""
     chance = random.Random(number)
     filler = iter(" ".join(prose(1000 * number + part, 6)) for part in range(100))
-    title, *paragraphs = [" ".join(prose(-number - 99 * part, 40 if part else 5)) for part in range(chance.randint(3, 8))]
+    title = " ".join(prose(-number, 5))
+    paragraphs = [" ".join(prose(-number - 99 * part, 40)) for part in range(1, chance.randint(3, 8))]
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     menu = "".join(f"<li><a href='/{n}'>{next(filler)}</a></li>" for n in range(chance.randint(2, 9)))
     replies = "".join(f"<article><p>{next(filler) * 30}</p></article>" for _ in range(chance.randint(0, 9)))
@@ -81,7 +82,8 @@ def test_copies_and_near_copies_are_no_template():
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<p>wo<b>r</b>d <a>one</a> <a>two</a><br>&lt;p&gt; &amp;amp; &#233;&copy\n\tend", "word one two <p> &amp; é© end"),
+        ("<p>wo<b>r</b>d <a>one</a> <a>two</a><br>three", "word one two three"),
+        ("<p>&lt;p&gt; &amp;amp; &#233;&copy\n\tend", "<p> &amp; é© end"),
         ("<script>var p = '</p><p>x'</script><P title='a>b'>1 < 2<!-- <p>no --></P><style>p{}", "1 < 2"),
         ("<article><p><b>open<br><p>next</i></span></div>last</article>", "open next last"),
         ("<article>a<div class=ad>x</div>b<p><span hidden>y</span>c</article>", "a b c"),
@@ -119,7 +121,7 @@ def test_wrappers_stay_small_and_long_pages_whole():
 
 def test_hosts_are_learnt_across_tasks_and_odd_rows_survive(spark, monkeypatch):
     monkeypatch.setattr(extraction, "_HELD_CHARS", 1)
-    sites = [(number, layout, *site_page(number, layout)) for number, layout in enumerate(["marked", "nameless"] * 15, 1)]
+    sites = [(n, layout, *site_page(n, layout)) for n, layout in enumerate(["marked", "nameless"] * 15, 1)]
     rows = [(number, f"https://{layout}.example/{number}", page, text) for number, layout, page, text in sites]
     rows += [rows[0], (None, None, "<p>no url", "no url"), (-1, "https://marked.example", None, ""), (-2, "", "", "")]
     pages = with_clashing_columns(frame(spark, PAGES, [row[:3] for row in rows])).repartition(7)

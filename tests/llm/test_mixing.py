@@ -86,7 +86,8 @@ def test_without_labels_every_row_stays(spark, texts):
 def test_query_meets_its_targets_and_knows_unlabelled_languages(spark, sample_dir):
     result = sorted_rows(mixing_rates(spark, sample_dir), "doc_id", "n_tokens", "domains", "posterior", "rate")
     doc_ids, tokens, domains, posteriors, rates = map(np.array, zip(*result))
-    assert dict(zip(domains[0], rates * tokens @ posteriors / tokens.sum())) == pytest.approx(LANGUAGE_WEIGHTS, abs=1e-3)
+    shares = rates * tokens @ posteriors / tokens.sum()
+    assert dict(zip(domains[0], shares)) == pytest.approx(LANGUAGE_WEIGHTS, abs=1e-3)
     assert 0 <= rates.min() < 1 < rates.max() <= 4
 
     stated = np.array(sorted_rows(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "lang"))[:, 1]
