@@ -31,10 +31,9 @@ def tallies(awards: DataFrame, by: Sequence[str] = ("contest", "handle"), *more:
 
 def standings(tallied: DataFrame) -> DataFrame:
     """Round tallies, once. The stored tables reserve the solo counts; ``issues.solo_findings`` has real ones."""
-    zero = F.lit(0).cast("long")
-    return tallied.withColumns(
-        {"handle_norm": F.lower("handle"), "prize_money_usd": to_cents("award_usd"), "high_solo": zero, "med_solo": zero}
-    ).drop("award_usd")
+    solos = dict.fromkeys(["high_solo", "med_solo"], F.lit(0).cast("long"))
+    rounded = tallied.withColumns({"handle_norm": F.lower("handle"), "prize_money_usd": to_cents("award_usd"), **solos})
+    return rounded.drop("award_usd")
 
 
 def all_time(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ def message(message_id, published, received, row):
 
 
 def test_population_funnel(expect):
-    contests = [contest("all"), contest("old", "2019-12-31"), contest("untitled", title=" "), contest("undated", "soon")]
+    contests = [contest("all"), contest("old", "2019-12-31"), contest("untitled", title=" "), contest("undated", "?")]
     findings = [
         award("all", "Ann", 1), award("old", "ann", 2), award("untitled", "bob", 4), award("undated", "cy", 8),
         award("orphan", "dee", 16), award(" ", "eve", 32),
@@ -27,15 +27,18 @@ def test_population_funnel(expect):
 
 
 def test_export_column_profile(expect):
-    contests = [{"contestid": " 7", "start_time": "soon", "title": "🦉🦉"}, {"contestid": "\t", "start_time": "2024-01-01"}]
+    contests = [
+        {"contestid": " 7", "start_time": "soon", "title": "🦉🦉"}, {"contestid": "\t", "start_time": "2024-01-01"}
+    ]
     findings = [{"handle": "Ann", "awardusd": "$5"}, {"handle": "ann", "awardusd": "1,000 "}, {"handle": "ann\xa0"}]
     filled = [
         ("contests", "contestid", 2, 1, 1, None, 1, 1), ("contests", "start_time", 2, 0, 0, 1, 2, 10),
         ("contests", "title", 2, 1, 0, None, 1, 2), ("contests", "end_time", 2, 2, 0, 0, 0, 0),
         ("findings", "handle", 3, 0, 1, None, 2, 3), ("findings", "awardusd", 3, 1, 1, 1, 2, 5),
     ]
+    plain_texts = "sponsor details amount repo findingsrepo hide league".split()
     blank = [
-        *[("contests", name, 2, 2, 0, None, 0, 0) for name in "sponsor details amount repo findingsrepo hide league".split()],
+        *[("contests", name, 2, 2, 0, None, 0, 0) for name in plain_texts],
         *[("findings", name, 3, 3, 0, None, 0, 0) for name in "contest finding risk awardcoin".split()],
         *[("findings", name, 3, 3, 0, 0, 0, 0) for name in "score pie split slice award".split()],
     ]
@@ -92,7 +95,9 @@ def test_sync_restart_shows_one_export_or_the_other(expect):
 def test_contest_payout_listing_goes_by_date_not_time(expect):
     contests = [contest("2", "2024-01-01 20:00"), contest("10", sponsor=" "), contest("3", "2023-01-01")]
     findings = [award("2", "ann", "5.004"), award("10", "bob", 5), award("10", "Bob", 7), award("3", "ann", 99)]
-    rows = [(1, "10", None, "Bob", 7), (2, "10", None, "bob", 5), (3, "2", "Acme", "ann", 5), (4, "3", "Acme", "ann", 99)]
+    rows = [
+        (1, "10", None, "Bob", 7), (2, "10", None, "bob", 5), (3, "2", "Acme", "ann", 5), (4, "3", "Acme", "ann", 99)
+    ]
     expect("contest_payout_listing", rows, contests=contests, findings=findings)
 
 

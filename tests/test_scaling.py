@@ -108,7 +108,8 @@ def test_saved_filters_are_matched_with_contests_not_awards(spark, sample_dir, m
     monkeypatch.setattr(ordering, "materialize", lambda rows: plans.append(rows) or materialize(rows))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plans.append(QUERIES[name](spark, sample_dir))
-        exchanges = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\((sponsor_key.*)", formatted(plans[0]))
+        plan = formatted(plans[0])
+    exchanges = re.findall(r"Input \[\d+\]: (.*)\nArguments: hashpartitioning\((sponsor_key.*)", plan)
     assert exchanges and all("month_key" in keys and "award_" not in columns for columns, keys in exchanges)
 
 
