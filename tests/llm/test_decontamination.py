@@ -62,7 +62,7 @@ def test_odd_documents_and_items(spark):
         (5, quoted), (5, quoted), (5, "another text"), (None, quoted), (None, "a nameless item"),
         (6, "émile ÉMILE"), (7, "one two three four"), (8, "one two three four five one two three four six"),
         (9, " ".join(prose(2, 247) + passage[:13])), (10, " ".join(prose(2, 248) + passage[:13])),
-        (11, " ".join(prose(3, 60_000) + passage)),
+        (11, " ".join(prose(3, 400_000) + passage)),
     ]
     assert_exact(spark, docs, items)
 
@@ -78,7 +78,7 @@ def test_empty_tables(spark, docs, items):
 
 
 def test_about_a_quarter_of_the_hashes_are_kept(spark):
-    kept = F.size(F.array_distinct(winnow(F.col("words"), 13)))
+    kept = F.size(winnow(F.col("words"), 13))
     words = docs_of(spark, [" ".join(prose(4, 4000))]).select(F.split("text", " ").alias("words"))
     assert 900 < words.select(kept).first()[0] < 1100
 
