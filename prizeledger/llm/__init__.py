@@ -3,9 +3,9 @@
 Nothing else in the library depends on this subpackage. ``README.md`` in this folder describes it.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import prizeledger
+
 # Tasks carry their code with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(prizeledger)

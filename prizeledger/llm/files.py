@@ -12,11 +12,13 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
+from prizeledger.session import hadoop_path
+
 
 def folder_uri(spark: SparkSession, location: str) -> str:
     """A location as Spark understands it, spelled out with its scheme."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().toASCIIString()
+    system, path = hadoop_path(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
 
 
 def new_name() -> str:
