@@ -79,8 +79,9 @@ def _provenance(files: DataFrame, min_year: int) -> DataFrame:
 
 def _control_totals(statuses: DataFrame, version: Version, ledger: Ledger, min_year: int) -> DataFrame:
     eligible = join_contests(ledger.kept, ledger.contests.where(is_eligible(min_year)), "left_semi", _SCOPE)
+    scope = statuses.select(*_SCOPE).schema
     entries = stack(
-        *[version.read(table).select(*_SCOPE, F.lit(table).alias("table")) for table in _ROW_COUNTS.values()],
+        *[version.read(table, scope).select(*_SCOPE, F.lit(table).alias("table")) for table in _ROW_COUNTS.values()],
         eligible.select(*_SCOPE, "award_usd"),
     )
     totals = entries.groupBy(*_SCOPE).agg(

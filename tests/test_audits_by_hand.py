@@ -48,7 +48,9 @@ def test_export_column_profile(expect):
 TWO_EXPORTS = {
     "prior_contests": [contest("1", league="gold"), contest("gone")],
     "contests": [contest(" 1", sponsor="Bolt", hide=" "), contest("2"), contest("3")],
-    "prior_findings": [award("1", "ann", "1,000"), award("1", "bob", 6, None), award("1", "cy", 6), award("1", "Dee", 2)],
+    "prior_findings": [
+        award("1", "ann", "1,000"), award("1", "bob", 6, None), award("1", "cy", 6), award("1", "Dee", 2)
+    ],
     "findings": [
         award("1", " ann", "1e3"), award("1", "bob", 3, " "), award("1", "bob", 3, None), award("1", "cy", 1000),
         award("1", "dee", 2),
