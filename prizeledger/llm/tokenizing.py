@@ -9,11 +9,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
 
-from prizeledger.llm.batches import cut, offsets_of, ranges, utf8
+from prizeledger.llm.batches import cut, offsets_of, utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -21,13 +22,15 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END_OF_TEXT = "<|endoftext|>"
 
-# A task remembers the ids of this many words, each of at most this many characters.
-_CACHED_WORDS = 400_000
-_CACHED_LENGTH = 32
+# A task remembers the ids of the words that it has met, up to this many bytes.
+_CACHE_BYTES = 16 << 20
 
-# Merging takes quadratic time in the length of a word, so longer words are encoded in parts of this length.
+# Merging takes quadratic time in the length of a word, so longer words are encoded in parts of this many bytes.
 _LONGEST_WORD = 4096
 
+# Stands between words that are encoded in one call. No word holds it, because a word would end at its space.
+_BETWEEN_WORDS = "<| |>"
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -62,36 +65,46 @@ def tokenizer_factory(path: str) -> Callable[[], Tokenizer]:
 
 def _from_ranks(content: bytes) -> Tokenizer:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    encode_text = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
-    known: dict[str, bytes] = {}
+    end_id = max(ranks.values()) + 1
+    model = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_BETWEEN_WORDS: end_id})
+    return Tokenizer(_WordEncoder(model).encode, end_id, end_id + 1)
 
-    def learn(word: str) -> bytes:
-        if len(word) > _LONGEST_WORD:
-            return b"".join(learn(word[start : start + _LONGEST_WORD]) for start in range(0, len(word), _LONGEST_WORD))
-        ids = encode_text(word, disallowed_special=()).tobytes()
-        if len(known) < _CACHED_WORDS and len(word) <= _CACHED_LENGTH:
-            known[word] = ids
-        return ids
 
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = utf8(texts)
-        # The pattern always splits before a space that touches a visible character, so words can be encoded apart.
-        visible = (data > ord(" ")) & (data <= ord("~"))
-        words = cut(data, offsets, (data == ord(" ")) & (np.roll(visible, 1) | _next_in_text(visible, offsets)))
-        encoded = [known.get(word) or learn(word) for word in words.vocabulary.to_numpy(zero_copy_only=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        places = ranges(offsets_of(lengths)[words.ids], lengths[words.ids])
-        return np.frombuffer(b"".join(encoded), np.uint32)[places], offsets_of(lengths[words.ids])[words.offsets]
-
-    end_id = max(ranks.values()) + 1
-    return Tokenizer(encode, end_id, end_id + 1)
+class _WordEncoder:
+    """Cuts texts where the split pattern is sure to split them, and merges each distinct word only once."""
 
+    def __init__(self, model: tiktoken.Encoding):
+        self._model = model
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
-def _next_in_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Whether the following byte is marked and belongs to the same text."""
-    following = np.append(marks, False)
-    following[offsets] = False
-    return following[1:]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        data, offsets = utf8(texts)
+        words = cut(data, offsets, _word_starts(data, offsets), _LONGEST_WORD)
+        entries = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        is_new = entries < 0
+        entries[is_new] = len(self._words) + np.arange(is_new.sum())
+        self._learn(words.vocabulary.filter(is_new))
+        encoded = self._ids.take(entries[words.ids])
+        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[words.offsets]
+
+    def _learn(self, words: pa.Array) -> None:
+        joined = _BETWEEN_WORDS.join(["", *words.to_numpy(zero_copy_only=False), ""])
+        ids = self._model.encode_to_numpy(joined, allowed_special="all")
+        marks = np.flatnonzero(ids == self._model.encode_single_token(_BETWEEN_WORDS))
+        lists = pa.LargeListArray.from_arrays(marks - np.arange(len(marks)), np.delete(ids, marks))
+        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, lists])
+
+
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The pattern splits before white space that touches a visible character, and between letters and signs."""
+    visible = (data > ord(" ")) & (data <= ord("~"))
+    letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    continues_text = np.append(visible, False)
+    continues_text[offsets] = False
+    blank = (data == ord(" ")) | (data == ord("\n"))
+    return (blank & (np.roll(visible, 1) | continues_text[1:])) | (visible & ~letter & np.roll(letter, 1))
 
 
 def _from_json(content: bytes) -> Tokenizer:

@@ -74,7 +74,7 @@ def test_tree_finds_the_bins_that_a_linear_search_finds(case):
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.text("ab's1.!é \n\t 　\x00😀", max_size=25), max_size=5))
+@given(st.lists(st.text("aB's1.<|>é \n\t 　\x00😀", max_size=25), max_size=5))
 def test_encoding_words_apart_equals_encoding_whole_texts(plain, cached, texts):
     assert encoded(cached, texts) == [plain.encode_ordinary(text) for text in texts]
 
@@ -100,7 +100,7 @@ def test_odd_documents_come_back_from_the_files(spark, plain, tmp_path):
     for name, row, bounds in rows_of(sequences, "file", "row", "cu_seqlens")[::7]:
         layout = np.load(tmp_path / "matrices" / f"{name}.npz")
         padded = sorted({*bounds, 64})
-        assert layout["position_ids"][row].tolist() == [n for start, end in pairwise(padded) for n in range(end - start)]
+        assert layout["position_ids"][row].tolist() == [place for size in np.diff(padded) for place in range(size)]
         assert [end - 64 * row for end in layout["cu_seqlens"] if 0 <= end - 64 * row <= 64] == padded
         assert np.load(tmp_path / "matrices" / f"{name}.npy", mmap_mode="r").shape == layout["position_ids"].shape
 
