@@ -54,12 +54,15 @@ def sync_exports(
     min_year: int = DEFAULT_MIN_YEAR,
     repo_home: str = DEFAULT_REPO_HOME,
 ) -> Snapshot:
-    """Publish a snapshot at ``root`` from two CSV exports, each a file or a folder of files. They are parsed once."""
+    """Publish a snapshot at ``root`` from two CSV exports, each a file or a folder of files.
+
+    The findings are parsed once, and numbered from the parsed table.
+    """
     with scratch_space(spark):
         contests, findings = run_together(
             spark,
             [
-                lambda: materialize(read_contest_export(spark, contests_csv)),
+                lambda: read_contest_export(spark, contests_csv),
                 lambda: materialize(read_finding_export(spark, findings_csv)),
             ],
         )

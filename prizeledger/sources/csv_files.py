@@ -51,7 +51,7 @@ def read_csv(spark: SparkSession, paths: str | list[str], headers: Sequence[str]
         _without_line_ends(lookup(records, materialize(layouts), "file"))
         .where((F.col("place") != F.col("header")) & (F.col("record") != ""))
         .withColumn("cells", computed_once(csv_syntax.cells(F.col("record"))))
-        .select(*FILE_ORDER, "places", *csv_syntax.named_values(F.col("cells"), F.col("places"), headers))
+        .select(*FILE_ORDER, "places", *csv_syntax.named_values(headers))
     )
 
 
@@ -126,12 +126,20 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
         .withColumn("before", F.sum(true_one("records_")).over(in_file) - true_one("records_"))
         .select(*_BLOCK, "begins_inside", "before")
     )
-    counts = {f"records_{state}": F.count_if(~F.col(state)).over(earlier_lines) for state in _STATES}
     numbered = (
-        chained.withColumns(counts)
+        chained.select(
+            "*",
+            *[F.count_if(~F.col(state)).over(earlier_lines).alias(f"records_{state}") for state in _STATES],
+            *[F.lag(state, default=state == "if_inside").over(in_block).alias(f"begins_{state}") for state in _STATES],
+        )
         .join(starts, _BLOCK)
-        .withColumns({"record_no": F.col("before") + true_one("records_"), "if_outside": true_one("")})
-        .withColumn("is_part", F.col("if_outside") | F.coalesce(F.lag("if_outside").over(in_block), "begins_inside"))
+        .withColumns(
+            {
+                "record_no": F.col("before") + true_one("records_"),
+                "is_part": true_one("begins_") | true_one(""),
+                "if_outside": true_one(""),
+            }
+        )
     )
     parts = F.col("parts")
     joined = (

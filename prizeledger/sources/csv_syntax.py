@@ -38,13 +38,17 @@ def cells(record: Column) -> Column:
 
 def header_places(names: Column, headers: Sequence[str]) -> Column:
     """Where each of ``headers`` stands among a header's ``names``, or null. Case matters, and the last one counts."""
-    places = [F.array_size(names) - F.nullif(F.array_position(F.reverse(names), name), F.lit(0)) for name in headers]
-    return F.array(*places).cast("array<int>")
 
+    def last_place(header: Column) -> Column:
+        from_end = F.array_position(F.reverse(names), header).cast("int")
+        return F.when(from_end > 0, F.array_size(names) - from_end)
 
-def named_values(values: Column, places: Column, headers: Sequence[str]) -> list[Column]:
-    """One column per header, named in lower case. Absent columns and missing or empty cells are null."""
-    return [F.nullif(F.get(values, places[i]), F.lit("")).alias(name.lower()) for i, name in enumerate(headers)]
+    return F.transform(F.lit(list(headers)), last_place)
+
+
+def named_values(headers: Sequence[str]) -> list[Column]:
+    """From ``cells`` and ``places``, a column per header, named in lower case. Missing and empty cells are null."""
+    return [F.expr(f"nullif(get(cells, places[{i}]), '')").alias(name.lower()) for i, name in enumerate(headers)]
 
 
 def _unquoted(cell: Column) -> Column:

@@ -35,5 +35,5 @@ def decode_files(files: DataFrame, kind: str) -> DataFrame:
         .select(*identity, "places", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .withColumn("cells", computed_once(csv_syntax.cells(F.col("record"))))
-        .select(*identity, "record_no", *csv_syntax.named_values(F.col("cells"), F.col("places"), headers))
+        .select(*identity, "record_no", *csv_syntax.named_values(headers))
     )
