@@ -39,8 +39,11 @@ _MENU_HOLDERS = frozenset({"div", "ol", "section", "ul"})
 # A text that never changed counts as part of the template once it has been seen this often.
 _MIN_SIGHTINGS = 3
 
-# The share of slot text that makes a part the main one, and the share of link text that makes a block a menu.
+# The share of the slot text that makes a part the main one, and the share that is enough for one with the title.
 _MAIN_SHARE = 0.6
+_TITLED_SHARE = 0.3
+
+# The share of link text that makes a block a menu.
 _LINK_SHARE = 0.8
 
 # Untitled article elements with less than this share of the slot text are teasers for other pages.
@@ -154,19 +157,26 @@ class ArticleReader:
         return " ".join("".join(pieces).split())
 
     def _articles(self, root: Part) -> list[Part]:
-        """The parts that the page marks as its articles, or else the deepest part that holds most slot text."""
+        """The kind of ``article`` element with the most slot text; where there is none, the main part of the page."""
         root = next(self._tagged(root, "main"), root)
         if marked := list(self._tagged(root, "article")):
-            main = max(marked, key=self._weight)
-            if not 0 < sum(map(self._weight, marked)) < _TEASER_SHARE * self._weight(root) or _contains(main[0], "h1"):
-                return [part for part in marked if wrappers.label(part[1]) == wrappers.label(main[1])]
-        while parts := [part for part in self._parts(root) if self._weight(part)]:
-            main = max(parts, key=self._weight)
-            has_prose = any(node.tag in _PROSE for node, _ in parts) or main[0].tag in _TEXT_BLOCKS
-            if has_prose or self._weight(main) < _MAIN_SHARE * sum(map(self._weight, parts)):
-                break
-            root = main
-        return [root]
+            node, term = max(marked, key=self._weight)
+            if _contains(node, "h1") or not 0 < sum(map(self._weight, marked)) < _TEASER_SHARE * self._weight(root):
+                return [part for part in marked if part[1] is term]
+        return self._main_part(root)
+
+    def _main_part(self, parent: Part) -> list[Part]:
+        """The deepest part that holds most of the slot text, after any title that stands apart from it."""
+        parts = [part for part in self._parts(parent) if self._weight(part)]
+        if any(node.tag in _PROSE for node, _ in parts):
+            return [parent]
+        total = sum(map(self._weight, parts))
+        for place, part in enumerate(parts):
+            share = _TITLED_SHARE if _contains(part[0], "h1") and _contains(part[0], "p") else _MAIN_SHARE
+            if part[0].tag not in _TEXT_BLOCKS and self._weight(part) >= share * total:
+                titles = [title for before in parts[:place] for title in self._tagged(before, "h1")]
+                return [*filter(self._weight, titles), *self._main_part(part)]
+        return [parent]
 
     def _read(self, parent: Part, pieces: list[str], skip_constants: bool) -> None:
         """Gather a part's text, without its menus, and without constant blocks of a kind that holds no slot."""

@@ -16,6 +16,9 @@ _FORMATTING = frozenset(
 INLINE = _FORMATTING | frozenset("a data img label rp rt ruby span time".split())
 _METADATA = frozenset("base link meta noscript template".split())
 
+# Their tag says enough about these, while their classes often change from page to page.
+_LANDMARKS = frozenset("article body html main".split())
+
 # The open elements that a start tag ends, besides the paragraph that every block ends.
 _ENDED_BY = {
     "li": {"li"},
@@ -37,6 +40,7 @@ FURNITURE_MARK = "!"
 
 # Deeper elements are not nested any further; their text stays.
 _MAX_DEPTH = 80
+_MAX_KIND = 60
 
 _TOKEN = re.compile(
     r"""<(?:
@@ -49,6 +53,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TELLING = re.compile("class|id|role|hidden|style", re.IGNORECASE)
+_SERIAL_NUMBER = re.compile(r"\d{3,}")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -96,7 +101,7 @@ def _open(path: list[Term], tag: str, attributes: str) -> None:
                 del path[depth:]
             elif path[depth].tag not in INLINE:
                 break
-    element = Term(tag, _kind(attributes) if _TELLING.search(attributes) else "")
+    element = Term(tag, _kind(tag, attributes) if _TELLING.search(attributes) else "")
     parent = path[-1]
     if parent.tag == "div" and not parent.kind and not parent.children:
         # Nameless containers are told apart by how they begin.
@@ -114,11 +119,13 @@ def _close(path: list[Term], tag: str) -> None:
             return
 
 
-def _kind(attributes: str) -> str:
-    """What tells an element from others with its tag: its first class or id without numbers, marked if furniture."""
+def _kind(tag: str, attributes: str) -> str:
+    """What tells an element from others with its tag: its first names, behind a mark if any of them means furniture."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+    names = [*values.get("class", "").split(), *values.get("role", "").split()]
+    words = {word.lower() for word in _NAME_WORD.findall(" ".join([*names, values.get("id", "")]))}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
-    furniture = hidden or any(_FURNITURE_WORDS.intersection(name) for name in words)
-    return FURNITURE_MARK * furniture + "-".join(words[0] if words else ())
+    mark = FURNITURE_MARK if hidden or words & _FURNITURE_WORDS else ""
+    if tag in _LANDMARKS:
+        return mark
+    return mark + _SERIAL_NUMBER.sub("", " ".join(names[:2]) or values.get("id", ""))[:_MAX_KIND]

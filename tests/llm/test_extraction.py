@@ -57,11 +57,15 @@ def site_page(number, layout):
             <div class="c1"><div class="c2"><h1>{title}</h1><div class="c3">{body}</div><div>Tell your friends</div>
             <ul>{menu}</ul></div><div class="c4"><h3>Weather</h3>{next(filler)}</div></div>
             <div>{"All rights are reserved by the owners of this site. " * 60}</div></body>""",
+        "coded": f"""<body class="page-{number}">{f'<div class="x1">{next(filler)}</div>' * (number % 2)}
+            <div class="x2"><h1>{title}</h1>{body}</div><div class="x3">{f'<p>{next(filler) * 7}</p>' * 5}</div>""",
+        "table": f"""<table><tr><td><h1>Site</h1><td><h1>{title}</h1><tr><td><ul>{menu}</ul>
+            <td>{"<br>".join(paragraphs)}<td>{next(filler)}</table>""",
     }[layout]
     return page, " ".join([title, *paragraphs])
 
 
-@pytest.mark.parametrize("layout", ["marked", "nameless"])
+@pytest.mark.parametrize("layout", ["marked", "nameless", "coded", "table"])
 def test_articles_are_told_from_their_surroundings(layout):
     pages, articles = zip(*[site_page(number, layout) for number in range(1, 25)])
     assert tuple(map(ArticleReader(infer(*pages[:12])).main_text, pages)) == articles
@@ -91,7 +95,7 @@ def test_copies_and_near_copies_are_no_template():
         ("plain text", "plain text"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(7),
+    ids=lambda value: value[:12],
 )
 def test_faulty_markup(page, text):
     assert ArticleReader(infer(page, page)).main_text(page) == text
