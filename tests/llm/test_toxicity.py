@@ -36,6 +36,7 @@ def restorer():
         ("s.t.u.p.i.d l-o-s-e-r", "stupid loser"),
         ("s t u p i d l o s e r", "stupid loser"),
         ("1 d 1 0 t", "idiot"),
+        ("you stu pid id 10t, all 1053r", "you stupid idiot, all loser"),
         ("stuuuuupid gooooood worthlessss iddiot l0000ser", "stupid good worthless idiot loser"),
         ("The good book, in 2024: $15 all!  Élan 😀", "the good book, in 2024: $15 all!  élan 😀"),
     ],
