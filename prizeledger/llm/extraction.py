@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.llm import wrappers
-from prizeledger.llm.batches import chunks
+from prizeledger.llm.batches import chunks, map_texts
 from prizeledger.llm.columns import url_host, valid_text
 from prizeledger.llm.markup import FURNITURE_MARK, HEADINGS, INLINE, parse
 from prizeledger.llm.wrappers import TEXT, Term
@@ -85,7 +85,7 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
 
     hosted = pages.select("page_id", "url", url_host("url").alias("host"), valid_text("html"))
     schema = hosted.select("page_id", "url").schema.add("text", "string")
-    return lookup(hosted, host_wrappers, "host", "left").mapInArrow(extract, schema)
+    return map_texts(lookup(hosted, host_wrappers, "host", "left"), extract, schema)
 
 
 def _generalized(samples: DataFrame, read: Callable[[str], Term]) -> DataFrame:
@@ -114,7 +114,7 @@ def _generalized(samples: DataFrame, read: Callable[[str], Term]) -> DataFrame:
         if held:
             yield passed_on()
 
-    return samples.mapInArrow(reduce_partition, "host string, group int, sample string")
+    return map_texts(samples, reduce_partition, "host string, group int, sample string")
 
 
 @dataclass(slots=True)

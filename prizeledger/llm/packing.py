@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from prizeledger.llm.batches import chunks, offsets_of
+from prizeledger.llm.batches import chunks, map_texts, offsets_of
 from prizeledger.llm.columns import valid_text
 from prizeledger.llm.files import create_file, folder_uri, new_name, open_file
 from prizeledger.llm.tokenizing import Tokenizer, default_vocabulary, tokenizer_factory
@@ -70,7 +70,7 @@ def write_packed(
             yield pa.RecordBatch.from_pylist(rows, _INDEX)
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text("text"))
-    texts.mapInArrow(pack, from_arrow_schema(_INDEX)).write.parquet(f"{location}/index")
+    map_texts(texts, pack, from_arrow_schema(_INDEX)).write.parquet(f"{location}/index")
 
 
 def read_index(spark: SparkSession, location: str) -> DataFrame:

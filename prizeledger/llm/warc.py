@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from prizeledger.llm.batches import chunks
+from prizeledger.llm.batches import chunks, map_texts
 from prizeledger.llm.columns import valid_text
 from prizeledger.llm.files import create_file, folder_uri, new_name, open_file
 from prizeledger.llm.seekable import FrameReader, FrameWriter
@@ -83,7 +83,7 @@ def write_archive(
                         break
                 writer.finish()
 
-    _with_originals(pages).mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{location}/index")
+    map_texts(_with_originals(pages), write, from_arrow_schema(_INDEX)).write.parquet(f"{location}/index")
 
 
 def read_index(spark: SparkSession, location: str) -> DataFrame:
