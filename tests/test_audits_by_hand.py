@@ -103,6 +103,18 @@ def test_contest_payout_listing_goes_by_date_not_time(expect):
     expect("contest_payout_listing", rows, contests=contests, findings=findings)
 
 
+def test_orphan_contests_suggest_only_a_sole_match(expect):
+    findings = [
+        award("7", "ann", 99), award("07", "Ann", 1), award("07", "ann", 2), award("7.0", "bob", 4),
+        award("12B", "ann", 8), award("008", "ann", 16), award("70", "ann", 32),
+    ]
+    rows = [
+        ("008", 16, 1, 1, None), ("07", 3, 2, 1, "7"), ("12B", 8, 1, 1, "12b"), ("7.0", 4, 1, 1, "7"),
+        ("70", 32, 1, 1, None),
+    ]
+    expect("orphan_contests", rows, contests=[contest(name) for name in ("7", "12b", "8", "08")], findings=findings)
+
+
 def test_leaderboard_reconciliation(expect):
     findings = [
         award("1", "ann", 1), award("1", "Ann", 2), award("1", "bob", "0.005"), award("2", "bob", "0.005"),
