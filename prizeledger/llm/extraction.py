@@ -152,6 +152,8 @@ class ArticleReader:
         pieces: list[str] = []
         for part in self._articles(root):
             holdings = self._holdings(part[1])
+            if part[0].tag == "article" and _has_own_paragraph(part[0]):
+                _empty_nested_articles(part[0])
             self._read(part, pieces, skip_constants=holdings.slots > holdings.constants)
             pieces.append(" ")
         return " ".join("".join(pieces).split())
@@ -166,16 +168,17 @@ class ArticleReader:
         return self._main_part(root)
 
     def _main_part(self, parent: Part) -> list[Part]:
-        """The deepest part that holds most of the slot text, after any title that stands apart from it."""
+        """The deepest part that holds most of the slot text, with its sequels and any title that stands apart."""
         parts = [part for part in self._parts(parent) if self._weight(part)]
         if any(node.tag in _PROSE for node, _ in parts):
             return [parent]
         total = sum(map(self._weight, parts))
-        for place, part in enumerate(parts):
+        for part in parts:
             share = _TITLED_SHARE if _contains(part[0], "h1") and _contains(part[0], "p") else _MAIN_SHARE
             if part[0].tag not in _TEXT_BLOCKS and self._weight(part) >= share * total:
-                titles = [title for before in parts[:place] for title in self._tagged(before, "h1")]
-                return [*filter(self._weight, titles), *self._main_part(part)]
+                series = [other for other in parts if _in_one_series(part, other)]
+                titles = [title for before in parts[: parts.index(series[0])] for title in self._tagged(before, "h1")]
+                return [*filter(self._weight, titles), *(series if len(series) > 1 else self._main_part(part))]
         return [parent]
 
     def _read(self, parent: Part, pieces: list[str], skip_constants: bool) -> None:
@@ -229,10 +232,34 @@ def _is_furniture(term: Term, parent: Term) -> bool:
         return False
     if term.tag in ("html", "body", "main") or (parent.tag == "article" and _contains(term, "h1")):
         return False
+    if "header" in term.kind and (term.tag == "th" or (term.tag in ("thead", "tr") and _contains(term, "th"))):
+        return False
     # A layout may be named after its sidebar, and some sites put a form around the whole page.
     holds_article = _contains(term, "main") or (_contains(term, "h1") and _contains(term, "p"))
     return term.tag not in ("article", "div", "form") or "header" in term.kind or not holds_article
 
 
+def _in_one_series(part: Part, other: Part) -> bool:
+    """Whether two siblings are pieces of one text: like sections, or blocks of which a site has any number."""
+    (node, term), (other_node, other_term) = part, other
+    if node.tag == "section":
+        return wrappers.label(node) == wrappers.label(other_node)
+    return node is other_node or (node.tag == "div" and term.repeated and term is other_term)
+
+
+def _has_own_paragraph(node: Term) -> bool:
+    own = (child for child in node.children if child.tag != "article" and not _is_furniture(child, node))
+    return any(child.tag == "p" or (child.tag != "header" and _has_own_paragraph(child)) for child in own)
+
+
+def _empty_nested_articles(node: Term) -> None:
+    """An untitled article inside another is how HTML marks a reader's comment."""
+    for child in node.children:
+        if child.tag == "article" and not _contains(child, "h1"):
+            child.children = []
+        elif child.tag not in _PROSE:
+            _empty_nested_articles(child)
+
+
 def _contains(term: Term, tag: str) -> bool:
     return any(child.tag == tag or (child.tag not in _TEXT_BLOCKS and _contains(child, tag)) for child in term.children)

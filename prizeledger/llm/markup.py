@@ -32,12 +32,16 @@ _ENDED_BY = {
 
 # Words in a class, id or role with which sites name the parts around their articles.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist comments"
+    " complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation"
+    " newsletter notice pagination popup promo related replies reply respond share sharing sidebar social sponsor"
+    " sponsored subscribe widget".split()
 )
 FURNITURE_MARK = "!"
 
+# The rest of such a class says what an element has or is about, not what it is: "has-sidebar", "tag-social".
+_DESCRIPTION = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[-_]\S*|(?<=\s)(?:category|tag)-\S*")
+
 # Deeper elements are not nested any further; their text stays.
 _MAX_DEPTH = 80
 _MAX_KIND = 60
@@ -46,7 +50,7 @@ _TOKEN = re.compile(
     r"""<(?:
         (script|style|textarea|title)(?=[\s>]).*?(?:</\1[^>]*>|\Z)
         | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)
-        | !--.*?(?:-->|\Z)
+        | !--(?:-?>|.*?(?:--!?>|\Z))
         | [!?/][^>]*>?
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -56,6 +60,9 @@ _TELLING = re.compile("class|id|role|hidden|style", re.IGNORECASE)
 _SERIAL_NUMBER = re.compile(r"\d{3,}")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+# Python refuses to read very long numbers. Eight significant digits already lie beyond the last character.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 def parse(page: str) -> Term:
     """The page as a wrapper without optional or repeated parts, which describes just this page.
@@ -64,7 +71,7 @@ def parse(page: str) -> Term:
     Missing end tags are implied, and stray ones are ignored.
     """
     path = [Term("root")]
-    parts = _TOKEN.split(page)
+    parts = _TOKEN.split(_LONG_REFERENCE.sub(r"&#\1", page))
     pending = [parts[0]]
     for closing, name, attributes, following in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         tag = name.lower() if name else None
@@ -101,7 +108,9 @@ def _open(path: list[Term], tag: str, attributes: str) -> None:
                 del path[depth:]
             elif path[depth].tag not in INLINE:
                 break
-    element = Term(tag, _kind(tag, attributes) if _TELLING.search(attributes) else "")
+    # In a listing, classes such as "comment" only colour the code.
+    is_named = _TELLING.search(attributes) and not (tag == "span" and any(above.tag == "pre" for above in path))
+    element = Term(tag, _kind(tag, attributes) if is_named else "")
     parent = path[-1]
     if parent.tag == "div" and not parent.kind and not parent.children:
         # Nameless containers are told apart by how they begin.
@@ -123,9 +132,11 @@ def _kind(tag: str, attributes: str) -> str:
     """What tells an element from others with its tag: its first names, behind a mark if any of them means furniture."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = [*values.get("class", "").split(), *values.get("role", "").split()]
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join([*names, values.get("id", "")]))}
+    # A heading's id is an anchor made from its own words.
+    identifier = "" if tag in HEADINGS else values.get("id", "")
+    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", " ".join([*names, identifier])))}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
     mark = FURNITURE_MARK if hidden or words & _FURNITURE_WORDS else ""
     if tag in _LANDMARKS:
         return mark
-    return mark + _SERIAL_NUMBER.sub("", " ".join(names[:2]) or values.get("id", ""))[:_MAX_KIND]
+    return mark + _SERIAL_NUMBER.sub("", " ".join(names[:2]) or identifier)[:_MAX_KIND]

@@ -93,6 +93,8 @@ def test_copies_and_near_copies_are_no_template():
         ("<article>a<div class=ad>x</div>b<p><span hidden>y</span>c</article>", "a b c"),
         ("<head><meta charset=utf-8><p>no body tag", "no body tag"),
         ("plain text", "plain text"),
+        ("<!--><p>one<!---><p>two<!-- no --!><p>three<!-- no -->", "one two three"),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 20};", "\ufffd A \ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
     ids=lambda value: value[:12],
@@ -101,6 +103,36 @@ def test_faulty_markup(page, text):
     assert ArticleReader(infer(page, page)).main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article class='post tag-social has-comments'><h2>{text}</h2><p>{text}</article>",
+        "<div class='page has-sidebar'><div class=post><p>{text}</div><div class=sidebar><p>{other}</div></div>",
+        "<div class=content-with-sidebar><p>{text}<div class=category-menu>{other}</div></div>",
+        "<article><h2 id=market-share>{text}</h2><p>{text}</article>",
+        "<article><p>{text}<pre><code>{text} <span class='token comment'>{text}</span></code></pre></article>",
+        "<article><p>{text}<table><tr class=header><th>{text}<tr><td>{text}</table></article>",
+        "<main><section><p>{text} {text} {text} {text}</section><section><p>{text}</section></main>",
+        "<article><p>{text}<section><article><p>{other}</article></section><p>{text}</article>",
+        "<article><header><h1>{text}</h1><p>{text}</header><article><p>{text}</article></article>",
+        "<div class=post><p>{text}<ol class=commentlist><li>{other}</ol><div id=respond>{other}</div></div>",
+    ],
+    ids=range(10),
+)
+def test_names_and_nesting_neither_cost_article_text_nor_add_any(layout):
+    pages = [layout.format(text=f"story{number}", other=f"remark{number}") for number in range(5)]
+    assert ArticleReader(infer(*pages)).main_text(pages[0]).split() == ["story0"] * layout.count("{text}")
+
+
+def test_a_repeated_block_is_read_to_its_end_when_the_first_holds_the_title():
+    def page(blocks):
+        rest = "".join(f"<div class=part><p>More {blocks}.{number}</div>" for number in range(1, blocks))
+        return f"<body><div class=part><h1>Title {blocks}</h1><p>Lead {blocks}</div>{rest}</body>"
+
+    reader = ArticleReader(infer(*map(page, range(1, 6))))
+    assert reader.main_text(page(3)) == "Title 3 Lead 3 More 3.1 More 3.2"
+
+
 TOKENS = ["<p>", "</p>", "<div>", "</div>", "<h2>", "</h2>", "<ul>", "<li>", "</ul>", "<hr>", "<span>", "</span>", "{}"]
 
 
