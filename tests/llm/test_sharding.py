@@ -10,7 +10,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from prizeledger.llm.queries import document_shards
-from prizeledger.llm.sharding import assign_shards, communication_matrix, hypergeometric, write_shards
+from prizeledger.llm.sharding import (
+    assign_shards,
+    communication_matrix,
+    hypergeometric,
+    source_partitions,
+    write_shards,
+)
 from tests.llm.support import DOCS, with_clashing_columns
 from tests.support import frame, physical_plan, rows_of, sorted_rows
 
@@ -76,6 +82,22 @@ def test_odd_rows_each_get_a_place(spark):
     assert set(rows_of(placed, "row", "source", "dotted.name")) == {("extra",) * 3}
 
 
+def test_common_keys_and_floods_of_one_row_are_spread(spark):
+    rows = [row for n in range(1000) for row in [(n, "own id"), (None, f"no id {n}"), (-1, "the same row")]]
+    docs = frame(spark, DOCS, rows)
+    _, sizes = source_partitions(docs, ["doc_id"], 16, crowded_rows=400, seed=0)
+    counts = [count for _, count in rows_of(sizes)]
+    assert sum(counts) == 3000 and max(counts) < 250
+
+    first, second = (
+        assign_shards(given, 4, rows_per_partition=200, min_partitions=1).toArrow()
+        for given in (docs, docs.repartition(5))
+    )
+    assert sorted_rows(first, "shard", "slot") == all_places(3000, 4)
+    assert Counter(rows_of(first, "doc_id", "text")) == Counter(rows)
+    assert Counter(rows_of(first)) == Counter(rows_of(second))
+
+
 def test_no_rows(spark):
     assert assign_shards(frame(spark, DOCS, []), 3, min_partitions=2).collect() == []
 
