@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from prizeledger.llm.domains import DomainClassifier
+from prizeledger.llm.domains import MAX_DOMAINS, OTHER_DOMAIN, DomainClassifier
 from prizeledger.llm.mixing import fit_rates, resample
 from prizeledger.llm.queries import LANGUAGE_WEIGHTS, mixing_rates
 from tests.llm.support import DOCS, docs_of, prose, with_clashing_columns
@@ -75,6 +75,16 @@ def test_a_mixed_text_belongs_to_both_domains(spark):
     assert np.array([row[2] for row in judged]) == pytest.approx(np.array([[1, 0], *[[0.5, 0.5]] * 3]), abs=0.01)
 
 
+def test_the_rarest_of_very_many_domains_are_pooled(spark):
+    common = [f"common{number:02d}" for number in range(MAX_DOMAINS - 1)]
+    names = common * 2 + [f"rare{number}" for number in range(30)]
+    docs = docs_of(spark, [f"{name} " * 50 for name in names])
+    classifier = DomainClassifier.fit(docs, frame(spark, DOMAINS, enumerate(names)))
+    assert classifier.domains == [*common, OTHER_DOMAIN]
+    judged = [classifier.domains[np.argmax(row[2])] for row in sorted_rows(classifier.memberships(docs))]
+    assert judged == common * 2 + [OTHER_DOMAIN] * 30
+
+
 @pytest.mark.parametrize("texts", [[], ["no labels at all", None]])
 def test_without_labels_every_row_stays(spark, texts):
     docs = docs_of(spark, texts)
