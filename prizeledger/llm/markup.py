@@ -48,7 +48,7 @@ _MAX_KIND = 60
 
 _TOKEN = re.compile(
     r"""<(?:
-        (script|style|textarea|title)(?=[\s>]).*?(?:</\1[^>]*>|\Z)
+        (script|style|textarea|title)(?=[\s>]).*?(?:</\1[^>]*>?|\Z)
         | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)
         | !--(?:-?>|.*?(?:--!?>|\Z))
         | [!?/][^>]*>?

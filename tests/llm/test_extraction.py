@@ -93,6 +93,7 @@ def test_copies_and_near_copies_are_no_template():
         ("<article>a<div class=ad>x</div>b<p><span hidden>y</span>c</article>", "a b c"),
         ("<head><meta charset=utf-8><p>no body tag", "no body tag"),
         ("plain text", "plain text"),
+        ("<p>cut off<script>" + "</script " * 200_000, "cut off"),
         ("<!--><p>one<!---><p>two<!-- no --!><p>three<!-- no -->", "one two three"),
         (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 20};", "\ufffd A \ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
