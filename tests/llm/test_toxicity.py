@@ -36,6 +36,12 @@ def restorer():
         ("s.t.u.p.i.d l-o-s-e-r", "stupid loser"),
         ("s t u p i d l o s e r", "stupid loser"),
         ("1 d 1 0 t", "idiot"),
+        ("i  d  i  o  t and l. o. s. e. r.", "idiot and loser."),
+        ("s t u p i d  l o s e r", "stupid  loser"),
+        ("id\N{ZERO WIDTH SPACE}iot lo\N{SOFT HYPHEN}ser ＳＴＵｐｉｄ", "idiot loser stupid"),
+        ("idi\N{CYRILLIC SMALL LETTER O}\N{CYRILLIC SMALL LETTER TE}", "idiot"),
+        ("l\N{GREEK SMALL LETTER OMICRON}5er", "loser"),
+        ("море, τι", "море, τι"),
         ("you stu pid id 10t, all 1053r", "you stupid idiot, all loser"),
         ("stuuuuupid gooooood worthlessss iddiot l0000ser", "stupid good worthless idiot loser"),
         ("The good book, in 2024: $15 all!  Élan 😀", "the good book, in 2024: $15 all!  élan 😀"),
