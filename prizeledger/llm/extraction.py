@@ -6,7 +6,6 @@ much each slot holds. A page is then matched against it, and the part that holds
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 from prizeledger.llm import wrappers
 from prizeledger.llm.batches import chunks, map_texts
 from prizeledger.llm.columns import url_host, valid_text
-from prizeledger.llm.markup import FURNITURE_MARK, HEADINGS, INLINE, parse
-from prizeledger.llm.wrappers import TEXT, Term
+from prizeledger.llm.markup import INLINE, parse
+from prizeledger.llm.terms import PROSE, TEXT, TEXT_BLOCKS, Holdings, Term, contains, is_furniture, measure
 from prizeledger.operators.joins import lookup
 from prizeledger.session import materialize
 
@@ -27,18 +26,8 @@ MERGE_GROUPS = 16
 # A task passes its wrappers on when the first samples of their hosts add up to this many characters.
 _HELD_CHARS = 4 << 20
 
-# Elements that never hold article text, and elements that hold text rather than parts of a page.
-_FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form head header iframe menu nav noscript object select svg template"
-    " video".split()
-)
-_PROSE = HEADINGS | {TEXT, "p"}
-_TEXT_BLOCKS = _PROSE | {"blockquote", "dl", "figure", "ol", "pre", "ul"}
 _MENU_HOLDERS = frozenset({"div", "ol", "section", "ul"})
 
-# A text that never changed counts as part of the template once it has been seen this often.
-_MIN_SIGHTINGS = 3
-
 # The share of the slot text that makes a part the main one, and the share that is enough for one with the title.
 _MAIN_SHARE = 0.6
 _TITLED_SHARE = 0.3
@@ -54,10 +43,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One ``wrapper`` (see :mod:`wrappers`) per ``host``, from all its ``pages`` (``url``, ``html``)."""
     group = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))
     samples = pages.select(url_host("url").alias("host"), group.alias("group"), valid_text("html").alias("sample"))
-    partial = _generalized(samples.where("host != '' AND sample != ''"), parse)
-    for keys in (["host", "group"], ["host"]):
+    partial = _generalized(samples.where("host != '' AND sample != ''"), parse, wrappers.dumps)
+    for keys, write in ((["host", "group"], wrappers.dumps), (["host"], wrappers.dumps_finished)):
         # The order of merging is fixed, so that a task that runs again gives the same wrapper.
-        partial = _generalized(partial.repartition(*keys).sortWithinPartitions(*keys, "sample"), wrappers.loads)
+        partial = _generalized(partial.repartition(*keys).sortWithinPartitions(*keys, "sample"), wrappers.loads, write)
     return partial.select("host", F.col("sample").alias("wrapper"))
 
 
@@ -88,7 +77,7 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     return map_texts(lookup(hosted, host_wrappers, "host", "left"), extract, schema)
 
 
-def _generalized(samples: DataFrame, read: Callable[[str], Term]) -> DataFrame:
+def _generalized(samples: DataFrame, read: Callable[[str], Term], write: Callable[[Term], str]) -> DataFrame:
     """Reduce each partition's rows of ``host``, ``group`` and ``sample`` to wrappers; one per host if sorted by it."""
 
     def reduce_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +86,7 @@ def _generalized(samples: DataFrame, read: Callable[[str], Term]) -> DataFrame:
 
         def passed_on() -> pa.RecordBatch:
             groups, terms = zip(*held.values())
-            columns = [pa.array(list(held)), pa.array(groups, pa.int32()), pa.array(map(wrappers.dumps, terms))]
+            columns = [pa.array(list(held)), pa.array(groups, pa.int32()), pa.array(map(write, terms))]
             held.clear()
             return pa.record_batch(columns, names=["host", "group", "sample"])
 
@@ -117,19 +106,6 @@ def _generalized(samples: DataFrame, read: Callable[[str], Term]) -> DataFrame:
     return map_texts(samples, reduce_partition, "host string, group int, sample string")
 
 
-@dataclass(slots=True)
-class _Holdings:
-    """The characters that a term has held over all its sightings, by their kind."""
-
-    slots: int = 0
-    constants: int = 0
-    links: int = 0
-
-    @property
-    def total(self) -> int:
-        return self.slots + self.constants + self.links
-
-
 # A node of a page, and the term of the wrapper that describes it.
 Part = tuple[Term, Term]
 
@@ -139,9 +115,9 @@ class ArticleReader:
 
     def __init__(self, wrapper: Term):
         self._wrapper = wrapper
-        self._known: dict[Term, _Holdings] = {}
-        self._unknown: dict[Term, _Holdings] = {}
-        _measure(wrapper, self._known)
+        self._known: dict[Term, Holdings] = {}
+        self._unknown: dict[Term, Holdings] = {}
+        measure(wrapper, self._known)
 
     def main_text(self, html: str) -> str:
         """The article's blocks in page order, with single spaces between all words."""
@@ -163,19 +139,19 @@ class ArticleReader:
         root = next(self._tagged(root, "main"), root)
         if marked := list(self._tagged(root, "article")):
             node, term = max(marked, key=self._weight)
-            if _contains(node, "h1") or not 0 < sum(map(self._weight, marked)) < _TEASER_SHARE * self._weight(root):
+            if contains(node, "h1") or not 0 < sum(map(self._weight, marked)) < _TEASER_SHARE * self._weight(root):
                 return [part for part in marked if part[1] is term]
         return self._main_part(root)
 
     def _main_part(self, parent: Part) -> list[Part]:
         """The deepest part that holds most of the slot text, with its sequels and any title that stands apart."""
         parts = [part for part in self._parts(parent) if self._weight(part)]
-        if any(node.tag in _PROSE for node, _ in parts):
+        if any(node.tag in PROSE for node, _ in parts):
             return [parent]
         total = sum(map(self._weight, parts))
         for part in parts:
-            share = _TITLED_SHARE if _contains(part[0], "h1") and _contains(part[0], "p") else _MAIN_SHARE
-            if part[0].tag not in _TEXT_BLOCKS and self._weight(part) >= share * total:
+            share = _TITLED_SHARE if contains(part[0], "h1") and contains(part[0], "p") else _MAIN_SHARE
+            if part[0].tag not in TEXT_BLOCKS and self._weight(part) >= share * total:
                 series = [other for other in parts if _in_one_series(part, other)]
                 titles = [title for before in parts[: parts.index(series[0])] for title in self._tagged(before, "h1")]
                 return [*filter(self._weight, titles), *(series if len(series) > 1 else self._main_part(part))]
@@ -199,44 +175,20 @@ class ArticleReader:
                     self._read((node, term), pieces, skip_constants)
 
     def _tagged(self, parent: Part, tag: str) -> Iterator[Part]:
-        if _contains(parent[0], tag):
+        if contains(parent[0], tag):
             for part in self._parts(parent):
                 yield from [part] if part[0].tag == tag else self._tagged(part, tag)
 
     def _parts(self, parent: Part) -> list[Part]:
         node, term = parent
-        terms = node.children if term is node else wrappers.match(term.children, node.children)
-        return [part for part in zip(node.children, terms) if not _is_furniture(part[0], node)]
+        terms = node.children if term is node else wrappers.match(term, node.children)
+        return [part for part in zip(node.children, terms) if not is_furniture(part[0], node)]
 
     def _weight(self, part: Part) -> float:
         return self._holdings(part[1]).slots / part[1].seen
 
-    def _holdings(self, term: Term) -> _Holdings:
-        return self._known.get(term) or self._unknown.get(term) or _measure(term, self._unknown)
-
-
-def _measure(term: Term, measured: dict[Term, _Holdings]) -> _Holdings:
-    """Enter the holdings of a term and of all terms below it. Furniture adds nothing to the terms above it."""
-    is_constant = term.literal is not None and term.seen >= _MIN_SIGHTINGS
-    held = _Holdings(constants=term.chars) if is_constant else _Holdings(slots=term.chars)
-    for child in term.children:
-        below = _measure(child, measured)
-        if not _is_furniture(child, term):
-            held = _Holdings(held.slots + below.slots, held.constants + below.constants, held.links + below.links)
-    measured[term] = _Holdings(links=held.total) if term.tag == "a" else held
-    return measured[term]
-
-
-def _is_furniture(term: Term, parent: Term) -> bool:
-    if term.tag not in _FURNITURE and not term.kind.startswith(FURNITURE_MARK):
-        return False
-    if term.tag in ("html", "body", "main") or (parent.tag == "article" and _contains(term, "h1")):
-        return False
-    if "header" in term.kind and (term.tag == "th" or (term.tag in ("thead", "tr") and _contains(term, "th"))):
-        return False
-    # A layout may be named after its sidebar, and some sites put a form around the whole page.
-    holds_article = _contains(term, "main") or (_contains(term, "h1") and _contains(term, "p"))
-    return term.tag not in ("article", "div", "form") or "header" in term.kind or not holds_article
+    def _holdings(self, term: Term) -> Holdings:
+        return self._known.get(term) or self._unknown.get(term) or measure(term, self._unknown)
 
 
 def _in_one_series(part: Part, other: Part) -> bool:
@@ -248,18 +200,14 @@ def _in_one_series(part: Part, other: Part) -> bool:
 
 
 def _has_own_paragraph(node: Term) -> bool:
-    own = (child for child in node.children if child.tag != "article" and not _is_furniture(child, node))
+    own = (child for child in node.children if child.tag != "article" and not is_furniture(child, node))
     return any(child.tag == "p" or (child.tag != "header" and _has_own_paragraph(child)) for child in own)
 
 
 def _empty_nested_articles(node: Term) -> None:
     """An untitled article inside another is how HTML marks a reader's comment."""
     for child in node.children:
-        if child.tag == "article" and not _contains(child, "h1"):
+        if child.tag == "article" and not contains(child, "h1"):
             child.children = []
-        elif child.tag not in _PROSE:
+        elif child.tag not in PROSE:
             _empty_nested_articles(child)
-
-
-def _contains(term: Term, tag: str) -> bool:
-    return any(child.tag == tag or (child.tag not in _TEXT_BLOCKS and _contains(child, tag)) for child in term.children)

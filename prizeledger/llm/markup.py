@@ -4,10 +4,9 @@ import html
 import re
 import zlib
 
-from prizeledger.llm.wrappers import TEXT, Term
+from prizeledger.llm.terms import FURNITURE_MARK, HEADINGS, TEXT, Term
 
 # Kinds of elements in the HTML standard.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base col embed hr img input link meta param source track".split())
 _FORMATTING = frozenset(
     "abbr b bdi bdo big cite code del dfn em font i ins kbd mark nobr q s samp small strike strong sub sup tt u var"
@@ -37,7 +36,6 @@ _FURNITURE_WORDS = frozenset(
     " newsletter notice pagination popup promo related replies reply respond share sharing sidebar social sponsor"
     " sponsored subscribe widget".split()
 )
-FURNITURE_MARK = "!"
 
 # The rest of such a class says what an element has or is about, not what it is: "has-sidebar", "tag-social".
 _DESCRIPTION = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[-_]\S*|(?<=\s)(?:category|tag)-\S*")

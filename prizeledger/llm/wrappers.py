@@ -6,101 +6,98 @@ optional (Crescenzi, Mecca and Merialdo, "RoadRunner: towards automatic data ext
 sites", 2001). Two wrappers align in the same way, so a site's pages can be spread over many tasks.
 """
 
-import heapq
 import json
+import math
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import reduce
-from itertools import groupby
+from dataclasses import replace
+from functools import partial, reduce
+from itertools import accumulate, groupby, islice
+from operator import itemgetter
 
-TEXT = "#text"
-GROUP = "#group"
+from prizeledger.llm.terms import GROUP, Term, fold_into
 
 # A repeated group spans at most this many sibling terms.
 _LONGEST_GROUP = 4
 
-# A wrapper keeps at most this many terms side by side, and in all. Extraction judges the rest page by page.
-_MAX_WIDTH = 200
-_MAX_TERMS = 2000
+# Siblings that only one page has had are folded into their parent when there are more than this many.
+_LONE_SIBLINGS = 200
 
 
-@dataclass(slots=True, eq=False)
-class Term:
-    """An element with its content, a text, or a group of siblings, and how often it has been ``seen``.
+def generalize(wrapper: Term, sample: Term, other_page: bool = True) -> Term:
+    """Widen ``wrapper`` in place so that it also describes ``sample``, a page or a wrapper, which is used up.
 
-    A text is a constant while it has a ``literal``, the checksum of its only value so far, and else a slot.
-    ``chars`` sums up the lengths of its values.
+    ``other_page`` is false where the two are repetitions within the same pages.
     """
-
-    tag: str
-    kind: str = ""
-    optional: bool = False
-    repeated: bool = False
-    seen: int = 1
-    chars: int = 0
-    literal: int | None = None
-    children: list["Term"] = field(default_factory=list)
-    text: str = ""
-
-    def __str__(self) -> str:
-        inner = "".join(map(str, self.children))
-        if self.tag == TEXT:
-            inner = "#SLOT" if self.literal is None else "#CONST"
-        elif self.tag != GROUP:
-            inner = f"<{self.tag}>{inner}</{self.tag}>"
-        quantifier = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        return f"({inner}){quantifier}" if quantifier else inner
-
-
-def generalize(wrapper: Term, sample: Term) -> Term:
-    """Widen ``wrapper`` in place so that it also describes ``sample``, a page or a wrapper, which is used up."""
     wrapper.optional |= sample.optional
     wrapper.repeated |= sample.repeated
+    wrapper.shared |= sample.shared or other_page
     wrapper.seen += sample.seen
     wrapper.chars += sample.chars
     if wrapper.literal != sample.literal:
         wrapper.literal = None
+    if sample.folded:
+        wrapper.folded = wrapper.folded or Counter()
+        wrapper.folded.update(sample.folded)
     if wrapper.children or sample.children:
-        wrapper.children = _align(wrapper.children, sample.children)
+        wrapper.children = _align(wrapper.children, sample.children, other_page)
+        if other_page and wrapper.folded_labels:
+            for child in wrapper.children:
+                child.shared |= label(child) in wrapper.folded_labels
+        if other_page and len(wrapper.children) > _LONE_SIBLINGS:
+            _fold_lone_children(wrapper, _LONE_SIBLINGS)
     return wrapper
 
 
-def match(terms: list[Term], nodes: list[Term]) -> Iterator[Term]:
-    """The term that describes each of a page's sibling ``nodes``. One that the wrapper lacks describes itself."""
-    members = [term.children if term.tag == GROUP else [term] for term in terms]
-    slots = [(place, member) for place, group in enumerate(members) for member in group]
+def match(parent: Term, nodes: list[Term]) -> Iterator[Term]:
+    """The child of ``parent`` that describes each of a page's sibling ``nodes``. One that it lacks describes itself."""
+    slots: dict[tuple[str, str], list[tuple[int, Term]]] = {}
+    for place, term in enumerate(parent.children):
+        for member in _members(term):
+            slots.setdefault(label(member), []).append((place, member))
     first = 0
-    for node in nodes:
-        fitting = [slot for slot in slots if slot[1].tag == node.tag and slot[1].kind == node.kind]
-        if not fitting:
-            yield node
-            continue
-        place, member = next((slot for slot in fitting if slot[0] >= first), fitting[-1])
-        first = place if terms[place].repeated else place + 1
-        yield member
+    for key, run in groupby(nodes, label):
+        if fitting := slots.get(key):
+            for _ in run:
+                place, member = fitting[bisect_left(fitting, first, hi=len(fitting) - 1, key=itemgetter(0))]
+                first = place if parent.children[place].repeated else place + 1
+                yield member
+        elif len(lacking := list(run)) > 1 and parent.folded:
+            # A folded term came from one page alone, so that page can rebuild it.
+            yield from [_repeated(list(map(_copy, lacking)))] * len(lacking)
+        else:
+            yield from lacking
 
 
 def dumps(wrapper: Term) -> str:
-    """The wrapper as JSON of bounded size: without any text, and without its rarest terms if there are too many."""
-    kept, frontier = set(), [(0, 0, 0, wrapper)]
-    while frontier and len(kept) < _MAX_TERMS:
-        term = heapq.heappop(frontier)[-1]
-        kept.add(term)
-        for place, child in enumerate(term.children[:_MAX_WIDTH]):
-            heapq.heappush(frontier, (-child.seen, len(kept), place, child))
+    """All terms of the wrapper as JSON, without any text."""
 
     def listed(term: Term) -> list:
-        children = [listed(child) for child in term.children if child in kept]
-        return [term.tag, term.kind, term.optional, term.repeated, term.seen, term.chars, term.literal, children]
+        own = [term.tag, term.kind, term.optional, term.repeated, term.seen, term.chars, term.literal, term.shared]
+        return [*own, term.folded, list(map(listed, term.children))]
 
     return json.dumps(listed(wrapper), separators=(",", ":"))
 
 
+def dumps_finished(wrapper: Term) -> str:
+    """Like :func:`dumps` for a wrapper that has met all its pages. What only one of them had is folded in place."""
+    pending = [wrapper]
+    while pending:
+        term = pending.pop()
+        if term.shared and term.tag != GROUP:
+            _fold_lone_children(term, 0)
+        pending += term.children
+    return dumps(wrapper)
+
+
 def loads(stored: str) -> Term:
     """The reverse of :func:`dumps`."""
 
     def term(fields: list) -> Term:
-        return Term(*fields[:-1], children=list(map(term, fields[-1])))
+        loaded = Term(*fields[:-1], children=list(map(term, fields[-1])))
+        loaded.folded = loaded.folded and Counter(loaded.folded)
+        return loaded
 
     return term(json.loads(stored))
 
@@ -114,7 +111,28 @@ def _labels(terms: list[Term]) -> list[tuple[str, str]]:
     return [(term.tag, term.kind) for term in terms]
 
 
-def _align(left: list[Term], right: list[Term]) -> list[Term]:
+def _members(term: Term) -> list[Term]:
+    return term.children if term.tag == GROUP else [term]
+
+
+def _copy(node: Term) -> Term:
+    return replace(node, children=list(map(_copy, node.children)))
+
+
+def _fold_lone_children(parent: Term, tolerated: int) -> None:
+    """Fold the children whose label no shared sibling has, if there are more than ``tolerated``."""
+    shared = [term for term in parent.children if term.shared or any(member.shared for member in _members(term))]
+    staying = {label(part) for term in shared for part in (term, *_members(term))}
+    lone = [term for term in parent.children if label(term) not in staying]
+    if len(lone) > tolerated:
+        for term in lone:
+            fold_into(parent, term)
+        parent.folded_labels = parent.folded_labels or set()
+        parent.folded_labels.update(_labels(lone))
+        parent.children = [term for term in parent.children if label(term) in staying]
+
+
+def _align(left: list[Term], right: list[Term], other_page: bool) -> list[Term]:
     """Explain a mismatch by single terms that repeat, then by groups that repeat, and only then by options."""
     if _labels(left) != _labels(right):
         left, right = _fold_runs(left, right)
@@ -122,8 +140,8 @@ def _align(left: list[Term], right: list[Term]) -> list[Term]:
         for unit in sorted(_repeated_units(left) | _repeated_units(right)):
             left, right = _fold_unit(left, unit), _fold_unit(right, unit)
     if _labels(left) != _labels(right):
-        return _with_options(left[:_MAX_WIDTH], right[:_MAX_WIDTH])
-    return list(map(generalize, left, right))
+        return _with_options(left, right, other_page)
+    return [generalize(ours, theirs, other_page) for ours, theirs in zip(left, right)]
 
 
 def _fold_runs(*sides: list[Term]) -> list[list[Term]]:
@@ -139,14 +157,14 @@ def _fold_runs(*sides: list[Term]) -> list[list[Term]]:
 
 def _repeated(run: list[Term]) -> Term:
     optional = all(term.optional for term in run)
-    folded = reduce(generalize, run)
+    folded = reduce(partial(generalize, other_page=False), run)
     folded.optional, folded.repeated = optional, folded.repeated or len(run) > 1
     return folded
 
 
 def _repeated_units(terms: list[Term]) -> set[tuple]:
     """The label sequences of the groups found before, and of the stretches that occur twice in a row."""
-    labels = _labels(terms[:_MAX_WIDTH])
+    labels = _labels(terms)
     squares = {
         tuple(labels[start : start + size])
         for size in range(2, _LONGEST_GROUP + 1)
@@ -172,22 +190,45 @@ def _fold_unit(terms: list[Term], unit: tuple) -> list[Term]:
     return folded
 
 
-def _with_options(left: list[Term], right: list[Term]) -> list[Term]:
+def _with_options(left: list[Term], right: list[Term], other_page: bool) -> list[Term]:
     """Align along a longest common subsequence. What only one side has becomes optional."""
     ours, theirs = _labels(left), _labels(right)
-    common = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in reversed(range(len(left))):
-        for j in reversed(range(len(right))):
-            common[i][j] = common[i + 1][j + 1] + 1 if ours[i] == theirs[j] else max(common[i + 1][j], common[i][j + 1])
-
-    aligned, i, j = [], 0, 0
-    while i < len(left) or j < len(right):
-        if i < len(left) and j < len(right) and ours[i] == theirs[j]:
-            aligned.append(generalize(left[i], right[j]))
-            i, j = i + 1, j + 1
-            continue
-        from_left = j == len(right) or (i < len(left) and common[i + 1][j] >= common[i][j + 1])
-        aligned.append(left[i] if from_left else right[j])
-        aligned[-1].optional = True
-        i, j = i + from_left, j + (not from_left)
-    return aligned
+
+    def optional(term: Term) -> Term:
+        term.optional = True
+        return term
+
+    def common(row: int, start: int) -> int:
+        return (~row & ((1 << (len(right) - start)) - 1)).bit_count()
+
+    rows = _subsequence_rows(ours, theirs)
+    aligned, j, row = [], 0, next(rows)
+    for term, key, next_row in zip(left, ours, rows):
+        while j < len(right) and key != theirs[j] and common(next_row, j) < common(row, j + 1):
+            aligned.append(optional(right[j]))
+            j += 1
+        is_paired = j < len(right) and key == theirs[j]
+        aligned.append(generalize(term, right[j], other_page) if is_paired else optional(term))
+        j, row = j + is_paired, next_row
+    return [*aligned, *map(optional, right[j:])]
+
+
+def _subsequence_rows(ours: list[tuple[str, str]], theirs: list[tuple[str, str]]) -> Iterator[int]:
+    """A row of bits for each suffix of ``ours``, from the whole list to the empty one.
+
+    The zeros among a row's lowest ``n`` bits count its longest common subsequence with the last ``n`` of
+    ``theirs`` (Crochemore and others, 2001). Only one row per stride is held; the rest are computed again.
+    """
+    places, ones = dict.fromkeys(ours, 0), (1 << len(theirs)) - 1
+    for bit, key in enumerate(reversed(theirs)):
+        if key in places:
+            places[key] |= 1 << bit
+
+    def step(row: int, key: tuple[str, str]) -> int:
+        hits = row & places[key]
+        return ((row + hits) | (row - hits)) & ones
+
+    backwards, stride = ours[::-1], math.isqrt(len(ours)) + 1
+    held = list(islice(accumulate(backwards, step, initial=ones), 0, None, stride))
+    for start in reversed(range(0, len(ours) + 1, stride)):
+        yield from reversed(list(accumulate(backwards[start : start + stride - 1], step, initial=held.pop())))

@@ -156,6 +156,35 @@ def test_wrappers_stay_small_and_long_pages_whole():
     assert ArticleReader(wrapper).main_text(pages[0]) == " ".join(map(str, range(6000)))
 
 
+def slugged_page(number, layout):
+    """A made-up page with a name that no other page has, and its article."""
+    slug = "".join(random.Random(number).choices("bcdfghjklm", k=12))
+    title, lead, rest = (" ".join(prose(3 * number + part, size)) for part, size in enumerate([5, 40, 20]))
+    start, end = f"<h1>{title}</h1><p>{lead}</p>", f"<p>{rest}</p>"
+    content = {
+        "beside": f"<div id={slug}></div><div class=c1>{start}{end}</div>",
+        "around": f"<form><div class=c1><div id={slug}>{start}{end}</div></div></form>",
+        "repeated": f"<div class={slug}>{start}</div><div class={slug}>{end}</div>",
+    }[layout]
+    return f"<body>{content}<div class=c2>{'All rights are reserved. ' * 90}</div></body>", f"{title} {lead} {rest}"
+
+
+@pytest.mark.parametrize("layout", ["beside", "around", "repeated"])
+def test_a_large_host_with_names_per_page_reads_like_a_small_one(spark, layout):
+    pages, articles = zip(*[slugged_page(number, layout) for number in range(1000)])
+    for size, tasks in [(20, 1), (1000, 1), (1000, 3)]:
+        host = frame(spark, PAGES, [(n, f"https://a.example/{n}", pages[n]) for n in range(size)]).repartition(tasks)
+        assert tuple(text for *_, text in sorted_rows(extract_main_text(host))) == articles[:size]
+    assert len(wrappers.dumps_finished(infer(*pages))) < 1000
+
+
+def test_a_wide_template_is_learnt_to_its_end():
+    template = "".join(f"<x{number}>fixed</x{number}>" for number in range(2500))
+    assert expression(*[f"<y{page}></y{page}>{template}" for page in range(3)]).count("#CONST") == 2500
+    alternating = infer(*["<p>another layout", template] * 5)
+    assert sum(term.seen >= 3 for term in alternating.children) == 2501
+
+
 def test_hosts_are_learnt_across_tasks_and_odd_rows_survive(spark, monkeypatch):
     monkeypatch.setattr(extraction, "_HELD_CHARS", 1)
     sites = [(n, layout, *site_page(n, layout)) for n, layout in enumerate(["marked", "nameless"] * 15, 1)]
