@@ -3,8 +3,9 @@
 import html
 import re
 import zlib
+from collections import Counter
 
-from prizeledger.llm.terms import FURNITURE_MARK, HEADINGS, TEXT, Term
+from prizeledger.llm.terms import FURNITURE, FURNITURE_MARK, HEADINGS, TEXT, Term
 
 # Kinds of elements in the HTML standard.
 _VOID = frozenset("area base col embed hr img input link meta param source track".split())
@@ -40,8 +41,12 @@ _FURNITURE_WORDS = frozenset(
 # The rest of such a class says what an element has or is about, not what it is: "has-sidebar", "tag-social".
 _DESCRIPTION = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[-_]\S*|(?<=\s)(?:category|tag)-\S*")
 
-# Deeper elements are not nested any further; their text stays.
+# Deeper plain containers are flattened: their content joins their parent's. Furniture and the elements that mark
+# an article's text still open, as far as recursion over the tree allows.
 _MAX_DEPTH = 80
+_MAX_MARKED_DEPTH = 120
+_MARKING = _LANDMARKS | HEADINGS | FURNITURE | {"a", "p"}
+
 _MAX_KIND = 60
 
 _TOKEN = re.compile(
@@ -68,7 +73,7 @@ def parse(page: str) -> Term:
     Comments, scripts and styles are left out, and so are formatting tags, whose text joins its surroundings.
     Missing end tags are implied, and stray ones are ignored.
     """
-    path = [Term("root")]
+    path, flattened = [Term("root")], Counter()
     parts = _TOKEN.split(_LONG_REFERENCE.sub(r"&#\1", page))
     pending = [parts[0]]
     for closing, name, attributes, following in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -78,9 +83,9 @@ def parse(page: str) -> Term:
         elif tag and tag not in _FORMATTING:
             pending = _add_text(path[-1], pending)
             if closing:
-                _close(path, tag)
+                _close(path, flattened, tag)
             else:
-                _open(path, tag, attributes)
+                _open(path, flattened, tag, attributes)
             if tag not in INLINE:
                 pending = [" "]
         pending.append(following)
@@ -97,7 +102,8 @@ def _add_text(parent: Term, pieces: list[str]) -> list[str]:
     return []
 
 
-def _open(path: list[Term], tag: str, attributes: str) -> None:
+def _open(path: list[Term], flattened: Counter[tuple[Term, str]], tag: str, attributes: str) -> None:
+    """Start an element. One that lies too deep is only counted as ``flattened``, to wait for its end tag."""
     if path[-1].tag == "head" and tag not in _METADATA:
         path.pop()
     if tag not in INLINE:
@@ -110,17 +116,25 @@ def _open(path: list[Term], tag: str, attributes: str) -> None:
     is_named = _TELLING.search(attributes) and not (tag == "span" and any(above.tag == "pre" for above in path))
     element = Term(tag, _kind(tag, attributes) if is_named else "")
     parent = path[-1]
+    has_content = tag not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/"
+    if has_content and len(path) >= _MAX_DEPTH:
+        if len(path) >= _MAX_MARKED_DEPTH or not (tag in _MARKING or element.kind.startswith(FURNITURE_MARK)):
+            flattened[parent, tag] += 1
+            return
     if parent.tag == "div" and not parent.kind and not parent.children:
         # Nameless containers are told apart by how they begin.
         parent.kind = f">{tag}"
     parent.children.append(element)
-    if tag not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
-        if len(path) < _MAX_DEPTH:
-            path.append(element)
+    if has_content:
+        path.append(element)
 
 
-def _close(path: list[Term], tag: str) -> None:
+def _close(path: list[Term], flattened: Counter[tuple[Term, str]], tag: str) -> None:
     for depth in range(len(path) - 1, 0, -1):
+        if flattened and flattened[path[depth], tag]:
+            flattened[path[depth], tag] -= 1
+            del path[depth + 1 :]
+            return
         if path[depth].tag == tag:
             del path[depth:]
             return

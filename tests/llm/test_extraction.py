@@ -104,6 +104,19 @@ def test_faulty_markup(page, text):
     assert ArticleReader(infer(page, page)).main_text(page) == text
 
 
+@pytest.mark.parametrize("depth", [78, 79, 80, 5000])
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_an_article_is_found_below_any_number_of_unclosed_containers(tag, depth):
+    article = "<h1>Title {0}</h1><div><p>one {0}</div><div class=ad><div>Buy</div>now {0}</div>two {0}"
+    pages = [f"{'<div>' * depth}<nav>Menu {n}</nav><{tag}>{article.format(n)}</{tag}>Rest {n}" for n in range(4)]
+    assert ArticleReader(infer(*pages)).main_text(pages[0]) == "Title 0 one 0 two 0"
+
+
+def test_endlessly_nested_landmarks_keep_their_text():
+    pages = [f"<main><hr class=n{n}>" * 5000 + f"<article>deep {n}" for n in range(3)]
+    assert ArticleReader(infer(*pages)).main_text(pages[0]) == "deep 0"
+
+
 @pytest.mark.parametrize(
     "layout",
     [
