@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from prizeledger.llm import toxicity
 from prizeledger.llm.deobfuscation import Deobfuscator, count_grams, lattice
 from prizeledger.llm.queries import toxicity_scores
 from prizeledger.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
@@ -118,6 +119,32 @@ def test_nothing_to_learn_rejects_nothing(spark, texts, labels):
     assert len(scores) == len(texts) and all(0 <= score <= 0.5 for (score,) in scores)
 
 
+def invented_words(seed, count):
+    chance = random.Random(seed)
+    return ["".join(chance.choice("bdfgkmnprvz") + chance.choice("aeiou") for _ in range(5)) for _ in range(count)]
+
+
+def test_near_copies_of_a_long_text_push_none_of_many_insults_out(spark):
+    insults, long_text = invented_words(1, 300), " ".join(invented_words(2, 1000))
+    toxic = [text_of(n, [insults[n % 300]] * 2, 20) for n in range(3600)]
+    toxic += [f"{long_text} {insults[0]} copy{number}" for number in range(300)]
+    texts = toxic + [text_of(n, words=22) for n in range(4000, 10_000)]
+    labels = frame(spark, LABELS, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    fitted = ToxicityModel.fit(docs_of(spark, texts), labels)
+    unseen = [text_of(20_000 + n, [insult] * 2, 20) for n, insult in enumerate(insults)]
+    assert min(fitted.probabilities(pa.array(unseen)).to_pylist()) > 0.7
+    assert max(fitted.probabilities(pa.array([text_of(30_000 + n, words=22) for n in range(50)])).to_pylist()) < 0.5
+
+
+def test_cues_do_not_depend_on_how_many_candidates_are_fetched(spark, monkeypatch):
+    chance = random.Random(3)
+    docs = docs_of(spark, [text_of(n, chance.choices(INSULTS, k=2 * (n % 4 == 0)), 30) for n in range(400)])
+    labels = frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(400)])
+    at_once = list(ToxicityModel.fit(docs, labels).cues.items())
+    monkeypatch.setattr(toxicity, "_FETCHED", 2)
+    assert list(ToxicityModel.fit(docs, labels).cues.items()) == at_once and len(at_once) >= len(INSULTS)
+
+
 def test_held_out_accuracy(spark, large_dir):
     labels = dict(rows_of(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id", "toxic"))
     result = rows_of(toxicity_scores(spark, large_dir))
