@@ -80,11 +80,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 24 shards of equal row counts, with its stored size (text and id) and checksum."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    described = read_corpus_table(spark, data_dir, "documents").select(
-        "doc_id", (F.length(content).cast("long") + 8).alias("size"), F.crc32(content).alias("text_crc32")
-    )
-    return assign_shards(described, SHARDS).select(
-        *described.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return assign_shards(docs, SHARDS).select(
+        "doc_id",
+        (F.length(content).cast("long") + 8).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

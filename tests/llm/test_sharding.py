@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from prizeledger.llm import queries
 from prizeledger.llm.queries import document_shards
 from prizeledger.llm.sharding import (
     assign_shards,
@@ -102,6 +103,17 @@ def test_no_rows(spark):
     assert assign_shards(frame(spark, DOCS, []), 3, min_partitions=2).collect() == []
 
 
+def test_query_describes_the_texts_that_come_out_of_sharding(spark, sample_dir, monkeypatch):
+    def shortening(rows, shards):
+        return rows.withColumns({"text": F.substring("text", 1, 3), "shard": F.lit(0), "slot": F.lit(0)})
+
+    monkeypatch.setattr(queries, "assign_shards", shortening)
+    docs = sorted_rows(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
+    assert sorted_rows(document_shards(spark, sample_dir), "doc_id", "size", "text_crc32") == [
+        (doc_id, len(text[:3].encode()) + 8, zlib.crc32(text[:3].encode())) for doc_id, text in docs
+    ]
+
+
 def test_query_describes_every_document(spark, sample_dir):
     docs = sorted_rows(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
     result = document_shards(spark, sample_dir).toArrow()
