@@ -49,7 +49,7 @@ def language_mixture(docs: DataFrame, data_dir: str, max_rate: float) -> Mixture
     """Rates that give ``docs`` the :data:`LANGUAGE_WEIGHTS`. Only labelled documents' stated language is trusted."""
     labelled = read_corpus_table(docs.sparkSession, data_dir, "labels").select("doc_id")
     languages = docs.select("doc_id", F.col("lang").alias("domain")).join(labelled, "doc_id", "left_semi")
-    classifier = DomainClassifier.fit(docs, languages)
+    classifier = DomainClassifier.fit(docs, languages, keep=LANGUAGE_WEIGHTS)
     return fit_rates(classifier.memberships(docs), classifier.domains, LANGUAGE_WEIGHTS, max_rate=max_rate)
 
 

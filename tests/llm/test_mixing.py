@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from prizeledger.llm import queries
 from prizeledger.llm.domains import MAX_DOMAINS, OTHER_DOMAIN, DomainClassifier
 from prizeledger.llm.mixing import fit_rates, resample
 from prizeledger.llm.queries import LANGUAGE_WEIGHTS, mixing_rates
@@ -85,6 +86,22 @@ def test_the_rarest_of_very_many_domains_are_pooled(spark):
     assert judged == common * 2 + [OTHER_DOMAIN] * 30
 
 
+def test_a_rare_domain_among_very_many_can_be_weighted_up(spark, tmp_path, monkeypatch):
+    names = [f"common{number}" for number in range(MAX_DOMAINS)] * 2 + ["rare"]
+    rows = [(number, f"{name} " * 200, name) for number, name in enumerate(names)]
+    docs = frame(spark, f"{DOCS}, lang string", rows)
+    docs.select("doc_id").write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(queries, "LANGUAGE_WEIGHTS", {"rare": 2, "common0": 1})
+    expected = queries.language_mixture(docs, str(tmp_path), max_rate=4.0).expected
+    assert len(expected) == MAX_DOMAINS and expected["rare"] == pytest.approx(2 * expected["common0"], rel=0.01)
+
+
+def test_kept_domains_outlast_the_limit_and_the_sample(spark):
+    names = [f"domain{number:02d}" for number in range(MAX_DOMAINS + 6)]
+    labels = frame(spark, DOMAINS, enumerate(names))
+    assert DomainClassifier.fit(docs_of(spark, names), labels, max_examples=40, keep=names).domains == names
+
+
 @pytest.mark.parametrize("texts", [[], ["no labels at all", None]])
 def test_without_labels_every_row_stays(spark, texts):
     docs = docs_of(spark, texts)
