@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from prizeledger.llm.decontamination import benchmark_overlap
 from prizeledger.llm.domains import DomainClassifier
 from prizeledger.llm.extraction import extract_main_text
+from prizeledger.llm.lexical_search import top_documents
 from prizeledger.llm.mixing import Mixture, copies, fit_rates
 from prizeledger.llm.near_duplicates import near_duplicates
 from prizeledger.llm.packing import read_packed, write_packed
 from prizeledger.llm.search import nearest, quantized
 from prizeledger.llm.sharding import assign_shards
+from prizeledger.llm.substrings import remove_repeated_spans
 from prizeledger.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
 from prizeledger.llm.warc import read_archive, write_archive
 from prizeledger.session import work_dir
@@ -129,3 +131,16 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     mixture = language_mixture(read_corpus_table(spark, data_dir, "documents"), data_dir, max_rate=4.0)
     domains = F.lit(list(mixture.target)).cast("array<string>").alias("domains")
     return mixture.rates.select("doc_id", "n_tokens", domains, "posterior", "rate", copies().alias("copies"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item of the benchmark, the ten documents with the highest BM25 score."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return top_documents(benchmark, docs, k=10)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 35-word passages found elsewhere too, and a digest of the rest."""
+    return remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"), window=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
