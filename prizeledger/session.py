@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -26,8 +26,11 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# The JVM and a Python worker each hold an Arrow batch several times over, so Spark's default size costs much memory.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(7 << 20)}
+
 # Settings that apply unless the cluster or spark-submit has its own.
-SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
+SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC", **SMALL_BATCHES}
 
 Result = TypeVar("Result")
 
@@ -70,11 +73,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table is read column by column and has a true size, from which Spark
     decides whether to broadcast it before it shuffles the other side of a join.
     """
-    spark = rows.sparkSession
+    return _stored(rows, _new_table(rows.sparkSession))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that a function builds, and then remove the tables that it materialized on the way."""
+    path = _new_table(spark)
+    with scratch_space(spark):
+        return _stored(build(), path)
+
+
+def _new_table(spark: SparkSession) -> str:
     scratch = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
-    path = f"{scratch}/table-{uuid.uuid4().hex}" if scratch else work_dir(spark, "table")
+    return f"{scratch}/table-{uuid.uuid4().hex}" if scratch else work_dir(spark, "table")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def measured(rows: DataFrame, action: Callable[[DataFrame], Result], **sums: Column) -> tuple[Result, dict[str, int]]:
+    """Run an ``action`` on ``rows``, and take counts or sums of them on the way, without a scan of their own.
+
+    They are exact if no shuffle lies between the rows and the action's output. Before a shuffle, a task that has to
+    run again would count twice.
+    """
+    observation = Observation()
+    result = action(rows.observe(observation, *[value.alias(name) for name, value in sums.items()]))
+    # Spark observes nothing if it finds out beforehand that there are no rows.
+    observed = observation.get if observation._jo.getRow().length() else {}
+    return result, {name: observed.get(name) or 0 for name in sums}
 
 
 @contextmanager
@@ -106,7 +135,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block."""
-    earlier = {name: spark.conf.get(name) for name in values}
+    earlier = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)

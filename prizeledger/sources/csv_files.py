@@ -1,30 +1,22 @@
 """Headed CSV files on disk, in the dialect of :mod:`csv_syntax`.
 
 Spark's own reader either splits a file at every line break or not at all, and alters some cells. So files are
-read once as lines, by as many tasks as their size calls for, and lines that a quoted cell spans are joined again.
+read as lines, by as many tasks as their size calls for, and :mod:`csv_blocks` finds the records among those.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prizeledger.functions.evaluation import computed_once
-from prizeledger.operators.joins import lookup, stack
-from prizeledger.operators.ordering import positions
 from prizeledger.schemas import CONTEST_COLUMNS, CONTEST_HEADERS, FINDING_HEADERS, RAW_FINDINGS, conform
-from prizeledger.session import materialize
 from prizeledger.sources import csv_syntax
+from prizeledger.sources.csv_blocks import BLOCK, MAX_RECORD_BYTES, SplitFiles
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# A line lies in the block of its file that one task read. Its place is unique, and ascends within the block.
-_BLOCK = ["file", "block"]
-FILE_ORDER = [*_BLOCK, "place"]
-
-# Whether a line ends inside quotes if it begins outside them, and if it begins inside.
-_STATES = ["if_outside", "if_inside"]
-_PART = ["block", "place", "text", "if_outside"]
+FILE_ORDER = [*BLOCK, "place"]
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -32,27 +24,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], headers: Sequence[str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: str | list[str], headers: Sequence[str], max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """The records of files or folders, with a text column for each of ``headers``, named in lower case.
 
     Every file is read by its own header. Absent columns and missing or empty cells are null; unknown columns,
     surplus cells and empty lines are ignored. A byte-order mark is dropped, and bytes that are not UTF-8
-    become U+FFFD. The result also has the :data:`FILE_ORDER` columns, and the ``places`` of the headers in the file.
+    become U+FFFD. The result also has the :data:`FILE_ORDER` columns.
+
+    Nothing is cut off: a record whose quoted line breaks take it beyond ``max_record_bytes`` fails the read.
     """
-    lines = _stored_lines(spark, paths)
-    records = lines if lines.where("if_outside").isEmpty() else materialize(_joined_lines(lines))
-    outlines = _file_outlines(records).select("header", "unterminated")
-    layouts = (
-        _without_line_ends(records.join(outlines, F.col("place") == F.col("header")))
-        .withColumn("names", computed_once(csv_syntax.cells(F.col("record"))))
-        .select("file", "header", "unterminated", csv_syntax.header_places(F.col("names"), headers).alias("places"))
-    )
-    return (
-        _without_line_ends(lookup(records, materialize(layouts), "file"))
-        .where((F.col("place") != F.col("header")) & (F.col("record") != ""))
-        .withColumn("cells", computed_once(csv_syntax.cells(F.col("record"))))
-        .select(*FILE_ORDER, "places", *csv_syntax.named_values(headers))
-    )
+    return _values(SplitFiles(spark, paths, max_record_bytes), headers)
 
 
 def write_export(raw: DataFrame, path: str) -> None:
@@ -67,120 +50,17 @@ def read_contest_export(spark: SparkSession, path: str) -> DataFrame:
 
 def read_finding_export(spark: SparkSession, path: str) -> DataFrame:
     """Read raw findings by header name. If no file has a ``row_no`` column, rows are numbered in file order."""
-    export = read_csv(spark, path, ["row_no", *FINDING_HEADERS])
-    if export.where(F.col("places")[0].isNotNull()).isEmpty():
-        return conform(positions(export, FILE_ORDER).withColumn("row_no", F.col("position")), RAW_FINDINGS)
+    files = SplitFiles(spark, path)
+    export = _values(files, ["row_no", *FINDING_HEADERS])
+    if not files.any_header_has("row_no"):
+        return conform(files.numbered(export, "row_no"), RAW_FINDINGS)
     row_no = F.coalesce(F.col("row_no").try_cast("long"), F.raise_error("The export has an unreadable row_no."))
     return conform(export.withColumn("row_no", row_no), RAW_FINDINGS)
 
 
-def _stored_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """All lines, with their places, their sizes and the :data:`_STATES` that they lead to."""
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        "_metadata.file_size",
-        (F.octet_length("value") + 1).cast("long").alias("bytes"),
-        F.make_valid_utf8("value").alias("text"),
-    )
-    states = {name: csv_syntax.ends_inside_quotes(F.col("text"), name == "if_inside") for name in _STATES}
-    return materialize(lines.withColumns(states))
-
-
-def _chained(rows: DataFrame, order: WindowSpec) -> DataFrame:
-    """Let ``if_outside`` and ``if_inside`` refer to the start of the window, not to that of each row.
-
-    A row either keeps the state, flips it or sets it. So the state is the one last set, flipped as often as since.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    if_outside, if_inside, flips = F.col("if_outside"), F.col("if_inside"), F.col("flips")
-    last_set = F.last(F.when(if_outside == if_inside, if_outside.cast("int") + flips), ignorenulls=True)
-    states = {name: (F.coalesce("last_set", F.lit(start)) + flips) % 2 == 1 for start, name in enumerate(_STATES)}
+def _values(files: SplitFiles, headers: Sequence[str]) -> DataFrame:
     return (
-        rows.withColumn("flips", F.count_if(if_outside & ~if_inside).over(so_far))
-        .withColumn("last_set", last_set.over(so_far))
-        .withColumns(states)
-    )
-
-
-def _joined_lines(lines: DataFrame) -> DataFrame:
-    """One row per record, at the place of its first line. ``if_outside`` tells whether a quote is left open.
-
-    Each block is worked out for both states in which it may begin. One row per block then settles which is true.
-    """
-    in_block, in_file = Window.partitionBy(*_BLOCK).orderBy("place"), Window.partitionBy("file").orderBy("block")
-    earlier_lines = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    chained = _chained(lines, in_block)
-
-    def true_one(prefix: str) -> Column:
-        return F.when(F.col("begins_inside"), F.col(f"{prefix}if_inside")).otherwise(F.col(f"{prefix}if_outside"))
-
-    outcomes = chained.groupBy(*_BLOCK).agg(
-        *[F.max_by(state, "place").alias(state) for state in _STATES],
-        *[F.count_if(~F.col(state)).alias(f"records_{state}") for state in _STATES],
-    )
-    starts = (
-        _chained(outcomes, in_file)
-        .withColumn("begins_inside", F.lag("if_outside", default=False).over(in_file))
-        .withColumn("before", F.sum(true_one("records_")).over(in_file) - true_one("records_"))
-        .select(*_BLOCK, "begins_inside", "before")
-    )
-    numbered = (
-        chained.select(
-            "*",
-            *[F.count_if(~F.col(state)).over(earlier_lines).alias(f"records_{state}") for state in _STATES],
-            *[F.lag(state, default=state == "if_inside").over(in_block).alias(f"begins_{state}") for state in _STATES],
-        )
-        .join(starts, _BLOCK)
-        .withColumns(
-            {
-                "record_no": F.col("before") + true_one("records_"),
-                "is_part": true_one("begins_") | true_one(""),
-                "if_outside": true_one(""),
-            }
-        )
-    )
-    parts = F.col("parts")
-    joined = (
-        numbered.where("is_part")
-        .groupBy("file", "file_size", "record_no")
-        .agg(F.sum("bytes").alias("bytes"), F.sort_array(F.collect_list(F.struct(*_PART))).alias("parts"))
-        .withColumns(
-            {
-                "block": parts[0]["block"],
-                "place": parts[0]["place"],
-                "text": F.array_join(parts["text"], "\n"),
-                "if_outside": F.element_at(parts, -1)["if_outside"],
-            }
-        )
-    )
-    return stack(numbered.where("NOT is_part"), joined).select("file", "file_size", "bytes", *_PART)
-
-
-def _file_outlines(records: DataFrame) -> DataFrame:
-    """Per file, the place of its ``header``, and that of its last record if no line feed follows it."""
-    header = F.col("header")
-    blocks = records.groupBy(*_BLOCK, "file_size").agg(
-        F.min(F.when(~F.col("text").isin("", "\r"), F.col("place"))).alias("header"),
-        F.max("place").alias("last"),
-        F.sum("bytes").alias("bytes"),
-    )
-    # The lines' bytes count a line feed for each, and leave out the three bytes of a byte-order mark.
-    lacks_line_feed = (F.col("file_size") - F.sum("bytes")).isin(-1, 2)
-    return blocks.groupBy("file", "file_size").agg(
-        F.min_by(header, F.when(header.isNotNull(), F.col("block"))).alias("header"),
-        F.when(lacks_line_feed, F.max_by("last", "block")).alias("unterminated"),
-    )
-
-
-def _without_line_ends(records: DataFrame) -> DataFrame:
-    """Add ``record``: the text without the CR of a CRLF. An open quote takes in the file's last line feed."""
-    text = F.col("text")
-    return records.withColumn(
-        "record",
-        F.when(F.col("place") == F.col("unterminated"), text)
-        .when(F.col("if_outside"), F.concat(text, F.lit("\n")))
-        .when(text.endswith("\r"), F.left(text, F.length(text) - 1))
-        .otherwise(text),
+        files.records(places=csv_syntax.header_places(F.col("names"), headers))
+        .withColumn("cells", computed_once(csv_syntax.cells(F.col("record"))))
+        .select(*FILE_ORDER, *csv_syntax.named_values(headers))
     )

@@ -9,10 +9,10 @@ import pytest
 from prizeledger import schemas
 from prizeledger.plans.exports import queries
 from prizeledger.session import settings
-from prizeledger.sources import csv_files
+from prizeledger.sources import csv_blocks, csv_files
 from prizeledger.sources.payloads import HEADERS_BY_KIND, decode_files
 from prizeledger.sources.tables import read_export, table_path
-from tests.support import frame, python_records, rows_of, sorted_rows
+from tests.support import final_plan, frame, python_records, rows_of, sorted_rows
 
 
 def decode(spark, payloads):
@@ -113,6 +113,37 @@ def test_files_give_the_rows_of_payloads_however_they_are_split(spark, tmp_path,
     assert from_files == rows_of(decode(spark, payloads), "file_id", "contest", "handle")
 
 
+@pytest.mark.parametrize("note", ['"one, line"', '"two\nlines"'])
+def test_only_block_summaries_and_records_that_cross_blocks_are_stored_or_shuffled(spark, tmp_path, monkeypatch, note):
+    stored, materialize = [], csv_blocks.materialize
+    monkeypatch.setattr(csv_blocks, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    (tmp_path / "large.csv").write_text("handle,note\n" + "".join(f"{n},{note}\n" for n in range(20_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        records = csv_files.read_csv(spark, str(tmp_path), ["handle", "note"]).select("handle", "note")
+    # Records then also cross from one Arrow batch to the next.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "99"}):
+        plan = final_plan(records)
+        assert sorted(rows_of(records)) == sorted((str(n), note.strip('"')) for n in range(20_000))
+    assert max(rows.count() for rows in stored) < 20 and "partitioning" not in plan
+    assert ("MapInArrow" in plan) == ("\n" in note)
+
+
+def test_files_with_too_many_blocks_to_broadcast_give_the_same_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_blocks, "_BROADCAST_BYTES", 0)
+    (tmp_path / "export.csv").write_text('"a\nnote",handle\n' + "".join(f'"\n\n",{n}\n' for n in range(1, 300)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        findings = sorted_rows(csv_files.read_finding_export(spark, str(tmp_path)), "row_no", "handle")
+    assert findings == [(n, str(n)) for n in range(1, 300)]
+
+
+@pytest.mark.parametrize("bytes_per_task", ["600", "1m"])
+def test_a_quote_that_is_never_closed_fails_before_it_fills_the_memory(spark, tmp_path, bytes_per_task):
+    (tmp_path / "export.csv").write_text('handle\n"ann\n' + "bob\n" * 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": bytes_per_task}):
+        with pytest.raises(Exception, match="longer than 2000 bytes"):
+            csv_files.read_csv(spark, str(tmp_path), ["handle"], max_record_bytes=2000).collect()
+
+
 def test_a_row_without_its_number_is_refused(spark, tmp_path):
     (tmp_path / "findings.csv").write_text("row_no,handle\n1,ann\n,bob\n")
     with pytest.raises(Exception, match="unreadable row_no"):
