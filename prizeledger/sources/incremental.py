@@ -1,32 +1,27 @@
-"""Parquet tables that change step by step, at a cost that follows the size of each step.
+"""Parquet tables that change step by step.
 
 Every step is a numbered version. Writing a number again does nothing, which makes replayed
 micro-batches and restarted jobs harmless. A table has one writer at a time.
 """
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from prizeledger.operators.joins import stack, with_overall
-from prizeledger.schemas import BOOLEAN, LONG, conform, layout, no_rows
+from prizeledger.operators.joins import stack
+from prizeledger.schemas import INT, LONG, conform, layout, no_rows
+from prizeledger.session import materialize
 from prizeledger.sources.versions import Version, next_number, publish, versions
 
-_ROWS = "rows"
-
-# A read of up to this many different keys names them to Parquet, which then skips the pages without any.
-_NAMED_KEYS = 500
-
+# How many buckets a new keyed table gets. By default there is one for each core of the cluster.
+BUCKETS_SETTING = "spark.prizeledger.keyBuckets"
 
-def _scan(spark: SparkSession, schema: StructType, steps: Sequence[Version]) -> DataFrame:
-    if not steps:
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(*[step.path(_ROWS) for step in steps])
+_ROWS = "rows"
+_LATEST_STEPS = "latest_steps"
+_FOLDERS = layout(step=LONG, bucket=INT)
 
 
 @dataclass(frozen=True)
@@ -47,25 +42,23 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows of all complete steps, or of those ``before`` a step."""
-        steps = [step for step in versions(self.spark, self.root) if before is None or step.number < before]
-        return _scan(self.spark, self.schema, steps)
+        return _scan(self.spark, self.schema, _steps(self.spark, self.root, before))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, which takes inserts, updates and deletes. Keys are never null.
 
-    A step stores only the rows that it changes, sorted by key, and readers take each key's latest row. Every
-    ``fan_in``-th step also takes in the steps since the last such one, every ``fan_in``-th of those does the same
-    with them, and so on. So the folders that a read opens, and the times that a row is rewritten, grow only with
-    the logarithm of the number of steps.
+    The rows lie in a fixed number of buckets, by a hash of the first key column or of the SQL expression
+    ``bucket_by`` over it. A step writes the buckets that it touches anew, into its own folder, and notes the latest
+    step of every bucket. Reading is a plain scan of those partitions, and older steps still give the earlier states.
     """
 
     spark: SparkSession
     root: str
     schema: StructType
     key: Sequence[str]
-    fan_in: int = 8
+    bucket_by: str | None = None
 
     def next_step(self) -> int:
         """The lowest step that has yet to be stored."""
@@ -73,19 +66,26 @@ class KeyedTable:
 
     def upsert(self, step: int, changes: DataFrame) -> None:
         """Apply one row per changed key, unless the step is stored already. A true ``deleted`` column removes it."""
-        earlier = self._steps()
+        earlier = _steps(self.spark, self.root)
         if earlier and step <= earlier[0].number:
             return
-        deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
-        rows = conform(changes.withColumns({"step": F.lit(step), "deleted": deleted}), self._stored_schema)
-        taken_in = [version for version in earlier if version.number >= self._first_covered(step)]
-        full = len(taken_in) == len(earlier)
-        if taken_in:
-            rows = self._latest(stack(_scan(self.spark, self._stored_schema, taken_in), rows))
-            # A deletion has to be remembered as long as an older folder may hold its key.
-            rows = (rows.where(~F.col("deleted")) if full else rows).repartitionByRange(*self.key)
-        with publish(self.spark, self.root, step, full) as version:
-            version.write(_ROWS, rows.sortWithinPartitions(*self.key))
+        deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False).alias("deleted")
+        changes = changes.select(*[F.col(field.name).cast(field.dataType) for field in self.schema], deleted)
+        if earlier:
+            latest, changes = earlier[0].read_note(_LATEST_STEPS), materialize(changes)
+            touched = self._buckets_of(changes, len(latest))
+            rows = [self._stored(earlier, latest, touched).join(changes, list(self.key), "left_anti")]
+        else:
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
+            latest, touched, rows = [step] * buckets, set(range(buckets)), []
+
+        placed = stack(*rows, changes.where("NOT deleted")).select(
+            *self.schema.names, F.lit(step).alias("step"), self._bucket(len(latest)).alias("bucket")
+        )
+        arranged = placed.hint("rebalance", "bucket").sortWithinPartitions(*_FOLDERS.names, *self.key)
+        with publish(self.spark, self.root, step, full=len(touched) == len(latest)) as version:
+            version.write(_ROWS, arranged, _FOLDERS.names)
+            version.write_note(_LATEST_STEPS, [step if bucket in touched else old for bucket, old in enumerate(latest)])
 
     def add(self, step: int, increments: DataFrame, delete_if: Column | None = None) -> None:
         """Add ``increments`` to a table of running totals, in which all columns but the key are sums."""
@@ -95,47 +95,38 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The table, now or as it was ``before`` a step. ``keys`` narrows it by the first or more key columns."""
-        steps = self._steps(before)
-        rows = _scan(self.spark, self._stored_schema, steps)
-        if keys is not None and steps:
-            given = [name for name in self.key if name in keys.columns]
-            rows = rows.where(_may_hold(keys.select(given[0]))).join(keys.select(*given), given, "left_semi")
-        return conform(self._latest(rows).where(~F.col("deleted")), self.schema)
-
-    @property
-    def _stored_schema(self) -> StructType:
-        return StructType([*self.schema, *layout(step=LONG, deleted=BOOLEAN)])
-
-    def _first_covered(self, step: int) -> int:
-        """The first step whose rows the folder of ``step`` holds."""
-        span = 1
-        while step and step % (span * self.fan_in) == 0:
-            span *= self.fan_in
-        return 0 if span == step > 1 else step - span + 1
-
-    def _steps(self, before: int | None = None) -> list[Version]:
-        """The folders that together hold every step, newest first."""
-        steps = []
-        for version in versions(self.spark, self.root):
-            if before is None or version.number < before:
-                steps.append(version)
-                before = 0 if version.full else self._first_covered(version.number)
-        return steps
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("step")))
-        return rows.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
-
-
-def _may_hold(keys: DataFrame) -> Column:
-    """A test that every value in the one column of ``keys`` passes, and that Parquet can apply to whole pages."""
-    (field,) = keys.schema
-    key = F.col(field.name)
-    if field.dataType != LONG:
-        values = [value for (value,) in keys.distinct().take(_NAMED_KEYS + 1)]
-        return key.isin(values) if len(values) <= _NAMED_KEYS else F.lit(True)
-    # One range per power of ten of the distance from the highest id, so that one old id does not pull in all since.
-    distance = F.col("highest").cast("double") - key
-    by_distance = with_overall(keys, highest=F.max(key)).groupBy(F.floor(F.log10(distance + 1)).alias("power"))
-    ranges = by_distance.agg(F.min(key), F.max(key)).drop("power").collect()
-    return reduce(operator.or_, [key.between(lowest, highest) for lowest, highest in ranges], F.lit(False))
+        steps = _steps(self.spark, self.root, before)
+        if not steps:
+            return no_rows(self.spark, self.schema)
+        latest = steps[0].read_note(_LATEST_STEPS)
+        if keys is None:
+            return self._stored(steps, latest, set(range(len(latest))))
+        keys = conform(keys, StructType([self.schema[name] for name in self.key if name in keys.columns]))
+        rows = self._stored(steps, latest, self._buckets_of(keys, len(latest)))
+        return rows.join(keys, keys.columns, "left_semi").select(*self.schema.names)
+
+    def _bucket(self, buckets: int) -> Column:
+        # Shuffles use another hash, so a bucket's rows still spread over all their partitions.
+        return F.pmod(F.xxhash64(F.expr(self.bucket_by or self.key[0])), F.lit(buckets)).cast("int")
+
+    def _buckets_of(self, keys: DataFrame, buckets: int) -> set[int]:
+        return set(keys.agg(F.collect_set(self._bucket(buckets))).first()[0])
+
+    def _stored(self, steps: Sequence[Version], latest: Sequence[int], buckets: set[int]) -> DataFrame:
+        """The current rows of some buckets. Spark prunes the other partitions of the steps that hold them."""
+        holders = {latest[bucket] for bucket in buckets}
+        rows = _scan(self.spark, StructType([*self.schema, *_FOLDERS]), [s for s in steps if s.number in holders])
+        wanted = [latest[bucket] * len(latest) + bucket for bucket in buckets]
+        return rows.where((F.col("step") * len(latest) + F.col("bucket")).isin(wanted)).drop(*_FOLDERS.names)
+
+
+def _steps(spark: SparkSession, root: str, before: int | None = None) -> list[Version]:
+    return [step for step in versions(spark, root) if before is None or step.number < before]
+
+
+def _scan(spark: SparkSession, schema: StructType, steps: Sequence[Version]) -> DataFrame:
+    if not steps:
+        return no_rows(spark, schema)
+    # The option lets the partitions of one scan lie under several folders.
+    reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+    return reader.parquet(*[step.path(_ROWS) for step in steps])

@@ -6,10 +6,11 @@ nothing visible, and a query that is still reading the previous version is not d
 needs an atomic rename, which object stores lack.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -54,6 +55,18 @@ class Version:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(table))
 
+    def write_note(self, name: str, value: object) -> None:
+        """Store a small JSON value beside the tables, which can be read without a Spark job."""
+        system, path = hadoop_path(self.spark, self.path(f"_{name}.json"))
+        with closing(system.create(path, False)) as note:
+            note.write(json.dumps(value).encode())
+
+    def read_note(self, name: str):
+        """The value that :meth:`write_note` stored."""
+        system, path = hadoop_path(self.spark, self.path(f"_{name}.json"))
+        with closing(system.open(path)) as note:
+            return json.loads(note.readAllBytes())
+
 
 def versions(spark: SparkSession, root: str) -> list[Version]:
     """The complete versions under ``root``, newest first. Of two with the same number, one counts."""

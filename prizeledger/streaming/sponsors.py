@@ -27,7 +27,7 @@ class SponsorPayouts(BothFeedsJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.accounts = KeyedTable(spark, f"{root}/accounts", _ACCOUNTS, ["contest"])
-        self.sponsors = KeyedTable(spark, f"{root}/sponsors", _SPONSORS, list(_SPONSOR))
+        self.sponsors = KeyedTable(spark, f"{root}/sponsors", _SPONSORS, ["sponsor", "matched"])
 
     def seed(self, contests: DataFrame) -> None:
         """Store the clean contests that are known before the feeds begin."""

@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, numbered, sorted_rows, write_tables
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.prizeledger.keyBuckets": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
     # Thousands of short jobs finish sooner with the JVM's quick compiler alone.

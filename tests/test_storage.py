@@ -1,6 +1,7 @@
 """Published versions, tables that change in steps, and the shared folder."""
 
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -10,9 +11,9 @@ import pytest
 
 from prizeledger import session
 from prizeledger.schemas import LONG, layout
-from prizeledger.sources.incremental import AppendTable, KeyedTable
-from prizeledger.sources.versions import NotPublishedError, latest_version, publish, superseded, versions
-from tests.support import frame, physical_plan, sorted_rows
+from prizeledger.sources.incremental import BUCKETS_SETTING, AppendTable, KeyedTable
+from prizeledger.sources.versions import NotPublishedError, latest_version, publish, superseded
+from tests.support import frame, physical_plan, scanned_rows, sorted_rows
 
 PAIRS = layout(key=LONG, value=LONG)
 
@@ -47,7 +48,7 @@ def test_appending_a_step_again_changes_nothing(spark, tmp_path):
 
 
 def test_keyed_table_behaves_like_a_dict_across_rewrites(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], fan_in=2)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     rng, states = random.Random(3), [{}]
     for step in range(8):
         changes = [(key, rng.choice([None, step]), rng.random() < 0.3) for key in rng.sample(range(12), 5)]
@@ -60,18 +61,28 @@ def test_keyed_table_behaves_like_a_dict_across_rewrites(spark, tmp_path):
     assert [dict(sorted_rows(table.read(before=step))) for step in range(9)] == states
     some = frame(spark, "key long", [(key,) for key in (1, 1, 2, 3, 50)])
     assert sorted_rows(table.read(some)) == sorted(item for item in states[-1].items() if item[0] in (1, 2, 3))
-    assert [version.number for version in versions(spark, str(tmp_path)) if version.full] == [4, 2, 0]
-    assert {file.split("/")[-3][:12] for file in table.read().inputFiles()} == {f"{n:012}" for n in (4, 6, 7)}
 
 
-@pytest.mark.parametrize(("kind", "pushed"), [("long", "GreaterThanOrEqual(key,7)"), ("string", "In(key, [")])
-def test_a_keyed_read_passes_its_keys_to_the_scan(spark, tmp_path, kind, pushed):
-    rows = spark.range(100).selectExpr(f"cast(id AS {kind}) AS key")
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_a_step_reads_and_rewrites_only_the_buckets_of_its_keys(spark, tmp_path, kind):
+    rows = spark.range(16_000).selectExpr(f"cast(id AS {kind}) AS key", "0L AS value")
     table = KeyedTable(spark, str(tmp_path), rows.schema, ["key"])
-    table.upsert(0, rows)
-    with session.settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        some = table.read(rows.where("key IN (7, 90)"))
-        assert pushed in physical_plan(some) and some.count() == 2
+    with session.settings(spark, {BUCKETS_SETTING: "16"}):
+        table.upsert(0, rows)
+    # Thousands of keys, but all from two buckets. The table keeps its 16 whatever the session says later.
+    changes = latest_version(spark, table.root).read("rows").where("bucket IN (3, 9)").selectExpr("key", "1L AS value")
+    with session.settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        some = table.read(session.materialize(changes))
+        assert re.search(r"PartitionFilters: \[[^]]*bucket", physical_plan(some))
+        assert scanned_rows(some) == 2 * some.count() == 2 * changes.count() > 3000
+    table.add(1, changes)
+
+    step = latest_version(spark, table.root)
+    assert not step.full and sorted_rows(step.read("rows"), "key", "value") == sorted_rows(changes)
+    assert "Exchange" not in physical_plan(table.read()) and scanned_rows(table.read()) == 16_000
+    assert superseded(spark, table.root) == []
+    table.upsert(2, rows.withColumn("deleted", rows.value == 0))
+    assert table.read().isEmpty() and len(superseded(spark, table.root)) == 2
 
 
 def fake_session(master, folder):
