@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from prizeledger.schemas import CENTS, MONEY
 
 # The first dollar figure in a prize announcement.
-_DOLLAR_FIGURE = r"\$([0-9][0-9,]*(?:\.[0-9]+)?)"
+DOLLAR_FIGURE = r"\$([0-9][0-9,]*(?:\.[0-9]+)?)"
 
 # The units of compact labels, as powers of ten.
-_UNITS = {"k": 3, "m": 6, "b": 9}
+UNITS = {"k": 3, "m": 6, "b": 9}
+
+# How the label of a negative amount begins in each style.
+NEGATIVE_SIGNS = {"dashboard": "$-", "report": "-$"}
 
 
 def total(amount: Column | str) -> Column:
@@ -26,7 +29,7 @@ def to_cents(amount: Column | str) -> Column:
 
 def prize_pool(announcement: Column | str) -> Column:
     """The number directly after the first ``$`` that has one. Suffixes such as ``k`` are not read."""
-    figure = F.replace(F.regexp_extract(announcement, _DOLLAR_FIGURE, 1), F.lit(","))
+    figure = F.replace(F.regexp_extract(announcement, DOLLAR_FIGURE, 1), F.lit(","))
     return F.nullif(figure, F.lit("")).try_cast(MONEY)
 
 
@@ -38,8 +41,7 @@ def money_label(amount: Column, style: Literal["dashboard", "report"]) -> Column
     """
     magnitude = F.abs(amount)
     figure = magnitude.cast(CENTS).cast("string")
-    for unit, power in _UNITS.items():
+    for unit, power in UNITS.items():
         in_units = (F.round(magnitude, 2 - power) / 10**power).cast(CENTS)
         figure = F.when(magnitude >= 10**power, F.concat(in_units.cast("string"), F.lit(unit))).otherwise(figure)
-    negative = {"dashboard": "$-", "report": "-$"}[style]
-    return F.concat(F.when(amount < 0, negative).otherwise("$"), figure)
+    return F.concat(F.when(amount < 0, NEGATIVE_SIGNS[style]).otherwise("$"), figure)

@@ -6,30 +6,30 @@ from pyspark.sql import functions as F
 from prizeledger.functions.text import SPACE
 from prizeledger.schemas import MONEY
 
-_LIMIT = 1e18
+LIMIT = 1e18
 
 # Nearly all values look like this. They are below the limit and need no further checks.
-_PLAIN = r"\A[+-]?\d{1,18}+(?:\.\d++)?+\z"
+PLAIN = r"\A[+-]?\d{1,18}+(?:\.\d++)?+\z"
 
 _PADDED = rf"\A{SPACE}*+(?:%s){SPACE}*+\z"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 
-_ONE_WORD = _PADDED % r"[-+.,\deE]++"
-_NOTATION = _PADDED % rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?"
+ONE_WORD = _PADDED % r"[-+.,\deE]++"
+NOTATION = _PADDED % rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?"
 
 # Zero with any exponent, or anything with a huge negative one. A decimal cast would refuse the
 # first, and spell the second out digit by digit.
-_ZERO = _PADDED % rf"(?![.+-]*+[0.]*+[1-9]){_MANTISSA}[eE][+-]?\d++|{_MANTISSA}[eE]-0*+\d{{5,}}+"
+ZERO = _PADDED % rf"(?![.+-]*+[0.]*+[1-9]){_MANTISSA}[eE][+-]?\d++|{_MANTISSA}[eE]-0*+\d{{5,}}+"
 
 
 def _numeral(text: Column) -> Column:
     """The text in a form that is safe to cast, or null. A bare cast would accept ``12d`` and ``NaN``."""
     without_commas = F.replace(text, F.lit(","))
     return (
-        F.when(text.rlike(_PLAIN), text)
-        .when(~text.rlike(_ONE_WORD), None)
-        .when(without_commas.rlike(_ZERO), "0")
-        .when(without_commas.rlike(_NOTATION), F.regexp_replace(without_commas, SPACE, ""))
+        F.when(text.rlike(PLAIN), text)
+        .when(~text.rlike(ONE_WORD), None)
+        .when(without_commas.rlike(ZERO), "0")
+        .when(without_commas.rlike(NOTATION), F.regexp_replace(without_commas, SPACE, ""))
     )
 
 
@@ -46,7 +46,7 @@ def parse_number(text: Column) -> Column:
     value = _numeral(text).cast("double")
     # As a factor, the value is a common subexpression and gets a generated method of its own.
     # Inlined for all columns of a finding, it makes a method too long for the JVM to compile.
-    return value * F.when((F.abs(value) < _LIMIT) | text.rlike(_PLAIN), 1)
+    return value * F.when((F.abs(value) < LIMIT) | text.rlike(PLAIN), 1)
 
 
 def ratio(part: Column, whole: Column) -> Column:

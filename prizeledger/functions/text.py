@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 # Unicode white space and the four information separators, and any other character.
 SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 VISIBLE = SPACE.replace("[", "[^")
+TRIMMED = f"(?s){VISIBLE}(?:.*{VISIBLE})?"
 
 UNKNOWN_SPONSOR = "Unknown"
 
 
 def trimmed(text: Column) -> Column:
     """Remove leading and trailing white space of any kind; Spark's ``trim`` knows only spaces."""
-    return F.regexp_extract(text, f"(?s){VISIBLE}(?:.*{VISIBLE})?", 0)
+    return F.regexp_extract(text, TRIMMED, 0)
 
 
 def cleaned(text: Column) -> Column:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from prizeledger.functions.numbers import quotient, quotient_up
 
 # The calendar has no year 0, although Spark would read one. Its dates match but capture nothing.
-_ISO_TIME = r"0000-\d\d-\d\d|(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?)"
-_WORDED_DATE = r"\A[A-Za-z]+ \d\d?, (?!0000)\d{4}\z"
-_SLASHED_DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
+ISO_TIME = r"0000-\d\d-\d\d|(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?)"
+WORDED_DATE = r"\A[A-Za-z]+ \d\d?, (?!0000)\d{4}\z"
+SLASHED_DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
 
 _MONTH_NAMES = "january february march april may june july august september october november december".split()
+MONTH_SPELLINGS = [spelling for name in _MONTH_NAMES for spelling in (name[:3], name)]
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -33,14 +34,13 @@ def parse_time(text: Column) -> Column:
     def as_iso(month: Column, day: Column) -> Column:
         return F.concat_ws("-", F.substring(text, -4, 4), month, day)
 
-    spellings = [spelling for name in _MONTH_NAMES for spelling in (name[:3], name)]
-    named_month = quotient_up(F.array_position(F.lit(spellings), F.lower(F.substring_index(text, " ", 1))), 2)
+    named_month = quotient_up(F.array_position(F.lit(MONTH_SPELLINGS), F.lower(F.substring_index(text, " ", 1))), 2)
     first, second = between("/", "/"), between("/", "/", 2)
     slashed = F.when(first.try_cast("int") <= 12, as_iso(first, second)).otherwise(as_iso(second, first))
     return (
-        F.when(text.rlike(_WORDED_DATE), as_iso(named_month, between(" ", ",")))
-        .when(text.rlike(_SLASHED_DATE), slashed)
-        .otherwise(F.regexp_extract(text, _ISO_TIME, 1))
+        F.when(text.rlike(WORDED_DATE), as_iso(named_month, between(" ", ",")))
+        .when(text.rlike(SLASHED_DATE), slashed)
+        .otherwise(F.regexp_extract(text, ISO_TIME, 1))
         .try_cast("timestamp_ntz")
     )
 
