@@ -1,11 +1,12 @@
-"""Single tables that are stored next to a snapshot: flagged findings and daily participant sketches."""
+"""Tables that are stored next to a snapshot: flagged findings, and each day's participants as sketches or as sets."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prizeledger.operators.bitmaps import ParticipantSets
 from prizeledger.operators.ledger import DEFAULT_MIN_YEAR, Ledger
 from prizeledger.operators.quality import flagged_findings
 from prizeledger.operators.sketches import daily_participant_sketches, estimate_participants
-from prizeledger.sources.versions import latest_version, publish
+from prizeledger.sources.versions import latest_version, next_number, publish
 
 FLAGGED = "flagged_findings"
 SKETCHES = "daily_participants"
@@ -30,3 +31,22 @@ def publish_participant_sketches(ledger: Ledger, root: str) -> None:
 def participants_from_sketches(spark: SparkSession, root: str) -> DataFrame:
     """Estimate the participants of every period from the stored sketches, without reading any award."""
     return estimate_participants(latest_version(spark, root).read(SKETCHES))
+
+
+def publish_participant_sets(awards: DataFrame, root: str, extend: bool = False) -> ParticipantSets:
+    """Store the exact set of handles per start date of ``awards``, and return what is stored.
+
+    With ``extend`` they join the sets that the location has, so that only new awards need to be read. A set cannot
+    forget a handle; after withdrawals or revised starts, publish all awards anew.
+    """
+    spark = awards.sparkSession
+    sets = ParticipantSets.of(awards, participant_sets(spark, root) if extend and next_number(spark, root) else None)
+    with publish(spark, root) as version:
+        version.write_all({"handles": sets.handles, "days": sets.days.sortWithinPartitions("start_date")})
+    return participant_sets(spark, root)
+
+
+def participant_sets(spark: SparkSession, root: str) -> ParticipantSets:
+    """The latest stored sets, from which any period is counted without reading an award."""
+    version = latest_version(spark, root)
+    return ParticipantSets(version.read("handles"), version.read("days"))

@@ -107,14 +107,15 @@ def period_payouts(shown: DataFrame, ascending: bool = False) -> DataFrame:
 
 def period_participants(shown: DataFrame, ascending: bool = False) -> DataFrame:
     """The exact number of handles per week, month and year, compared with the busiest period of its grain."""
+    periods = shown.select(each_period("week", "month", "year"), "handle_norm").groupBy("grain", "period")
+    return compared_with_busiest(periods.agg(F.count_distinct("handle_norm").alias("participants")), ascending)
+
+
+def compared_with_busiest(periods: DataFrame, ascending: bool = False) -> DataFrame:
+    """Order periods, and add their ``participants`` as a share of the most in their grain."""
     busiest = F.max("participants").over(Window.partitionBy("grain"))
-    return (
-        shown.select(each_period("week", "month", "year"), "handle_norm")
-        .groupBy("grain", "period")
-        .agg(F.count_distinct("handle_norm").alias("participants"))
-        .withColumn("share_of_max", share_of_max(F.col("participants"), busiest))
-        .orderBy("grain", "period", ascending=[True, ascending])
-    )
+    compared = periods.withColumn("share_of_max", share_of_max(F.col("participants"), busiest))
+    return compared.orderBy("grain", "period", ascending=[True, ascending])
 
 
 def payout_cube(dated: DataFrame) -> DataFrame:
