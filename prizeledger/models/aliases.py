@@ -1,11 +1,12 @@
 """Uniting the handles that belong to one auditor."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.functions.money import to_cents, total
 from prizeledger.functions.times import month_label
-from prizeledger.operators.changes import both_exports
 from prizeledger.operators.graphs import connected_components, with_node_ids
 from prizeledger.operators.issues import ISSUE, issue_awards
 from prizeledger.operators.joins import lookup, stack
@@ -17,49 +18,51 @@ _EXTENDED_NAME = r"(?s)\A(.+)[\s._-][a-z0-9]{1,8}\z"
 
 _PUNCTUATION = r"(?U)[\s._-]"
 
-# A handle counts as renamed only if at least this many of its issues moved to the same successor.
+# A handle that was there before is a successor only if at least this many issues moved to it. A newcomer needs one.
 MIN_MOVED_ISSUES = 2
 
 
-def resolve_handle_aliases(prior_kept: DataFrame, kept: DataFrame, contests: DataFrame) -> DataFrame:
-    """One row per lower-case handle of either export, with its ``auditor`` and that auditor's united career.
+def alias_groups(exports: Sequence[DataFrame]) -> DataFrame:
+    """Each ``handle_norm`` in the kept awards of successive exports, with a ``component`` that its aliases share.
 
     Handles are united, through chains of any length, on three kinds of ``evidence``:
 
     * ``spelling``: the names differ only in accents or separators
     * ``second_account``: a name extends another, as ``ann_alt`` does, and most of its issues are that handle's too
-    * ``renamed``: a handle is gone from the current export, and one other has gained most of its issues
+    * ``renamed``: a handle is gone from the next export, and one other has gained most of its issues
 
     Shared issues or a like name alone are not enough: teammates share issues, and ``team`` and
-    ``team_new`` may be strangers. An auditor goes by the handle with the most current awards.
-    Career figures count the current export only.
+    ``team_new`` may be strangers.
     """
-    awards = both_exports(prior_kept, join_contests(kept, contests.select("contest", "start_date"), "left"))
-    is_current = F.col("is_current")
-    handles = with_node_ids(
-        awards.groupBy("handle_norm").agg(
-            F.count_if(~is_current).alias("prior_awards"),
-            F.count_if(is_current).alias("awards"),
-            total(F.when(is_current, F.col("award_usd"))).alias("usd"),
-            F.min("start_date").alias("first"),
-            F.max("start_date").alias("last"),
-        ),
-        "node",
-    )
-    finds = materialize(
-        issue_awards(both_exports(prior_kept, kept))
-        .groupBy(*ISSUE, "handle_norm")
-        .agg(F.max("award_usd").alias("usd"), F.every(is_current).alias("gained"), F.every(~is_current).alias("lost"))
-    )
-    links = materialize(stack(_spelled_alike(handles), _second_accounts(finds, handles), _renamed(finds, handles)))
+    awards = stack(*[kept.withColumn("export", F.lit(number)) for number, kept in enumerate(exports)])
+    # The largest amount in each export; null in those without any award.
+    amounts = F.array(*[F.max(F.when(awards.export == number, awards.award_usd)) for number in range(len(exports))])
+    handles = with_node_ids(awards.groupBy("handle_norm").agg(amounts.alias("amounts")), "node")
+    finds = materialize(issue_awards(awards).groupBy(*ISSUE, "handle_norm").agg(amounts.alias("amounts")))
+    renames = [_renamed(finds, handles, earlier) for earlier in range(len(exports) - 1)]
+    links = materialize(stack(_spelled_alike(handles), _second_accounts(finds, handles), *renames))
     evidence = (
         links.select(F.explode(F.array("a", "b")).alias("node"), "evidence")
         .groupBy("node")
         .agg(F.sort_array(F.collect_set("evidence")).alias("evidence"))
     )
-    members = handles.join(connected_components(links).join(evidence, "node"), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
+    return handles.join(connected_components(links).join(evidence, "node"), "node", "left").selectExpr(
+        "handle_norm", "coalesce(component, node) AS component", "coalesce(evidence, array()) AS evidence"
+    )
+
+
+def resolve_handle_aliases(prior_kept: DataFrame, kept: DataFrame, contests: DataFrame) -> DataFrame:
+    """For review: each handle of two exports with its ``auditor``, that auditor's figures and the ``evidence``.
+
+    An auditor goes by the handle with the most current awards. The figures count all kept awards of the current export.
+    """
+    careers = join_contests(kept, contests.select("contest", "start_date"), "left").groupBy("handle_norm").agg(
+        F.count("*").alias("awards"),
+        F.sum("award_usd").alias("usd"),
+        F.min("start_date").alias("first"),
+        F.max("start_date").alias("last"),
     )
+    members = materialize(alias_groups([prior_kept, kept]).join(careers, "handle_norm", "left").fillna(0))
     auditors = members.groupBy("component").agg(
         F.min_by("handle_norm", F.struct(-F.col("awards"), "handle_norm")).alias("auditor"),
         F.count("*").alias("auditor_handles"),
@@ -68,9 +71,25 @@ def resolve_handle_aliases(prior_kept: DataFrame, kept: DataFrame, contests: Dat
         month_label(F.min("first")).alias("first_month"),
         month_label(F.max("last")).alias("last_month"),
     )
-    return lookup(members, auditors, "component").select(
-        "handle_norm", *auditors.drop("component").columns, F.coalesce("evidence", F.array()).alias("evidence")
+    return lookup(members, auditors, "component").select("handle_norm", *auditors.drop("component").columns, "evidence")
+
+
+def united_careers(groups: DataFrame, dated: DataFrame) -> DataFrame:
+    """Each handle of :func:`alias_groups` with its own payout and its auditor's career, from one export's awards.
+
+    An ``auditor`` goes by the lowest of their handles. Without dated awards the sums are 0 and the months null.
+    """
+    months = materialize(dated.groupBy("handle_norm", "month").agg(F.sum("award_usd").alias("usd")))
+    visits = groups.select("handle_norm", "component").join(months, "handle_norm", "left")
+    handles = visits.groupBy("handle_norm", "component").agg(to_cents(total("usd")).alias("handle_usd"))
+    auditors = visits.groupBy("component").agg(
+        F.min("handle_norm").alias("auditor"),
+        to_cents(total("usd")).alias("auditor_usd"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.size(F.collect_set("month")).alias("active_months"),
     )
+    return lookup(handles, auditors, "component").select("handle_norm", "auditor", "handle_usd", *auditors.columns[2:])
 
 
 def _skeleton(handle_norm: Column) -> Column:
@@ -89,12 +108,16 @@ def _spelled_alike(handles: DataFrame) -> DataFrame:
 
 def _second_accounts(finds: DataFrame, handles: DataFrame) -> DataFrame:
     extended = handles.select("handle_norm", F.regexp_extract("handle_norm", _EXTENDED_NAME, 1).alias("other"))
-    return _confirmed(extended.where("other != ''"), finds, finds, handles, min_issues=1, evidence="second_account")
+    suspects = extended.where("other != ''").withColumn("min_issues", F.lit(1))
+    return _confirmed(suspects, finds, finds, handles, evidence="second_account")
 
 
-def _renamed(finds: DataFrame, handles: DataFrame) -> DataFrame:
+def _renamed(finds: DataFrame, handles: DataFrame, earlier: int) -> DataFrame:
     """A successor is suspected wherever just one vanished handle lost an award and just one handle gained it."""
-    vanished = handles.where("awards = 0").select("handle_norm")
+    before, after = F.col("amounts")[earlier], F.col("amounts")[earlier + 1]
+    is_lost, is_gained = before.isNotNull() & after.isNull(), before.isNull() & after.isNotNull()
+    finds = finds.withColumns({"usd": F.coalesce(before, after), "lost": is_lost, "gained": is_gained})
+    vanished = handles.where(is_lost).select("handle_norm")
     lost, gained = lookup(finds.where("lost"), vanished, "handle_norm"), finds.where("gained")
     suspects = (
         stack(lost, gained)
@@ -110,19 +133,18 @@ def _renamed(finds: DataFrame, handles: DataFrame) -> DataFrame:
         .groupBy("handle_norm")
         .agg(F.max_by("other", F.struct("count", "other")).alias("other"))
     )
-    return _confirmed(suspects, lost, gained, handles, MIN_MOVED_ISSUES, evidence="renamed")
+    needed = handles.select("handle_norm", F.when(is_gained, 1).otherwise(MIN_MOVED_ISSUES)).toDF("other", "min_issues")
+    return _confirmed(lookup(suspects, needed, "other"), lost, gained, handles, evidence="renamed")
 
 
-def _confirmed(
-    suspects: DataFrame, own: DataFrame, others: DataFrame, handles: DataFrame, min_issues: int, evidence: str
-) -> DataFrame:
+def _confirmed(suspects: DataFrame, own: DataFrame, others: DataFrame, handles: DataFrame, evidence: str) -> DataFrame:
     """Link each ``handle_norm`` to its one ``other`` if most of its ``own`` finds are among that one's ``others``."""
     matches = others.select(*ISSUE, F.col("handle_norm").alias("other"), F.lit(True).alias("shared"))
     pairs = (
         lookup(own, suspects, "handle_norm")
         .join(matches, [*ISSUE, "other"], "left")
         .groupBy("handle_norm", "other")
-        .agg(((F.count("shared") >= min_issues) & (2 * F.count("shared") > F.count("*"))).alias("confirmed"))
+        .agg(F.expr("count(shared) >= max(min_issues) AND 2 * count(shared) > count(*)").alias("confirmed"))
         .where("confirmed")
     )
     nodes = handles.select("handle_norm", "node")

@@ -1,5 +1,7 @@
 """Queries that fit a model to the awards and return what it says."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from prizeledger.models import aliases, anomalies, recommendations, returns, segments, strength, turnout
@@ -40,9 +42,10 @@ def unusual_awards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_handle_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every handle with the auditor behind it, and that auditor's united career."""
-    ledger = read_ledger(spark, data_dir)
-    return as_doubles(aliases.resolve_handle_aliases(read_awards(spark, data_dir, PRIOR), ledger.kept, ledger.contests))
+    """Every handle of three successive exports with the auditor behind it, and that auditor's career in the last."""
+    exports = [read_awards(spark, data_dir, prefix) for prefix in (PRIOR, "", NEXT)]
+    latest = replace(read_ledger(spark, data_dir), kept=exports[-1])
+    return as_doubles(aliases.united_careers(aliases.alias_groups(exports), latest.dated))
 
 
 def next_export_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from prizeledger.models import aliases, anomalies, recommendations, returns, seg
 from prizeledger.operators.careers import careers
 from prizeledger.operators.ledger import Ledger
 from prizeledger.plans.learning import queries
-from prizeledger.sources.tables import read_ledger
+from prizeledger.sources.tables import NEXT, read_awards, read_ledger
 from tests.support import assert_same_rows, award, contest, exact, ledger_of, rows_of, sorted_rows
 
 IN_TEST_PERIOD = "month_start > (SELECT max(month_start) FROM dated) - INTERVAL 12 MONTH"
@@ -239,6 +239,50 @@ def test_aliases_find_planted_accounts_and_spare_look_alikes(spark, sample_dir):
     assert len(found & planted) >= 0.95 * len(found) and len(found & planted) >= 0.9 * len(planted)
 
 
-def test_aliases_keep_every_award(spark, data_dir):
-    auditors = set(rows_of(queries.resolve_handle_aliases(spark, data_dir), "auditor", "auditor_findings"))
-    assert [(sum(findings for _, findings in auditors),)] == exact(data_dir, "SELECT count(*) FROM kept")
+def test_a_career_is_united_through_two_renames_and_counted_in_the_last_export(expect):
+    def career(handle):
+        return [award("1", handle, "0.004", "H-1"), award("2", handle, 10, "H-2"), award("undated", handle, 99)]
+
+    contests = [contest("1", "2021-05-01"), contest("2", "2023-01-01"), contest("undated", "soon")]
+    stays = [award("1", "stays", 7, "M-9")]
+    last = [*career("Moth"), award("1", "moth_alt", "0.004", "h-1"), award("2", "new", 3, "M-1"), *stays, *stays]
+    united, nothing = (10.01, "2021-05", "2023-01", 2), (0.0, 0.0, None, None, 0)
+    expect(
+        "resolve_handle_aliases",
+        [
+            ("gone", "gone", *nothing),
+            ("larva", "larva", 0.0, *united),
+            ("moth", "larva", 10.0, *united),
+            ("moth_alt", "larva", 0.0, *united),
+            ("new", "new", 3.0, 3.0, "2023-01", "2023-01", 1),
+            ("once", "new", 0.0, 3.0, "2023-01", "2023-01", 1),
+            ("pupa", "larva", 0.0, *united),
+            ("stays", "stays", 19.0, 19.0, "2021-05", "2021-05", 1),
+        ],
+        contests=contests,
+        prior_findings=career("larva"),
+        findings=[*career("pupa"), award("2", "once", 3, "M-1"), award("1", "gone", 5, "M-2"), *stays],
+        next_findings=[*last, award("1", "stays", 5, "M-2")],
+    )
+
+
+def test_aliases_of_the_next_export_keep_every_award_and_follow_the_issues(spark, sample_dir):
+    awards = [rows_of(read_awards(spark, sample_dir, prefix), "handle_norm", "contest", "finding") for prefix in ("", NEXT)]
+    before, after = defaultdict(set), defaultdict(set)
+    for issues, rows in zip((before, after), awards):
+        for handle, in_contest, finding in rows:
+            issues[handle] |= {(in_contest, finding.upper())} if finding else set()
+    # By all pairs of a vanished and a new handle: the new one holds most of the old one's issues, and few others.
+    renames = {
+        (old, new)
+        for old in before.keys() - after
+        for new in after.keys() - before
+        if 2 * len(before[old] & after[new]) > max(len(before[old]), len(after[new]), 2)
+    }
+    rows = rows_of(queries.next_export_aliases(spark, sample_dir), "handle_norm", "auditor", "auditor_findings")
+    auditors = {handle: auditor for handle, auditor, _ in rows}
+    assert sum(findings for _, findings in {row[1:] for row in rows}) == len(awards[1])
+    assert len(renames) > 40 and sum(auditors[old] == auditors[new] for old, new in renames) >= 0.95 * len(renames)
+
+    linked = [old for old in before.keys() - after if auditors[old] != old]
+    assert all(2 * len(before[old] & after[auditors[old]]) > len(before[old]) for old in linked)
