@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from prizeledger import schemas
-from prizeledger.jobs import dashboard, downloads, history, income, merge, report, side_tables, sync
+from prizeledger.jobs import dashboard, downloads, history, income, merge, report, serving, side_tables, sync
 from prizeledger.jobs.report_page import report_page
 from prizeledger.operators.cleaning import DuplicateContestError
 from prizeledger.operators.enrichment import DEFAULT_REPO_HOME
@@ -22,6 +22,7 @@ from prizeledger.operators.selection import MAX_TOP_N, MIN_TOP_N, Selection
 from prizeledger.plans.catalog import all_queries
 from prizeledger.session import build_session, scratch_space
 from prizeledger.sources.csv_files import read_contest_export, read_finding_export
+from prizeledger.sources.lookups import LOOKUPS, find_rows
 from prizeledger.sources.snapshot import Snapshot
 from prizeledger.sources.versions import NotPublishedError, latest_version, superseded
 from prizeledger.streaming.award_feed import AwardBursts, AwardIngest, DailyAwards
@@ -55,16 +56,20 @@ _ARGUMENTS = {
     "table": {"help": "the name of a stored table, report section or dashboard view"},
     "handle": {"help": "a handle, spelled as in the export"},
     "period": {"help": "a month as in 2024-12, or a year"},
-    "statement": {"help": "Spark SQL over the snapshot's five tables"},
+    "statement": {"help": "Spark SQL over the snapshot's five tables, its sets of awards and the library's functions"},
+    "lookup": {"choices": LOOKUPS, "metavar": "lookup", "help": f"one of {', '.join(LOOKUPS)}"},
+    "live_output": {"nargs": "?", "help": "a location apart from the snapshot; by default its readers see the feeds"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of those that the command 'list' prints"},
     "data": {"help": "a folder of raw tables, each stored as <name>.parquet"},
     "--min-year": {"type": int, "default": DEFAULT_MIN_YEAR, "help": "the first year that the aggregates count"},
     "--repo-home": {"default": DEFAULT_REPO_HOME, "help": "host and organisation of the site's own repositories"},
     "--from": {"dest": "start_date", "type": date.fromisoformat, "help": "the first start date"},
     "--to": {"dest": "end_date", "type": date.fromisoformat, "help": "the range ends as this date begins"},
+    "--through": {"dest": "end_date", "type": date.fromisoformat, "help": "the last start date"},
     "--sponsor": {"dest": "sponsors", "action": "append", "default": [], "help": "may be repeated"},
     "--handle": {"dest": "handles", "action": "append", "default": [], "type": str.lower, "help": "may be repeated"},
     "--coin": {"dest": "coins", "action": "append", "default": [], "help": "may be repeated"},
+    "--keys": {"nargs": "+", "action": "append", "required": True, "help": "values to find; once for each column"},
     "--top-n": {"type": ranking_length, "default": DEFAULT_TOP_N, "help": "the length of the rankings"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
     "--save": {"help": "write the whole result as Parquet to this new folder instead of printing it"},
@@ -76,6 +81,7 @@ _ARGUMENTS = {
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Replace the snapshot with one built from two CSV exports."""
     snapshot = sync.sync_exports(spark, args.contests, args.findings, args.snapshot, args.min_year, args.repo_home)
+    snapshot.import_counts().show(truncate=False)
     sync.snapshot_summary(snapshot).show(truncate=False)
 
 
@@ -142,6 +148,28 @@ def _sketch(spark: SparkSession, args: Namespace) -> None:
     _deliver(side_tables.participants_from_sketches(spark, args.output).orderBy("grain", "period"), args)
 
 
+def _participants(spark: SparkSession, args: Namespace) -> None:
+    """Store the exact set of each day's participants, and count all weeks, months and years from them."""
+    shown = Snapshot.open(spark, args.snapshot).ledger().shown
+    _deliver(side_tables.publish_participant_sets(shown, args.output).per_period(), args)
+
+
+def _count_participants(spark: SparkSession, args: Namespace) -> None:
+    """Count the participants from one day to another, both included, from their stored sets."""
+    days = args.start_date or date.min, args.end_date or date.max
+    print(side_tables.participant_sets(spark, args.output).between(*days).first().participants)
+
+
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Replace the report, income exports, dashboard and standing answers with those of one state of the snapshot."""
+    serving.serve(spark, args.snapshot, args.output).orderBy("output_name").show(truncate=False)
+
+
+def _find(spark: SparkSession, args: Namespace) -> None:
+    """Look up stored rows by contest, handle, sponsor or start date."""
+    _deliver(find_rows(spark, args.snapshot, args.lookup, *args.keys), args)
+
+
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Show one table of a batch job's latest output."""
     _deliver(latest_version(spark, args.output).read(args.table), args)
@@ -156,7 +184,7 @@ def _handle(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement on the snapshot."""
-    Snapshot.open(spark, args.snapshot).register_views()
+    Snapshot.open(spark, args.snapshot).open_to_sql(repo_home=args.repo_home)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -198,7 +226,7 @@ def _stream_sponsors(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_snapshot(spark: SparkSession, args: Namespace) -> None:
     """Keep all five tables of the snapshot current from both feeds."""
-    job = LiveSnapshot(spark, args.output, args.repo_home)
+    job = LiveSnapshot(spark, args.live_output or args.snapshot, args.repo_home)
     job.seed(Snapshot.open(spark, args.snapshot))
     _follow_both_feeds(job, args)
 
@@ -215,9 +243,13 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "history": (_history, "snapshot output --min-year"),
     "top": (_top, "snapshot period --from --to --sponsor --handle --coin --top-n"),
     "sketch": (_sketch, "snapshot output --rows --save"),
+    "participants": (_participants, "snapshot output --rows --save"),
+    "count-participants": (_count_participants, "output --from --through"),
+    "serve": (_serve, "snapshot output"),
+    "find": (_find, "snapshot lookup --keys --rows --save"),
     "show": (_show, "output table --rows --save"),
     "handle": (_handle, "snapshot handle --rows"),
-    "sql": (_sql, "snapshot statement --rows --save"),
+    "sql": (_sql, "snapshot statement --repo-home --rows --save"),
     "query": (_query, "name data --rows --save"),
     "superseded": (_superseded, "output"),
     "stream-standings": (_stream_standings, "aggregate snapshot landing output --every --batch-bytes"),
@@ -225,7 +257,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "stream-contests": (_stream_contests, "snapshot contest_landing output --every --batch-bytes"),
     "stream-sponsors": (_stream_sponsors, "snapshot contest_landing award_landing output --every --batch-bytes"),
     "stream-snapshot": (
-        _stream_snapshot, "snapshot contest_landing award_landing output --repo-home --every --batch-bytes"
+        _stream_snapshot, "snapshot contest_landing award_landing live_output --repo-home --every --batch-bytes"
     ),
 }
 

@@ -11,10 +11,10 @@ HISTORY = "leaderboard_history"
 
 
 def publish_history(
-    spark: SparkSession, snapshot_root: str, history_root: str, min_year: int = DEFAULT_MIN_YEAR
+    spark: SparkSession, snapshot: Snapshot | str, history_root: str, min_year: int = DEFAULT_MIN_YEAR
 ) -> DataFrame:
-    """Replace the history at ``history_root`` with that of the latest snapshot, and return the stored table."""
-    history = leaderboard_history(Snapshot.open(spark, snapshot_root).ledger().eligible(min_year))
+    """Replace the history at ``history_root`` with that of a snapshot, and return the stored table."""
+    history = leaderboard_history(Snapshot.open(spark, snapshot).ledger().eligible(min_year))
     with publish(spark, history_root) as version:
         version.write(HISTORY, history.sortWithinPartitions("month", "place"))
     return version.read(HISTORY, history.schema)

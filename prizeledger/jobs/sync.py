@@ -1,23 +1,32 @@
 """The full refresh: from the two exports to a snapshot of five tables."""
 
+import json
 import logging
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from prizeledger.functions.money import total
+from prizeledger.functions.text import cleaned, is_filled
 from prizeledger.operators import results
-from prizeledger.operators.cleaning import clean_contests, clean_findings, require_unique_contests
+from prizeledger.operators.cleaning import (
+    clean_contests,
+    clean_findings,
+    names_contest_and_handle,
+    require_unique_contests,
+)
 from prizeledger.operators.enrichment import DEFAULT_REPO_HOME
 from prizeledger.operators.joins import stack
 from prizeledger.operators.ledger import DEFAULT_MIN_YEAR, Ledger
 from prizeledger.operators.ordering import dense_ids
-from prizeledger.schemas import MONEY_SUM, SNAPSHOT_TABLES, YEAR_FOLDERS, conform
-from prizeledger.session import materialize, run_together, scratch_space
+from prizeledger.schemas import IMPORT_COUNTS, MONEY_SUM, SNAPSHOT_TABLES, YEAR_FOLDERS, conform
+from prizeledger.session import materialize, measured, run_together, scratch_space
+from prizeledger.sources.buckets import Buckets, parquet_options
 from prizeledger.sources.csv_files import read_contest_export, read_finding_export
 from prizeledger.sources.snapshot import Snapshot
 from prizeledger.sources.versions import Version, provenance, publish
@@ -28,10 +37,16 @@ DEFAULT_SOURCE = "official contest site exports"
 
 AGGREGATES = {"contest_results": results.contest_results, "leaderboard_snapshots": results.leaderboard}
 
-# Bloom filters let a lookup of one handle or contest skip the row groups that lack it.
-_LOOKUP_OPTIONS = {
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    **{f"parquet.bloom.filter.enabled#{column}": "true" for column in ("contest", "handle", "handle_norm")},
+# The column that holds the contest in each bucketed table.
+_CONTEST_KEYS = {"contests": "contestid", "findings": "contest"}
+
+# The order within each file. Results of one day, and so mostly of one sponsor, lie together.
+_SORT_ORDERS = {
+    "contests": ["contestid"],
+    "findings": ["handle", "id"],
+    "contest_results": ["start_date", "contest", "handle_norm"],
+    "leaderboard_snapshots": ["handle_norm"],
+    "import_meta": ["key"],
 }
 
 _USD_COLUMNS = {"findings": "awardusd", **dict.fromkeys(AGGREGATES, "prize_money_usd")}
@@ -54,19 +69,10 @@ def sync_exports(
     min_year: int = DEFAULT_MIN_YEAR,
     repo_home: str = DEFAULT_REPO_HOME,
 ) -> Snapshot:
-    """Publish a snapshot at ``root`` from two CSV exports, each a file or a folder of files.
-
-    The findings are parsed once, and numbered from the parsed table.
-    """
+    """Publish a snapshot at ``root`` from two CSV exports, each a file or a folder of files."""
     with scratch_space(spark):
-        contests, findings = run_together(
-            spark,
-            [
-                lambda: read_contest_export(spark, contests_csv),
-                lambda: materialize(read_finding_export(spark, findings_csv)),
-            ],
-        )
-        return publish_snapshot(contests, findings, root, Origin(contests_csv, findings_csv), min_year, repo_home)
+        readers = partial(read_contest_export, spark, contests_csv), partial(read_finding_export, spark, findings_csv)
+        return _refresh(spark, *readers, root, Origin(contests_csv, findings_csv), min_year, repo_home)
 
 
 def publish_snapshot(
@@ -77,37 +83,85 @@ def publish_snapshot(
     min_year: int = DEFAULT_MIN_YEAR,
     repo_home: str = DEFAULT_REPO_HOME,
     check: Callable[[Ledger], None] | None = None,
-    with_aggregates: bool = True,
 ) -> Snapshot:
     """Replace the snapshot at ``root``. Until all five tables are written, readers see the old one.
 
     A repeated contest id fails the job before it writes anything. ``min_year`` limits only the
     two aggregates. ``check`` sees the stored clean tables before the aggregates are built, and can
-    call the refresh off by raising. The other jobs read only the clean tables, so a snapshot that
-    serves nothing else can do without the aggregates.
+    call the refresh off by raising. A sixth table, ``import_counts``, says how many rows were read and dropped.
     """
-    spark = raw_contests.sparkSession
-    contests = require_unique_contests(clean_contests(raw_contests))
-    findings = dense_ids(clean_findings(raw_findings), "row_no")
+    readers = (lambda: raw_contests), (lambda: raw_findings)
+    return _refresh(raw_contests.sparkSession, *readers, root, origin, min_year, repo_home, check)
+
+
+def _refresh(
+    spark: SparkSession,
+    read_contests: Callable[[], DataFrame],
+    read_findings: Callable[[], DataFrame],
+    root: str,
+    origin: Origin,
+    min_year: int,
+    repo_home: str,
+    check: Callable[[Ledger], None] | None = None,
+) -> Snapshot:
+    """Take a first pass over both exports at once, which stores the contests and only two columns of the findings.
+
+    From those come the ids and the buckets, so the findings go from the export to their final files without a copy.
+    """
+    read_findings = cache(read_findings)
+    first_passes = [lambda: _checked_contests(read_contests()), lambda: _finding_keys(read_findings())]
+    (contests, contest_counts), (keys, finding_counts) = run_together(spark, first_passes)
+    buckets = Buckets.fitting(keys, finding_counts["rows_stored"])
+    findings = partial(dense_ids, clean_findings(read_findings()), "row_no", keys=keys)
+    import_meta = partial(
+        provenance,
+        spark,
+        min_year=min_year,
+        official_findings_url=origin.findings_url,
+        official_contests_url=origin.contests_url,
+        source=origin.source,
+    )
+    counts = _import_counts(spark, contests=contest_counts, findings=finding_counts)
     with publish(spark, root) as version:
-        store_tables(version, {"contests": lambda: contests, "findings": lambda: findings})
+        base = {"findings": findings, "contests": lambda: contests, "import_meta": import_meta}
+        store = partial(store_tables, version, buckets=buckets)
+        run_together(spark, [partial(store, base), partial(version.write, "import_counts", counts)])
         snapshot = Snapshot(version)
         ledger = snapshot.ledger(repo_home)
         if check:
             check(ledger)
-        import_meta = partial(
-            provenance,
-            spark,
-            min_year=min_year,
-            official_findings_url=origin.findings_url,
-            official_contests_url=origin.contests_url,
-            source=origin.source,
-        )
-        derived = aggregates(ledger, min_year) if with_aggregates else {}
-        store_tables(version, {**derived, "import_meta": import_meta})
+        store(aggregates(ledger, min_year))
     return snapshot
 
 
+def _checked_contests(raw: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    contests, counts = measured(raw, lambda rows: materialize(clean_contests(rows)), **_counts(contest="contestid"))
+    return require_unique_contests(contests), counts
+
+
+def _finding_keys(raw: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    def store_keys(rows: DataFrame) -> DataFrame:
+        kept = rows.where(names_contest_and_handle())
+        return materialize(kept.select("row_no", cleaned(F.col("contest")).alias("contest")))
+
+    counts = _counts(contest="contest", handle="handle")
+    return measured(raw.select("row_no", "contest", "handle"), store_keys, **counts)
+
+
+def _counts(**required: str) -> dict[str, Column]:
+    """Aggregates over a raw export, whose rows are dropped if any of the ``required`` columns is blank."""
+    is_blank = {kind: ~is_filled(F.col(column)).eqNullSafe(True) for kind, column in required.items()}
+    is_dropped = reduce(operator.or_, is_blank.values())
+    totals = {"rows_read": F.count("*"), "rows_stored": F.count_if(~is_dropped), "rows_dropped": F.count_if(is_dropped)}
+    return totals | {f"blank_{kind}": F.count_if(test) for kind, test in is_blank.items()}
+
+
+def _import_counts(spark: SparkSession, **tables: dict[str, int]) -> DataFrame:
+    rows = [{"table_name": name, **counts} for name, counts in tables.items()]
+    listed = F.from_json(F.lit(json.dumps(rows)), ArrayType(IMPORT_COUNTS))
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def aggregates(ledger: Ledger, min_year: int, scope: Sequence[str] = ()) -> dict[str, Callable[[], DataFrame]]:
     """For each of the two aggregate tables, a function that builds and numbers it."""
 
@@ -117,13 +171,23 @@ def aggregates(ledger: Ledger, min_year: int, scope: Sequence[str] = ()) -> dict
     return {name: partial(build, name) for name in AGGREGATES}
 
 
-def store_tables(version: Version, tables: dict[str, Callable[[], DataFrame]], scope: Sequence[str] = ()) -> None:
+def store_tables(
+    version: Version,
+    tables: dict[str, Callable[[], DataFrame]],
+    scope: Sequence[str] = (),
+    buckets: Buckets | None = None,
+) -> None:
     """Build and write snapshot tables side by side, with their declared schemas after the ``scope`` columns."""
+    options = parquet_options(buckets.rows) if buckets else parquet_options()
 
     def store(name: str) -> None:
         rows = tables[name]()
-        schema = StructType([*rows.select(*scope).schema, *SNAPSHOT_TABLES[name]])
-        version.write(name, conform(rows, schema), YEAR_FOLDERS.keys() & schema.names, **_LOOKUP_OPTIONS)
+        rows = conform(rows, StructType([*rows.select(*scope).schema, *SNAPSHOT_TABLES[name]]))
+        if buckets and name in _CONTEST_KEYS:
+            buckets.write(version, name, rows, _CONTEST_KEYS[name], _SORT_ORDERS[name])
+        else:
+            folders = [column for column in YEAR_FOLDERS if column in rows.columns]
+            version.write(name, rows.sortWithinPartitions(*folders, *scope, *_SORT_ORDERS[name]), folders, **options)
         log.info("Wrote %s", version.path(name))
 
     run_together(version.spark, [partial(store, name) for name in tables])

@@ -94,3 +94,21 @@ class Ledger:
     def eligible(self, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
         """The awards that count towards the stored results and leaderboard."""
         return self.joined.where(is_eligible(min_year))
+
+
+@dataclass(frozen=True)
+class BucketedLedger(Ledger):
+    """A ledger in two parts: contests and awards that are ``bucketed`` alike, and the few ``hot`` contests."""
+
+    bucketed: Ledger
+    hot: Ledger
+
+    @classmethod
+    def of(cls, bucketed: Ledger, hot: Ledger) -> "BucketedLedger":
+        """Unite the parts. No contest may have rows in both."""
+        return cls(bucketed.contests.union(hot.contests), bucketed.kept.union(hot.kept), bucketed, hot)
+
+    @property
+    def joined(self) -> DataFrame:
+        """Each bucket is joined where it lies, without a shuffle. A hot contest stays spread over many tasks."""
+        return self.hot.joined.unionByName(self.bucketed.kept.join(self.bucketed.contests, "contest"))

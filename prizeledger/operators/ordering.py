@@ -83,13 +83,24 @@ def running_total(rows: DataFrame, key: str, value: Column, name: str, by: Seque
     return _running_total(rows, key, value, name, by, _BLOCK_BITS)
 
 
-def dense_ids(rows: DataFrame, key: str, by: Sequence[str] = (), name: str = "id") -> DataFrame:
-    """Number the rows of each group from 1 without gaps, in the order of a unique integer ``key``."""
-    return running_total(rows, key, F.lit(1), name, by)
+def dense_ids(
+    rows: DataFrame, key: str, by: Sequence[str] = (), name: str = "id", keys: DataFrame | None = None
+) -> DataFrame:
+    """Number the rows of each group from 1 without gaps, in the order of a unique integer ``key``.
+
+    With a stored table of just their ``keys``, costly rows are read only once.
+    """
+    return _running_total(rows, key, F.lit(1), name, by, _BLOCK_BITS, keys)
 
 
 def _running_total(
-    rows: DataFrame, key: str, value: Column, name: str, by: Sequence[str], block_bits: Sequence[int]
+    rows: DataFrame,
+    key: str,
+    value: Column,
+    name: str,
+    by: Sequence[str],
+    block_bits: Sequence[int],
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     def within(*partition: str) -> Column:
         frame = Window.partitionBy(*partition).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
@@ -99,8 +110,10 @@ def _running_total(
         return rows.withColumn(name, within(*by))
     block = f"_block{len(block_bits)}"
     # For a nullable block Spark would infer a different filter at each level, and scan the rows for each.
-    rows = rows.withColumn(block, F.shiftright(F.coalesce(key, F.lit(0)), block_bits[0]))
-    totals = rows.groupBy(*by, block).agg(F.sum(value).alias("_total"))
+    block_of_key = F.shiftright(F.coalesce(key, F.lit(0)), block_bits[0])
+    rows = rows.withColumn(block, block_of_key)
+    summed = keys.withColumn(block, block_of_key) if keys else rows
+    totals = summed.groupBy(*by, block).agg(F.sum(value).alias("_total"))
     carried = _running_total(totals, block, F.col("_total"), "_through", by, block_bits[1:]).select(
         *by, block, (F.col("_through") - F.col("_total")).alias("_carried")
     )

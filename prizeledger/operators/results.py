@@ -99,9 +99,13 @@ def contest_payout_listing(results: DataFrame) -> DataFrame:
 
 
 def handle_findings(findings: DataFrame, contests: DataFrame, handle: str, limit: int = 50) -> DataFrame:
-    """The first stored findings of one handle as spelled, with title and sponsor. Orphans stay."""
-    first = findings.where(F.col("handle") == handle).orderBy("id").limit(limit)
+    """The first stored findings of one handle as spelled, with title and sponsor. Orphans stay.
+
+    Awards from the feed have no id, and follow the exported ones in the order of their values.
+    """
+    order = [F.asc_nulls_last(name) for name in findings.columns]
+    first = findings.where(F.col("handle") == handle).orderBy(*order).limit(limit)
     names = contests.select(F.col("contestid").alias("contest"), "title", "sponsor")
     # An outer join cannot broadcast its preserved side, so the few contests are picked out first.
     needed = names.join(first, "contest", "left_semi")
-    return first.join(needed, "contest", "left").select(*findings.columns, "title", "sponsor").orderBy("id")
+    return first.join(needed, "contest", "left").select(*findings.columns, "title", "sponsor").orderBy(*order)

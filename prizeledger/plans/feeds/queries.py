@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prizeledger.operators.joins import lookup
 from prizeledger.plans.output import as_doubles
-from prizeledger.plans.snapshot.refresh import new_snapshot
+from prizeledger.plans.snapshot.refresh import fold_in_feeds, new_snapshot, replay_both_feeds
 from prizeledger.session import work_dir
-from prizeledger.sources.snapshot import Snapshot
 from prizeledger.sources.tables import read_contests, read_table
 from prizeledger.streaming import standings
 from prizeledger.streaming.award_feed import AwardBursts, AwardIngest, AwardView, DailyAwards
-from prizeledger.streaming.both_feeds import BothFeedsJob, both_feeds
 from prizeledger.streaming.contest_feed import ContestUpsert
-from prizeledger.streaming.live_snapshot import LiveSnapshot
 from prizeledger.streaming.replay import replay
 from prizeledger.streaming.sponsors import SponsorPayouts
 
@@ -71,25 +68,17 @@ def stream_contest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
-def _replay_both_feeds(job: BothFeedsJob, data_dir: str) -> None:
-    feeds = [read_table(job.spark, data_dir, name) for name in ("contest_feed", "finding_feed")]
-    replay(lambda *streams: job.start(both_feeds(*streams)), feeds, "received_at")
-
-
 def stream_sponsor_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's payouts per sponsor, with every award credited to its contest's latest sponsor."""
     job = SponsorPayouts(spark, work_dir(spark, "sponsors"))
     job.seed(read_contests(spark, data_dir))
-    _replay_both_feeds(job, data_dir)
+    replay_both_feeds(job, data_dir)
     return as_doubles(job.result())
 
 
 def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-contest results, with each handle's leaderboard total, after both feeds are folded into a snapshot."""
-    job = LiveSnapshot(spark, work_dir(spark, "live"))
-    job.seed(Snapshot.open(spark, new_snapshot(spark, data_dir, with_aggregates=True)))
-    _replay_both_feeds(job, data_dir)
-    tables = job.tables()
-    totals = tables["leaderboard_snapshots"].select("handle", "prize_money_usd").toDF("handle", "leaderboard_usd")
+    live = fold_in_feeds(spark, data_dir, new_snapshot(spark, data_dir))
+    totals = live.table("leaderboard_snapshots").select("handle", "prize_money_usd").toDF("handle", "leaderboard_usd")
     shown = "contest", "handle", "contest_sponsor", "start_date", "prize_money_usd", "total_reports"
-    return as_doubles(lookup(tables["contest_results"].select(*shown), totals, "handle", "left"))
+    return as_doubles(lookup(live.table("contest_results").select(*shown), totals, "handle", "left"))

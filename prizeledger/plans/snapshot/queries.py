@@ -10,20 +10,36 @@ from prizeledger.jobs import sync
 from prizeledger.jobs.downloads import publish_downloads
 from prizeledger.jobs.history import publish_history
 from prizeledger.jobs.merge import merge_results
+from prizeledger.jobs.serving import serve
+from prizeledger.jobs.side_tables import publish_participant_sets
 from prizeledger.operators import results
 from prizeledger.operators.joins import stack
 from prizeledger.operators.ledger import Ledger
 from prizeledger.plans.output import as_doubles
-from prizeledger.plans.snapshot.refresh import new_snapshot, refresh
+from prizeledger.plans.snapshot.refresh import fold_in_feeds, new_snapshot, refresh
 from prizeledger.schemas import CONTEST_RESULTS, LEADERBOARD, conform
 from prizeledger.session import run_together, work_dir
 from prizeledger.sources.csv_files import write_export
+from prizeledger.sources.lookups import LOOKUPS, few_keys, matching_rows
 from prizeledger.sources.snapshot import Snapshot
 from prizeledger.sources.tables import PRIOR, read_export, read_ledger, read_table
 
 # Keeps the stored tables' views apart from any that a session has for the raw tables.
 VIEW_PREFIX = "snapshot_"
 
+# Ad hoc SQL over the stored text, as an analyst would write it with the library's SQL functions.
+_CONTEST_DIGEST = f"""
+WITH paid AS (
+    SELECT contest, count(*) AS awards, count_if(severity(finding) = 'high') AS high_awards, sum(awardusd) AS usd
+    FROM {VIEW_PREFIX}findings
+    GROUP BY contest
+)
+SELECT contestid AS contest, repo_slug(repo) AS repo_slug, week_label(parse_time(start_time)) AS week,
+    money_label(prize_pool(amount)) AS pool_label, money_label(coalesce(usd, 0)) AS payout_label,
+    coalesce(awards, 0) AS awards, coalesce(high_awards, 0) AS high_awards
+FROM {VIEW_PREFIX}contests LEFT JOIN paid ON contest = contestid
+"""
+
 
 class _RefreshStopped(Exception):
     """Ends a refresh halfway, on purpose."""
@@ -93,7 +109,7 @@ def backfill_leaderboard_history(spark: SparkSession, data_dir: str) -> DataFram
 
 def _stored_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Publish a snapshot, open it to SQL, and return some of its views."""
-    Snapshot.open(spark, new_snapshot(spark, data_dir, with_aggregates=True)).register_views(VIEW_PREFIX)
+    Snapshot.open(spark, new_snapshot(spark, data_dir)).register_views(VIEW_PREFIX)
     return [spark.table(VIEW_PREFIX + name) for name in names]
 
 
@@ -110,3 +126,55 @@ def contest_payout_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All handles ranked by the sum of their stored per-contest results."""
     return as_doubles(results.all_time_totals(*_stored_tables(spark, data_dir, "contest_results")))
+
+
+def contest_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One labelled line per contest, asked of the stored snapshot in plain SQL with the library's functions."""
+    Snapshot.open(spark, new_snapshot(spark, data_dir)).open_to_sql(VIEW_PREFIX)
+    return spark.sql(_CONTEST_DIGEST)
+
+
+def import_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each export the refresh read, stored and dropped, as it recorded on the way."""
+    return Snapshot.open(spark, new_snapshot(spark, data_dir)).import_counts()
+
+
+def trailing_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact participants of the last 30, 90 and 365 days at each month's end, from stored daily bitmaps."""
+    return publish_participant_sets(read_ledger(spark, data_dir).shown, work_dir(spark, "participants")).trailing()
+
+
+def serve_snapshot_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the report, exports, dashboard and answers, as published and once the feeds are folded in."""
+    root, outputs = new_snapshot(spark, data_dir), work_dir(spark, "served")
+
+    def served(state: str, snapshot: Snapshot) -> DataFrame:
+        snapshot.register_views(VIEW_PREFIX)
+        return serve(spark, snapshot, outputs).select(F.lit(state).alias("state"), "*")
+
+    published = served("published", Snapshot.open(spark, root))
+    return as_doubles(published.union(served("live", fold_in_feeds(spark, data_dir, root))))
+
+
+def snapshot_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows for the handles, sponsors and dates of all saved filters, and for those dates' contests."""
+    snapshot = Snapshot.open(spark, new_snapshot(spark, data_dir))
+    filters = read_table(spark, data_dir, "saved_filters")
+    dates = filters.select(F.explode(F.array("start_date", "end_date")).alias("start_date"))
+    wanted = {
+        "contest": snapshot.ledger().contests.join(dates, "start_date", "left_semi").select("contest"),
+        "handle": filters.select(F.explode("handles")),
+        "contest_sponsor": filters.select(F.explode("sponsors")),
+        "start_date": dates,
+    }
+    keys = dict(zip(wanted, run_together(spark, [partial(few_keys, table) for table in wanted.values()])))
+    keys["handle_norm"] = keys["handle"]
+
+    def found(lookup: str) -> DataFrame:
+        table, columns = LOOKUPS[lookup]
+        rows = matching_rows(snapshot.table(table), lookup, *[keys[column] for column in columns])
+        usd = F.col("awardusd" if table == "findings" else "prize_money_usd").cast("double")
+        contest = F.col("contest") if "contest" in rows.columns else F.lit(None).alias("contest")
+        return rows.select(F.lit(lookup).alias("lookup"), "id", contest, "handle", usd.alias("usd"))
+
+    return stack(*map(found, LOOKUPS))

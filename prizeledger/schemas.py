@@ -78,6 +78,7 @@ _CLEAN_FINDING_VALUES = (
 CONTESTS = layout(**texts(CONTEST_COLUMNS))
 RAW_FINDINGS = layout(row_no=LONG, **texts(FINDING_COLUMNS))
 CONTEST_FEED = layout(**ENVELOPE, **texts(CONTEST_COLUMNS))
+REVISED_CONTESTS = layout(**texts(CONTEST_COLUMNS), message_id=LONG, published_at=INSTANT)
 FINDING_FEED = layout(**ENVELOPE, **texts(FINDING_COLUMNS))
 AWARD_MESSAGES = layout(**ENVELOPE, **_CLEAN_FINDING_VALUES)
 EXPORT_FILES = layout(file_id=LONG, download_id=LONG, kind=TEXT, url=TEXT, fetched_at=INSTANT, payload=BinaryType())
@@ -113,6 +114,9 @@ LEADERBOARD = layout(
     id=LONG, handle=TEXT, handle_norm=TEXT, timeframe=TEXT, period_start=DATE, period_end=DATE, **_STANDING
 )
 KEY_VALUES = layout(key=TEXT, value=TEXT)
+IMPORT_COUNTS = layout(
+    table_name=TEXT, rows_read=LONG, rows_stored=LONG, rows_dropped=LONG, blank_contest=LONG, blank_handle=LONG
+)
 
 SNAPSHOT_TABLES = {
     "contests": CONTESTS,

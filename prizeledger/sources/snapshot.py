@@ -1,36 +1,114 @@
-"""Reading a published snapshot."""
+"""Reading a snapshot, whether it is freshly published or kept current from the feeds."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prizeledger.functions.sql import register_functions
 from prizeledger.operators.enrichment import DEFAULT_REPO_HOME
-from prizeledger.operators.ledger import Ledger
-from prizeledger.schemas import SNAPSHOT_TABLES
-from prizeledger.sources.versions import Version, latest_version
+from prizeledger.operators.ledger import BucketedLedger, Ledger
+from prizeledger.schemas import IMPORT_COUNTS, SNAPSHOT_TABLES
+from prizeledger.sources.buckets import read_parts
+from prizeledger.sources.live_tables import LiveTables
+from prizeledger.sources.versions import NotPublishedError, Version, versions
+
+# The clean tables, which are bucketed by contest.
+BASE_TABLES = ("contests", "findings")
+
+# The note in which each step of a live snapshot names the published version that it started from.
+STARTED_FROM = "started_from"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The five tables of one refresh. Later refreshes do not change what an open snapshot shows."""
+    """The five tables of one refresh. Later refreshes and batches do not change what an open snapshot shows."""
 
     version: Version
 
-    @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "Snapshot":
-        """Open the latest complete snapshot; raises ``NotPublishedError`` if there is none."""
-        return cls(latest_version(spark, root))
+    @staticmethod
+    def open(spark: SparkSession, root: "Snapshot | str") -> "Snapshot":
+        """Open the latest complete state at a location; raises ``NotPublishedError`` if there is none.
+
+        That is the latest refresh, with all batches of the feeds that have been folded into it since. A snapshot
+        that is open already stays as it is, so every job takes either.
+        """
+        if isinstance(root, Snapshot):
+            return root
+        published = next(map(Snapshot, versions(spark, root)), None)
+        live = LiveState.latest(spark, published.live_root if published else root)
+        if not (live or published):
+            raise NotPublishedError(f"Nothing has been published at {root}.")
+        return live or published
+
+    @property
+    def published(self) -> "Snapshot":
+        """The snapshot as its full refresh left it."""
+        return self
+
+    @property
+    def live_root(self) -> str:
+        """Where the job that keeps this snapshot current has its tables. The next refresh supersedes them too."""
+        return self.published.version.path("live")
 
     def table(self, name: str) -> DataFrame:
         """One of ``contests``, ``findings``, ``contest_results``, ``leaderboard_snapshots`` and ``import_meta``."""
+        if name in BASE_TABLES:
+            bucketed, hot = read_parts(self.version, name, SNAPSHOT_TABLES[name])
+            return bucketed.union(hot)
         return self.version.read(name, SNAPSHOT_TABLES[name])
 
+    def meta(self) -> dict[str, str]:
+        """The few entries of ``import_meta``."""
+        return dict(self.table("import_meta").collect())
+
+    def import_counts(self) -> DataFrame:
+        """For each export, how many rows the refresh read, stored and dropped, and why it dropped them."""
+        return self.published.version.read("import_counts", IMPORT_COUNTS)
+
     def ledger(self, repo_home: str = DEFAULT_REPO_HOME) -> Ledger:
         """The clean tables, ready for analysis. The stored ``id`` serves as ``row_no``."""
-        findings = self.table("findings").withColumnRenamed("id", "row_no")
-        return Ledger.from_clean(self.table("contests"), findings, repo_home)
+        contests, findings = (read_parts(self.version, name, SNAPSHOT_TABLES[name]) for name in BASE_TABLES)
+        return BucketedLedger.of(*[_ledger(*tables, repo_home) for tables in zip(contests, findings)])
 
     def register_views(self, prefix: str = "") -> None:
         """Open the tables to SQL under their names, behind a ``prefix`` if those names are taken."""
         for name in SNAPSHOT_TABLES:
             self.table(name).createOrReplaceTempView(prefix + name)
+
+    def open_to_sql(self, prefix: str = "", repo_home: str = DEFAULT_REPO_HOME) -> None:
+        """Register the tables, the library's SQL functions, and the sets of awards as ``kept_awards`` and so on."""
+        self.register_views(prefix)
+        register_functions(self.version.spark, repo_home)
+        ledger = self.ledger(repo_home)
+        eligible = ledger.eligible(int(self.meta()["min_year"]))
+        sets = dict(kept=ledger.kept, joined=ledger.joined, dated=ledger.dated, eligible=eligible, shown=ledger.shown)
+        for name, awards in sets.items():
+            awards.createOrReplaceTempView(f"{prefix}{name}_awards")
+
+
+@dataclass(frozen=True)
+class LiveState(Snapshot):
+    """A snapshot after some batches of the feeds. Its tables have the same columns, but only exported findings an id."""
+
+    tables: LiveTables
+
+    @classmethod
+    def latest(cls, spark: SparkSession, root: str) -> "LiveState | None":
+        """The last step that the job at ``root`` has completed, if any."""
+        tables = LiveTables(spark, root)
+        return next((cls(step, tables) for step in versions(spark, tables.steps_root)), None)
+
+    @property
+    def published(self) -> Snapshot:
+        return Snapshot(Version(self.version.spark, **self.version.read_note(STARTED_FROM), full=True))
+
+    def table(self, name: str) -> DataFrame:
+        rows = self.tables.table(name, self.version)
+        return self.published.table(name).union(rows) if name == "findings" else rows
+
+    def ledger(self, repo_home: str = DEFAULT_REPO_HOME) -> Ledger:
+        return _ledger(*map(self.table, BASE_TABLES), repo_home)
+
+
+def _ledger(contests: DataFrame, findings: DataFrame, repo_home: str) -> Ledger:
+    return Ledger.from_clean(contests, findings.withColumnRenamed("id", "row_no"), repo_home)
