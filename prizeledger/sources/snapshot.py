@@ -88,7 +88,7 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class LiveState(Snapshot):
-    """A snapshot after some batches of the feeds. Its tables have the same columns, but only exported findings an id."""
+    """A snapshot after some batches of the feeds. It has the same columns, but ids only for exported findings."""
 
     tables: LiveTables
 

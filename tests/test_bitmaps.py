@@ -21,7 +21,9 @@ def test_all_grains_come_from_the_daily_table_alone(spark, sample_dir, tmp_path)
 def test_overlapping_extensions_keep_the_numbers_and_equal_a_rebuild(spark, tmp_path):
     # More handles than one piece of a bitmap holds, and one of them in a third of the awards.
     awards = spark.range(200_000).selectExpr(
-        "id", "if(id % 3 = 0, 'busy', 'h' || id % 70001) AS handle_norm", "date'2024-12-01' + int(id % 61) AS start_date"
+        "id",
+        "if(id % 3 = 0, 'busy', 'h' || id % 70001) AS handle_norm",
+        "date'2024-12-01' + int(id % 61) AS start_date",
     )
     first = publish_participant_sets(awards.where("id < 50000"), str(tmp_path), extend=True)
     sets = publish_participant_sets(awards.where("id >= 40000"), str(tmp_path), extend=True)
@@ -36,8 +38,8 @@ def test_overlapping_extensions_keep_the_numbers_and_equal_a_rebuild(spark, tmp_
 
 
 def test_trailing_windows_end_with_their_month_and_include_their_first_day(spark, tmp_path):
-    visits = [("ann", date(2024, 1, 1)), ("bob", date(2024, 1, 2)), ("bob", date(2024, 1, 31)), ("cy", date(2024, 3, 1))]
-    awards = frame(spark, "handle_norm string, start_date date", [*visits, ("dee", None)])
+    visits = [("ann", date(2024, 1, 1)), ("bob", date(2024, 1, 2)), ("bob", date(2024, 1, 31))]
+    awards = frame(spark, "handle_norm string, start_date date", [*visits, ("cy", date(2024, 3, 1)), ("dee", None)])
     assert sorted_rows(publish_participant_sets(awards, str(tmp_path)).trailing([1, 30, 90])) == [
         ("2024-01", 1, 1), ("2024-01", 30, 1), ("2024-01", 90, 2),
         ("2024-02", 30, 1), ("2024-02", 90, 2),

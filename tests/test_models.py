@@ -267,7 +267,8 @@ def test_a_career_is_united_through_two_renames_and_counted_in_the_last_export(e
 
 
 def test_aliases_of_the_next_export_keep_every_award_and_follow_the_issues(spark, sample_dir):
-    awards = [rows_of(read_awards(spark, sample_dir, prefix), "handle_norm", "contest", "finding") for prefix in ("", NEXT)]
+    exports = [read_awards(spark, sample_dir, prefix) for prefix in ("", NEXT)]
+    awards = [rows_of(export, "handle_norm", "contest", "finding") for export in exports]
     before, after = defaultdict(set), defaultdict(set)
     for issues, rows in zip((before, after), awards):
         for handle, in_contest, finding in rows:
