@@ -1,52 +1,44 @@
 """The main text of web pages, found through a wrapper that is inferred for each host.
 
-Every task generalizes wrappers over its own pages, and only those small wrappers are shuffled and merged.
-The merged wrapper knows which of a site's texts are constants of its template and which are slots, and how
-much each slot holds. A page is then matched against it, and the part that holds most slot text is read out.
+Pages are reduced to skeletons, their tags and the checksums of their texts, and only those are shuffled. A host's
+distinct skeletons are generalized in groups of a bounded size, and the groups' wrappers again, until one is left.
+Groups and orders follow from the skeletons alone, so neither copies nor the split into tasks change a wrapper.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prizeledger.functions.numbers import quotient, quotient_up
 from prizeledger.llm import wrappers
-from prizeledger.llm.batches import chunks, map_texts
+from prizeledger.llm.articles import ArticleReader
+from prizeledger.llm.batches import chunks, offsets_of
 from prizeledger.llm.columns import url_host, valid_text
-from prizeledger.llm.markup import INLINE, parse
-from prizeledger.llm.terms import PROSE, TEXT, TEXT_BLOCKS, Holdings, Term, contains, is_furniture, measure
+from prizeledger.llm.markup import names_in, parse, told_apart
 from prizeledger.operators.joins import lookup
 from prizeledger.session import materialize
 
-# A host's partial wrappers are merged in this many groups first, so that no task gets all of a large host's.
-MERGE_GROUPS = 16
-
-# A task passes its wrappers on when the first samples of their hosts add up to this many characters.
-_HELD_CHARS = 4 << 20
-
-_MENU_HOLDERS = frozenset({"div", "ol", "section", "ul"})
-
-# The share of the slot text that makes a part the main one, and the share that is enough for one with the title.
-_MAIN_SHARE = 0.6
-_TITLED_SHARE = 0.3
-
-# The share of link text that makes a block a menu.
-_LINK_SHARE = 0.8
-
-# Untitled article elements with less than this share of the slot text are teasers for other pages.
-_TEASER_SHARE = 0.2
+# One task generalizes about this many bytes of a host's skeletons, or this many of its partial wrappers.
+GROUP_BYTES = 1 << 20
+FAN_IN = 32
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One ``wrapper`` (see :mod:`wrappers`) per ``host``, from all its ``pages`` (``url``, ``html``)."""
-    group = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))
-    samples = pages.select(url_host("url").alias("host"), group.alias("group"), valid_text("html").alias("sample"))
-    partial = _generalized(samples.where("host != '' AND sample != ''"), parse, wrappers.dumps)
-    for keys, write in ((["host", "group"], wrappers.dumps), (["host"], wrappers.dumps_finished)):
-        # The order of merging is fixed, so that a task that runs again gives the same wrapper.
-        partial = _generalized(partial.repartition(*keys).sortWithinPartitions(*keys, "sample"), wrappers.loads, write)
+    """One ``wrapper`` (see :mod:`wrappers`) per ``host``, from all its distinct ``pages`` (``url``, ``html``)."""
+    skeletons = materialize(_skeletons(pages).distinct())
+    hosts = materialize(_host_outlines(skeletons))
+    samples = lookup(skeletons, hosts.select("host", "groups"), "host").select(
+        "host", "groups", F.pmod(F.xxhash64("sample"), "groups").alias("group"), "sample"
+    )
+    partial = _generalized(lookup(_gathered(samples), hosts.select("host", "names"), "host"))
+    most_groups = hosts.agg(F.max("groups")).first()[0] or 1
+    while most_groups > 1:
+        coarser = {"group": quotient(F.col("group"), FAN_IN), "groups": quotient_up(F.col("groups"), FAN_IN)}
+        partial, most_groups = _generalized(_gathered(partial.withColumns(coarser))), -(-most_groups // FAN_IN)
     return partial.select("host", F.col("sample").alias("wrapper"))
 
 
@@ -57,157 +49,84 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     and comments. Character references are decoded, and blocks and words are set apart by single spaces.
 
     Wrappers are inferred from ``pages`` unless stored ones are given. A page whose host is null or has no
-    wrapper is its own wrapper. Null or empty html gives an empty text. Repeated rows each give a row, and other
-    columns are ignored. Of parts that hold equally much, the first is taken.
+    wrapper is its own wrapper. Pages of any length and depth are read whole, and null or empty html gives an empty
+    text. Repeated rows each give a row and change no text, no rows give no rows, and other columns are ignored. Of
+    parts that hold equally much, the first is taken.
     """
     host_wrappers = materialize(infer_wrappers(pages)) if host_wrappers is None else host_wrappers
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(maxsize=128)
-        def reader_for(stored: str | None) -> ArticleReader:
-            return ArticleReader(wrappers.loads(stored) if stored else Term("root"))
+        for batch in batches:
+            texts = []
+            for stored, bundle in zip(batch["wrapper"], batch["pages"]):
+                reader = ArticleReader(wrappers.loads(stored.as_py()) if stored.is_valid else None)
+                texts += map(reader.main_text, bundle.values.field("html").to_pylist())
+            rows = pa.RecordBatch.from_struct_array(batch["pages"].flatten())
+            yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+    schema = pages.select("page_id", "url").schema.toNullable().add("text", "string")
+    return lookup(_bundled(pages), host_wrappers, "host", "left").mapInArrow(extract, schema)
 
+
+def _skeletons(pages: DataFrame) -> DataFrame:
+    """Per page: its ``host``, the ``names`` that it uses, and its terms without their text as a ``sample``."""
+
+    def strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):
-            rows = zip(chunk["wrapper"], chunk["html"].to_pylist())
-            texts = [reader_for(stored.as_py()).main_text(html) for stored, html in rows]
-            yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-
-    hosted = pages.select("page_id", "url", url_host("url").alias("host"), valid_text("html"))
-    schema = hosted.select("page_id", "url").schema.add("text", "string")
-    return map_texts(lookup(hosted, host_wrappers, "host", "left"), extract, schema)
-
-
-def _generalized(samples: DataFrame, read: Callable[[str], Term], write: Callable[[Term], str]) -> DataFrame:
-    """Reduce each partition's rows of ``host``, ``group`` and ``sample`` to wrappers; one per host if sorted by it."""
-
-    def reduce_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, tuple[int, Term]] = {}
-        held_chars = 0
-
-        def passed_on() -> pa.RecordBatch:
-            groups, terms = zip(*held.values())
-            columns = [pa.array(list(held)), pa.array(groups, pa.int32()), pa.array(map(write, terms))]
-            held.clear()
-            return pa.record_batch(columns, names=["host", "group", "sample"])
-
-        for chunk in chunks(batches, "sample"):
-            for host, group, sample in zip(*chunk.to_pydict().values()):
-                if host in held:
-                    wrappers.generalize(held[host][1], read(sample))
-                    continue
-                if held_chars > _HELD_CHARS:
-                    yield passed_on()
-                    held_chars = 0
-                held[host] = group, read(sample)
-                held_chars += len(sample)
-        if held:
-            yield passed_on()
-
-    return map_texts(samples, reduce_partition, "host string, group int, sample string")
-
-
-# A node of a page, and the term of the wrapper that describes it.
-Part = tuple[Term, Term]
-
-
-class ArticleReader:
-    """Reads the main text out of the pages that one wrapper describes."""
-
-    def __init__(self, wrapper: Term):
-        self._wrapper = wrapper
-        self._known: dict[Term, Holdings] = {}
-        self._unknown: dict[Term, Holdings] = {}
-        measure(wrapper, self._known)
-
-    def main_text(self, html: str) -> str:
-        """The article's blocks in page order, with single spaces between all words."""
-        self._unknown.clear()
-        page = parse(html)
-        # Copies of one page show no slots, so they say nothing about a template.
-        root = page, self._wrapper if self._holdings(self._wrapper).slots else page
-        pieces: list[str] = []
-        for part in self._articles(root):
-            holdings = self._holdings(part[1])
-            if part[0].tag == "article" and _has_own_paragraph(part[0]):
-                _empty_nested_articles(part[0])
-            self._read(part, pieces, skip_constants=holdings.slots > holdings.constants)
-            pieces.append(" ")
-        return " ".join("".join(pieces).split())
-
-    def _articles(self, root: Part) -> list[Part]:
-        """The kind of ``article`` element with the most slot text; where there is none, the main part of the page."""
-        root = next(self._tagged(root, "main"), root)
-        if marked := list(self._tagged(root, "article")):
-            node, term = max(marked, key=self._weight)
-            if contains(node, "h1") or not 0 < sum(map(self._weight, marked)) < _TEASER_SHARE * self._weight(root):
-                return [part for part in marked if part[1] is term]
-        return self._main_part(root)
-
-    def _main_part(self, parent: Part) -> list[Part]:
-        """The deepest part that holds most of the slot text, with its sequels and any title that stands apart."""
-        parts = [part for part in self._parts(parent) if self._weight(part)]
-        if any(node.tag in PROSE for node, _ in parts):
-            return [parent]
-        total = sum(map(self._weight, parts))
-        for part in parts:
-            share = _TITLED_SHARE if contains(part[0], "h1") and contains(part[0], "p") else _MAIN_SHARE
-            if part[0].tag not in TEXT_BLOCKS and self._weight(part) >= share * total:
-                series = [other for other in parts if _in_one_series(part, other)]
-                titles = [title for before in parts[: parts.index(series[0])] for title in self._tagged(before, "h1")]
-                return [*filter(self._weight, titles), *(series if len(series) > 1 else self._main_part(part))]
-        return [parent]
-
-    def _read(self, parent: Part, pieces: list[str], skip_constants: bool) -> None:
-        """Gather a part's text, without its menus, and without constant blocks of a kind that holds no slot."""
-        parts = self._parts(parent)
-        varying = {wrappers.label(term) for _, term in parts if self._holdings(term).slots}
-        for node, term in parts:
-            if node.tag == TEXT:
-                pieces.append(node.text)
-            elif node.tag in INLINE:
-                self._read((node, term), pieces, skip_constants)
-            else:
-                holdings = self._holdings(term)
-                is_menu = node.tag in _MENU_HOLDERS and holdings.links > _LINK_SHARE * holdings.total
-                is_notice = skip_constants and node.tag in ("div", "p") and holdings.constants
-                if not is_menu and not (is_notice and wrappers.label(term) not in varying):
-                    pieces.append(" ")
-                    self._read((node, term), pieces, skip_constants)
-
-    def _tagged(self, parent: Part, tag: str) -> Iterator[Part]:
-        if contains(parent[0], tag):
-            for part in self._parts(parent):
-                yield from [part] if part[0].tag == tag else self._tagged(part, tag)
-
-    def _parts(self, parent: Part) -> list[Part]:
-        node, term = parent
-        terms = node.children if term is node else wrappers.match(term, node.children)
-        return [part for part in zip(node.children, terms) if not is_furniture(part[0], node)]
-
-    def _weight(self, part: Part) -> float:
-        return self._holdings(part[1]).slots / part[1].seen
-
-    def _holdings(self, term: Term) -> Holdings:
-        return self._known.get(term) or self._unknown.get(term) or measure(term, self._unknown)
-
-
-def _in_one_series(part: Part, other: Part) -> bool:
-    """Whether two siblings are pieces of one text: like sections, or blocks of which a site has any number."""
-    (node, term), (other_node, other_term) = part, other
-    if node.tag == "section":
-        return wrappers.label(node) == wrappers.label(other_node)
-    return node is other_node or (node.tag == "div" and term.repeated and term is other_term)
-
-
-def _has_own_paragraph(node: Term) -> bool:
-    own = (child for child in node.children if child.tag != "article" and not is_furniture(child, node))
-    return any(child.tag == "p" or (child.tag != "header" and _has_own_paragraph(child)) for child in own)
-
-
-def _empty_nested_articles(node: Term) -> None:
-    """An untitled article inside another is how HTML marks a reader's comment."""
-    for child in node.children:
-        if child.tag == "article" and not contains(child, "h1"):
-            child.children = []
-        elif child.tag not in PROSE:
-            _empty_nested_articles(child)
+            parsed = map(parse, chunk["html"].to_pylist())
+            names, samples = zip(*[(sorted(names_in(page)), wrappers.dumps(page)) for page in parsed])
+            columns = [chunk["host"], pa.array(names, pa.list_(pa.int64())), pa.array(samples)]
+            yield pa.record_batch(columns, names=["host", "names", "sample"])
+
+    hosted = pages.select(url_host("url").alias("host"), valid_text("html")).where("host != '' AND html != ''")
+    return hosted.mapInArrow(strip, "host string, names array<long>, sample string")
+
+
+def _host_outlines(skeletons: DataFrame) -> DataFrame:
+    """Per host, its number of ``groups`` and the ``names`` of its template: at most 20 times those of a mean page."""
+    sizes = skeletons.groupBy("host").agg(
+        F.count("*").alias("pages"), quotient_up(F.sum(F.octet_length("sample")), GROUP_BYTES).alias("groups")
+    )
+    uses = skeletons.select("host", F.explode("names").alias("name")).groupBy("host", "name").count()
+    common = lookup(uses, sizes, "host").where(wrappers.is_common(F.col("count"), F.col("pages")))
+    return sizes.join(common.groupBy("host").agg(F.sort_array(F.collect_list("name")).alias("names")), "host", "left")
+
+
+def _gathered(samples: DataFrame) -> DataFrame:
+    return samples.groupBy("host", "groups", "group").agg(F.sort_array(F.collect_list("sample")).alias("samples"))
+
+
+def _generalized(groups: DataFrame) -> DataFrame:
+    """Turn each group's ``samples`` into one ``sample``. They are skeletons if the template's ``names`` are given."""
+    of_skeletons = "names" in groups.columns
+
+    def merged(group: dict) -> str:
+        if not of_skeletons and len(group["samples"]) == 1:
+            return group["samples"][0]
+        samples, names = map(wrappers.loads, group["samples"]), frozenset(group.get("names") or ())
+        if of_skeletons:
+            samples = (told_apart(page, names) for page in samples)
+        wrapper = reduce(wrappers.generalize, samples)
+        wrapper.names = wrapper.names or tuple(sorted(names))
+        return wrappers.dumps(wrappers.finished(wrapper) if group["groups"] == 1 else wrapper)
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            samples = [merged(group.as_py()) for group in batch.to_struct_array()]
+            yield batch.select(["host", "groups", "group"]).append_column("sample", pa.array(samples, pa.string()))
+
+    return groups.mapInArrow(merge, "host string, groups long, group long, sample string")
+
+
+def _bundled(pages: DataFrame) -> DataFrame:
+    """Put the ``pages`` that one batch has of a ``host`` into one row, so that they need its wrapper only once."""
+
+    def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by("host")
+            hosts, counts = pc.value_counts(ordered["host"]).flatten()
+            offsets = pa.array(offsets_of(counts.to_numpy()), pa.int32())
+            yield pa.record_batch({"host": hosts, "pages": pa.ListArray.from_arrays(offsets, ordered["page"])})
+
+    hosted = pages.select(url_host("url").alias("host"), F.struct("page_id", "url", valid_text("html")).alias("page"))
+    return hosted.mapInArrow(bundle, hosted.select("host", F.array("page").alias("pages")).schema.toNullable())

@@ -4,8 +4,20 @@ import html
 import re
 import zlib
 from collections import Counter
-
-from prizeledger.llm.terms import FURNITURE, FURNITURE_MARK, HEADINGS, TEXT, Term
+from collections.abc import Set
+
+from prizeledger.llm.terms import (
+    FURNITURE,
+    FURNITURE_MARK,
+    HEADER_MARK,
+    HEADINGS,
+    SUSPECT_MARK,
+    TEXT,
+    TEXT_BLOCKS,
+    Term,
+    tag_name,
+    walk,
+)
 
 # Kinds of elements in the HTML standard.
 _VOID = frozenset("area base col embed hr img input link meta param source track".split())
@@ -38,16 +50,18 @@ _FURNITURE_WORDS = frozenset(
     " sponsored subscribe widget".split()
 )
 
+# Words that only say which piece of something an element is, or where it stands: "ad-slot", "sidebar-left".
+_FILLER_WORDS = frozenset(
+    "area bar block body bottom box btn button buttons col column container content form holder icons inner item"
+    " items left link links list main outer panel right section slot text thread top unit wrap wrapper zone".split()
+)
+
 # The rest of such a class says what an element has or is about, not what it is: "has-sidebar", "tag-social".
 _DESCRIPTION = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[-_]\S*|(?<=\s)(?:category|tag)-\S*")
 
-# Deeper plain containers are flattened: their content joins their parent's. Furniture and the elements that mark
-# an article's text still open, as far as recursion over the tree allows.
-_MAX_DEPTH = 80
-_MAX_MARKED_DEPTH = 120
-_MARKING = _LANDMARKS | HEADINGS | FURNITURE | {"a", "p"}
-
-_MAX_KIND = 60
+# These tags always tell elements apart. Any other is a name, which counts only if the site's template has it.
+_KNOWN_TAGS = INLINE | FURNITURE | TEXT_BLOCKS | _LANDMARKS | _VOID | {*_ENDED_BY, "div", "root", "section", "thead"}
+_ANY_TAG = "*"
 
 _TOKEN = re.compile(
     r"""<(?:
@@ -73,7 +87,7 @@ def parse(page: str) -> Term:
     Comments, scripts and styles are left out, and so are formatting tags, whose text joins its surroundings.
     Missing end tags are implied, and stray ones are ignored.
     """
-    path, flattened = [Term("root")], Counter()
+    path = _OpenElements()
     parts = _TOKEN.split(_LONG_REFERENCE.sub(r"&#\1", page))
     pending = [parts[0]]
     for closing, name, attributes, following in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -83,9 +97,9 @@ def parse(page: str) -> Term:
         elif tag and tag not in _FORMATTING:
             pending = _add_text(path[-1], pending)
             if closing:
-                _close(path, flattened, tag)
+                path.close(tag)
             else:
-                _open(path, flattened, tag, attributes)
+                path.open(tag, attributes)
             if tag not in INLINE:
                 pending = [" "]
         pending.append(following)
@@ -93,6 +107,25 @@ def parse(page: str) -> Term:
     return path[0]
 
 
+def names_in(page: Term) -> set[int]:
+    """The checksums of all names that a page gives to its elements, unusual tags included."""
+    terms = walk(page)
+    return {name for term in terms for name in term.names} | set(map(tag_name, {t.tag for t in terms} - _KNOWN_TAGS))
+
+
+def told_apart(page: Term, template_names: Set[int]) -> Term:
+    """Give a page's elements their ``kind``, in place. Names that are not the template's all count as no name."""
+    for term in reversed(walk(page)):
+        if term.tag not in _KNOWN_TAGS and tag_name(term.tag) not in template_names:
+            term.tag = _ANY_TAG
+        if term.names or term.mark:
+            term.kind, term.names = term.mark + " ".join(f"{n:x}" for n in term.names if n in template_names), ()
+        if term.tag == "div" and not term.kind and term.children and term.children[0].tag != TEXT:
+            # Nameless containers are told apart by how they begin.
+            term.kind = f">{term.children[0].tag}"
+    return page
+
+
 def _add_text(parent: Term, pieces: list[str]) -> list[str]:
     """Add the pieces as one text. Mere white space is no token, and is handed back to precede the next text."""
     text = "".join(map(html.unescape, pieces))
@@ -102,53 +135,55 @@ def _add_text(parent: Term, pieces: list[str]) -> list[str]:
     return []
 
 
-def _open(path: list[Term], flattened: Counter[tuple[Term, str]], tag: str, attributes: str) -> None:
-    """Start an element. One that lies too deep is only counted as ``flattened``, to wait for its end tag."""
-    if path[-1].tag == "head" and tag not in _METADATA:
-        path.pop()
-    if tag not in INLINE:
-        for depth in range(len(path) - 1, 0, -1):
-            if path[depth].tag == "p" or path[depth].tag in _ENDED_BY.get(tag, ()):
-                del path[depth:]
-            elif path[depth].tag not in INLINE:
-                break
-    # In a listing, classes such as "comment" only colour the code.
-    is_named = _TELLING.search(attributes) and not (tag == "span" and any(above.tag == "pre" for above in path))
-    element = Term(tag, _kind(tag, attributes) if is_named else "")
-    parent = path[-1]
-    has_content = tag not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/"
-    if has_content and len(path) >= _MAX_DEPTH:
-        if len(path) >= _MAX_MARKED_DEPTH or not (tag in _MARKING or element.kind.startswith(FURNITURE_MARK)):
-            flattened[parent, tag] += 1
-            return
-    if parent.tag == "div" and not parent.kind and not parent.children:
-        # Nameless containers are told apart by how they begin.
-        parent.kind = f">{tag}"
-    parent.children.append(element)
-    if has_content:
-        path.append(element)
-
-
-def _close(path: list[Term], flattened: Counter[tuple[Term, str]], tag: str) -> None:
-    for depth in range(len(path) - 1, 0, -1):
-        if flattened and flattened[path[depth], tag]:
-            flattened[path[depth], tag] -= 1
-            del path[depth + 1 :]
-            return
-        if path[depth].tag == tag:
-            del path[depth:]
-            return
-
-
-def _kind(tag: str, attributes: str) -> str:
-    """What tells an element from others with its tag: its first names, behind a mark if any of them means furniture."""
+class _OpenElements(list[Term]):
+    """The path from the root to the element that is being read."""
+
+    def __init__(self):
+        super().__init__([Term("root")])
+        self._tags = Counter()
+
+    def open(self, tag: str, attributes: str) -> None:
+        """Start an element, after ending those that its tag implies the end of."""
+        if self[-1].tag == "head" and tag not in _METADATA:
+            self.close("head")
+        if tag not in INLINE:
+            for depth in range(len(self) - 1, 0, -1):
+                if self[depth].tag == "p" or self[depth].tag in _ENDED_BY.get(tag, ()):
+                    self.close(self[depth].tag)
+                elif self[depth].tag not in INLINE:
+                    break
+        # In a listing, classes such as "comment" only colour the code.
+        is_named = _TELLING.search(attributes) and not (tag == "span" and self._tags["pre"])
+        element = _named(tag, attributes) if is_named else Term(tag)
+        self[-1].children.append(element)
+        if tag not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
+            self.append(element)
+            self._tags[tag] += 1
+
+    def close(self, tag: str) -> None:
+        """End the innermost element with this tag, if there is one, and all inside it."""
+        still_open = self._tags[tag] - 1
+        while self._tags[tag] > still_open >= 0:
+            self._tags[self.pop().tag] -= 1
+
+
+def _named(tag: str, attributes: str) -> Term:
+    """An element with all its names, in no particular order, and with what they say about it."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = [*values.get("class", "").split(), *values.get("role", "").split()]
     # A heading's id is an anchor made from its own words.
-    identifier = "" if tag in HEADINGS else values.get("id", "")
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", " ".join([*names, identifier])))}
+    given = [values.get(name, "") for name in ("class", "role", "id") if name != "id" or tag not in HEADINGS]
+    names = _SERIAL_NUMBER.sub("", _DESCRIPTION.sub("", " ".join(given).strip())).split()
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
-    mark = FURNITURE_MARK if hidden or words & _FURNITURE_WORDS else ""
-    if tag in _LANDMARKS:
-        return mark
-    return mark + _SERIAL_NUMBER.sub("", " ".join(names[:2]) or identifier)[:_MAX_KIND]
+    checksums = () if tag in _LANDMARKS else tuple(sorted({zlib.crc32(name.encode()) for name in names}))
+    return Term(tag, FURNITURE_MARK if hidden else _mark(tag, names), names=checksums)
+
+
+def _mark(tag: str, names: list[str]) -> str:
+    """A name means what its last word does: "category-menu" is a menu, while "related-work" is only suspicious."""
+    words = [[word for word in map(str.lower, _NAME_WORD.findall(name)) if word not in _FILLER_WORDS] for name in names]
+    if tag in HEADINGS or all(map(_FURNITURE_WORDS.isdisjoint, words)):
+        return ""
+    meant = _FURNITURE_WORDS.intersection(name[-1] for name in words if name)
+    if tag in INLINE or not meant:
+        return SUSPECT_MARK
+    return HEADER_MARK if meant == {"header"} else FURNITURE_MARK

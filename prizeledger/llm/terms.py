@@ -1,13 +1,22 @@
-"""The terms that pages and wrappers consist of, and how much text of each kind they hold."""
+"""The terms that pages and wrappers consist of, and how much text of each kind they hold.
 
-from collections import Counter
-from dataclasses import asdict, dataclass, field
+Trees of terms may have any depth, so nothing here or in the modules that use them is recursive.
+"""
+
+import zlib
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 TEXT = "#text"
 GROUP = "#group"
-FURNITURE_MARK = "!"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# What an element's names say: it is furniture, it is a header, or a word in them might mean furniture.
+FURNITURE_MARK = "!"
+HEADER_MARK = "^"
+SUSPECT_MARK = "?"
+
 # Elements that never hold article text, and elements that hold text rather than parts of a page.
 FURNITURE = frozenset(
     "aside audio button canvas dialog footer form head header iframe menu nav noscript object select svg template"
@@ -16,97 +25,96 @@ FURNITURE = frozenset(
 PROSE = HEADINGS | {TEXT, "p"}
 TEXT_BLOCKS = PROSE | {"blockquote", "dl", "figure", "ol", "pre", "ul"}
 
-# The tags whose presence inside an element decides whether that is furniture.
-_DECIDING_TAGS = ("h1", "main", "p", "th")
+# The tags whose presence inside an element decides what that element is.
+_DECIDING_TAGS = HEADINGS | {"article", "main", "p", "th"}
 
-# A text that never changed counts as part of the template once it has been seen this often.
-_MIN_SIGHTINGS = 3
+
+class Holdings(NamedTuple):
+    """The characters that a term has held over all its sightings, by their kind."""
+
+    slots: int = 0
+    constants: int = 0
+    links: int = 0
 
 
 @dataclass(slots=True, eq=False)
 class Term:
-    """An element with its content, a text, or a group of siblings, and how often it has been ``seen``.
+    """An element with its content, a text, or a group of siblings, ``seen`` so often and on so many ``pages``.
 
     A text is a constant while it has a ``literal``, the checksum of its only value so far, and else a slot.
-    ``chars`` sums up the lengths of its values.
-
-    A term is ``shared`` once a second page has had it. Children that were not can be ``folded`` into sums of their
-    holdings and tags. Their ``folded_labels`` are remembered until the wrapper is stored.
+    ``chars`` sums up the lengths of its values. ``names`` are the checksums of an element's classes, roles and id, and
+    ``kind`` is what of all that tells it from others. :func:`measure` enters what it has ``held``, and the deciding
+    tags ``below`` it, other than inside a block of text.
     """
 
     tag: str
+    mark: str = ""
     kind: str = ""
+    names: tuple[int, ...] = ()
     optional: bool = False
     repeated: bool = False
     seen: int = 1
+    pages: int = 1
     chars: int = 0
     literal: int | None = None
-    shared: bool = False
-    folded: Counter[str] | None = None
+    held: Holdings = Holdings()
     children: list["Term"] = field(default_factory=list)
     text: str = ""
-    folded_labels: set[tuple[str, str]] | None = None
+    below: frozenset[str] = frozenset()
 
     def __str__(self) -> str:
-        inner = "".join(map(str, self.children))
-        if self.tag == TEXT:
-            inner = "#SLOT" if self.literal is None else "#CONST"
-        elif self.tag != GROUP:
-            inner = f"<{self.tag}>{inner}</{self.tag}>"
-        quantifier = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        return f"({inner}){quantifier}" if quantifier else inner
-
-
-@dataclass(slots=True)
-class Holdings:
-    """The characters that a term has held over all its sightings, by their kind."""
-
-    slots: int = 0
-    constants: int = 0
-    links: int = 0
-
-    @property
-    def total(self) -> int:
-        return self.slots + self.constants + self.links
-
-
-def measure(term: Term, measured: dict[Term, Holdings]) -> Holdings:
-    """Enter the holdings of a term and of all terms below it. Furniture adds nothing to the terms above it."""
-    is_constant = term.literal is not None and term.seen >= _MIN_SIGHTINGS
-    held = Holdings(constants=term.chars) if is_constant else Holdings(slots=term.chars)
-    if folded := term.folded:
-        held = Holdings(folded["slots"], folded["constants"], folded["links"])
-    for child in term.children:
-        below = measure(child, measured)
-        if not is_furniture(child, term):
-            held = Holdings(held.slots + below.slots, held.constants + below.constants, held.links + below.links)
-    measured[term] = Holdings(links=held.total) if term.tag == "a" else held
-    return measured[term]
+        written = {}
+        for term in reversed(walk(self)):
+            inner = "".join(written.pop(child) for child in term.children)
+            if term.tag == TEXT:
+                inner = "#SLOT" if term.literal is None else "#CONST"
+            elif term.tag != GROUP:
+                inner = f"<{term.tag}>{inner}</{term.tag}>"
+            quantifier = ("", "?", "+", "*")[term.optional + 2 * term.repeated]
+            written[term] = f"({inner}){quantifier}" if quantifier else inner
+        return written[self]
+
+
+def tag_name(tag: str) -> int:
+    """The checksum under which an unusual tag counts as a name. Unlike those of classes, it is negative."""
+    return ~zlib.crc32(tag.encode())
+
+
+def walk(root: Term) -> list[Term]:
+    """A term and all below it, level by level."""
+    terms = [root]
+    for term in terms:
+        terms += term.children
+    return terms
+
+
+def measure(root: Term, is_constant: Callable[[Term], bool]) -> None:
+    """Enter ``held`` and ``below`` in a whole tree. Furniture, even suspected, adds nothing to the terms above it."""
+    for term in reversed(walk(root)):
+        if term.tag == TEXT:
+            term.held = Holdings(0, term.chars) if is_constant(term) else Holdings(term.chars)
+            continue
+        slots = constants = links = 0
+        for child in term.children:
+            if child.tag in _DECIDING_TAGS:
+                term.below |= {child.tag}
+            if child.below and child.tag not in TEXT_BLOCKS:
+                term.below |= child.below
+            if not is_furniture(child, term):
+                held = child.held
+                slots, constants, links = slots + held.slots, constants + held.constants, links + held.links
+        term.held = Holdings(0, 0, slots + constants + links) if term.tag == "a" else Holdings(slots, constants, links)
 
 
 def is_furniture(term: Term, parent: Term) -> bool:
-    """Whether the term is one of the parts that stand around an article."""
-    if term.tag not in FURNITURE and not term.kind.startswith(FURNITURE_MARK):
-        return False
-    if term.tag in ("html", "body", "main") or (parent.tag == "article" and contains(term, "h1")):
+    """Whether a measured term is, by its tag or its names, one of the parts that stand around an article."""
+    if (term.tag not in FURNITURE and not term.mark) or term.tag in ("html", "body", "main"):
         return False
-    if "header" in term.kind and (term.tag == "th" or (term.tag in ("thead", "tr") and contains(term, "th"))):
+    if term.tag == "header" or term.mark == HEADER_MARK:
+        heads_text = parent.tag in ("article", "section") and term.below & HEADINGS
+        return not (heads_text or term.tag == "th" or (term.tag in ("thead", "tr") and "th" in term.below))
+    if parent.tag == "article" and "h1" in term.below:
         return False
     # A layout may be named after its sidebar, and some sites put a form around the whole page.
-    holds_article = contains(term, "main") or (contains(term, "h1") and contains(term, "p"))
-    return term.tag not in ("article", "div", "form") or "header" in term.kind or not holds_article
-
-
-def fold_into(parent: Term, child: Term) -> None:
-    """Record what ``child`` adds to its parent, so that the parent is judged the same without it."""
-    parent.folded = parent.folded or Counter()
-    parent.folded.update(asdict(Holdings() if is_furniture(child, parent) else measure(child, {})))
-    alone = Term(parent.tag, children=[child])
-    parent.folded.update(tag for tag in _DECIDING_TAGS if contains(alone, tag))
-
-
-def contains(term: Term, tag: str) -> bool:
-    """Whether there is such an element below the term, other than inside a block of text."""
-    if term.folded and tag in term.folded:
-        return True
-    return any(child.tag == tag or (child.tag not in TEXT_BLOCKS and contains(child, tag)) for child in term.children)
+    holds_article = "main" in term.below or term.below >= {"h1", "p"}
+    return term.tag not in ("article", "div", "form") or not holds_article

@@ -9,50 +9,50 @@ sites", 2001). Two wrappers align in the same way, so a site's pages can be spre
 import json
 import math
 from bisect import bisect_left
-from collections import Counter
+from collections import deque
 from collections.abc import Iterator
-from dataclasses import replace
-from functools import partial, reduce
 from itertools import accumulate, groupby, islice
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 
-from prizeledger.llm.terms import GROUP, Term, fold_into
+from prizeledger.llm.terms import GROUP, Holdings, Term, measure, tag_name, walk
 
-# A repeated group spans at most this many sibling terms.
-_LONGEST_GROUP = 4
+# A text that never changed is part of the template if so many distinct pages have it, and this share of a site's.
+_CONSTANT_PAGES = 3
+_CONSTANT_SHARE = 0.25
 
-# Siblings that only one page has had are folded into their parent when there are more than this many.
-_LONE_SIBLINGS = 200
+_STORED = attrgetter(*"tag mark kind names optional repeated seen pages chars literal held".split())
 
+Label = tuple[str, str]
 
-def generalize(wrapper: Term, sample: Term, other_page: bool = True) -> Term:
-    """Widen ``wrapper`` in place so that it also describes ``sample``, a page or a wrapper, which is used up.
 
-    ``other_page`` is false where the two are repetitions within the same pages.
+def is_common(pages, site_pages):
+    """Whether something is on two pages at least and on a twentieth of a site's; for numbers and for columns."""
+    return (pages > 1) & (20 * pages >= site_pages)
+
+
+def generalize(wrapper: Term, sample: Term) -> Term:
+    """Widen ``wrapper`` in place so that it also describes ``sample``, a page or a wrapper, which is used up."""
+    _Merger().run(wrapper, sample)
+    return wrapper
+
+
+def finished(wrapper: Term) -> Term:
+    """Measure a wrapper that has met all its pages, and then drop the terms that are not common, in place.
+
+    What they held still counts for their parents. At most twenty times the terms of a mean page are left.
     """
-    wrapper.optional |= sample.optional
-    wrapper.repeated |= sample.repeated
-    wrapper.shared |= sample.shared or other_page
-    wrapper.seen += sample.seen
-    wrapper.chars += sample.chars
-    if wrapper.literal != sample.literal:
-        wrapper.literal = None
-    if sample.folded:
-        wrapper.folded = wrapper.folded or Counter()
-        wrapper.folded.update(sample.folded)
-    if wrapper.children or sample.children:
-        wrapper.children = _align(wrapper.children, sample.children, other_page)
-        if other_page and wrapper.folded_labels:
-            for child in wrapper.children:
-                child.shared |= label(child) in wrapper.folded_labels
-        if other_page and len(wrapper.children) > _LONE_SIBLINGS:
-            _fold_lone_children(wrapper, _LONE_SIBLINGS)
+    enough = max(_CONSTANT_PAGES, _CONSTANT_SHARE * wrapper.pages)
+    measure(wrapper, lambda text: text.literal is not None and text.pages >= enough)
+    for term in walk(wrapper):
+        term.children = [child for child in term.children if is_common(child.pages, wrapper.pages)]
+    tags_left = {tag_name(term.tag) for term in walk(wrapper)}
+    wrapper.names = tuple(name for name in wrapper.names if name >= 0 or name in tags_left)
     return wrapper
 
 
 def match(parent: Term, nodes: list[Term]) -> Iterator[Term]:
     """The child of ``parent`` that describes each of a page's sibling ``nodes``. One that it lacks describes itself."""
-    slots: dict[tuple[str, str], list[tuple[int, Term]]] = {}
+    slots: dict[Label, list[tuple[int, Term]]] = {}
     for place, term in enumerate(parent.children):
         for member in _members(term):
             slots.setdefault(label(member), []).append((place, member))
@@ -63,51 +63,125 @@ def match(parent: Term, nodes: list[Term]) -> Iterator[Term]:
                 place, member = fitting[bisect_left(fitting, first, hi=len(fitting) - 1, key=itemgetter(0))]
                 first = place if parent.children[place].repeated else place + 1
                 yield member
-        elif len(lacking := list(run)) > 1 and parent.folded:
-            # A folded term came from one page alone, so that page can rebuild it.
-            yield from [_repeated(list(map(_copy, lacking)))] * len(lacking)
         else:
-            yield from lacking
+            yield from run
 
 
 def dumps(wrapper: Term) -> str:
-    """All terms of the wrapper as JSON, without any text."""
-
-    def listed(term: Term) -> list:
-        own = [term.tag, term.kind, term.optional, term.repeated, term.seen, term.chars, term.literal, term.shared]
-        return [*own, term.folded, list(map(listed, term.children))]
-
-    return json.dumps(listed(wrapper), separators=(",", ":"))
-
-
-def dumps_finished(wrapper: Term) -> str:
-    """Like :func:`dumps` for a wrapper that has met all its pages. What only one of them had is folded in place."""
-    pending = [wrapper]
-    while pending:
-        term = pending.pop()
-        if term.shared and term.tag != GROUP:
-            _fold_lone_children(term, 0)
-        pending += term.children
-    return dumps(wrapper)
+    """All terms of the wrapper as one flat list in JSON, without any text."""
+    return json.dumps([(len(term.children), *_STORED(term)) for term in walk(wrapper)], separators=(",", ":"))
 
 
 def loads(stored: str) -> Term:
     """The reverse of :func:`dumps`."""
-
-    def term(fields: list) -> Term:
-        loaded = Term(*fields[:-1], children=list(map(term, fields[-1])))
-        loaded.folded = loaded.folded and Counter(loaded.folded)
-        return loaded
-
-    return term(json.loads(stored))
+    rows = json.loads(stored)
+    terms = [Term(*row[1:-1], Holdings(*row[-1])) for row in rows]
+    unplaced = islice(terms, 1, None)
+    for term, row in zip(terms, rows):
+        term.children += islice(unplaced, row[0])
+    return terms[0]
 
 
-def label(term: Term) -> tuple[str, str]:
+def label(term: Term) -> Label:
     """What two terms must share to be aligned."""
     return term.tag, term.kind
 
 
-def _labels(terms: list[Term]) -> list[tuple[str, str]]:
+def alignment(ours: list[Label], theirs: list[Label]) -> Iterator[tuple[int | None, int | None]]:
+    """The places of both lists in one order, paired along a longest common subsequence."""
+
+    def common(row: int, start: int) -> int:
+        return (~row & ((1 << (len(theirs) - start)) - 1)).bit_count()
+
+    rows = _subsequence_rows(ours, theirs)
+    j, row = 0, next(rows)
+    for i, (key, next_row) in enumerate(zip(ours, rows)):
+        while j < len(theirs) and key != theirs[j] and common(next_row, j) < common(row, j + 1):
+            yield None, j
+            j += 1
+        is_paired = j < len(theirs) and key == theirs[j]
+        yield i, j if is_paired else None
+        j, row = j + is_paired, next_row
+    yield from ((None, rest) for rest in range(j, len(theirs)))
+
+
+class _Merger:
+    """Merges two trees level by level. The children of merged terms wait in a queue, first in and first out."""
+
+    def __init__(self):
+        self._waiting: deque[tuple[Term, Term, bool]] = deque()
+
+    def run(self, wrapper: Term, sample: Term) -> None:
+        """Merge ``sample`` into ``wrapper``."""
+        self._merged(wrapper, sample, other_pages=True)
+        while self._waiting:
+            ours, theirs, other_pages = self._waiting.popleft()
+            ours.children = self._aligned(ours.children, theirs.children, other_pages)
+
+    def _merged(self, ours: Term, theirs: Term, other_pages: bool) -> Term:
+        """``other_pages`` is false where the two are repetitions within the same pages."""
+        ours.optional |= theirs.optional
+        ours.repeated |= theirs.repeated
+        ours.seen += theirs.seen
+        ours.pages = ours.pages + theirs.pages if other_pages else max(ours.pages, theirs.pages)
+        ours.chars += theirs.chars
+        if ours.literal != theirs.literal:
+            ours.literal = None
+        if not ours.chars:
+            self._waiting.append((ours, theirs, other_pages))
+        return ours
+
+    def _aligned(self, left: list[Term], right: list[Term], other_pages: bool) -> list[Term]:
+        """Explain a mismatch by single terms that repeat, then by groups that repeat, and only then by options."""
+        if _labels(left) != _labels(right):
+            left, right = self._with_runs_folded(left, right)
+        if _labels(left) != _labels(right):
+            for unit in sorted(_repeated_units(left) | _repeated_units(right)):
+                left, right = self._with_unit_folded(left, unit), self._with_unit_folded(right, unit)
+        if _labels(left) == _labels(right):
+            return [self._merged(ours, theirs, other_pages) for ours, theirs in zip(left, right)]
+        aligned = []
+        for i, j in alignment(_labels(left), _labels(right)):
+            if i is None or j is None:
+                aligned.append(right[j] if i is None else left[i])
+                aligned[-1].optional = True
+            else:
+                aligned.append(self._merged(left[i], right[j], other_pages))
+        return aligned
+
+    def _with_runs_folded(self, *sides: list[Term]) -> list[list[Term]]:
+        """Turn runs of like terms into one repeated term, unless both sides have just the same runs of them."""
+        runs = [[(key, list(run)) for key, run in groupby(terms, label)] for terms in sides]
+        lengths: list[dict] = [{}, {}]
+        for side, found in zip(runs, lengths):
+            for key, run in side:
+                found.setdefault(key, []).append(len(run))
+        fixed = {key for key, found in lengths[0].items() if found == lengths[1].get(key)}
+        return [[t for key, run in side for t in (run if key in fixed else [self._repeated(run)])] for side in runs]
+
+    def _with_unit_folded(self, terms: list[Term], unit: tuple[Label, ...]) -> list[Term]:
+        """Turn each run of occurrences of ``unit`` into one group."""
+        kind, labels, folded, start = " ".join(tag + kind for tag, kind in unit), tuple(_labels(terms)), [], 0
+        while start < len(terms):
+            run = []
+            while labels[start : start + 1] == unit[:1] and labels[start : start + len(unit)] == unit:
+                first, members = terms[start], terms[start : start + len(unit)]
+                pages = max(member.pages for member in members)
+                run.append(Term(GROUP, kind=kind, seen=first.seen, pages=pages, children=members))
+                start += len(unit)
+            folded.append(self._repeated(run) if run else terms[start])
+            start += not run
+        return folded
+
+    def _repeated(self, run: list[Term]) -> Term:
+        (folded, *others), optional = run, all(term.optional for term in run)
+        for other in others:
+            self._merged(folded, other, other_pages=False)
+        folded.optional, folded.repeated = optional, folded.repeated or bool(others)
+        return folded
+
+
+def _labels(terms: list[Term]) -> list[Label]:
     return [(term.tag, term.kind) for term in terms]
 
 
@@ -115,105 +189,23 @@ def _members(term: Term) -> list[Term]:
     return term.children if term.tag == GROUP else [term]
 
 
-def _copy(node: Term) -> Term:
-    return replace(node, children=list(map(_copy, node.children)))
-
-
-def _fold_lone_children(parent: Term, tolerated: int) -> None:
-    """Fold the children whose label no shared sibling has, if there are more than ``tolerated``."""
-    shared = [term for term in parent.children if term.shared or any(member.shared for member in _members(term))]
-    staying = {label(part) for term in shared for part in (term, *_members(term))}
-    lone = [term for term in parent.children if label(term) not in staying]
-    if len(lone) > tolerated:
-        for term in lone:
-            fold_into(parent, term)
-        parent.folded_labels = parent.folded_labels or set()
-        parent.folded_labels.update(_labels(lone))
-        parent.children = [term for term in parent.children if label(term) in staying]
-
-
-def _align(left: list[Term], right: list[Term], other_page: bool) -> list[Term]:
-    """Explain a mismatch by single terms that repeat, then by groups that repeat, and only then by options."""
-    if _labels(left) != _labels(right):
-        left, right = _fold_runs(left, right)
-    if _labels(left) != _labels(right):
-        for unit in sorted(_repeated_units(left) | _repeated_units(right)):
-            left, right = _fold_unit(left, unit), _fold_unit(right, unit)
-    if _labels(left) != _labels(right):
-        return _with_options(left, right, other_page)
-    return [generalize(ours, theirs, other_page) for ours, theirs in zip(left, right)]
-
-
-def _fold_runs(*sides: list[Term]) -> list[list[Term]]:
-    """Turn runs of like terms into one repeated term, unless both sides have just the same runs of them."""
-    runs = [[(key, list(run)) for key, run in groupby(terms, label)] for terms in sides]
-    lengths: list[dict] = [{}, {}]
-    for side, found in zip(runs, lengths):
-        for key, run in side:
-            found.setdefault(key, []).append(len(run))
-    fixed = {key for key, found in lengths[0].items() if found == lengths[1].get(key)}
-    return [[term for key, run in side for term in (run if key in fixed else [_repeated(run)])] for side in runs]
-
-
-def _repeated(run: list[Term]) -> Term:
-    optional = all(term.optional for term in run)
-    folded = reduce(partial(generalize, other_page=False), run)
-    folded.optional, folded.repeated = optional, folded.repeated or len(run) > 1
-    return folded
-
-
-def _repeated_units(terms: list[Term]) -> set[tuple]:
-    """The label sequences of the groups found before, and of the stretches that occur twice in a row."""
-    labels = _labels(terms)
-    squares = {
-        tuple(labels[start : start + size])
-        for size in range(2, _LONGEST_GROUP + 1)
-        for start in range(len(labels) - 2 * size + 1)
-        if labels[start : start + size] == labels[start + size : start + 2 * size]
+def _repeated_units(terms: list[Term]) -> set[tuple[Label, ...]]:
+    """The label sequences of the groups found before, and of the stretches, however long, that occur twice in a row.
+
+    A unit has no label twice. So it reaches from one place to just before the next with the same label.
+    """
+    labels, last_places = _labels(terms), {}
+    units = {tuple(_labels(term.children)) for term in terms if term.tag == GROUP}
+    for end, key in enumerate(labels):
+        start, last_places[key] = last_places.get(key), end
         # A square that could begin one term earlier is only a rotation of that one.
-        and (start == 0 or labels[start - 1] != labels[start + size - 1])
-    }
-    units = squares | {tuple(_labels(term.children)) for term in terms if term.tag == GROUP}
+        if start is not None and (start == 0 or labels[start - 1] != labels[end - 1]):
+            if labels[start:end] == labels[end : 2 * end - start]:
+                units.add(tuple(labels[start:end]))
     return {unit for unit in units if 1 < len(set(unit)) == len(unit) and all(tag != GROUP for tag, _ in unit)}
 
 
-def _fold_unit(terms: list[Term], unit: tuple) -> list[Term]:
-    """Turn each run of occurrences of ``unit`` into one group."""
-    kind, folded, start = " ".join(tag + kind for tag, kind in unit), [], 0
-    while start < len(terms):
-        run = []
-        while tuple(_labels(members := terms[start : start + len(unit)])) == unit:
-            run.append(Term(GROUP, kind, seen=members[0].seen, children=members))
-            start += len(unit)
-        folded.append(_repeated(run) if run else terms[start])
-        start += not run
-    return folded
-
-
-def _with_options(left: list[Term], right: list[Term], other_page: bool) -> list[Term]:
-    """Align along a longest common subsequence. What only one side has becomes optional."""
-    ours, theirs = _labels(left), _labels(right)
-
-    def optional(term: Term) -> Term:
-        term.optional = True
-        return term
-
-    def common(row: int, start: int) -> int:
-        return (~row & ((1 << (len(right) - start)) - 1)).bit_count()
-
-    rows = _subsequence_rows(ours, theirs)
-    aligned, j, row = [], 0, next(rows)
-    for term, key, next_row in zip(left, ours, rows):
-        while j < len(right) and key != theirs[j] and common(next_row, j) < common(row, j + 1):
-            aligned.append(optional(right[j]))
-            j += 1
-        is_paired = j < len(right) and key == theirs[j]
-        aligned.append(generalize(term, right[j], other_page) if is_paired else optional(term))
-        j, row = j + is_paired, next_row
-    return [*aligned, *map(optional, right[j:])]
-
-
-def _subsequence_rows(ours: list[tuple[str, str]], theirs: list[tuple[str, str]]) -> Iterator[int]:
+def _subsequence_rows(ours: list[Label], theirs: list[Label]) -> Iterator[int]:
     """A row of bits for each suffix of ``ours``, from the whole list to the empty one.
 
     The zeros among a row's lowest ``n`` bits count its longest common subsequence with the last ``n`` of

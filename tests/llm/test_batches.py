@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 
 from prizeledger.llm import batches
+from prizeledger.llm.articles import ArticleReader
 from prizeledger.llm.domains import DomainClassifier
-from prizeledger.llm.extraction import ArticleReader
 from prizeledger.llm.minhash import MinHash
 from prizeledger.llm.toxicity import ToxicityModel
 

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter
 from functools import reduce
 
 import pytest
@@ -10,19 +11,48 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from prizeledger.llm import extraction, wrappers
-from prizeledger.llm.extraction import ArticleReader, extract_main_text, infer_wrappers
-from prizeledger.llm.markup import parse
+from prizeledger.llm.articles import ArticleReader
+from prizeledger.llm.extraction import extract_main_text, infer_wrappers
+from prizeledger.llm.markup import names_in, parse, told_apart
 from prizeledger.llm.queries import page_texts
 from tests.llm.support import PAGES, prose, with_clashing_columns
 from tests.support import frame, rows_of, sorted_rows
 
 
+def generalized(*pages):
+    parsed = list(map(parse, dict.fromkeys(pages)))
+    uses = Counter(name for page in parsed for name in names_in(page))
+    names = {name for name, count in uses.items() if wrappers.is_common(count, len(parsed))}
+    wrapper = reduce(wrappers.generalize, [told_apart(page, names) for page in parsed])
+    wrapper.names = tuple(names)
+    return wrapper
+
+
 def infer(*pages):
-    return wrappers.loads(wrappers.dumps(reduce(wrappers.generalize, map(parse, pages))))
+    return wrappers.loads(wrappers.dumps(wrappers.finished(generalized(*pages))))
 
 
 def expression(*pages):
-    return str(infer(*pages)).removeprefix("<root>").removesuffix("</root>")
+    return str(generalized(*pages)).removeprefix("<root>").removesuffix("</root>")
+
+
+def texts_of(pages):
+    return list(map(ArticleReader(infer(*pages)).main_text, pages))
+
+
+@settings(deadline=None, database=None)
+@given(st.text("abcd", max_size=30), st.text("abcd", max_size=80))
+def test_alignment_is_as_long_as_that_of_plain_dynamic_programming(ours, theirs):
+    row = [0] * (len(theirs) + 1)
+    for letter in ours:
+        above = row.copy()
+        for j, other in enumerate(theirs):
+            row[j + 1] = above[j] + 1 if letter == other else max(above[j + 1], row[j])
+    aligned = list(wrappers.alignment(list(ours), list(theirs)))
+    pairs = [(i, j) for i, j in aligned if None not in (i, j)]
+    assert len(pairs) == row[-1] and all(ours[i] == theirs[j] for i, j in pairs)
+    for side, letters in enumerate([ours, theirs]):
+        assert [places[side] for places in aligned if places[side] is not None] == list(range(len(letters)))
 
 
 def test_mismatches_become_slots_options_and_repeats():
@@ -38,6 +68,11 @@ def test_groups_repeat_and_nest():
     assert expression(*pages) == expression(*reversed(pages)) == "(<h2>#SLOT</h2>(<p>#SLOT</p>)+)+"
 
 
+def test_a_repeated_group_may_have_any_length():
+    unit = "".join(f"<x{number}></x{number}>" for number in range(40))
+    assert expression(unit * 3, unit) == f"({unit})+"
+
+
 def site_page(number, layout):
     """A made-up page, and its article."""
     chance = random.Random(number)
@@ -69,7 +104,7 @@ def site_page(number, layout):
 def test_articles_are_told_from_their_surroundings(layout):
     pages, articles = zip(*[site_page(number, layout) for number in range(1, 25)])
     assert tuple(map(ArticleReader(infer(*pages[:12])).main_text, pages)) == articles
-    assert str(wrappers.generalize(infer(*pages[:9]), infer(*pages[9:]))) == str(infer(*pages))
+    assert str(wrappers.generalize(generalized(*pages[:9]), generalized(*pages[9:]))) == str(generalized(*pages))
 
 
 def test_the_wrapper_is_what_exposes_a_nameless_template():
@@ -130,14 +165,43 @@ def test_endlessly_nested_landmarks_keep_their_text():
         "<article><p>{text}<section><article><p>{other}</article></section><p>{text}</article>",
         "<article><header><h1>{text}</h1><p>{text}</header><article><p>{text}</article></article>",
         "<div class=post><p>{text}<ol class=commentlist><li>{other}</ol><div id=respond>{other}</div></div>",
+        "<article><p>{text}<section id=related-work><p>{text}</section><section id=social-history>{text}</section>",
+        "<article><h2 class=section-header>{text}</h2><p>{text} <span class=share-price>{text}</span> {text}",
+        "<article><p>{text}<section><header><h2>{text}</h2></header><p>{text}</section></article>",
+        "<article><p>{text}<div class=related-posts>More: <a>{other}</a></div><div class=share-this>Share</div>",
     ],
-    ids=range(10),
+    ids=range(14),
 )
 def test_names_and_nesting_neither_cost_article_text_nor_add_any(layout):
     pages = [layout.format(text=f"story{number}", other=f"remark{number}") for number in range(5)]
     assert ArticleReader(infer(*pages)).main_text(pages[0]).split() == ["story0"] * layout.count("{text}")
 
 
+def test_a_pages_own_paragraph_stays_however_often_the_page_occurs():
+    others = [f"<article><h1>Title {n}</h1><p>{' '.join(prose(n, 30))}</article>" for n in range(20)]
+    page = "<article><h1>Mine</h1><p class=lead>My own lead.</p><p>More of it.{}</article>"
+    for copies in ([page.format("")] * 50, [page.format("!" * n) for n in range(3)]):
+        assert texts_of(copies + others)[0] == "Mine My own lead. More of it."
+
+
+def test_a_plain_list_stays_where_other_pages_have_a_menu():
+    menus = [f"<article><p>Story {n}<ul>{f'<li><a>Another story {n}</a>' * 9}</ul></article>" for n in range(9)]
+    texts = texts_of(["<article><p>Recipe<ul><li>flour<li>salt</ul></article>", *menus])
+    assert texts[:2] == ["Recipe flour salt", "Story 0"]
+
+
+@pytest.mark.parametrize("names", ["c{} col px", "col px c{}", "x" * 70 + "{}"])
+@pytest.mark.parametrize("depth", [0, 78, 3000])
+def test_sidebar_and_footer_go_whatever_their_names_and_depth(names, depth):
+    articles = [" ".join(prose(n, 60)) for n in range(6)]
+    pages = [
+        f"{'<div>' * depth}{f'<div class={names.format(2)!r}><p>Aside {n}</div>' * (n % 3)}"
+        f"<div class={names.format(1)!r}><p>{article}</div><div>{'All rights are reserved. ' * 40}</div>"
+        for n, article in enumerate(articles)
+    ]
+    assert texts_of(pages) == articles
+
+
 def test_a_repeated_block_is_read_to_its_end_when_the_first_holds_the_title():
     def page(blocks):
         rest = "".join(f"<div class=part><p>More {blocks}.{number}</div>" for number in range(1, blocks))
@@ -185,28 +249,43 @@ def slugged_page(number, layout):
 @pytest.mark.parametrize("layout", ["beside", "around", "repeated"])
 def test_a_large_host_with_names_per_page_reads_like_a_small_one(spark, layout):
     pages, articles = zip(*[slugged_page(number, layout) for number in range(1000)])
-    for size, tasks in [(20, 1), (1000, 1), (1000, 3)]:
-        host = frame(spark, PAGES, [(n, f"https://a.example/{n}", pages[n]) for n in range(size)]).repartition(tasks)
+    for size in (20, 1000):
+        host = frame(spark, PAGES, [(n, f"https://a.example/{n}", pages[n]) for n in range(size)]).repartition(3)
         assert tuple(text for *_, text in sorted_rows(extract_main_text(host))) == articles[:size]
-    assert len(wrappers.dumps_finished(infer(*pages))) < 1000
+    assert len(wrappers.dumps(infer(*pages))) < 1200
+
+
+def test_names_that_a_few_pages_share_do_not_make_a_wrapper_grow():
+    pages = [slugged_page(number // 2, "beside")[0] + str(number) for number in range(400)]
+    assert str(generalized(*pages[:200])) == str(generalized(*pages))
+
+
+def test_a_wrapper_depends_neither_on_copies_nor_on_the_split_into_tasks(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "GROUP_BYTES", 9000)
+    monkeypatch.setattr(extraction, "FAN_IN", 3)
+    chance = random.Random(1)
+    rows = [(n, "https://a.example", "".join(chance.choices(TOKENS, k=30)).replace("{}", str(n))) for n in range(60)]
+    (once,) = rows_of(infer_wrappers(frame(spark, PAGES, rows).coalesce(1)))
+    assert rows_of(infer_wrappers(frame(spark, PAGES, rows[::-1] + rows[:9] * 5).repartition(7))) == [once]
+    assert wrappers.loads(once[1]).pages == 60
 
 
 def test_a_wide_template_is_learnt_to_its_end():
     template = "".join(f"<x{number}>fixed</x{number}>" for number in range(2500))
     assert expression(*[f"<y{page}></y{page}>{template}" for page in range(3)]).count("#CONST") == 2500
-    alternating = infer(*["<p>another layout", template] * 5)
+    alternating = infer(*[f"{page}<!-- {n} -->" for n in range(5) for page in ("<p>another layout", template)])
     assert sum(term.seen >= 3 for term in alternating.children) == 2501
 
 
 def test_hosts_are_learnt_across_tasks_and_odd_rows_survive(spark, monkeypatch):
-    monkeypatch.setattr(extraction, "_HELD_CHARS", 1)
+    monkeypatch.setattr(extraction, "GROUP_BYTES", 5000)
     sites = [(n, layout, *site_page(n, layout)) for n, layout in enumerate(["marked", "nameless"] * 15, 1)]
     rows = [(number, f"https://{layout}.example/{number}", page, text) for number, layout, page, text in sites]
     rows += [rows[0], (None, None, "<p>no url", "no url"), (-1, "https://marked.example", None, ""), (-2, "", "", "")]
     pages = with_clashing_columns(frame(spark, PAGES, [row[:3] for row in rows])).repartition(7)
 
     learnt = {host: wrappers.loads(stored).seen for host, stored in rows_of(infer_wrappers(pages))}
-    assert learnt == {"marked.example": 16, "nameless.example": 15}
+    assert learnt == {"marked.example": 15, "nameless.example": 15}
     assert sorted(rows_of(extract_main_text(pages)), key=repr) == sorted([(*r[:2], r[3]) for r in rows], key=repr)
     assert extract_main_text(frame(spark, PAGES, [])).collect() == []
 
