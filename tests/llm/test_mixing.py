@@ -1,12 +1,14 @@
 """Fitted rates against solutions worked out by hand or by linear algebra, and the classifier on held-out texts."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
+import xxhash
 
-from prizeledger.llm import queries
-from prizeledger.llm.domains import MAX_DOMAINS, OTHER_DOMAIN, DomainClassifier
+from prizeledger.llm import domains, queries
+from prizeledger.llm.domains import BUCKETS, OTHER_DOMAIN, DomainClassifier
 from prizeledger.llm.mixing import fit_rates, resample
 from prizeledger.llm.queries import LANGUAGE_WEIGHTS, mixing_rates
 from tests.llm.support import DOCS, docs_of, prose, with_clashing_columns
@@ -14,6 +16,7 @@ from tests.support import frame, rows_of, sorted_rows
 
 MEMBERSHIPS = "doc_id long, n_tokens long, posterior array<double>"
 DOMAINS = "doc_id long, domain string"
+MAX_DOMAINS = 64
 PURE = [(1, 800, [1.0, 0.0, 0.0]), (2, 100, [0.0, 1.0, 0.0]), (3, 100, [0.0, 0.0, 1.0])]
 
 
@@ -26,7 +29,8 @@ def rates_of(mixture):
     [
         ({"a": 2, "b": 1, "c": 1}, {}, [0.625, 2.5, 2.5]),
         ({"a": 2, "b": 1, "unknown": 5}, {}, [0.75, 3, 1]),
-        ({"a": 1, "b": 1, "c": 0}, {"max_rate": 1}, [95 / 800, 0.95, 0]),
+        ({"a": 1, "b": 1, "c": 0}, {"max_rate": 1}, [500 / 800, 1, 0]),
+        ({"a": 8, "b": 1, "c": 1}, {"max_rate": 1}, [1, 1, 1]),
         ({"a": 1, "b": 1, "c": 0}, {"budget": 1600}, [1, 4, 0]),
     ],
 )
@@ -46,6 +50,46 @@ def test_soft_domains_reach_the_nearest_exact_solution(spark):
     assert mixture.expected == pytest.approx(mixture.target, rel=1e-4)
 
 
+def bounded_least_squares(matrix, target, limit):
+    """Try every choice of rates that are held at 0 or at the limit, and solve for the others."""
+    feasible = []
+    for held in map(np.array, product([0, limit, np.nan], repeat=matrix.shape[1])):
+        free, rates = np.isnan(held), np.nan_to_num(held)
+        rates[free] = np.linalg.lstsq(matrix[:, free], target - matrix @ rates)[0]
+        feasible += [rates] if 0 <= rates.min() and rates.max() <= limit else []
+    return min(feasible, key=lambda rates: np.linalg.norm(matrix @ rates - target))
+
+
+def test_a_target_out_of_reach_gives_the_bounded_least_squares_solution_and_is_reported(spark):
+    tokens, weights = np.array([900, 300, 20, 500]), np.array([0.45, 0.3, 0.24, 0.01])
+    posteriors = 0.8 * np.eye(4) + 0.2 * np.random.default_rng(2).dirichlet(np.ones(4), 4)
+    rows = frame(spark, MEMBERSHIPS, zip(range(4), tokens.tolist(), posteriors.tolist()))
+    mixture = fit_rates(rows, "abcd", dict(zip("abcd", weights)), max_rate=3, tolerance=1e-6)
+
+    scale = np.sqrt(tokens @ posteriors)
+    solution = bounded_least_squares((posteriors / scale).T * tokens, tokens.sum() * weights / scale, 3)
+    assert rates_of(mixture) == pytest.approx(solution, abs=1e-4) and solution[2:].tolist() == [3, 0]
+    assert mixture.converged and mixture.missed["c"] < 0 < mixture.missed["d"]
+    assert not fit_rates(rows, "abcd", dict(zip("abcd", weights)), max_steps=1).converged
+
+
+def test_posteriors_equal_a_plain_naive_bayes(spark):
+    texts, names = [" ".join(prose(n, 5 + n, ["ka", "Ma", "to"][n % 2 :])) for n in range(9)], "xyxyxyxyx"
+    bucketed = [[xxhash.xxh3_64_intdigest(word) % BUCKETS for word in text.lower().encode().split()] for text in texts]
+    counts = [Counter(sum(bucketed[first::2], [])) for first in (0, 1)]
+    shares = np.array([found.total() + 1 for found in counts]) / (sum(map(len, bucketed)) + 2)
+
+    def posterior(words):
+        seen = np.array([[found[word] for found in counts] for word in words])
+        evidence = np.log((seen + 4 * shares) / (seen.sum(axis=1, keepdims=True) + 4) / shares).sum(axis=0)
+        odds = np.array([5, 4]) * np.exp(evidence / np.sqrt(len(words)))
+        return odds / odds.sum()
+
+    docs = docs_of(spark, texts)
+    judged = sorted_rows(DomainClassifier.fit(docs, frame(spark, DOMAINS, enumerate(names))).memberships(docs))
+    assert np.array([row[2] for row in judged]) == pytest.approx(np.array(list(map(posterior, bucketed))), abs=1e-5)
+
+
 def test_rates_stay_nonnegative_where_the_exact_solution_would_not(spark):
     rows = frame(spark, MEMBERSHIPS, [(1, 100, [0.9, 0.1]), (2, 100, [0.1, 0.9])])
     mixture = fit_rates(rows, "ab", {"a": 1, "b": 0}, budget=100)
@@ -76,11 +120,16 @@ def test_a_mixed_text_belongs_to_both_domains(spark):
     assert np.array([row[2] for row in judged]) == pytest.approx(np.array([[1, 0], *[[0.5, 0.5]] * 3]), abs=0.01)
 
 
-def test_the_rarest_of_very_many_domains_are_pooled(spark):
+def test_the_rarest_of_very_many_domains_are_pooled_on_request_only(spark, monkeypatch):
     common = [f"common{number:02d}" for number in range(MAX_DOMAINS - 1)]
     names = common * 2 + [f"rare{number}" for number in range(30)]
     docs = docs_of(spark, [f"{name} " * 50 for name in names])
-    classifier = DomainClassifier.fit(docs, frame(spark, DOMAINS, enumerate(names)))
+    labels = frame(spark, DOMAINS, enumerate(names))
+    assert DomainClassifier.fit(docs, labels).domains == sorted(set(names))
+    monkeypatch.setattr(domains, "MODEL_DOMAINS", 80)
+    with pytest.raises(ValueError, match="max_domains"):
+        DomainClassifier.fit(docs, labels)
+    classifier = DomainClassifier.fit(docs, labels, max_domains=MAX_DOMAINS)
     assert classifier.domains == [*common, OTHER_DOMAIN]
     judged = [classifier.domains[np.argmax(row[2])] for row in sorted_rows(classifier.memberships(docs))]
     assert judged == common * 2 + [OTHER_DOMAIN] * 30
@@ -93,13 +142,14 @@ def test_a_rare_domain_among_very_many_can_be_weighted_up(spark, tmp_path, monke
     docs.select("doc_id").write.parquet(str(tmp_path / "labels.parquet"))
     monkeypatch.setattr(queries, "LANGUAGE_WEIGHTS", {"rare": 2, "common0": 1})
     expected = queries.language_mixture(docs, str(tmp_path), max_rate=4.0).expected
-    assert len(expected) == MAX_DOMAINS and expected["rare"] == pytest.approx(2 * expected["common0"], rel=0.01)
+    assert len(expected) == MAX_DOMAINS + 1 and expected["rare"] == pytest.approx(2 * expected["common0"], rel=0.01)
 
 
 def test_kept_domains_outlast_the_limit_and_the_sample(spark):
     names = [f"domain{number:02d}" for number in range(MAX_DOMAINS + 6)]
     labels = frame(spark, DOMAINS, enumerate(names))
-    assert DomainClassifier.fit(docs_of(spark, names), labels, max_examples=40, keep=names).domains == names
+    classifier = DomainClassifier.fit(docs_of(spark, names), labels, 40, keep=names, max_domains=MAX_DOMAINS)
+    assert classifier.domains == names
 
 
 @pytest.mark.parametrize("texts", [[], ["no labels at all", None]])
@@ -112,11 +162,11 @@ def test_without_labels_every_row_stays(spark, texts):
 
 def test_query_meets_its_targets_and_knows_unlabelled_languages(spark, sample_dir):
     result = sorted_rows(mixing_rates(spark, sample_dir), "doc_id", "n_tokens", "domains", "posterior", "rate")
-    doc_ids, tokens, domains, posteriors, rates = map(np.array, zip(*result))
+    doc_ids, tokens, names, posteriors, rates = map(np.array, zip(*result))
     shares = rates * tokens @ posteriors / tokens.sum()
-    assert dict(zip(domains[0], shares)) == pytest.approx(LANGUAGE_WEIGHTS, abs=1e-3)
+    assert dict(zip(names[0], shares)) == pytest.approx(LANGUAGE_WEIGHTS, abs=1e-3)
     assert 0 <= rates.min() < 1 < rates.max() <= 4
 
     stated = np.array(sorted_rows(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "lang"))[:, 1]
     unlabelled = ~np.isin(doc_ids, rows_of(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id"))
-    assert (domains[0][posteriors.argmax(axis=1)] == stated)[unlabelled].mean() > 0.9
+    assert (names[0][posteriors.argmax(axis=1)] == stated)[unlabelled].mean() > 0.9
