@@ -9,6 +9,7 @@ best so far. Only the survivors of the finest resolution are scored exactly.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.operators.ordering import top_per_group
+from prizeledger.session import materialize
 
 METRICS = ("inner_product", "squared_distance")
 
+# A bundle of queries is this many times smaller than a block.
+_BUNDLES_PER_BLOCK = 64
+
 # Inside a task, this many queries meet this many candidates at a time.
 _QUERY_STRIP = 256
 _CANDIDATE_STRIP = 1024
@@ -51,60 +56,85 @@ def nearest(
 
     Rows with a null id, vector or component take no part. Of rows that repeat an id, the smallest vector counts.
     Shorter vectors are padded with zeros. A score beyond 64 bits is held at that limit. Other columns are ignored.
+    If either table is empty, so is the result.
 
-    Both sides are hashed into blocks of about ``block_values`` components, and each task searches one block of
-    candidates for one block of queries. Nothing is broadcast.
+    The candidates are hashed into blocks of about ``block_values`` components, which are stored once, a row each.
+    Only the queries go from block to block, in bundles that stream through each task; nothing is broadcast. A bundle
+    first searches one block, and takes the ``k``-th best from there along to all others as the merit to beat.
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"k must be positive, and the metric one of {METRICS}.")
     by_distance = metric == "squared_distance"
-    queries, candidates = _usable(queries), _usable(candidates)
-    query_blocks = _block_count(queries, block_values)
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = max(_block_count(candidates, block_values), math.ceil(cores / query_blocks))
-
-    def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-        # A tile is small for the work that it holds, so adaptive execution must not merge tiles by size.
-        tile = ["query_block", "candidate_block"]
-        return copied.repartition(min(own_blocks * other_blocks, 16 * cores), *tile).groupBy(*tile)
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return search_tile(asking, offered, k, by_distance, exclude_self)
-
-    found = (
-        tiled(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
-        .cogroup(tiled(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks))
-        .applyInArrow(search, "query_id long, vec_id long, merit long")
-    )
+    offered, blocks = _in_blocks(candidates, block_values)
+    # Where blocks are fewer than cores, each is shared out to several tasks.
+    shares = math.ceil(cores / blocks)
+    asking, _ = _in_blocks(queries, math.ceil(block_values / _BUNDLES_PER_BLOCK), at_least=cores)
+    offered = offered.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    asking = asking.selectExpr("block AS bundle", f"int(block DIV {blocks} % {shares}) AS share", "rows")
+    home = F.col("bundle") % blocks
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = searcher = None
+        for batch in batches:
+            for block, bundle, rows in zip(batch["block"].to_pylist(), batch["bundle"], batch["rows"]):
+                vectors = pa.Table.from_struct_array(rows.values)
+                if not bundle.is_valid:
+                    held, searcher = block, BlockSearch(vectors, k, by_distance, exclude_self)
+                elif block == held:
+                    yield from searcher.best(vectors).to_batches()
+
+    def searched(visits: DataFrame) -> DataFrame:
+        # A task is small for the work that it holds, so adaptive execution must not merge tasks by size.
+        task = F.col("block") * shares + F.col("share")
+        dealt = offered.unionByName(visits, True).repartitionById(min(blocks * shares, 16 * cores), task)
+        return dealt.sortWithinPartitions(task, "bundle").mapInArrow(search, "query_id long, vec_id long, merit long")
+
+    found = searched(asking.withColumn("block", home))
+    if blocks > 1:
+        found = materialize(found)
+        elsewhere = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(blocks - 1)), home))
+        found = found.union(searched(_with_thresholds(asking, found, k).withColumn("block", elsewhere)))
     score = -F.col("merit") if by_distance else F.col("merit")
     return top_per_group(found, k, ["query_id"], [F.desc("merit"), "vec_id"]).select(
         "query_id", F.col("position").alias("rank"), "vec_id", score.alias("score")
     )
 
 
-def _usable(rows: DataFrame) -> DataFrame:
+def _in_blocks(vectors: DataFrame, block_values: int, at_least: int = 1) -> tuple[DataFrame, int]:
+    """Store the usable vectors with one list of ``rows`` per ``block``, and tell the number of blocks."""
     complete = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
-    return rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where(complete)
+    usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where(complete)
+    blocks = max(at_least, math.ceil((usable.agg(F.sum(F.size("vector") + 1)).first()[0] or 0) / block_values))
+    row = F.struct("vec_id", "vector", F.lit(None).cast("long").alias("threshold"))
+    grouped = usable.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
+    return materialize(grouped.agg(F.collect_list(row).alias("rows"))), blocks
 
 
-def _block_count(rows: DataFrame, block_values: int) -> int:
-    return math.ceil((rows.agg(F.sum(F.size("vector") + 1)).first()[0] or 1) / block_values)
+def _with_thresholds(asking: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Give each query that has ``found`` its ``k`` candidates the merit of the last as its ``threshold``."""
+    lasts = found.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("merit"))).toDF("vec_id", "threshold")
+    queries = asking.select("bundle", "share", F.inline("rows")).drop("threshold").join(lasts, "vec_id", "left")
+    row = F.struct("vec_id", "vector", "threshold")
+    return queries.groupBy("bundle", "share").agg(F.collect_list(row).alias("rows"))
 
 
 @dataclass(frozen=True)
 class Block:
-    """Vectors in the order of their ids, with their squared norms and their statistics from coarse to fine."""
+    """Vectors in the order of their ids, with their squared norms and their statistics from coarse to fine.
+
+    A query wants only candidates with more than the merit ``to_beat``.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
     norms: np.ndarray
+    to_beat: np.ndarray
     levels: list[np.ndarray]
 
     @classmethod
     def of(cls, rows: pa.Table, width: int) -> "Block":
-        """Read ``vec_id`` and ``vector``, padded to ``width``."""
+        """Read ``vec_id``, ``vector``, padded to ``width``, and any ``threshold``."""
         vectors = np.zeros((len(rows), width), np.int64)
         lengths = pc.list_value_length(rows["vector"]).to_numpy()
         vectors[np.arange(width) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
@@ -114,10 +144,14 @@ class Block:
         real = vectors.astype(float)
         lengths = {max(2, math.ceil(width / 4**level)) for level in range(width.bit_length())}
         levels = [segment_statistics(real, length) for length in sorted(lengths, reverse=True)]
-        return cls(ids, vectors, (real * real).sum(axis=1), levels)
+        # A candidate that only equals the threshold may still win by its id.
+        known = rows["threshold"] if "threshold" in rows.column_names else pa.nulls(len(rows), pa.int64())
+        to_beat = known.fill_null(-_LIMIT).to_numpy()[order[firsts]] - 1
+        return cls(ids, vectors, (real * real).sum(axis=1), to_beat, levels)
 
     def __getitem__(self, rows: slice) -> "Block":
-        return Block(self.ids[rows], self.vectors[rows], self.norms[rows], [level[rows] for level in self.levels])
+        levels = [level[rows] for level in self.levels]
+        return Block(self.ids[rows], self.vectors[rows], self.norms[rows], self.to_beat[rows], levels)
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
@@ -129,15 +163,25 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     return np.hstack([means * np.sqrt(sizes), np.sqrt(squares)])
 
 
-def search_tile(asking: pa.Table, offered: pa.Table, k: int, by_distance: bool, exclude_self: bool) -> pa.Table:
-    """The ``k`` candidates of highest ``merit`` for each query: the inner product, or minus the squared distance."""
-    found = [np.empty((3, 0), np.int64)]
-    if len(asking) and len(offered):
-        width = max(1, *[pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (asking, offered)])
-        queries, candidates = Block.of(asking, width), Block.of(offered, width)
-        for start in range(0, len(queries.ids), _QUERY_STRIP):
-            found.append(_scan(queries[start : start + _QUERY_STRIP], candidates, k, by_distance, exclude_self))
-    return pa.table(dict(zip(("query_id", "vec_id", "merit"), np.hstack(found))))
+class BlockSearch:
+    """One block of candidates, whose statistics are computed once for all the queries that come by."""
+
+    def __init__(self, offered: pa.Table, k: int, by_distance: bool, exclude_self: bool):
+        self._offered, self._options = offered, (k, by_distance, exclude_self)
+        self._candidates = Block.of(offered, _width(offered))
+
+    def best(self, asking: pa.Table) -> pa.Table:
+        """The ``k`` candidates of highest ``merit`` per query: the inner product, or minus the squared distance."""
+        if _width(asking) > self._candidates.vectors.shape[1]:
+            self._candidates = Block.of(self._offered, _width(asking))
+        queries = Block.of(asking, self._candidates.vectors.shape[1])
+        strips = [queries[start : start + _QUERY_STRIP] for start in range(0, len(queries.ids), _QUERY_STRIP)]
+        found = np.hstack([_scan(strip, self._candidates, *self._options) for strip in strips])
+        return pa.table(dict(zip(("query_id", "vec_id", "merit"), found)))
+
+
+def _width(rows: pa.Table) -> int:
+    return max(1, pc.max(pc.list_value_length(rows["vector"])).as_py())
 
 
 def survivors(queries: Block, candidates: Block, to_beat: np.ndarray, by_distance: bool) -> np.ndarray:
@@ -161,7 +205,7 @@ def survivors(queries: Block, candidates: Block, to_beat: np.ndarray, by_distanc
 def _scan(queries: Block, candidates: Block, k: int, by_distance: bool, exclude_self: bool) -> np.ndarray:
     """Go through the candidates in strips, short at first, so that the thresholds rise early."""
     best = np.empty((3, 0), np.int64)
-    to_beat = np.full(len(queries.ids), -_LIMIT - 1)
+    to_beat = queries.to_beat.copy()
     start = 0
     while start < len(candidates.ids):
         strip = candidates[start : start + min(max(start, 2 * k), _CANDIDATE_STRIP)]

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from prizeledger.llm import search
 from prizeledger.llm.queries import nearest_vectors, plain_sql
-from prizeledger.llm.search import METRICS, Block, nearest, quantized, search_tile, survivors
+from prizeledger.llm.search import METRICS, Block, BlockSearch, nearest, quantized, survivors
 from tests.llm.support import plain_sql_result, with_clashing_columns
 from tests.support import frame, rows_of, sorted_rows
 
@@ -40,9 +41,9 @@ def test_blocks_give_the_exact_result_with_many_ties(spark, metric):
     assert sorted_rows(found) == brute_force(rows[::5], rows, 6, metric)
 
 
-def test_a_tile_with_several_strips():
+def test_a_block_with_several_strips():
     vectors = np.random.default_rng(2).integers(-50, 50, (2600, 33)).cumsum(axis=1)
-    found = search_tile(table_of(vectors[:300]), table_of(vectors), 3, by_distance=False, exclude_self=False)
+    found = BlockSearch(table_of(vectors), 3, by_distance=False, exclude_self=False).best(table_of(vectors[:300]))
     expected = np.argsort(-vectors[:300] @ vectors.T, axis=1, kind="stable")[:, :3]
     assert found["vec_id"].to_pylist() == expected.ravel().tolist()
 
@@ -57,6 +58,16 @@ def test_bounds_tighten_and_spare_most_exact_distances_of_smooth_vectors():
     assert alive[distances[-1] <= tenth[:, None]].all() and alive.mean() < 0.05
 
 
+def test_thresholds_from_the_first_block_spare_exact_scores_in_all_others(spark, monkeypatch):
+    scored, exact_merits = spark.sparkContext.accumulator(0), search._exact_merits
+    monkeypatch.setattr(search, "_exact_merits", lambda *given: scored.add(len(given[2])) or exact_merits(*given))
+    rows = list(enumerate(np.random.default_rng(4).integers(-50, 50, (2000, 16)).cumsum(axis=1).tolist()))
+    queries, candidates = frame(spark, VECTORS, rows[::100]), frame(spark, VECTORS, rows)
+    found = nearest(queries, candidates, 3, "squared_distance", block_values=1700)
+    assert sorted_rows(found) == brute_force(rows[::100], rows, 3, "squared_distance")
+    assert 0 < scored.value < 0.08 * 20 * 2000
+
+
 def test_odd_vectors(spark):
     rows = [
         (1, [1, 2]), (1, [1, 2]), (1, [9, 9]), (2, [3]), (3, []), (4, None), (5, [1, None]), (None, [1, 1]),
@@ -81,8 +92,11 @@ def test_empty_sides(spark):
     assert nearest(some, none).collect() == nearest(none, some).collect() == nearest(some, some).collect() == []
 
 
-def test_query_agrees_with_plain_sql(spark, sample_dir):
+def test_query_agrees_with_plain_sql_and_brute_force(spark, sample_dir):
     actual = nearest_vectors(spark, sample_dir).toArrow()
     expected = plain_sql_result(sample_dir, plain_sql(nearest_vectors))
     assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert sorted_rows(actual) == sorted_rows(expected) and actual.num_rows > 0
+    embeddings = sorted_rows(spark.read.parquet(f"{sample_dir}/embeddings.parquet"), "vec_id", "embedding")
+    vectors = [(vec_id, [math.floor(1024 * x) for x in embedding]) for vec_id, embedding in embeddings]
+    assert sorted_rows(actual) == brute_force([row for row in vectors if row[0] % 100 == 0], vectors, 10, METRICS[0])
