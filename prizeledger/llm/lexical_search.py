@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.functions.numbers import quotient
-from prizeledger.llm.batches import Pieces, chunks, map_texts, offsets_of, ranges, slices, strings, utf8, words
+from prizeledger.llm.batches import Pieces, chunks, offsets_of, ranges, slices, strings, utf8, words
 from prizeledger.llm.columns import valid_text
 from prizeledger.operators.joins import lookup, stack
 from prizeledger.operators.ordering import positions, running_total, top_per_group
@@ -173,7 +173,7 @@ def _heaps_of_block(members: pa.Table, texts: DataFrame, k: int, scoring: Bm25)
         for chunk in chunks(batches):
             yield pa.record_batch({"doc_id": chunk["doc_id"], **index.term_counts(chunk["text"])})
 
-    counted = map_texts(texts, count, "doc_id long, length long, terms array<int>, counts array<int>")
+    counted = texts.mapInArrow(count, "doc_id long, length long, terms array<int>, counts array<int>")
     heaps = materialize(_streamed(materialize(counted.where("length > 0")), shared, k, scoring))
     shared.unpersist()
     return heaps
@@ -197,7 +197,7 @@ def _streamed(counted: DataFrame, shared: Broadcast, k: int, scoring: Bm25) -> D
 
     norm = scoring.length_norm(F.col("length"), documents, total_length or 0)
     listed = counted.dropna(subset="doc_id").select("doc_id", norm.alias("norm"), "terms", "counts")
-    return map_texts(listed, stream, "item long, doc_id long, score long")
+    return listed.mapInArrow(stream, "item long, doc_id long, score long")
 
 
 def _scores(strip: pa.RecordBatch, index: InvertedIndex, weights: np.ndarray, scoring: Bm25) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from prizeledger.llm.batches import chunks, map_texts, offsets_of
+from prizeledger.llm.batches import chunks, offsets_of
 from prizeledger.llm.columns import valid_text
 from prizeledger.llm.files import create_file, folder_uri, new_name, open_file
 from prizeledger.llm.tokenizing import Tokenizer, default_vocabulary, tokenizer_factory
@@ -53,6 +53,7 @@ def write_packed(
     Every document ends in the end-of-text id, which is all that a null or empty text consists of. A longer
     document is cut into full sequences and a rest; no token is lost. Repeated rows are each packed, a null id
     stays null, and other columns are ignored. Segments of equal length are placed in the order they came in.
+    No documents give no sequences.
     """
     if length < 1:
         raise ValueError("A sequence must hold at least one token.")
@@ -70,7 +71,7 @@ def write_packed(
             yield pa.RecordBatch.from_pylist(rows, _INDEX)
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text("text"))
-    map_texts(texts, pack, from_arrow_schema(_INDEX)).write.parquet(f"{location}/index")
+    texts.mapInArrow(pack, from_arrow_schema(_INDEX)).write.parquet(f"{location}/index")
 
 
 def read_index(spark: SparkSession, location: str) -> DataFrame:

@@ -6,6 +6,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prizeledger.llm.batches import in_small_batches
 from prizeledger.llm.decontamination import benchmark_overlap
 from prizeledger.llm.domains import DomainClassifier
 from prizeledger.llm.extraction import extract_main_text
@@ -17,6 +18,7 @@ from prizeledger.llm.search import nearest, quantized
 from prizeledger.llm.sharding import assign_shards
 from prizeledger.llm.substrings import remove_repeated_spans
 from prizeledger.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
+from prizeledger.llm.url_lists import judge_captures
 from prizeledger.llm.warc import read_archive, write_archive
 from prizeledger.session import work_dir
 from prizeledger.sources.tables import table_path
@@ -55,6 +57,16 @@ def language_mixture(docs: DataFrame, data_dir: str, max_rate: float) -> Mixture
     return fit_rates(classifier.memberships(docs), classifier.domains, LANGUAGE_WEIGHTS, max_rate=max_rate)
 
 
+def verdicts_in_utc(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """Whether each capture was blocked when it was fetched, and by which entry, with all times as UTC clock values."""
+    in_utc = {
+        name: F.convert_timezone(F.current_timezone(), F.lit("UTC"), name)
+        for name in ("fetched_at", "valid_from", "valid_to")
+    }
+    return judge_captures(captures, entries).withColumns(in_utc)
+
+
+@in_small_batches
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and describe each record as it is read back from the bundles."""
     location = work_dir(spark, "archive")
@@ -64,6 +76,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@in_small_batches
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and read each sequence back with its segments."""
     location = work_dir(spark, "packed")
@@ -73,6 +86,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@in_small_batches
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
@@ -94,6 +108,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@in_small_batches
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out from learning."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -102,6 +117,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@in_small_batches
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by 5-word shingles and a similarity of 0.75 or more."""
     return near_duplicates(read_corpus_table(spark, data_dir, "documents"))
@@ -126,6 +142,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@in_small_batches
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's posterior over the ``domains``, its rate in the target mix (4 at most) and its drawn copies."""
     mixture = language_mixture(read_corpus_table(spark, data_dir, "documents"), data_dir, max_rate=4.0)
@@ -133,12 +150,14 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.rates.select("doc_id", "n_tokens", domains, "posterior", "rate", copies().alias("copies"))
 
 
+@in_small_batches
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every item of the benchmark, the ten documents with the highest BM25 score."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return top_documents(benchmark, docs, k=10)
 
 
+@in_small_batches
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in 35-word passages found elsewhere too, and a digest of the rest."""
     return remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"), window=35).select(

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.functions.numbers import quotient, quotient_up
-from prizeledger.llm.batches import chunks, map_texts, offsets_of, ranges, run_bounds, strings, utf8, words
+from prizeledger.llm.batches import chunks, offsets_of, ranges, run_bounds, strings, utf8, words
 from prizeledger.llm.columns import valid_text
 from prizeledger.llm.factoring import Passages, ReferenceBlock
 from prizeledger.operators.joins import lookup, stack
@@ -137,7 +137,7 @@ def _routes(pieces: DataFrame, window: int, anchor_words: int, block_words: int)
             owners, found = anchors(chunk["text"], window, anchor_words)
             yield pa.record_batch({**{name: chunk[name].take(owners) for name in _PIECE}, **found})
 
-    occurrences = materialize(map_texts(pieces, find, f"{_PIECE_SCHEMA}, anchor long, first long, windows long"))
+    occurrences = materialize(pieces.mapInArrow(find, f"{_PIECE_SCHEMA}, anchor long, first long, windows long"))
     place = F.col("origin") + F.col("start") + F.col("first")
     recurring = materialize(
         occurrences.groupBy("anchor")
@@ -163,7 +163,7 @@ def _passages(pieces: DataFrame, window: int, anchor_words: int, block_words: in
             yield from _cut_along_routes(chunk, window)
 
     schema = f"{_PIECE_SCHEMA}, block long, reference boolean, words long, text string"
-    passages = materialize(map_texts(routed, cut, schema))
+    passages = materialize(routed.mapInArrow(cut, schema))
     to_factor = passages.where("NOT reference")
     shares = materialize(to_factor.groupBy("block").agg(quotient_up(F.sum("words"), block_words).alias("shares")))
 
@@ -260,7 +260,7 @@ def _without(texts: DataFrame, spans: DataFrame) -> DataFrame:
         return map(_remove_between_edges, chunks(batches))
 
     schema = "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, text string"
-    return map_texts(lookup(texts, materialize(edges), _DOCUMENT, "left"), remove, schema)
+    return lookup(texts, materialize(edges), _DOCUMENT, "left").mapInArrow(remove, schema)
 
 
 def _remove_between_edges(chunk: pa.RecordBatch) -> pa.RecordBatch:

@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -25,12 +26,15 @@ _END_OF_TEXT = "<|endoftext|>"
 # A task remembers the ids of the words that it has met, up to this many bytes.
 _CACHE_BYTES = 16 << 20
 
-# Merging takes quadratic time in the length of a word, so longer words are encoded in parts of this many bytes.
-_LONGEST_WORD = 4096
-
 # Stands between words that are encoded in one call. No word holds it, because a word would end at its space.
 _BETWEEN_WORDS = "<| |>"
 
+# This part of the pattern leaves the last of several spaces to the next word. It needs a stack as deep as they are
+# many, so the same split is made beforehand. Python's white space has four characters more than the pattern's.
+_ALL_BUT_THE_LAST_SPACE = r"\s+(?!\S)|"
+_SPACE = r"[^\S\x1c-\x1f]"
+_BEFORE_LAST_SPACE = re.compile(rf"(?<={_SPACE})(?={_SPACE}(?!{_SPACE}|{re.escape(_BETWEEN_WORDS)}))")
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -48,6 +52,8 @@ class Tokenizer:
 
 def default_vocabulary() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a vocabulary file, or set TOKENIZER_DIR to the folder with {DEFAULT_VOCABULARY}.")
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
@@ -66,7 +72,8 @@ def tokenizer_factory(path: str) -> Callable[[], Tokenizer]:
 def _from_ranks(content: bytes) -> Tokenizer:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     end_id = max(ranks.values()) + 1
-    model = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_BETWEEN_WORDS: end_id})
+    pattern = SPLIT_PATTERN.replace(_ALL_BUT_THE_LAST_SPACE, "")
+    model = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={_BETWEEN_WORDS: end_id})
     return Tokenizer(_WordEncoder(model).encode, end_id, end_id + 1)
 
 
@@ -81,7 +88,7 @@ class _WordEncoder:
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._words, self._ids = self._words[:0], self._ids[:0]
         data, offsets = utf8(texts)
-        words = cut(data, offsets, _word_starts(data, offsets), _LONGEST_WORD)
+        words = cut(data, offsets, _word_starts(data, offsets))
         entries = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
         is_new = entries < 0
         entries[is_new] = len(self._words) + np.arange(is_new.sum())
@@ -91,7 +98,8 @@ class _WordEncoder:
 
     def _learn(self, words: pa.Array) -> None:
         joined = _BETWEEN_WORDS.join(["", *words.to_numpy(zero_copy_only=False), ""])
-        ids = self._model.encode_to_numpy(joined, allowed_special="all")
+        parts = _BEFORE_LAST_SPACE.split(joined)
+        ids = np.concatenate([self._model.encode_to_numpy(part, allowed_special="all") for part in parts])
         marks = np.flatnonzero(ids == self._model.encode_single_token(_BETWEEN_WORDS))
         lists = pa.LargeListArray.from_arrays(marks - np.arange(len(marks)), np.delete(ids, marks))
         self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, lists])

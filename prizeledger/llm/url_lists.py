@@ -74,6 +74,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     ``valid_to``; they replace any of the same name. Scheme, user, port, query and the host's case do not matter.
 
     Every row is returned, repeated ones too. One without a url or a time matches nothing and is not blocked.
+    An empty list blocks nothing, and no captures give no rows.
     """
     intervals = materialize(_by_day(validity_intervals(entries)))
     longest = intervals.agg(*[F.max(F.size(parts("pattern"))) for parts in (_labels, _segments)]).first()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from prizeledger.llm.batches import chunks, map_texts
+from prizeledger.llm.batches import chunks
 from prizeledger.llm.columns import valid_text
 from prizeledger.llm.files import create_file, folder_uri, new_name, open_file
 from prizeledger.llm.seekable import FrameReader, FrameWriter
@@ -64,6 +64,7 @@ def write_archive(
 
     A frame ends with the record that fills ``frame_bytes``, so no record spans two frames, however long.
     A bundle ends with the frame that fills ``bundle_bytes``. ``date`` defaults to the present.
+    No pages give an archive without records.
     """
     folder = folder_uri(pages.sparkSession, f"{location}/bundles")
     date = date or utc_now().replace("+00:00", "Z")
@@ -83,7 +84,7 @@ def write_archive(
                         break
                 writer.finish()
 
-    map_texts(_with_originals(pages), write, from_arrow_schema(_INDEX)).write.parquet(f"{location}/index")
+    _with_originals(pages).mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{location}/index")
 
 
 def read_index(spark: SparkSession, location: str) -> DataFrame:

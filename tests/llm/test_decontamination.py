@@ -1,5 +1,6 @@
 """Winnowing against a search for every window at every place."""
 
+import hashlib
 import random
 import re
 
@@ -83,8 +84,15 @@ def test_about_a_quarter_of_the_hashes_are_kept(spark):
     assert 900 < words.select(kept).first()[0] < 1100
 
 
-def test_query_agrees_with_plain_sql(spark, sample_dir):
+def test_query_agrees_with_plain_sql_and_brute_force(spark, sample_dir):
     actual = benchmark_contamination(spark, sample_dir).toArrow()
     expected = plain_sql_result(sample_dir, plain_sql(benchmark_contamination))
     assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert sorted_rows(actual) == sorted_rows(expected) and any(actual["contaminated"].to_pylist())
+
+    items = rows_of(spark.read.parquet(f"{sample_dir}/benchmark.parquet"), "item_id", "text")
+    docs = sorted_rows(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
+    for (_, text), (_, *figures) in zip(docs, sorted_rows(actual), strict=True):
+        n_words, n_hit, found, _, contaminated = brute_force(text, items)
+        digest = hashlib.sha256(",".join(found).encode()).hexdigest()
+        assert figures == [n_words, n_hit, len(found), digest, contaminated]

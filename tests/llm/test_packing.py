@@ -88,6 +88,18 @@ def test_other_vocabularies_and_an_endless_word(plain, cached):
     assert plain.decode(encoded(cached, ["ab" * 50_000])[0]) == "ab" * 50_000
 
 
+@pytest.mark.parametrize("phrase", ["привет большой мир ", "καλημέρα\u3000\u3000κόσμε, ", "吾輩は猫である。名前はまだ無い", "ab"])
+def test_long_texts_in_any_script_get_the_ids_of_the_plain_tokenizer(plain, phrase):
+    ids, _ = tokenizer_factory(default_vocabulary())().encode(pa.array([phrase * 20_001]))
+    assert ids.tolist() == plain.encode_ordinary(phrase * 20_001)
+
+
+def test_a_missing_vocabulary_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        default_vocabulary()
+
+
 def test_odd_documents_come_back_from_the_files(spark, plain, tmp_path):
     docs = [(doc_id, " ".join(prose(doc_id, doc_id % 30))) for doc_id in range(300)]
     docs += [(None, "no id"), (-1, None), (-2, "twice"), (-2, "twice"), (-3, " ".join(prose(0, 20_000)))]

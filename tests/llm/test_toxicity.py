@@ -52,6 +52,24 @@ def test_disguises_come_off_and_plain_text_stays(restorer, disguised, plain):
     assert restorer.restore(pa.array(["a", disguised, None, "", " "])).to_pylist() == ["a", plain, "", "", " "]
 
 
+def test_a_disguise_comes_off_alike_at_every_offset_of_a_long_run(restorer):
+    for disguised in ["s.t.u.p.i.d", "5tup1d", f"st{'u' * 700}pid"]:
+        runs = [f"{':' * offset}{disguised}{':' * 300}" for offset in range(520)]
+        assert {text.strip(":") for text in restorer.restore(pa.array(runs)).to_pylist()} == {"stupid"}
+
+
+def test_two_words_are_joined_just_when_that_is_cheaper_by_more_than_a_stray_space(restorer):
+    def cost(word):
+        symbols = [0, 0, 0, *[ord(letter) - ord("a") + 1 for letter in word], 0]
+        return sum(restorer.costs[a * 1024 + b * 32 + c, d] for a, b, c, d in zip(*[symbols[n:] for n in range(4)]))
+
+    words = ["you", "are", "idiot", "stupid", "loser", "about", "the"]
+    pairs = [(word[:cut], word[cut:]) for word in words for cut in range(1, len(word))] + list(product(words, repeat=2))
+    expected = [f"{a}{b}" if cost(a + b) + 11 < cost(a) + cost(b) else f"{a} {b}" for a, b in pairs]
+    assert restorer.restore(pa.array(map(" ".join, pairs))).to_pylist() == expected
+    assert {"stupid", "you are"} <= set(expected)
+
+
 def test_model_is_a_distribution(restorer):
     assert np.allclose(np.exp(-restorer.costs[1:]).sum(axis=1), 1, atol=1e-4)
 
@@ -66,6 +84,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(restorer):
 
     chance = random.Random(1)
     words = ["".join(chance.choices("dlot1l10$. ", k=chance.randint(1, 7))) for _ in range(200)]
+    words += [f"{before[:4]}sto{after[:4]}" for before, after in zip(words, words[1:80])]
     lengths = np.array(list(map(len, words)))
     readings, channel = lattice(np.array(list(map(ord, "".join(words))), np.int32), lengths)
     places = iter(zip(readings.tolist(), channel.tolist(), restorer.best_paths(readings, channel, lengths).tolist()))
@@ -105,6 +124,23 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert scores[1:3] == pytest.approx([scores[0]] * 2)
 
 
+def test_scores_equal_a_word_by_word_computation(model):
+    def weight(word):
+        hits = [cue for cue in model.cues if f" {word} ".startswith(cue) or f" {word} ".endswith(cue)]
+        return max(map(model.cues.get, hits), default=0)
+
+    def score(restored):
+        weights = list(map(weight, restored.split()))
+        worst = max((sum(weights[start : start + 200]) for start in range(len(weights))), default=0)
+        views = [(len(weights), sum(weights), worst), (min(len(weights), 200), worst, worst)]
+        return max(1 / (1 + np.exp(-model.coefficients @ [1, *np.log1p(view)])) for view in views)
+
+    chance = random.Random(5)
+    texts = pa.array([text_of(n, chance.choices([*INSULTS, "l0sers"], k=n % 7), n * 15) for n in range(60)])
+    restored = model.deobfuscator.restore(texts, letters_only=True).to_pylist()
+    assert model.probabilities(texts).to_pylist() == pytest.approx(list(map(score, restored)))
+
+
 def test_filter_keeps_columns_and_repeats(spark, model):
     rows = [(1, "stupid idiot loser"), (2, None), (3, "fine"), (3, "fine"), (None, "fine")]
     docs = with_clashing_columns(frame(spark, DOCS, rows))

@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 
+from prizeledger.llm.queries import verdicts_in_utc
 from prizeledger.llm.url_lists import ACTIONS, judge_captures, validity_intervals
 from prizeledger.session import settings
 from tests.llm.support import with_clashing_columns
@@ -87,10 +88,13 @@ def test_random_histories(spark):
                     return action == "block", pattern, category
         return False, None, None
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Asia/Kolkata"}):
         urls = captures_of(spark, [(f"https://{host}/{path}", hour) for host, path, hour in captures])
-        judged = sorted_rows(judge_captures(urls, entries_of(spark, entries)), "id", "blocked", "pattern", "category")
+        verdicts = verdicts_in_utc(urls, entries_of(spark, entries)).toArrow()
+    judged = sorted_rows(verdicts, "id", "blocked", "pattern", "category")
     assert judged == [(number, *replay(*capture)) for number, capture in enumerate(captures)]
+    clocks = [(number, at(hour).replace(tzinfo=None)) for number, (*_, hour) in enumerate(captures)]
+    assert sorted_rows(verdicts, "id", "fetched_at") == clocks
 
 
 def test_empty_tables(spark):
