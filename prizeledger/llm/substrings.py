@@ -201,7 +201,7 @@ def _located(pieces: pa.RecordBatch, rows: np.ndarray, firsts: np.ndarray) -> di
 
 
 def _factored(passages: DataFrame, window: int) -> DataFrame:
-    """Duplicate spans, which have no ``text``, and the pieces whose windows are not in the block that they met."""
+    """Duplicate spans, which have no ``text``, and the pieces with windows that the block they met does not hold."""
 
     def factor(tile: pa.Table) -> pa.Table:
         (ordered,) = tile.sort_by("reference").combine_chunks().to_batches()
@@ -219,10 +219,11 @@ def _factor_tile(tile: pa.RecordBatch, window: int) -> pa.Table:
     copies = block.copies(passages)
 
     def stretches(side: Passages, rows: pa.RecordBatch, is_chosen: np.ndarray, with_text: bool = False) -> pa.Table:
-        """One row for each run of chosen windows."""
-        starts, ends = run_bounds(is_chosen, side.starts)
+        """One row for each run of words that the chosen windows cover, so that no word is in two rows."""
+        chosen = np.flatnonzero(is_chosen)
+        starts, ends = run_bounds(_covered(len(is_chosen), chosen, chosen + window), side.starts)
         owners = np.searchsorted(side.starts, starts, side="right") - 1
-        firsts, counts = starts - side.starts[owners], ends - starts + window - 1
+        firsts, counts = starts - side.starts[owners], ends - starts
         keys, texts = _located(rows, owners, firsts), pa.nulls(len(starts), pa.string())
         if with_text:
             places = WordPlaces.of(rows["text"])

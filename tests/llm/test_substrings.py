@@ -128,6 +128,14 @@ def test_a_passage_in_a_third_of_the_documents_is_spread_over_tiles(spark, monke
     assert len(sizes) > 15 and max(sizes) < (40,)
 
 
+def test_periodic_text_does_not_fall_apart_into_single_windows(spark, monkeypatch):
+    outcomes, factored = [], substrings._factored
+    monkeypatch.setattr(substrings, "_factored", lambda *given: outcomes.append(factored(*given)) or outcomes[-1])
+    texts = [" ".join(prose(n, 10) + ["to", "and", "fro"] * 100 + prose(-n, 10)) for n in range(1, 31)]
+    assert_like_brute_force(spark, list(enumerate(texts)), 35)
+    assert sum(rows.count() for rows in outcomes) < 8 * len(texts)
+
+
 def test_no_documents(spark):
     assert remove_repeated_spans(docs_of(spark, [])).collect() == []
 
