@@ -93,17 +93,17 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def measured(rows: DataFrame, action: Callable[[DataFrame], Result], **sums: Column) -> tuple[Result, dict[str, int]]:
-    """Run an ``action`` on ``rows``, and take counts or sums of them on the way, without a scan of their own.
+def measured(rows: DataFrame, action: Callable[[DataFrame], Result], **aggregates: Column) -> tuple[Result, dict]:
+    """Run an ``action`` on ``rows``, and take small ``aggregates`` on the way, without a scan of their own.
 
-    They are exact if no shuffle lies between the rows and the action's output. Before a shuffle, a task that has to
-    run again would count twice.
+    Each is 0 if there are no rows. They are exact if no shuffle lies between the rows and the action's output. Before
+    a shuffle, a task that has to run again would count twice.
     """
     observation = Observation()
-    result = action(rows.observe(observation, *[value.alias(name) for name, value in sums.items()]))
+    result = action(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
     # Spark observes nothing if it finds out beforehand that there are no rows.
     observed = observation.get if observation._jo.getRow().length() else {}
-    return result, {name: observed.get(name) or 0 for name in sums}
+    return result, {name: observed.get(name) or 0 for name in aggregates}
 
 
 @contextmanager

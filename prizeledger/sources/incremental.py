@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from prizeledger.operators.joins import stack
 from prizeledger.schemas import INT, LONG, conform, layout, no_rows
-from prizeledger.session import materialize
+from prizeledger.session import materialize, measured
 from prizeledger.sources.versions import Version, next_number, publish, versions
 
 # How many buckets a new keyed table gets. By default there is one for each core of the cluster.
@@ -72,8 +72,9 @@ class KeyedTable:
         deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False).alias("deleted")
         changes = changes.select(*[F.col(field.name).cast(field.dataType) for field in self.schema], deleted)
         if earlier:
-            latest, changes = earlier[0].read_note(_LATEST_STEPS), materialize(changes)
-            touched = self._buckets_of(changes, len(latest))
+            latest = earlier[0].read_note(_LATEST_STEPS)
+            changes, seen = measured(changes, materialize, buckets=F.collect_set(self._bucket(len(latest))))
+            touched = set(seen["buckets"] or ())
             rows = [self._stored(earlier, latest, touched).join(changes, list(self.key), "left_anti")]
         else:
             buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
@@ -102,16 +103,13 @@ class KeyedTable:
         if keys is None:
             return self._stored(steps, latest, set(range(len(latest))))
         keys = conform(keys, StructType([self.schema[name] for name in self.key if name in keys.columns]))
-        rows = self._stored(steps, latest, self._buckets_of(keys, len(latest)))
-        return rows.join(keys, keys.columns, "left_semi").select(*self.schema.names)
+        (buckets,) = keys.agg(F.collect_set(self._bucket(len(latest)))).first()
+        return self._stored(steps, latest, set(buckets)).join(keys, keys.columns, "left_semi").select(*self.schema.names)
 
     def _bucket(self, buckets: int) -> Column:
         # Shuffles use another hash, so a bucket's rows still spread over all their partitions.
         return F.pmod(F.xxhash64(F.expr(self.bucket_by or self.key[0])), F.lit(buckets)).cast("int")
 
-    def _buckets_of(self, keys: DataFrame, buckets: int) -> set[int]:
-        return set(keys.agg(F.collect_set(self._bucket(buckets))).first()[0])
-
     def _stored(self, steps: Sequence[Version], latest: Sequence[int], buckets: set[int]) -> DataFrame:
         """The current rows of some buckets. Spark prunes the other partitions of the steps that hold them."""
         holders = {latest[bucket] for bucket in buckets}

@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, numbered, sorted_rows, write_tables
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
-    "spark.prizeledger.keyBuckets": "8",
+    # The same on every machine, and a number that puts the tests' "ann" and "bob" into different buckets.
+    "spark.prizeledger.keyBuckets": "7",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
     # Thousands of short jobs finish sooner with the JVM's quick compiler alone.

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import random
 import re
 from collections import Counter
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from prizeledger import schemas
 from prizeledger.jobs.report import report_sections
-from prizeledger.operators import ordering
+from prizeledger.operators import ordering, selection
 from prizeledger.operators.activity import concurrent_contests
 from prizeledger.operators.joins import lookup
 from prizeledger.plans.catalog import all_queries
@@ -113,6 +114,14 @@ def test_saved_filters_are_matched_with_contests_not_awards(spark, sample_dir, m
     assert exchanges and all("month_key" in keys and "award_" not in columns for columns, keys in exchanges)
 
 
+def test_one_row_is_generated_per_passing_filter_and_no_other(spark):
+    masks = [0, 1, -1, -(2**63), 2**63 - 1, *[random.Random(seed).getrandbits(64) - 2**63 for seed in range(50)]]
+    rows = frame(spark, "block long, passed long", [(64 * number, mask) for number, mask in enumerate(masks)])
+    generated = selection._per_filter(rows)
+    expected = [(64 * number + bit,) for number, mask in enumerate(masks) for bit in range(64) if mask >> bit & 1]
+    assert sorted_rows(generated, "filter_id") == expected and "Filter" not in physical_plan(generated)
+
+
 def test_the_report_reads_the_findings_for_its_rollup_and_once_more(spark, sample_dir):
     sections = report_sections(read_ledger(spark, sample_dir))
     readers = [name for name, rows in sections.items() if any("findings" in file for file in rows.inputFiles())]
