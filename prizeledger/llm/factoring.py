@@ -36,7 +36,7 @@ class Passages:
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, window: int, end_mark: int = _PASSAGE_END):
         self.starts = offsets_of(lengths + 1)[:-1]
         self.ends = self.starts + lengths
-        marked = np.append(np.insert(ids, offsets_of(lengths)[1:], end_mark), [end_mark] * (window - 1))
+        marked = np.append(np.insert(ids, offsets_of(lengths)[1:], end_mark), [end_mark] * window)
         # The words of the window from each place on.
         self.windows = sliding_window_view(marked.astype(np.int32), window)
 

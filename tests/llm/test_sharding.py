@@ -73,6 +73,19 @@ def test_shuffle_is_uniform_and_depends_on_the_seed_alone(spark, tmp_path):
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(1000))
 
 
+def test_shards_cannot_be_told_from_those_of_a_plain_permutation(spark):
+    def statistics(ids):
+        """How unevenly ranges of ids are dealt, how often ids ascend, and how often neighbouring ids share a shard."""
+        shards = np.argsort(ids) // 1000
+        dealt = np.bincount(6 * shards + np.arange(6000) // 1000)
+        return dealt.var(), (np.diff(ids) > 0).sum(), (np.diff(shards) == 0).sum()
+
+    placed = assign_shards(spark.range(6000).toDF("doc_id"), 6, min_partitions=8)
+    ours = statistics(np.array([doc_id for *_, doc_id in sorted_rows(placed, "shard", "slot", "doc_id")]))
+    plain = [statistics(np.random.default_rng(seed).permutation(6000)) for seed in range(500)]
+    assert (np.min(plain, axis=0) < ours).all() and (ours < np.max(plain, axis=0)).all()
+
+
 def test_odd_rows_each_get_a_place(spark):
     rows = [(1, "same")] * 4 + [(1, "other"), (None, None), (None, ""), (2, "long " * 200_000)]
     docs = with_clashing_columns(frame(spark, DOCS, rows)).withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))

@@ -136,8 +136,13 @@ def test_periodic_text_does_not_fall_apart_into_single_windows(spark, monkeypatc
     assert sum(rows.count() for rows in outcomes) < 8 * len(texts)
 
 
-def test_no_documents(spark):
-    assert remove_repeated_spans(docs_of(spark, [])).collect() == []
+def test_a_block_may_have_more_shares_than_passages(spark):
+    assert_like_brute_force(spark, list(enumerate([" ".join(prose(1, 50))] * 2)), 35, block_words=3)
+
+
+@pytest.mark.parametrize("texts", [[], [None]])
+def test_no_words(spark, texts):
+    assert rows_of(remove_repeated_spans(docs_of(spark, texts))) == [(0, 0, 0, [], "")] * len(texts)
 
 
 def test_query_equals_brute_force_and_plain_sql(spark, sample_dir):
