@@ -4,6 +4,7 @@ They are written in SQL, so Spark inlines them into the calling query, and no Py
 share their patterns and tables with the column functions of the same names.
 """
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
@@ -24,8 +25,8 @@ def definitions(repo_home: str) -> dict[str, str]:
 
 
 def quoted(value: str) -> str:
-    """A text as an SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text as an SQL literal. Its braces are escaped too, or Spark would substitute variables in it."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
 
 def _text_functions(repo_home: str) -> dict[str, str]:

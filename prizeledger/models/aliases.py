@@ -113,15 +113,20 @@ def _second_accounts(finds: DataFrame, handles: DataFrame) -> DataFrame:
 
 
 def _renamed(finds: DataFrame, handles: DataFrame, earlier: int) -> DataFrame:
-    """A successor is suspected wherever just one vanished handle lost an award and just one handle gained it."""
+    """A successor is suspected wherever just one vanished handle lost an award and just one handle gained it.
+
+    A handle's whole set of issues counts like one more award, which tells apart teammates who were renamed together.
+    """
     before, after = F.col("amounts")[earlier], F.col("amounts")[earlier + 1]
     is_lost, is_gained = before.isNotNull() & after.isNull(), before.isNull() & after.isNotNull()
     finds = finds.withColumns({"usd": F.coalesce(before, after), "lost": is_lost, "gained": is_gained})
     vanished = handles.where(is_lost).select("handle_norm")
     lost, gained = lookup(finds.where("lost"), vanished, "handle_norm"), finds.where("gained")
+    moves = materialize(stack(lost, gained).drop("amounts"))
+    careers = moves.groupBy("handle_norm", "lost", "gained").agg(F.bit_xor(F.xxhash64(*ISSUE)).alias("career"))
     suspects = (
-        stack(lost, gained)
-        .groupBy(*ISSUE, "usd")
+        stack(moves, careers)
+        .groupBy(*ISSUE, "usd", "career")
         .agg(
             ((F.count_if("lost") == 1) & (F.count_if("gained") == 1)).alias("moved"),
             F.max(F.when(F.col("lost"), F.col("handle_norm"))).alias("handle_norm"),

@@ -104,7 +104,8 @@ class KeyedTable:
             return self._stored(steps, latest, set(range(len(latest))))
         keys = conform(keys, StructType([self.schema[name] for name in self.key if name in keys.columns]))
         (buckets,) = keys.agg(F.collect_set(self._bucket(len(latest)))).first()
-        return self._stored(steps, latest, set(buckets)).join(keys, keys.columns, "left_semi").select(*self.schema.names)
+        rows = self._stored(steps, latest, set(buckets))
+        return rows.join(keys, keys.columns, "left_semi").select(*self.schema.names)
 
     def _bucket(self, buckets: int) -> Column:
         # Shuffles use another hash, so a bucket's rows still spread over all their partitions.

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prizeledger.functions.sql import quoted
 from prizeledger.operators.joins import lookup as join_on
 from prizeledger.sources.snapshot import Snapshot
 
@@ -46,10 +47,11 @@ def matching_rows(table: DataFrame, lookup: str, *keys: Keys) -> DataFrame:
         if isinstance(wanted, DataFrame):
             table = join_on(table, wanted.toDF(column).select(F.col(column).try_cast(kind)).dropna(), column, "semi")
             continue
-        values = [F.lit(key).try_cast(kind) for key in wanted]
-        table = table.where(F.col(column).isin(values))
+        # One expression, because thousands of literals would each cost a call into the JVM.
+        values = [f"try_cast({quoted(str(key))} AS {kind.simpleString()})" for key in wanted] or ["NULL"]
+        table = table.where(f"{column} IN ({', '.join(values)})")
         if column == "start_date":
-            table = table.where(F.col("start_year").isin([F.year(value) for value in values]))
+            table = table.where(f"start_year IN ({', '.join(f'year({value})' for value in values)})")
     return table
 
 

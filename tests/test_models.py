@@ -273,13 +273,13 @@ def test_aliases_of_the_next_export_keep_every_award_and_follow_the_issues(spark
     for issues, rows in zip((before, after), awards):
         for handle, in_contest, finding in rows:
             issues[handle] |= {(in_contest, finding.upper())} if finding else set()
-    # By all pairs of a vanished and a new handle: the new one holds most of the old one's issues, and few others.
-    renames = {
-        (old, new)
-        for old in before.keys() - after
-        for new in after.keys() - before
-        if 2 * len(before[old] & after[new]) > max(len(before[old]), len(after[new]), 2)
-    }
+
+    def likeness(old, new):
+        return len(before[old] & after[new]) / (len(before[old] | after[new]) or 1), new
+
+    # By all pairs of a vanished and a new handle: the most similar new one holds most of its issues, and few others.
+    closest = [(old, max(likeness(old, new) for new in after.keys() - before)[1]) for old in before.keys() - after]
+    renames = [(a, b) for a, b in closest if 2 * len(before[a] & after[b]) > max(len(before[a]), len(after[b]), 2)]
     rows = rows_of(queries.next_export_aliases(spark, sample_dir), "handle_norm", "auditor", "auditor_findings")
     auditors = {handle: auditor for handle, auditor, _ in rows}
     assert sum(findings for _, findings in {row[1:] for row in rows}) == len(awards[1])

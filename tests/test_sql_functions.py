@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prizeledger.functions import categories, money, numbers, text, times
-from prizeledger.functions.sql import register_functions
+from prizeledger.functions.sql import quoted, register_functions
 from prizeledger.operators.enrichment import DEFAULT_REPO_HOME
 from prizeledger.operators.joins import stack
 from prizeledger.session import materialize
@@ -67,6 +67,11 @@ def test_labels_and_buckets_at_their_edges(session):
     assert_alike(frame(session, "x decimal(38, 10)", [*amounts, (None,)]), pairs)
 
 
+def test_any_text_survives_as_a_literal(session):
+    value = "it's \\n \\% ${spark.sql.session.timeZone} {x}\n猫"
+    assert rows_of(session.sql(f"SELECT {quoted(value)} AS value")) == [(value,)]
+
+
 def test_functions_serve_in_filters_groups_and_aggregates(session):
     statement = """
         SELECT severity(finding) AS grade, money_label(sum(parse_money(usd))) AS paid
