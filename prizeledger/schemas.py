@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -62,12 +61,18 @@ def texts(names: Iterable[str]) -> dict[str, DataType]:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select exactly the columns of ``schema``, in its order and with its types."""
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    return rows.selectExpr(*[_cast(f"`{field.name}`", field) for field in schema])
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(1).limit(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+    return spark.range(1).limit(0).selectExpr(*[_cast("NULL", field) for field in schema])
+
+
+def _cast(value: str, field: StructField) -> str:
+    """As text, a cast takes one call into the JVM instead of a dozen."""
+    kind = "timestamp_ltz" if field.dataType == INSTANT else field.dataType.simpleString()
+    return f"cast({value} AS {kind}) AS `{field.name}`"
 
 
 ENVELOPE = {"message_id": LONG, "published_at": INSTANT, "received_at": INSTANT}
