@@ -30,6 +30,9 @@ _BUNDLES_PER_BLOCK = 64
 _QUERY_STRIP = 256
 _CANDIDATE_STRIP = 1024
 
+# A query that comes without a threshold gets its first from among this many candidates. It still meets all.
+_SEED_CANDIDATES = 4096
+
 # Bounds are computed in floating point and widened by this share of the squared norms, far more than their error.
 _SLACK = 1e-9
 _LIMIT = np.iinfo(np.int64).max
@@ -203,13 +206,14 @@ def survivors(queries: Block, candidates: Block, to_beat: np.ndarray, by_distanc
 
 
 def _scan(queries: Block, candidates: Block, k: int, by_distance: bool, exclude_self: bool) -> np.ndarray:
-    """Go through the candidates in strips, short at first, so that the thresholds rise early."""
+    """Go through the candidates in strips, and raise the thresholds after each."""
     best = np.empty((3, 0), np.int64)
     to_beat = queries.to_beat.copy()
-    start = 0
-    while start < len(candidates.ids):
-        strip = candidates[start : start + min(max(start, 2 * k), _CANDIDATE_STRIP)]
-        start += len(strip.ids)
+    if to_beat.min() < -_LIMIT and len(candidates.ids) > 2 * k:
+        promising = candidates[: max(_SEED_CANDIDATES, 2 * k)]
+        to_beat = np.maximum(to_beat, _first_thresholds(queries, promising, k + exclude_self, by_distance) - 1)
+    for start in range(0, len(candidates.ids), _CANDIDATE_STRIP):
+        strip = candidates[start : start + _CANDIDATE_STRIP]
         alive = survivors(queries, strip, np.where(to_beat < -_LIMIT, -np.inf, to_beat), by_distance)
         if exclude_self:
             alive &= queries.ids[:, None] != strip.ids
@@ -224,6 +228,15 @@ def _scan(queries: Block, candidates: Block, k: int, by_distance: bool, exclude_
     return np.stack([queries.ids[best[0]], best[1], best[2]])
 
 
+def _first_thresholds(queries: Block, candidates: Block, count: int, by_distance: bool) -> np.ndarray:
+    """A merit that ``count`` candidates are sure to reach. Those with the best bounds are scored to find it."""
+    promise = 2 * queries.levels[-1] @ candidates.levels[-1].T - by_distance * candidates.norms
+    tried = min(4 * count, len(candidates.ids))
+    columns = np.argpartition(-promise, tried - 1, axis=1)[:, :tried].ravel()
+    merits = _exact_merits(queries, candidates, np.repeat(np.arange(len(promise)), tried), columns, by_distance)
+    return np.sort(merits.reshape(-1, tried), axis=1)[:, -count]
+
+
 def _exact_merits(queries: Block, strip: Block, rows: np.ndarray, columns: np.ndarray, by_distance: bool) -> np.ndarray:
     def merits_of(pairs: slice | np.ndarray, kind: type) -> np.ndarray:
         left = queries.vectors[rows[pairs]].astype(kind, copy=False)
