@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 from prizeledger.llm import wrappers
-from prizeledger.llm.markup import INLINE, names_in, parse, told_apart
+from prizeledger.llm.markup import INLINE, is_nameless, names_in, parse, told_apart
 from prizeledger.llm.terms import FURNITURE, PROSE, SUSPECT_MARK, TEXT, TEXT_BLOCKS, Term, is_furniture, measure, walk
 
 _MENU_HOLDERS = frozenset({"div", "ol", "section", "ul"})
@@ -104,7 +104,13 @@ def _is_main(part: Part, total: float) -> bool:
 
 
 def _in_one_series(main: Part, other: Part) -> bool:
-    """Whether two siblings are pieces of one text: like sections, or blocks of which a site has any number."""
+    """Whether two siblings are pieces of one text.
+
+    They are if they are like sections, blocks of which a site has any number, or have just the same names of the
+    page's own.
+    """
+    if main.node.names and main.node.names == other.node.names and is_nameless(main.node) and is_nameless(other.node):
+        return True
     if main.node.tag == "section":
         return wrappers.label(main.node) == wrappers.label(other.node)
     return main.node is other.node or (main.node.tag == "div" and main.term.repeated and main.term is other.term)

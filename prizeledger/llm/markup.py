@@ -114,18 +114,24 @@ def names_in(page: Term) -> set[int]:
 
 
 def told_apart(page: Term, template_names: Set[int]) -> Term:
-    """Give a page's elements their ``kind``, in place. Names that are not the template's all count as no name."""
+    """Give a page's elements their ``kind``, in place. The ``names`` that are the page's own are left out of it."""
     for term in reversed(walk(page)):
         if term.tag not in _KNOWN_TAGS and tag_name(term.tag) not in template_names:
             term.tag = _ANY_TAG
         if term.names or term.mark:
-            term.kind, term.names = term.mark + " ".join(f"{n:x}" for n in term.names if n in template_names), ()
+            term.kind = term.mark + " ".join(f"{name:x}" for name in term.names if name in template_names)
+            term.names = tuple(name for name in term.names if name not in template_names)
         if term.tag == "div" and not term.kind and term.children and term.children[0].tag != TEXT:
             # Nameless containers are told apart by how they begin.
             term.kind = f">{term.children[0].tag}"
     return page
 
 
+def is_nameless(term: Term) -> bool:
+    """Whether an element that is :func:`told_apart` has none of the template's names."""
+    return not term.kind or term.kind.startswith(">")
+
+
 def _add_text(parent: Term, pieces: list[str]) -> list[str]:
     """Add the pieces as one text. Mere white space is no token, and is handed back to precede the next text."""
     text = "".join(map(html.unescape, pieces))

@@ -45,6 +45,8 @@ def finished(wrapper: Term) -> Term:
     measure(wrapper, lambda text: text.literal is not None and text.pages >= enough)
     for term in walk(wrapper):
         term.children = [child for child in term.children if is_common(child.pages, wrapper.pages)]
+        for child in term.children:
+            child.names = ()
     tags_left = {tag_name(term.tag) for term in walk(wrapper)}
     wrapper.names = tuple(name for name in wrapper.names if name >= 0 or name in tags_left)
     return wrapper
