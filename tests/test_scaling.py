@@ -106,6 +106,7 @@ def test_a_stream_splits_a_contest_that_holds_a_third_of_its_batch(spark, skewed
 @pytest.mark.parametrize("name", ["facet_options", "period_options", "selection_kpis", "filtered_top_handles"])
 def test_saved_filters_are_matched_with_contests_not_awards(spark, sample_dir, monkeypatch, name):
     plans = []
+    monkeypatch.setattr(selection, "INLINE_FILTER_BYTES", 0)
     monkeypatch.setattr(ordering, "materialize", lambda rows: plans.append(rows) or materialize(rows))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plans.append(QUERIES[name](spark, sample_dir))
