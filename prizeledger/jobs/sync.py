@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_SOURCE = "official contest site exports"
 
-AGGREGATES = {"contest_results": results.contest_results, "leaderboard_snapshots": results.leaderboard}
+AGGREGATES = ("contest_results", "leaderboard_snapshots")
 
 # The column that holds the contest in each bucketed table.
 _CONTEST_KEYS = {"contests": "contestid", "findings": "contest"}
@@ -163,12 +163,13 @@ def _import_counts(spark: SparkSession, **tables: dict[str, int]) -> DataFrame:
 
 
 def aggregates(ledger: Ledger, min_year: int, scope: Sequence[str] = ()) -> dict[str, Callable[[], DataFrame]]:
-    """For each of the two aggregate tables, a function that builds and numbers it."""
+    """For each of the two aggregate tables, a function that builds and numbers it.
 
-    def build(name: str) -> DataFrame:
-        return results.number_by_first_award(AGGREGATES[name](ledger.kept, ledger.contests, min_year, scope), scope)
-
-    return {name: partial(build, name) for name in AGGREGATES}
+    Both come from one pass over the awards, which a bucketed ledger makes without shuffling them.
+    """
+    lines = materialize(results.eligible_tallies(ledger, min_year, scope))
+    tables = results.standings(lines), results.leaderboard_of(lines, scope)
+    return {name: partial(results.number_by_first_award, rows, scope) for name, rows in zip(AGGREGATES, tables)}
 
 
 def store_tables(

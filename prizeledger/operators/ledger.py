@@ -10,7 +10,7 @@ counts different rows:
 * shown: dated, and the contest has a title, a sponsor and a repository
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,8 @@ from prizeledger.operators.joins import lookup
 
 DEFAULT_MIN_YEAR = 2020
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def is_dated() -> Column:
     """Whether a contest's start is readable."""
@@ -95,6 +97,14 @@ class Ledger:
         """The awards that count towards the stored results and leaderboard."""
         return self.joined.where(is_eligible(min_year))
 
+    def summed(self, aggregate: Transform) -> DataFrame:
+        """An ``aggregate`` of the kept awards that groups by ``contest``, and perhaps by more."""
+        return aggregate(self.kept)
+
+    def summed_and_joined(self, aggregate: Transform, describe: Transform, scope: Sequence[str] = ()) -> DataFrame:
+        """The :meth:`summed` awards of the contests that ``describe`` keeps, with the columns that it gives them."""
+        return join_contests(self.summed(aggregate), describe(self.contests), scope=scope)
+
 
 @dataclass(frozen=True)
 class BucketedLedger(Ledger):
@@ -112,3 +122,30 @@ class BucketedLedger(Ledger):
     def joined(self) -> DataFrame:
         """Each bucket is joined where it lies, without a shuffle. A hot contest stays spread over many tasks."""
         return self.hot.joined.unionByName(self.bucketed.kept.join(self.bucketed.contests, "contest"))
+
+    def summed(self, aggregate: Transform) -> DataFrame:
+        """Each bucket is summed where it lies. Only the partial sums of hot contests are shuffled."""
+        return self.hot.summed(aggregate).unionByName(self.bucketed.summed(aggregate))
+
+    def summed_and_joined(self, aggregate: Transform, describe: Transform, scope: Sequence[str] = ()) -> DataFrame:
+        """One task reads, sums and joins a bucket."""
+        in_place = self.bucketed.summed(aggregate).join(describe(self.bucketed.contests), [*scope, "contest"])
+        return self.hot.summed_and_joined(aggregate, describe, scope).unionByName(in_place)
+
+    def extended(self, later: Ledger) -> "ExtendedLedger":
+        """These awards and those of a ``later`` ledger, whose contests replace the ones here."""
+        loose = self.hot.kept.union(later.kept)
+        return ExtendedLedger(later.contests, self.bucketed.kept.union(loose), self.bucketed.kept, loose)
+
+
+@dataclass(frozen=True)
+class ExtendedLedger(Ledger):
+    """A ledger whose awards are mostly still ``bucketed``, while its contests and some ``loose`` awards are not."""
+
+    bucketed: DataFrame
+    loose: DataFrame
+
+    @property
+    def joined(self) -> DataFrame:
+        """The contests are dealt to the buckets, whose awards stay where they lie."""
+        return join_contests(self.loose, self.contests).unionByName(self.bucketed.join(self.contests, "contest"))

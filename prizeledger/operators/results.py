@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prizeledger.functions.money import to_cents
-from prizeledger.operators.ledger import DEFAULT_MIN_YEAR, is_eligible, join_contests
+from prizeledger.operators.ledger import DEFAULT_MIN_YEAR, Ledger, is_eligible, join_contests
 from prizeledger.operators.ordering import positions
 from prizeledger.schemas import LONG, MONEY_SUM
 
@@ -76,6 +76,21 @@ def leaderboard(
     return all_time(standings(tallies(eligible, [*scope, "handle"], _first_row())))
 
 
+def eligible_tallies(ledger: Ledger, min_year: int = DEFAULT_MIN_YEAR, scope: Sequence[str] = ()) -> DataFrame:
+    """The :func:`contest_results` before they are rounded, so that they can still be added up exactly."""
+    return ledger.summed_and_joined(
+        lambda kept: tallies(kept, [*scope, "contest", "handle"], _first_row()),
+        lambda contests: contest_details(contests, min_year, scope),
+        scope,
+    )
+
+
+def leaderboard_of(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The :func:`leaderboard`, from :func:`eligible_tallies` instead of the awards."""
+    sums = [F.sum(name).alias(name) for name in TALLIES]
+    return all_time(standings(lines.groupBy(*scope, "handle").agg(*sums, F.min("first_row_no").alias("first_row_no"))))
+
+
 def _first_row() -> Column:
     return F.min("row_no").alias("first_row_no")
 

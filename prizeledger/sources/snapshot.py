@@ -107,7 +107,8 @@ class LiveState(Snapshot):
         return self.published.table(name).union(rows) if name == "findings" else rows
 
     def ledger(self, repo_home: str = DEFAULT_REPO_HOME) -> Ledger:
-        return _ledger(*map(self.table, BASE_TABLES), repo_home)
+        from_feeds = _ledger(*[self.tables.table(name, self.version) for name in BASE_TABLES], repo_home)
+        return self.published.ledger(repo_home).extended(from_feeds)
 
 
 def _ledger(contests: DataFrame, findings: DataFrame, repo_home: str) -> Ledger:
