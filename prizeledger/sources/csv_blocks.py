@@ -22,6 +22,9 @@ from prizeledger.sources import csv_syntax
 # A line lies in the block of its file that one task reads. Its place is unique, and ascends within the block.
 BLOCK = ["file", "block"]
 
+# The records that lie within a block are its run -1. Any other record is a run of its own, known by its place.
+RUN = "run"
+
 # A record beyond this size is taken for a quote that was never closed.
 MAX_RECORD_BYTES = 64 << 20
 
@@ -52,7 +55,7 @@ class SplitFiles:
         self._edges = materialize(self._edge_records()) if found["edges"] else None
 
     def records(self, **from_header: Column) -> DataFrame:
-        """Each ``record`` but the headers and empty lines, with its block and place, and without its line end.
+        """Each ``record`` but the headers and empty lines, with block, run and place, and without its line end.
 
         The columns ``from_header`` are computed from ``names``, the cells of the header, once per block.
         """
@@ -60,14 +63,16 @@ class SplitFiles:
         if self._has_line_breaks:
             layouts = materialize(layouts) if self._edges else layouts
             within = self._with(self._joined(self._blocks, "left"), layouts).where(~_is_edge())
-            rows = within.unionByName(self._with(self._edges, layouts), True) if self._edges else within
         else:
-            rows = self._with(self._lines.withColumn("if_outside", F.lit(False)), layouts)
+            within = self._with(self._lines.withColumn("if_outside", F.lit(False)), layouts)
+        rows = within.withColumn(RUN, F.lit(-1).cast("long"))
+        if self._edges:
+            rows = rows.unionByName(self._with(self._edges, layouts).withColumn(RUN, F.col("place")), True)
         header = F.coalesce("header_place", F.raise_error("The files are split otherwise than in their first pass."))
         return (
             rows.withColumn("record", _without_line_end(F.col("place"), F.col("text"), F.col("if_outside")))
             .where(~F.col("place").eqNullSafe(header) & (F.col("record") != ""))
-            .select(*BLOCK, "place", "record", *from_header)
+            .select(*BLOCK, RUN, "place", "record", *from_header)
         )
 
     def any_header_has(self, name: str) -> bool:
@@ -75,13 +80,22 @@ class SplitFiles:
         return not self._layouts().where(F.array_contains("names", name)).isEmpty()
 
     def numbered(self, records: DataFrame, name: str) -> DataFrame:
-        """Number :meth:`records` from 1 in file order. As long as they lie in that order, only counts are shuffled."""
-        if self._edges or not self._is_small:
+        """Number :meth:`records` from 1 in file order.
+
+        Each run lies in order in its task, so only its count is shuffled. A block has three runs at most: the record
+        that ends in it, those within it, and one whose quote is still open at the end of the file.
+        """
+        if not self._is_small:
             return positions(records, [*BLOCK, "place"]).withColumn(name, F.col("position"))
-        placed = records.withColumn(name, F.monotonically_increasing_id())
-        sizes = placed.groupBy(*BLOCK).agg(F.count("*").alias("records"), F.max(name).alias("last"))
-        shifts = sizes.select(*BLOCK, (F.sum("records").over(Window.orderBy(*BLOCK)) - F.col("last")).alias("shift"))
-        return self._with(placed, materialize(shifts)).withColumn(name, F.col(name) + F.col("shift")).drop("shift")
+        run = [*BLOCK, RUN]
+        placed = records.withColumn(name, F.when(F.col(RUN) < 0, F.monotonically_increasing_id()).otherwise(0))
+        sizes = placed.groupBy(*run).agg(
+            F.count("*").alias("records"), F.max(name).alias("last"), F.min("place").alias("place")
+        )
+        so_far = F.sum("records").over(Window.orderBy(*BLOCK, "place"))
+        shifts = materialize(sizes.select(*run, (so_far - F.col("last")).alias("shift")))
+        shifted = placed.join(F.broadcast(shifts), run, "left")
+        return shifted.withColumn(name, F.col(name) + F.col("shift")).drop("shift")
 
     def _with(self, rows: DataFrame, per_block: DataFrame, how: str = "left") -> DataFrame:
         return rows.join(F.broadcast(per_block), BLOCK, how) if self._is_small else lookup(rows, per_block, BLOCK, how)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from prizeledger.functions.evaluation import computed_once
 from prizeledger.schemas import CONTEST_COLUMNS, CONTEST_HEADERS, FINDING_HEADERS, RAW_FINDINGS, conform
 from prizeledger.sources import csv_syntax
-from prizeledger.sources.csv_blocks import BLOCK, MAX_RECORD_BYTES, SplitFiles
+from prizeledger.sources.csv_blocks import BLOCK, MAX_RECORD_BYTES, RUN, SplitFiles
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -51,16 +51,16 @@ def read_contest_export(spark: SparkSession, path: str) -> DataFrame:
 def read_finding_export(spark: SparkSession, path: str) -> DataFrame:
     """Read raw findings by header name. If no file has a ``row_no`` column, rows are numbered in file order."""
     files = SplitFiles(spark, path)
-    export = _values(files, ["row_no", *FINDING_HEADERS])
+    export = _values(files, ["row_no", *FINDING_HEADERS], RUN)
     if not files.any_header_has("row_no"):
         return conform(files.numbered(export, "row_no"), RAW_FINDINGS)
     row_no = F.coalesce(F.col("row_no").try_cast("long"), F.raise_error("The export has an unreadable row_no."))
     return conform(export.withColumn("row_no", row_no), RAW_FINDINGS)
 
 
-def _values(files: SplitFiles, headers: Sequence[str]) -> DataFrame:
+def _values(files: SplitFiles, headers: Sequence[str], *carried: str) -> DataFrame:
     return (
         files.records(places=csv_syntax.header_places(F.col("names"), headers))
         .withColumn("cells", computed_once(csv_syntax.cells(F.col("record"))))
-        .select(*FILE_ORDER, *csv_syntax.named_values(headers))
+        .select(*FILE_ORDER, *carried, *csv_syntax.named_values(headers))
     )
