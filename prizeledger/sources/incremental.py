@@ -4,6 +4,7 @@ Every step is a numbered version. Writing a number again does nothing, which mak
 micro-batches and restarted jobs harmless. A table has one writer at a time.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,12 +14,15 @@ from pyspark.sql.types import StructType
 
 from prizeledger.operators.joins import stack
 from prizeledger.schemas import INT, LONG, conform, layout, no_rows
-from prizeledger.session import materialize, measured
+from prizeledger.session import hadoop_path, materialize, measured
 from prizeledger.sources.versions import Version, next_number, publish, versions
 
 # How many buckets a new keyed table gets. By default there is one for each core of the cluster.
 BUCKETS_SETTING = "spark.prizeledger.keyBuckets"
 
+# A table that has outgrown buckets of this size gets more of them when a step rewrites all of it anyway.
+BUCKET_BYTES = 128 << 20
+
 _ROWS = "rows"
 _LATEST_STEPS = "latest_steps"
 _FOLDERS = layout(step=LONG, bucket=INT)
@@ -49,7 +53,7 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key, which takes inserts, updates and deletes. Keys are never null.
 
-    The rows lie in a fixed number of buckets, by a hash of the first key column or of the SQL expression
+    The rows lie in buckets, by a hash of the first key column or of the SQL expression
     ``bucket_by`` over it. A step writes the buckets that it touches anew, into its own folder, and notes the latest
     step of every bucket. Reading is a plain scan of those partitions, and older steps still give the earlier states.
     """
@@ -76,6 +80,8 @@ class KeyedTable:
             changes, seen = measured(changes, materialize, buckets=F.collect_set(self._bucket(len(latest))))
             touched = set(seen["buckets"] or ())
             rows = [self._stored(earlier, latest, touched).join(changes, list(self.key), "left_anti")]
+            if len(touched) == len(latest) and (buckets := _buckets_filled(earlier)) > len(latest):
+                latest, touched = [step] * buckets, set(range(buckets))
         else:
             buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
             latest, touched, rows = [step] * buckets, set(range(buckets)), []
@@ -123,6 +129,13 @@ def _steps(spark: SparkSession, root: str, before: int | None = None) -> list[Ve
     return [step for step in versions(spark, root) if before is None or step.number < before]
 
 
+def _buckets_filled(steps: Sequence[Version]) -> int:
+    """How many buckets of :data:`BUCKET_BYTES` the table filled when it was last written whole."""
+    whole = next(step for step in steps if step.full)
+    system, path = hadoop_path(whole.spark, whole.path(_ROWS))
+    return math.ceil(system.getContentSummary(path).getLength() / BUCKET_BYTES)
+
+
 def _scan(spark: SparkSession, schema: StructType, steps: Sequence[Version]) -> DataFrame:
     if not steps:
         return no_rows(spark, schema)

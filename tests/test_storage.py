@@ -11,6 +11,7 @@ import pytest
 
 from prizeledger import session
 from prizeledger.schemas import LONG, layout
+from prizeledger.sources import incremental
 from prizeledger.sources.incremental import BUCKETS_SETTING, AppendTable, KeyedTable
 from prizeledger.sources.versions import NotPublishedError, latest_version, publish, superseded
 from tests.support import frame, physical_plan, scanned_rows, sorted_rows
@@ -85,6 +86,21 @@ def test_a_step_reads_and_rewrites_only_the_buckets_of_its_keys(spark, tmp_path,
     assert table.read().isEmpty() and len(superseded(spark, table.root)) == 2
 
 
+def test_a_table_that_outgrows_its_buckets_gets_more_when_it_is_rewritten_anyway(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "BUCKET_BYTES", 2000)
+    table, rows = KeyedTable(spark, str(tmp_path), PAIRS, ["key"]), [(key, 1) for key in range(4000)]
+    with session.settings(spark, {BUCKETS_SETTING: "2"}):
+        table.upsert(0, frame(spark, PAIRS, rows))
+    rewritten = []
+    for step, increments in enumerate([rows[:1], rows[:100], rows[:1]], 1):
+        table.add(step, frame(spark, PAIRS, increments))
+        rewritten.append(latest_version(spark, table.root).read("rows").count())
+
+    assert 1800 < rewritten[0] < 2200 and rewritten[1] == 4000 and rewritten[2] < 700
+    assert sorted_rows(table.read(before=2)) == [(0, 2), *rows[1:]]
+    assert sorted_rows(table.read()) == [(0, 4), *[(key, 2) for key in range(1, 100)], *rows[100:]]
+
+
 def fake_session(master, folder):
     context = Mock(master=master, **{"getCheckpointDir.return_value": None})
     return SimpleNamespace(sparkContext=context, conf={session.CHECKPOINT_SETTING: folder})
