@@ -136,18 +136,25 @@ class Heaps:
         self._items, self._k = items, k
         self._heaps: list[list[tuple[int, int]]] = [[] for _ in items]
         self._bars = np.ones(len(items), np.int64)
+        self._bar_ids = np.full(len(items), np.iinfo(np.int64).max)
 
     def offer(self, doc_ids: np.ndarray, scores: np.ndarray) -> None:
-        """Take in ``scores[document, slot]``. Only those that reach their item's bar touch a heap."""
-        bars = self._bars
-        if len(scores) > self._k:
-            bars = np.maximum(bars, np.partition(scores, -self._k, axis=0)[-self._k])
-        rows, slots = np.nonzero(scores >= bars)
+        """Take in ``scores[document, slot]``. At most ``k`` documents touch each heap, however many copies tie."""
+        rows, slots = self._contenders(doc_ids, scores)
         for slot, score, doc_id in zip(slots.tolist(), scores[rows, slots].tolist(), doc_ids[rows].tolist()):
             heap = self._heaps[slot]
             (heapq.heappush if len(heap) < self._k else heapq.heappushpop)(heap, (score, -doc_id))
             if len(heap) == self._k:
-                self._bars[slot] = heap[0][0]
+                self._bars[slot], self._bar_ids[slot] = heap[0][0], -heap[0][1]
+
+    def _contenders(self, doc_ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and slots of each item's ``k`` best among the documents that its heap does not bar."""
+        wins_tie = (scores == self._bars) & (doc_ids[:, None] <= self._bar_ids)
+        rows, slots = np.nonzero((scores > self._bars) | wins_tie)
+        order = np.lexsort([doc_ids[rows], -scores[rows, slots], slots])
+        rows, slots = rows[order], slots[order]
+        leads = np.arange(len(slots)) - np.searchsorted(slots, slots) < self._k
+        return rows[leads], slots[leads]
 
     def contents(self) -> pa.RecordBatch:
         """One row of ``item``, ``doc_id`` and ``score`` per entry."""
