@@ -181,6 +181,48 @@ def test_cues_do_not_depend_on_how_many_candidates_are_fetched(spark, monkeypatc
     assert list(ToxicityModel.fit(docs, labels).cues.items()) == at_once and len(at_once) >= len(INSULTS)
 
 
+def greedy_cues(candidates, texts):
+    worth, chosen = [1.0] * texts, []
+    left = sorted(candidates, key=lambda candidate: candidate["minus_evidence"])
+
+    def gain(candidate):
+        worths = [worth[text] for text in candidate["marked"]]
+        return (worths.count(1) if candidate["copied"] else sum(worths)) - candidate["false_alarms"]
+
+    def stays(candidate, best):
+        is_sharper = best["cue"] in candidate["cue"] and candidate["weight"] > best["weight"]
+        return is_sharper or not set(candidate["marked"]) <= set(best["marked"])
+
+    while left and gain(best := max(left, key=gain)) > 0:
+        chosen.append((best["cue"], best["weight"]))
+        for text in best["marked"]:
+            worth[text] /= 2
+        left = [candidate for candidate in left if stays(candidate, best)]
+    return chosen
+
+
+@pytest.mark.parametrize("fetched", [10, toxicity._FETCHED])
+def test_cues_are_those_that_a_plain_greedy_search_picks(spark, monkeypatch, fetched):
+    chance = random.Random(4)
+    candidates = [
+        {
+            "false_alarms": chance.randrange(3), "minus_evidence": -chance.random(), "minus_length": -size,
+            "cue": "".join(letters), "dense": False, "weight": chance.random(), "copied": chance.random() < 0.2,
+            "marked": sorted(chance.sample(range(20), chance.randint(1, 9))),
+        }
+        for size in range(1, 5)
+        for letters in product("ab", repeat=size)
+    ]
+    schema = (
+        "false_alarms long, minus_evidence double, minus_length int, cue string, dense boolean, weight double, "
+        "copied boolean, marked array<int>"
+    )
+    monkeypatch.setattr(toxicity, "_FETCHED", fetched)
+    monkeypatch.setattr(toxicity, "_with_marked_texts", lambda marked, _: marked)
+    cues = toxicity._choose_cues(spark.range(20).selectExpr("true AS toxic"), frame(spark, schema, candidates))
+    assert list(cues.items()) == greedy_cues(candidates, 20) and len(cues) > 5
+
+
 def test_held_out_accuracy(spark, large_dir):
     labels = dict(rows_of(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id", "toxic"))
     result = rows_of(toxicity_scores(spark, large_dir))
