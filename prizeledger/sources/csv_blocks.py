@@ -6,6 +6,7 @@ records that cross from one block to the next are shuffled and stored.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -80,23 +81,24 @@ class SplitFiles:
         return not self._layouts().where(F.array_contains("names", name)).isEmpty()
 
     def numbered(self, records: DataFrame, name: str) -> DataFrame:
-        """Number :meth:`records` from 1 in file order.
+        """Number all :meth:`records`, with whatever columns, from 1 in file order.
 
         Each run lies in order in its task, so only its count is shuffled. A block has three runs at most: the record
         that ends in it, those within it, and one whose quote is still open at the end of the file.
         """
         if not self._is_small:
             return positions(records, [*BLOCK, "place"]).withColumn(name, F.col("position"))
-        run = [*BLOCK, RUN]
-        placed = records.withColumn(name, F.when(F.col(RUN) < 0, F.monotonically_increasing_id()).otherwise(0))
-        sizes = placed.groupBy(*run).agg(
-            F.count("*").alias("records"), F.max(name).alias("last"), F.min("place").alias("place")
-        )
-        so_far = F.sum("records").over(Window.orderBy(*BLOCK, "place"))
-        shifts = materialize(sizes.select(*run, (so_far - F.col("last")).alias("shift")))
-        shifted = placed.join(F.broadcast(shifts), run, "left")
+        shifted = _counted_off(records, name).join(F.broadcast(self._shifts), [*BLOCK, RUN], "left")
         return shifted.withColumn(name, F.col(name) + F.col("shift")).drop("shift")
 
+    @cached_property
+    def _shifts(self) -> DataFrame:
+        """What each run must add to its own count to get numbers in file order. No record is split for this."""
+        runs = _counted_off(self.records(), "serial").groupBy(*BLOCK, RUN)
+        sizes = runs.agg(F.count("*").alias("records"), F.max("serial").alias("last"), F.min("place").alias("place"))
+        so_far = F.sum("records").over(Window.orderBy(*BLOCK, "place"))
+        return materialize(sizes.select(*BLOCK, RUN, (so_far - F.col("last")).alias("shift")))
+
     def _with(self, rows: DataFrame, per_block: DataFrame, how: str = "left") -> DataFrame:
         return rows.join(F.broadcast(per_block), BLOCK, how) if self._is_small else lookup(rows, per_block, BLOCK, how)
 
@@ -201,6 +203,11 @@ def _settled(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _counted_off(records: DataFrame, name: str) -> DataFrame:
+    """Give the records of each run consecutive numbers, which are the same in every pass."""
+    return records.withColumn(name, F.when(F.col(RUN) < 0, F.monotonically_increasing_id()).otherwise(0))
+
+
 def _is_edge() -> Column:
     return F.col("continues") | F.col("if_outside") | F.col("first").eqNullSafe(F.col("edge_place"))
 

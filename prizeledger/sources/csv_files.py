@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from prizeledger.functions.evaluation import computed_once
 from prizeledger.schemas import CONTEST_COLUMNS, CONTEST_HEADERS, FINDING_HEADERS, RAW_FINDINGS, conform
@@ -50,17 +51,33 @@ def read_contest_export(spark: SparkSession, path: str) -> DataFrame:
 
 def read_finding_export(spark: SparkSession, path: str) -> DataFrame:
     """Read raw findings by header name. If no file has a ``row_no`` column, rows are numbered in file order."""
-    files = SplitFiles(spark, path)
-    export = _values(files, ["row_no", *FINDING_HEADERS], RUN)
-    if not files.any_header_has("row_no"):
-        return conform(files.numbered(export, "row_no"), RAW_FINDINGS)
-    row_no = F.coalesce(F.col("row_no").try_cast("long"), F.raise_error("The export has an unreadable row_no."))
-    return conform(export.withColumn("row_no", row_no), RAW_FINDINGS)
+    return FindingExport(spark, path).select(*RAW_FINDINGS.names)
+
+
+class FindingExport:
+    """An export of findings that can be read several times, with different columns, after one boundary pass."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._files = SplitFiles(spark, path)
+        self._has_row_no = self._files.any_header_has("row_no")
+
+    def select(self, *columns: str) -> DataFrame:
+        """Some columns of :func:`read_finding_export`. Records are split only as far as the last of them."""
+        headers = [header for header in FINDING_HEADERS if header.lower() in columns]
+        export = _values(self._files, ["row_no", *headers], RUN)
+        if self._has_row_no:
+            unreadable = F.raise_error("The export has an unreadable row_no.")
+            export = export.withColumn("row_no", F.coalesce(F.col("row_no").try_cast("long"), unreadable))
+        else:
+            export = self._files.numbered(export, "row_no")
+        return conform(export, StructType([RAW_FINDINGS[name] for name in columns]))
 
 
 def _values(files: SplitFiles, headers: Sequence[str], *carried: str) -> DataFrame:
+    places = csv_syntax.header_places(F.col("names"), headers)
     return (
-        files.records(places=csv_syntax.header_places(F.col("names"), headers))
+        files.records(places=places, width=F.coalesce(F.array_max(places), F.lit(0)) + 1)
+        .withColumn("record", csv_syntax.shortened(F.col("record"), F.col("width")))
         .withColumn("cells", computed_once(csv_syntax.cells(F.col("record"))))
         .select(*FILE_ORDER, *carried, *csv_syntax.named_values(headers))
     )

@@ -36,6 +36,12 @@ def cells(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
 
 
+def shortened(record: Column, width: Column) -> Column:
+    """A record with the same first ``width`` cells. The others are cut off, unless a quote hides where they begin."""
+    leading = F.call_function("substring_index", record, F.lit(","), width)
+    return F.when(leading.contains('"'), record).otherwise(leading)
+
+
 def header_places(names: Column, headers: Sequence[str]) -> Column:
     """Where each of ``headers`` stands among a header's ``names``, or null. Case matters, and the last one counts."""
 

@@ -8,7 +8,7 @@ import pytest
 from prizeledger.schemas import FINDING_HEADERS
 from prizeledger.session import materialize, settings
 from prizeledger.sources import csv_blocks
-from prizeledger.sources.csv_files import read_finding_export
+from prizeledger.sources.csv_files import FindingExport, read_finding_export
 from tests.support import award, csv_bytes, physical_plan, python_records, sorted_rows
 
 
@@ -38,3 +38,13 @@ def test_records_across_blocks_are_numbered_without_moving_the_others(spark, tmp
     assert sorted_rows(export, "row_no", "contest", "handle") == [(n, *row) for n, row in enumerate(expected, 1)]
     assert not re.search(r"\bExchange", physical_plan(export)) and "Scan text" in physical_plan(export)
     assert max(table.count() for table in stored) < len(expected) / 2
+
+
+def test_a_read_of_the_leading_columns_gives_the_same_numbers_and_cells(spark, tmp_path):
+    # Made-up records with quotes and commas before, in and after the cells that are read, and some that are too short.
+    payload = b'contest,handle,finding\n1,ann,"H,1"\n"1,2",bob,x\n3,"c,""y",x\n4,d"e,f\n5\n,\n6,"g"h,"\n"\n7,i\n'
+    (tmp_path / "findings.csv").write_bytes(payload)
+    export = FindingExport(spark, str(tmp_path))
+    for columns in [["contest", "handle"], ["contest", "handle", "finding", "risk"]]:
+        expected = [(n, *row) for n, row in enumerate(python_records(payload, columns), 1)]
+        assert sorted_rows(export.select("row_no", *columns)) == expected
