@@ -5,7 +5,7 @@ import logging
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,12 @@ from prizeledger.operators.cleaning import (
 )
 from prizeledger.operators.enrichment import DEFAULT_REPO_HOME
 from prizeledger.operators.joins import stack
+from prizeledger.operators.key_ranks import KeyRanks
 from prizeledger.operators.ledger import DEFAULT_MIN_YEAR, Ledger
-from prizeledger.operators.ordering import dense_ids
-from prizeledger.schemas import IMPORT_COUNTS, MONEY_SUM, SNAPSHOT_TABLES, YEAR_FOLDERS, conform
+from prizeledger.schemas import IMPORT_COUNTS, MONEY_SUM, RAW_FINDINGS, SNAPSHOT_TABLES, YEAR_FOLDERS, conform
 from prizeledger.session import materialize, measured, run_together, scratch_space
 from prizeledger.sources.buckets import Buckets, parquet_options
-from prizeledger.sources.csv_files import read_contest_export, read_finding_export
+from prizeledger.sources.csv_files import FindingExport, read_contest_export
 from prizeledger.sources.snapshot import Snapshot
 from prizeledger.sources.versions import Version, provenance, publish
 
@@ -71,7 +71,7 @@ def sync_exports(
 ) -> Snapshot:
     """Publish a snapshot at ``root`` from two CSV exports, each a file or a folder of files."""
     with scratch_space(spark):
-        readers = partial(read_contest_export, spark, contests_csv), partial(read_finding_export, spark, findings_csv)
+        readers = partial(read_contest_export, spark, contests_csv), partial(FindingExport, spark, findings_csv)
         return _refresh(spark, *readers, root, Origin(contests_csv, findings_csv), min_year, repo_home)
 
 
@@ -97,7 +97,7 @@ def publish_snapshot(
 def _refresh(
     spark: SparkSession,
     read_contests: Callable[[], DataFrame],
-    read_findings: Callable[[], DataFrame],
+    read_findings: Callable[[], DataFrame | FindingExport],
     root: str,
     origin: Origin,
     min_year: int,
@@ -108,11 +108,8 @@ def _refresh(
 
     From those come the ids and the buckets, so the findings go from the export to their final files without a copy.
     """
-    read_findings = cache(read_findings)
-    first_passes = [lambda: _checked_contests(read_contests()), lambda: _finding_keys(read_findings())]
-    (contests, contest_counts), (keys, finding_counts) = run_together(spark, first_passes)
-    buckets = Buckets.fitting(keys, finding_counts["rows_stored"])
-    findings = partial(dense_ids, clean_findings(read_findings()), "row_no", keys=keys)
+    first_passes = [lambda: _checked_contests(read_contests()), lambda: _planned_findings(read_findings())]
+    (contests, contest_counts), (findings, buckets, finding_counts) = run_together(spark, first_passes)
     import_meta = partial(
         provenance,
         spark,
@@ -123,7 +120,7 @@ def _refresh(
     )
     counts = _import_counts(spark, contests=contest_counts, findings=finding_counts)
     with publish(spark, root) as version:
-        base = {"findings": findings, "contests": lambda: contests, "import_meta": import_meta}
+        base = {"findings": lambda: findings, "contests": lambda: contests, "import_meta": import_meta}
         store = partial(store_tables, version, buckets=buckets)
         run_together(spark, [partial(store, base), partial(version.write, "import_counts", counts)])
         snapshot = Snapshot(version)
@@ -139,12 +136,26 @@ def _checked_contests(raw: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     return require_unique_contests(contests), counts
 
 
-def _finding_keys(raw: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+def _planned_findings(raw: DataFrame | FindingExport) -> tuple[DataFrame, Buckets, dict[str, int]]:
+    """The clean findings with their ids, not yet computed, and the buckets and counts that their keys give."""
+    keys, counts = _finding_keys(raw)
+    ranks, buckets, findings = run_together(
+        keys.sparkSession,
+        [
+            partial(KeyRanks.of, keys, "row_no", counts["last_row"] - counts["first_row"]),
+            partial(Buckets.fitting, keys, counts["rows_stored"]),
+            lambda: clean_findings(raw.select(*RAW_FINDINGS.names)),
+        ],
+    )
+    return ranks.numbered(findings), buckets, counts
+
+
+def _finding_keys(raw: DataFrame | FindingExport) -> tuple[DataFrame, dict[str, int]]:
     def store_keys(rows: DataFrame) -> DataFrame:
         kept = rows.where(names_contest_and_handle())
         return materialize(kept.select("row_no", cleaned(F.col("contest")).alias("contest")))
 
-    counts = _counts(contest="contest", handle="handle")
+    counts = _counts(contest="contest", handle="handle") | {"first_row": F.min("row_no"), "last_row": F.max("row_no")}
     return measured(raw.select("row_no", "contest", "handle"), store_keys, **counts)
 
 

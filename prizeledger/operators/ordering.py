@@ -13,6 +13,7 @@ Order = Sequence[Column | str]
 # A 64-bit key is cut into blocks of 2**14 values, and those are gathered into larger blocks twice.
 # That leaves 17 bits for the top, so no window of `running_total` holds more than 2**17 rows.
 _BLOCK_BITS = (14, 16, 17)
+_TOP_BITS = 17
 
 
 def top(rows: DataFrame, n: int, order: Order) -> DataFrame:
@@ -73,14 +74,19 @@ def ranks(rows: DataFrame, value: str, identity: str, by: Sequence[str] = ()) ->
     return lookup(placed.drop("position", "group_size"), ties, [*by, value])
 
 
-def running_total(rows: DataFrame, key: str, value: Column, name: str, by: Sequence[str] = ()) -> DataFrame:
+def running_total(
+    rows: DataFrame, key: str, value: Column, name: str, by: Sequence[str] = (), spread: int = (1 << 64) - 1
+) -> DataFrame:
     """Add the sum of ``value`` up to each row, in the order of an integer ``key`` unique in its group.
 
     Rows are summed within blocks of neighbouring keys, and each block starts from the total of
     the blocks before it. The result is lazy and needs no sampling. It reads ``rows`` twice, the
     second time only for the key and the value; materialize them first if they are costly.
+
+    A known ``spread`` between the least and the greatest key spares the levels of blocks that it cannot fill.
     """
-    return _running_total(rows, key, value, name, by, _BLOCK_BITS)
+    levels = sum(spread >> (_TOP_BITS + sum(_BLOCK_BITS[:level])) > 0 for level in range(len(_BLOCK_BITS)))
+    return _running_total(rows, key, value, name, by, _BLOCK_BITS[:levels])
 
 
 def dense_ids(

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from prizeledger.functions.numbers import quotient_up
 from prizeledger.functions.sql import quoted
 from prizeledger.schemas import no_rows
-from prizeledger.session import hadoop_path
+from prizeledger.session import hadoop_path, materialize
 from prizeledger.sources.versions import Version
 
 # The most findings that a bucket is meant to hold, unless the session has this setting.
@@ -62,7 +62,7 @@ class Buckets:
         hot = findings.groupBy("contest").count().where(F.col("count") > mean)
         # Files of a quarter bucket spread evenly over the tasks that write them.
         files = quotient_up(4 * F.col("count"), mean)
-        return cls(count, mean, hot.select(F.col("contest").alias("hot_contest"), files.alias("files")))
+        return cls(count, mean, materialize(hot.select(F.col("contest").alias("hot_contest"), files.alias("files"))))
 
     def write(self, version: Version, table: str, rows: DataFrame, key: str, order: list[str]) -> None:
         """Store a table whose column ``key`` is the contest, with each file sorted in an ``order``."""
