@@ -9,7 +9,8 @@
 5. Windows that met a block and were not in it can still equal one another. They go through the same steps again,
    now with whole windows as anchors, until none is left.
 
-Hashes only decide what meets. Every span is established by comparing words.
+Hashes only decide what meets. Every span is established by comparing words. To keep first copies, the reference takes
+the earliest occurrence of each anchor, so that every factor points backwards, and the sources are left alone.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -40,13 +41,19 @@ _PIECE = [*_DOCUMENT, "start"]
 _PIECE_SCHEMA = "doc_id long, origin long, start long"
 
 
-def remove_repeated_spans(docs: DataFrame, window: int = 35, block_words: int = BLOCK_WORDS) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, window: int = 35, block_words: int = BLOCK_WORDS, keep_first: bool = False
+) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_words``, ``n_removed``, ``spans`` and ``text``.
 
     Words are split at ASCII white space and compared as they are. A word is removed if it lies in ``window``
     consecutive words that also stand anywhere else, the same document included; no copy is spared. ``spans`` lists
     the removed words from ``start`` up to ``end``, counted from 0, and ``text`` has the others, joined by spaces.
 
+    With ``keep_first``, a window counts only if it also starts earlier: in the same document or in one with a smaller
+    id. A first copy then stays, except where a later window overlaps it. Null ids come last, and a hash of the texts
+    orders documents with one id.
+
     Texts of any length are read whole, and one shorter than a window keeps all its words. A null text has none and
     gives an empty one. Rows that agree in both id and text are one document, not copies, and each gets its result.
     Rows with a null id, or with one id and different texts, are ordinary documents. No rows give no rows. Other
@@ -60,10 +67,11 @@ def remove_repeated_spans(docs: DataFrame, window: int = 35, block_words: int =
 
     pieces, anchor_words, spans = texts.withColumn("start", F.lit(0).cast("long")), (window + 2) // 3, []
     while not spans or not pieces.isEmpty():
-        outcome = materialize(_factored(_passages(pieces, window, anchor_words, block_words), window))
+        routes = _routes(pieces, window, anchor_words, block_words, keep_first)
+        outcome = materialize(_factored(_passages(pieces, routes, window, block_words), window))
         spans.append(outcome.where(F.col("text").isNull()))
-        pieces, anchor_words = outcome.dropna(subset="text").drop("end"), window
-    return _without(texts, stack(*spans))
+        pieces, anchor_words = outcome.dropna(subset="text").drop("end", "reference"), window
+    return _without(texts, stack(*spans).where("NOT reference") if keep_first else stack(*spans))
 
 
 @dataclass(frozen=True)
@@ -129,7 +137,7 @@ def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left ^ (left >> 32)) * np.uint64(0x9E3779B97F4A7C15) + right
 
 
-def _routes(pieces: DataFrame, window: int, anchor_words: int, block_words: int) -> DataFrame:
+def _routes(pieces: DataFrame, window: int, anchor_words: int, block_words: int, earliest: bool) -> DataFrame:
     """The occurrences of recurring anchors, each with its ``block`` and whether it is that block's ``reference``."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,9 +147,11 @@ def _routes(pieces: DataFrame, window: int, anchor_words: int, block_words: int)
 
     occurrences = materialize(pieces.mapInArrow(find, f"{_PIECE_SCHEMA}, anchor long, first long, windows long"))
     place = F.col("origin") + F.col("start") + F.col("first")
+    # Where any occurrence will do, the least of plain numbers spares Spark a sort.
+    source = F.min_by(place, F.struct(F.isnull("doc_id"), "doc_id", place)) if earliest else F.min(place)
     recurring = materialize(
         occurrences.groupBy("anchor")
-        .agg(F.min(place).alias("source"), (F.count("*") > 1).alias("recurs"))
+        .agg(source.alias("source"), (F.count("*") > 1).alias("recurs"))
         .where("recurs")
     )
     # An anchor serves half of the windows that could choose it, and brings its passage's other words with it.
@@ -152,11 +162,11 @@ def _routes(pieces: DataFrame, window: int, anchor_words: int, block_words: int)
     )
 
 
-def _passages(pieces: DataFrame, window: int, anchor_words: int, block_words: int) -> DataFrame:
+def _passages(pieces: DataFrame, routes: DataFrame, window: int, block_words: int) -> DataFrame:
     """The text around recurring anchors, in passages that each go to a ``share`` of one ``block``."""
     route = F.struct("first", "windows", "block", "reference")
-    routes = _routes(pieces, window, anchor_words, block_words).groupBy(*_PIECE)
-    routed = lookup(pieces, materialize(routes.agg(F.sort_array(F.collect_set(route)).alias("routes"))), _PIECE)
+    per_piece = routes.groupBy(*_PIECE).agg(F.sort_array(F.collect_set(route)).alias("routes"))
+    routed = lookup(pieces, materialize(per_piece), _PIECE)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -207,7 +217,8 @@ def _factored(passages: DataFrame, window: int) -> DataFrame:
         (ordered,) = tile.sort_by("reference").combine_chunks().to_batches()
         return _factor_tile(ordered, window)
 
-    return passages.groupBy("block", "share").applyInArrow(factor, f"{_PIECE_SCHEMA}, end long, text string")
+    schema = f"{_PIECE_SCHEMA}, end long, reference boolean, text string"
+    return passages.groupBy("block", "share").applyInArrow(factor, schema)
 
 
 def _factor_tile(tile: pa.RecordBatch, window: int) -> pa.Table:
@@ -228,7 +239,8 @@ def _factor_tile(tile: pa.RecordBatch, window: int) -> pa.Table:
         if with_text:
             places = WordPlaces.of(rows["text"])
             texts = places.excerpts(places.firsts[owners] + firsts, counts)
-        return pa.table({**keys, "end": keys["start"] + counts, "text": texts})
+        in_reference = rows["reference"].take(owners)
+        return pa.table({**keys, "end": keys["start"] + counts, "reference": in_reference, "text": texts})
 
     asked = _covered(len(passages.windows), passages.starts, passages.ends - window + 1)
     found = _covered(len(passages.windows), copies.start, copies.start + copies.length - window + 1)

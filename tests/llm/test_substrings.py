@@ -24,12 +24,18 @@ def windows_of(words, window):
     return [tuple(words[start : start + window]) for start in range(len(words) - window + 1)]
 
 
-def brute_force(docs, window):
+def brute_force(docs, window, keep_first=False):
     split = {(key, text or ""): [word.decode() for word in (text or "").encode().split()] for key, text in docs}
     counts = Counter(passage for words in split.values() for passage in windows_of(words, window))
+    firsts = {}
+    for doc in sorted(split, key=lambda doc: (doc[0] is None, doc[0] or 0)) if keep_first else ():
+        for start, passage in enumerate(windows_of(split[doc], window)):
+            firsts.setdefault(passage, (*doc, start))
+    spared = set(firsts.values())
     for doc_id, text in docs:
         words = split[doc_id, text or ""]
         starts = [start for start, passage in enumerate(windows_of(words, window)) if counts[passage] > 1]
+        starts = [start for start in starts if (doc_id, text, start) not in spared]
         removed = {start + step for start in starts for step in range(window)}
         runs = [list(run) for gone, run in groupby(range(len(words)), removed.__contains__) if gone]
         kept = " ".join(word for place, word in enumerate(words) if place not in removed)
@@ -38,7 +44,8 @@ def brute_force(docs, window):
 
 def assert_like_brute_force(spark, docs, window, **options):
     result = remove_repeated_spans(with_clashing_columns(frame(spark, DOCS, docs)).repartition(3), window, **options)
-    assert sorted(rows_of(result), key=repr) == sorted(brute_force(docs, window), key=repr)
+    expected = brute_force(docs, window, options.get("keep_first", False))
+    assert sorted(rows_of(result), key=repr) == sorted(expected, key=repr)
 
 
 def packed(kind, sequences, window):
@@ -113,6 +120,17 @@ def test_odd_rows(spark):
     assert_like_brute_force(spark, docs, 35)
 
 
+def test_first_copies_can_be_kept(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_PASSAGE_WINDOWS", 16)
+    chance, story = random.Random(4), " ".join(prose(1, 80))
+    docs = [(number, " ".join(chance.choices("abc", k=chance.randrange(90)))) for number in range(60)]
+    docs += [(None, story), (70, story), (-3, story), (-3, story), (71, None), (72, ""), (73, "again " * 30)]
+    docs += [(74, " ".join([*prose(2, 20), "between", *prose(2, 20)]))]
+    assert_like_brute_force(spark, docs, 9, block_words=200, keep_first=True)
+    removed = {doc_id: n_removed for doc_id, _, n_removed, *_ in brute_force(docs, 9, keep_first=True)}
+    assert [removed[doc_id] for doc_id in (-3, 70, None, 73, 74)] == [0, 80, 80, 29, 20]
+
+
 def test_colliding_hashes_cost_time_but_no_error(spark, monkeypatch):
     monkeypatch.setattr(substrings, "_chained", lambda left, right: left)
     texts = ["a b x", "a c y", "a c z", "a d"]
