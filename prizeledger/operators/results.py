@@ -32,8 +32,8 @@ def tallies(awards: DataFrame, by: Sequence[str] = ("contest", "handle"), *more:
 def standings(tallied: DataFrame) -> DataFrame:
     """Round tallies, once. The stored tables reserve the solo counts; ``issues.solo_findings`` has real ones."""
     solos = dict.fromkeys(["high_solo", "med_solo"], F.lit(0).cast("long"))
-    rounded = tallied.withColumns({"handle_norm": F.lower("handle"), "prize_money_usd": to_cents("award_usd"), **solos})
-    return rounded.drop("award_usd")
+    folded = {} if "handle_norm" in tallied.columns else {"handle_norm": F.lower("handle")}
+    return tallied.withColumns({**folded, "prize_money_usd": to_cents("award_usd"), **solos}).drop("award_usd")
 
 
 def all_time(lines: DataFrame) -> DataFrame:

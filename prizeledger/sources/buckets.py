@@ -55,28 +55,36 @@ class Buckets:
     def fitting(cls, findings: DataFrame, rows: int) -> "Buckets":
         """The buckets for findings with a ``contest`` column, whose number of ``rows`` is known."""
         spark = findings.sparkSession
-        limit = int(spark.conf.get(BUCKET_ROWS_SETTING, None) or DEFAULT_BUCKET_ROWS)
         busy_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_BUCKET_ROWS)
-        count = min(max(1, busy_cores, math.ceil(rows / limit)), _MAX_BUCKETS)
+        count = min(max(1, busy_cores, math.ceil(rows / bucket_rows(spark))), _MAX_BUCKETS)
         mean = max(1, math.ceil(rows / count))
         hot = findings.groupBy("contest").count().where(F.col("count") > mean)
         # Files of a quarter bucket spread evenly over the tasks that write them.
         files = quotient_up(4 * F.col("count"), mean)
         return cls(count, mean, materialize(hot.select(F.col("contest").alias("hot_contest"), files.alias("files"))))
 
-    def write(self, version: Version, table: str, rows: DataFrame, key: str, order: list[str]) -> None:
-        """Store a table whose column ``key`` is the contest, with each file sorted in an ``order``."""
+    def dealt(self, rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+        """Bring each bucket's rows to one task, and spread those of hot contests by the columns of the ``order``."""
         # Fewer contests than there are buckets can exceed the mean.
         marked = rows.join(F.broadcast(self.hot), F.col(key) == F.col("hot_contest"), "left")
         # Rows of other contests are dealt by the very hash of the buckets, so each bucket becomes one file.
         task = F.concat_ws("/", key, F.pmod(F.xxhash64(*order), "files"))
-        dealt = marked.repartition(self.count, task).select(*rows.columns, F.col("files").isNotNull().alias("hot"))
+        return marked.repartition(self.count, task).select(*rows.columns, F.col("files").isNotNull().alias("hot"))
+
+    def write(self, version: Version, table: str, rows: DataFrame, key: str, order: list[str]) -> None:
+        """Store a table whose column ``key`` is the contest, with each file sorted in an ``order``."""
+        dealt = self.dealt(rows, key, order)
         writer = dealt.write.options(path=_absolute(version.spark, version.path(table)), **parquet_options(self.rows))
         with _table_name(version.spark) as name:
             writer.format("parquet").partitionBy("hot").bucketBy(self.count, key).sortBy(*order).saveAsTable(name)
         version.write_note(f"{table}_{_BUCKETS}", {"key": key, "count": self.count})
 
 
+def bucket_rows(spark: SparkSession) -> int:
+    """The most rows that a bucket is meant to hold in this session."""
+    return int(spark.conf.get(BUCKET_ROWS_SETTING, None) or DEFAULT_BUCKET_ROWS)
+
+
 def parquet_options(file_rows: int = DEFAULT_BUCKET_ROWS) -> dict[str, str]:
     """The options that let lookups skip most of a file with that many rows."""
     group_rows = max(file_rows // _GROUPS_PER_FILE, _MIN_GROUP_ROWS)

@@ -5,7 +5,7 @@ micro-batches and restarted jobs harmless. A table has one writer at a time.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,6 +56,7 @@ class KeyedTable:
     The rows lie in buckets, by a hash of the first key column or of the SQL expression
     ``bucket_by`` over it. A step writes the buckets that it touches anew, into its own folder, and notes the latest
     step of every bucket. Reading is a plain scan of those partitions, and older steps still give the earlier states.
+    Any ``options`` go to the Parquet writer.
     """
 
     spark: SparkSession
@@ -63,6 +64,7 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     bucket_by: str | None = None
+    options: Mapping[str, str] | None = None
 
     def next_step(self) -> int:
         """The lowest step that has yet to be stored."""
@@ -91,7 +93,7 @@ class KeyedTable:
         )
         arranged = placed.hint("rebalance", "bucket").sortWithinPartitions(*_FOLDERS.names, *self.key)
         with publish(self.spark, self.root, step, full=len(touched) == len(latest)) as version:
-            version.write(_ROWS, arranged, _FOLDERS.names)
+            version.write(_ROWS, arranged, _FOLDERS.names, **self.options or {})
             version.write_note(_LATEST_STEPS, [step if bucket in touched else old for bucket, old in enumerate(latest)])
 
     def add(self, step: int, increments: DataFrame, delete_if: Column | None = None) -> None:

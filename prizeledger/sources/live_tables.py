@@ -17,11 +17,16 @@ from prizeledger.schemas import (
     layout,
     no_rows,
 )
+from prizeledger.sources.buckets import bucket_rows, parquet_options
 from prizeledger.sources.incremental import AppendTable, KeyedTable
 from prizeledger.sources.versions import Version
 
 _LINE = ["contest", "handle"]
-_RESULTS = layout(contest=TEXT, handle=TEXT, **CONTEST_DETAILS, **TALLIES)
+_HANDLE = ["handle_norm", "handle"]
+
+# Both aggregates store `handle_norm`, because a scan cannot skip row groups by a column that is computed afterwards.
+_RESULTS = layout(contest=TEXT, handle=TEXT, handle_norm=TEXT, **CONTEST_DETAILS, **TALLIES)
+_LEADERBOARD = layout(handle_norm=TEXT, handle=TEXT, **TALLIES)
 
 
 class LiveTables:
@@ -30,8 +35,9 @@ class LiveTables:
     def __init__(self, spark: SparkSession, root: str):
         self.awards = AppendTable(spark, f"{root}/awards/clean", AWARD_MESSAGES)
         self.contests = KeyedTable(spark, f"{root}/revisions/contests", REVISED_CONTESTS, ["contestid"])
-        self.results = KeyedTable(spark, f"{root}/contest_results", _RESULTS, _LINE)
-        self.leaderboard = KeyedTable(spark, f"{root}/leaderboard", layout(handle=TEXT, **TALLIES), ["handle"])
+        for_lookups = parquet_options(bucket_rows(spark))
+        self.results = KeyedTable(spark, f"{root}/contest_results", _RESULTS, _LINE, options=for_lookups)
+        self.leaderboard = KeyedTable(spark, f"{root}/leaderboard", _LEADERBOARD, _HANDLE, options=for_lookups)
         self.steps_root = f"{root}/steps"
 
     def table(self, name: str, step: Version) -> DataFrame:
