@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from prizeledger import schemas
 from prizeledger.operators.ledger import Ledger
 from prizeledger.plans.catalog import with_row_sets
+from prizeledger.session import settings
 from prizeledger.sources.tables import RAW_TABLES, table_path
 
 Rows = Iterable[Mapping[str, object]]
@@ -134,6 +135,21 @@ def scanned_rows(rows: DataFrame) -> int:
     return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query as if no table were small enough to broadcast, and count the rows that its shuffles write."""
+
+    def written(node) -> int:
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(rows.sparkSession, fixed):
+        planned = rows.select("*")
+        planned.collect()
+    return written(planned._jdf.queryExecution().executedPlan())
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended up with."""
     rows.toArrow()

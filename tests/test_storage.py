@@ -8,13 +8,14 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from prizeledger import session
 from prizeledger.schemas import LONG, layout
 from prizeledger.sources import incremental
 from prizeledger.sources.incremental import BUCKETS_SETTING, AppendTable, KeyedTable
-from prizeledger.sources.versions import NotPublishedError, latest_version, publish, superseded
-from tests.support import frame, physical_plan, scanned_rows, sorted_rows
+from prizeledger.sources.versions import NotPublishedError, Version, latest_version, publish, superseded
+from tests.support import frame, physical_plan, scanned_rows, shuffled_rows, sorted_rows
 
 PAIRS = layout(key=LONG, value=LONG)
 
@@ -101,6 +102,34 @@ def test_a_table_that_outgrows_its_buckets_gets_more_when_it_is_rewritten_anyway
     assert sorted_rows(table.read()) == [(0, 4), *[(key, 2) for key in range(1, 100)], *rows[100:]]
 
 
+def test_a_large_table_shuffles_only_the_groups_that_change(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "LARGE_FILE_BYTES", 0)
+    state = {(key // 4, key % 4): 1 for key in range(8000)}
+    rows = frame(spark, "team long, member long, value long", [(*key, value) for key, value in state.items()])
+    table, written, write = KeyedTable(spark, str(tmp_path), rows.schema, ["team", "member"]), [], Version.write
+    table.upsert(0, rows)
+    monkeypatch.setattr(Version, "write", lambda *given: written.append(given[2]) or write(*given))
+
+    increments = rows.where("team < 40 AND member < 2")
+    table.add(1, increments, delete_if=F.col("member") == 0)
+    table.replace(2, rows.where("team >= 1960").select("team"), frame(spark, rows.schema, [(1999, 7, 5)]))
+    table.replace(2, rows, rows)
+
+    assert len(written) == 2 and all(shuffled_rows(query) < 800 for query in [*written, table.read(increments)])
+    state |= {(team, 1): 2 for team in range(40)}
+    kept = [(team, member, value) for (team, member), value in state.items() if team < 1960 and (member or team >= 40)]
+    assert sorted_rows(table.read()) == [*kept, (1999, 7, 5)]
+
+
+def test_only_a_large_job_gets_more_partitions_and_only_while_it_runs(spark):
+    before = spark.conf.getAll
+    with session.tasks_sized_for(spark, session.ROWS_PER_TASK):
+        assert spark.conf.getAll == before
+    with session.tasks_sized_for(spark, 50 * session.ROWS_PER_TASK):
+        assert ", 50)" in physical_plan(spark.range(9).groupBy(F.col("id") % 2).count())
+    assert spark.conf.getAll == before
+
+
 def fake_session(master, folder):
     context = Mock(master=master, **{"getCheckpointDir.return_value": None})
     return SimpleNamespace(sparkContext=context, conf={session.CHECKPOINT_SETTING: folder})
