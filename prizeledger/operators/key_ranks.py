@@ -1,8 +1,9 @@
 """Dense ids for wide rows, looked up in a bitmap of their keys instead of counted along a sort.
 
 The id of a row is the number of keys up to its own. Every 64 neighbouring keys share one *word* of bits, which is
-stored with the number of keys before it. So only the words are ever put in order. While their table is small enough
-for Spark to broadcast, the rows are numbered where they lie; beyond that, they are joined to it like any other.
+stored with the number of keys before it. So only the words are ever put in order. While they can be broadcast, the
+rows are numbered where they lie; beyond that, they are joined to the words like to any other table. Many words are
+broadcast in *pages* of 64 neighbours, which take a fraction of the memory of a row each.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,12 @@ from prizeledger.session import materialize, measured
 
 _WORD_BITS = 6
 
+# Up to this many words, Spark broadcasts their table of its own accord.
+UNPAGED_WORDS = 200_000
+
+# A full page takes a kilobyte, so this is some tens of megabytes, for up to 268 million keys.
+BROADCAST_PAGES = 1 << 16
+
 
 @dataclass(frozen=True)
 class KeyRanks:
@@ -23,19 +30,23 @@ class KeyRanks:
     keys: DataFrame
     key: str
     words: DataFrame | None
+    pages: DataFrame | None = None
 
     @classmethod
     def of(cls, keys: DataFrame, key: str, spread: int) -> "KeyRanks":
         """Index keys that lie at most ``spread`` apart. Each task folds its own into words before the shuffle."""
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), _place_in_word(key))
+        bit = _bit(key)
         words = keys.groupBy(_word(key).alias("_word")).agg(F.bit_or(bit).alias("_bits"), F.count("*").alias("_keys"))
         counted = running_total(words, "_word", F.col("_keys"), "_through", spread=(spread >> _WORD_BITS) + 1)
 
         def store(rows: DataFrame) -> DataFrame:
             return materialize(rows.selectExpr("_word", "_bits", "_through - _keys AS _before"))
 
-        stored, seen = measured(counted, store, clashes=F.expr("count_if(NOT bit_count(_bits) <=> _keys)"))
-        return cls(keys, key, None if seen["clashes"] else stored)
+        clashes = F.expr("count_if(NOT bit_count(_bits) <=> _keys)")
+        stored, seen = measured(counted, store, clashes=clashes, words=F.count("*"))
+        if seen["clashes"]:
+            return cls(keys, key, None)
+        return cls(keys, key, stored, _pages(stored) if seen["words"] > UNPAGED_WORDS else None)
 
     def numbered(self, rows: DataFrame, name: str = "id") -> DataFrame:
         """Number the rows that have just these keys from 1 without gaps, in the order of the key.
@@ -44,12 +55,34 @@ class KeyRanks:
         """
         if self.words is None:
             return dense_ids(rows, self.key, name=name, keys=self.keys)
-        up_to_own = F.call_function("shiftleft", F.col("_bits"), 63 - _place_in_word(self.key))
-        return (
-            rows.join(self.words, _word(self.key) == F.col("_word"), "left")
-            .withColumn(name, F.col("_before") + F.bit_count(up_to_own))
-            .drop(*self.words.columns)
-        )
+        if self.pages is None:
+            joined = rows.join(self.words, _word(self.key) == F.col("_word"), "left")
+        else:
+            own_word = {part: F.element_at(part, _bits_up_to("_word", "_present")) for part in ("_bits", "_before")}
+            joined = (
+                rows.withColumn("_word", _word(self.key))
+                .join(F.broadcast(self.pages), _word("_word") == F.col("_page"), "left")
+                .withColumns(own_word)
+                .drop("_page", "_present")
+            )
+        return joined.withColumn(name, F.col("_before") + _bits_up_to(self.key, "_bits")).drop(*self.words.columns)
+
+
+def _pages(words: DataFrame) -> DataFrame | None:
+    """Each page's words in order, with a bitmap of those that are present; nothing if the pages are too many."""
+    ordered = F.sort_array(F.collect_list(F.struct("_word", "_bits", "_before")))
+    parts = [ordered[part].alias(part) for part in ("_bits", "_before")]
+    pages = words.groupBy(_word("_word").alias("_page")).agg(F.bit_or(_bit("_word")).alias("_present"), *parts)
+    stored, seen = measured(pages, materialize, pages=F.count("*"))
+    return stored if seen["pages"] <= BROADCAST_PAGES else None
+
+
+def _bit(key: str) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), _place_in_word(key))
+
+
+def _bits_up_to(key: str, bits: str) -> Column:
+    return F.bit_count(F.call_function("shiftleft", F.col(bits), 63 - _place_in_word(key)))
 
 
 def _word(key: str) -> Column:

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from prizeledger.operators import key_ranks
 from prizeledger.operators.key_ranks import KeyRanks
 from prizeledger.session import materialize, settings
 from tests.support import final_plan, frame, rows_of, sorted_rows
@@ -44,3 +45,19 @@ def test_rows_stay_in_place_while_the_words_are_small_and_get_the_same_ids_beyon
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" not in final_plan(joined := ranks.numbered(rows))
         assert all(number == key - key // 10 for key, number in rows_of(joined, "key", "id"))
+
+
+@pytest.mark.parametrize("case", [case for case in KEYS if KEYS[case]])
+def test_pages_keep_rows_in_place_when_the_words_are_too_many_to_broadcast(spark, monkeypatch, case):
+    monkeypatch.setattr(key_ranks, "UNPAGED_WORDS", 0)
+    rows, ranks = ranks_of(spark, KEYS[case])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not re.search(r"\bExchange|Sort|Window", final_plan(numbered := ranks.numbered(rows)))
+    assert numbered.columns == ["key", "place", "id"]
+    assert sorted_rows(numbered, "id", "key") == list(enumerate(sorted(KEYS[case]), 1))
+
+
+def test_too_many_pages_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(key_ranks, "UNPAGED_WORDS", 0)
+    monkeypatch.setattr(key_ranks, "BROADCAST_PAGES", 10)
+    assert ranks_of(spark, KEYS["scattered"])[1].pages is None
