@@ -1,17 +1,24 @@
 """The network of handles that report the same issues. All results are exact."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prizeledger.functions.numbers import quotient_up, ratio
+from prizeledger.operators.dealing import by_pair, with_lanes
 from prizeledger.operators.graphs import connected_components, iterate, node_values
 from prizeledger.operators.joins import lookup, stack
 from prizeledger.operators.overlaps import FinderGraph, OverlapRule, meet_on_issue, overlapping_pairs, twin_classes
-from prizeledger.session import materialize, run_together
+from prizeledger.session import materialize, measured, run_together, tasks_sized_for
 
 # When neighbours are counted, the finders of an issue with more than this many are never listed in pairs.
 LARGE_CROWD = 128
 
+# PageRank settles about this many finds in one task, but never an issue with more than `HUGE_CROWD` finders.
+BLOCK_FINDS = 4_000_000
+HUGE_CROWD = 50_000
+
 
 def _name_pairs(pairs: DataFrame, handles: DataFrame) -> DataFrame:
     """Replace the ids of each pair with ``handle_a`` and ``handle_b``, in alphabetical order."""
@@ -115,10 +122,14 @@ def neighbour_counts(finds: DataFrame) -> DataFrame:
         .join(others, "issue_id")
         .where(F.col("handle_id") < F.col("other_id"))
     )
-    through_small = (
+    uncounted = (
         lookup(candidates, touching, ["class_id", "other_size", "word"], "left")
         .where(F.coalesce(F.col("bits").bitwiseAND(F.col("bit")), F.lit(0)) == 0)
         .select("handle_id", "other_id")
+    )
+    (ends,) = finds.where(F.col("crowd") <= LARGE_CROWD).agg(F.sum(F.col("crowd") - 1)).first()
+    through_small = (
+        by_pair(uncounted, "handle_id", "other_id", (ends or 0) // 2)
         .distinct()
         .select(F.explode(F.array("handle_id", "other_id")).alias("handle_id"), F.lit(1).alias("count"))
     )
@@ -149,44 +160,52 @@ def _touching_classes(in_large: DataFrame, classes: DataFrame) -> DataFrame:
 def page_rank(finds: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each ``handle_id``'s PageRank ``score``, with handles tied by the number of issues they share.
 
-    The ties are never built. Each handle pays into its issues and draws what all finders paid in.
-    It also pays into a private account, from which it draws a negative multiple that cancels its
-    own payments. An iteration is therefore linear in the finds, whatever the size of a crowd.
+    The ties are never built. Each handle pays into its issues and draws what the other finders paid in, so an
+    iteration is linear in the finds, whatever the size of a crowd. The finds stay in blocks of whole contests, and
+    an iteration shuffles just one number each way between a handle and each block that it has finds in.
     """
-    handles = materialize(
-        finds.groupBy("handle_id").agg(F.sum(F.col("crowd") - 1).alias("weight"), F.count("*").alias("shared"))
-    )
-    shared_accounts = lookup(finds, handles, "handle_id").select(
-        "handle_id", "weight", F.col("issue_id").alias("account"), F.lit(1).alias("draw")
-    )
-    private_accounts = handles.select(
-        "handle_id", "weight", F.bitwise_not("handle_id").alias("account"), (-F.col("shared")).alias("draw")
-    )
-    edges = materialize(stack(shared_accounts, private_accounts))
-    handle_count, account_count = edges.agg(F.count_if(F.col("draw") < 0), F.count_distinct("account")).first()
-    even_score = 1 / max(handle_count, 1)
+    spark, is_huge = finds.sparkSession, F.col("crowd") > HUGE_CROWD
+    marked, rows = with_lanes(finds, "contest", "issue_id")
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(rows / BLOCK_FINDS))
+    placed = marked.withColumn("block", F.when(~is_huge, F.pmod(F.hash("contest", "lane"), F.lit(blocks))))
+    weight = F.sum(F.col("crowd") - 1).alias("weight")
+    routes = placed.groupBy("handle_id").agg(weight, F.collect_set("block").alias("blocks"))
+    handles, seen = measured(routes, materialize, handles=F.count("*"))
+    in_blocks = placed.where(~is_huge).select("block", "handle_id", "issue_id").repartitionById(blocks, F.col("block"))
+    in_huge = finds.where(is_huge).select("handle_id", "issue_id")
+    huge_issues = in_huge.select("issue_id").distinct().count()
+    even_score = 1 / max(seen["handles"], 1)
+
+    def through_blocks(payments: DataFrame) -> DataFrame:
+        sent = payments.select(F.explode("blocks").alias("block"), "handle_id", "paid")
+        paid = in_blocks.join(sent.repartitionById(blocks, F.col("block")).hint("shuffle_hash"), ["block", "handle_id"])
+        return paid.withColumn("balance", F.sum("paid").over(Window.partitionBy("issue_id", "block")))
+
+    def through_huge(payments: DataFrame) -> DataFrame:
+        paid = node_values(in_huge, payments.drop("blocks"), "handle_id", seen["handles"])
+        return node_values(paid, paid.groupBy("issue_id").agg(F.sum("paid").alias("balance")), "issue_id", huge_issues)
 
     def step(scores: DataFrame) -> DataFrame:
-        balances = (
-            node_values(edges, scores, "handle_id", handle_count)
-            .groupBy("account")
-            .agg(F.sum(F.col("score") / F.col("weight")).alias("balance"))
-        )
-        drawn = F.sum(F.col("balance") * F.col("draw"))
-        return (
-            node_values(edges, balances, "account", account_count)
-            .groupBy("handle_id")
-            .agg(((1 - damping) * even_score + damping * drawn).alias("score"))
-        )
+        share = (F.col("score") / F.col("weight")).alias("paid")
+        payments = scores.join(handles, "handle_id").select("handle_id", "blocks", share)
+        if huge_issues:
+            # A plan that read the payments several times would multiply in size with every iteration.
+            payments = materialize(payments)
+            settled = stack(through_blocks(payments), through_huge(payments))
+        else:
+            settled = through_blocks(payments)
+        drawn = F.sum(F.col("balance") - F.col("paid"))
+        return settled.groupBy("handle_id").agg(((1 - damping) * even_score + damping * drawn).alias("score"))
 
     return iterate(handles.select("handle_id", F.lit(even_score).alias("score")), step, iterations)
 
 
 def handle_centrality(graph: FinderGraph, iterations: int = 20) -> DataFrame:
     """The number of neighbours and the PageRank score of every handle that shares an issue."""
-    neighbours, scores = run_together(
-        graph.finds.sparkSession,
-        [lambda: materialize(neighbour_counts(graph.finds)), lambda: page_rank(graph.finds, iterations)],
-    )
+    spark = graph.finds.sparkSession
+    with tasks_sized_for(spark, graph.finds.count()):
+        neighbours, scores = run_together(
+            spark, [lambda: materialize(neighbour_counts(graph.finds)), lambda: page_rank(graph.finds, iterations)]
+        )
     named = graph.handles.join(neighbours, "handle_id").join(scores, "handle_id")
     return named.select("handle_norm", "neighbours", "score")

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prizeledger.functions.numbers import quotient_up
+from prizeledger.operators.dealing import with_lanes
 from prizeledger.operators.graphs import with_node_ids
 from prizeledger.operators.issues import ISSUE, issue_awards
 from prizeledger.operators.joins import lookup, stack
-from prizeledger.session import PARTITIONS_SETTING, materialize, run_together
+from prizeledger.session import PARTITIONS_SETTING, materialize, partitions_for, tasks_sized_for
 
 # When the finders of one issue must meet, a task takes about this many of them from one side.
 TILE_SIZE = 1_000
@@ -33,15 +34,30 @@ class FinderGraph:
     @classmethod
     def from_awards(cls, kept: DataFrame) -> "FinderGraph":
         """Build and materialize the graph. Case and repeated awards make no difference."""
-        named = materialize(issue_awards(kept).select(*ISSUE, "handle_norm").distinct())
-        per_handle = named.groupBy("handle_norm").agg(F.count("*").alias("issues"))
-        per_issue = named.groupBy(*ISSUE).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-        handles, issues = run_together(
-            kept.sparkSession,
-            [lambda: with_node_ids(per_handle, "handle_id"), lambda: with_node_ids(per_issue, "issue_id")],
-        )
-        finds = lookup(lookup(named, issues, ISSUE), handles, "handle_norm")
-        return cls(handles, materialize(finds.select("handle_id", "issues", "issue_id", "contest", "crowd")))
+        awards, rows = with_lanes(issue_awards(kept).select(*ISSUE, "handle_norm"), "contest", "handle_norm")
+        with tasks_sized_for(kept.sparkSession, rows):
+            named = materialize(_finds_by_lane(awards, rows))
+            handles = with_node_ids(named.groupBy("handle_norm").agg(F.count("*").alias("issues")), "handle_id")
+            finds = lookup(_lanes_united(named).where(F.col("crowd") > 1), handles, "handle_norm")
+            return cls(handles, materialize(finds.select("handle_id", "issues", "issue_id", "contest", "crowd")))
+
+
+def _finds_by_lane(awards: DataFrame, rows: int) -> DataFrame:
+    """The distinct finds, with an ``issue_id`` and a ``crowd`` for each lane of an issue, all from one shuffle."""
+    part = Window.partitionBy(*ISSUE, "lane")
+    return (
+        awards.repartition(partitions_for(awards.sparkSession, rows), *ISSUE, "lane")
+        .distinct()
+        .withColumn("issue_id", F.monotonically_increasing_id())
+        .withColumns({"issue_id": F.min("issue_id").over(part), "crowd": F.count("*").over(part)})
+    )
+
+
+def _lanes_united(named: DataFrame) -> DataFrame:
+    """Give each issue that lies in several lanes one id and its whole crowd."""
+    cut = named.where(F.col("lane").isNotNull())
+    issues = cut.groupBy(*ISSUE).agg(F.min("issue_id").alias("issue_id"), F.count("*").alias("crowd"))
+    return stack(named.where(F.col("lane").isNull()), lookup(cut.drop("issue_id", "crowd"), issues, ISSUE))
 
 
 @dataclass(frozen=True)

@@ -7,10 +7,10 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from prizeledger.operators import graphs, network, overlaps
+from prizeledger.operators import dealing, graphs, network, overlaps
 from prizeledger.operators.overlaps import FinderGraph
 from prizeledger.plans.network import queries
-from tests.support import assert_same_rows, exact, frame, rows_of, sorted_rows
+from tests.support import assert_same_rows, exact, frame, rows_of, shuffled_rows, sorted_rows
 
 
 def issue_sets(finds):
@@ -95,6 +95,23 @@ def test_the_ways_taken_for_large_inputs_give_the_same_results(spark, monkeypatc
     assert_same_rows(sorted_rows(network.handle_centrality(graph, iterations=3)), brute_force_centrality(issues, 3))
 
 
+def test_centrality_is_the_same_when_contests_and_issues_are_too_large_for_a_task(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "LANE_ROWS", 90)
+    monkeypatch.setattr(network, "HUGE_CROWD", 20)
+    rng = random.Random(5)
+    picks = [(int(rng.paretovariate(0.5)) % 40, f"h{rng.randrange(60)}") for _ in range(400)]
+    finds = [(str(issue % 4), f"H-{issue}", handle) for issue, handle in picks]
+    scores = sorted_rows(network.handle_centrality(graph_of(spark, finds), iterations=3))
+    assert_same_rows(scores, brute_force_centrality(issue_sets(finds), 3))
+
+
+def test_an_iteration_of_page_rank_shuffles_nothing_per_issue(spark):
+    finds = [("1", f"H-{issue}", f"h{(issue + n) % 10}") for issue in range(1000) for n in range(3)]
+    graph = graph_of(spark, finds)
+    two, three = (shuffled_rows(network.page_rank(graph.finds, iterations)) for iterations in (2, 3))
+    assert 0 < three - two < 100
+
+
 CROWD = 100_000
 
 
