@@ -13,6 +13,7 @@ from prizeledger.operators.overlaps import FinderGraph, OverlapRule, meet_on_iss
 from prizeledger.session import materialize, measured, run_together, tasks_sized_for
 
 # When neighbours are counted, the finders of an issue with more than this many are never listed in pairs.
+# When overlaps are counted, they are listed only where prefix filtering cannot avoid it.
 LARGE_CROWD = 128
 
 # PageRank settles about this many finds in one task, but never an issue with more than `HUGE_CROWD` finders.
@@ -42,7 +43,7 @@ def co_finder_pairs(graph: FinderGraph, min_shared: int = 3) -> DataFrame:
     def enough(*_issues: Column) -> Column:
         return F.lit(min_shared)
 
-    return _name_pairs(overlapping_pairs(graph.finds, OverlapRule(enough, enough, enough)), graph.handles)
+    return _name_pairs(overlapping_pairs(graph.finds, OverlapRule(enough, enough, enough), LARGE_CROWD), graph.handles)
 
 
 def similar_handles(graph: FinderGraph, min_issues: int = 5, min_percent: int = 50) -> DataFrame:
@@ -56,7 +57,7 @@ def similar_handles(graph: FinderGraph, min_issues: int = 5, min_percent: int =
         least_as_smaller=lambda issues: required(issues, issues),
         least_as_larger=lambda issues: quotient_up(issues * min_percent, 100),
     )
-    pairs = overlapping_pairs(graph.finds.where(F.col("issues") >= min_issues), rule)
+    pairs = overlapping_pairs(graph.finds.where(F.col("issues") >= min_issues), rule, LARGE_CROWD)
     shared = F.col("shared_issues")
     similarity = ratio(shared, F.col("issues_a") + F.col("issues_b") - shared)
     return _name_pairs(pairs, graph.handles).select("handle_a", "handle_b", shared, similarity.alias("similarity"))
@@ -78,7 +79,7 @@ def co_finder_groups(graph: FinderGraph, min_shared: int = 3, min_percent: int =
     classes = twin_classes(linkable.select("handle_id", "issues", "issue_id"))
     delegates = classes.where(F.col("handle_id") == F.col("class_id"))
     rule = OverlapRule(lambda _smaller, larger: enough(larger), enough, enough)
-    pairs = overlapping_pairs(lookup(graph.finds, delegates, "handle_id", "left_semi"), rule)
+    pairs = overlapping_pairs(lookup(graph.finds, delegates, "handle_id", "left_semi"), rule, LARGE_CROWD)
     links = materialize(pairs.select("a", "b"))
 
     both_ways = stack(links.toDF("class_id", "handle_id"), links.toDF("handle_id", "class_id"))

@@ -1,4 +1,4 @@
-"""An exact join of handles on the overlap of their issues, which avoids pairing a crowd's members."""
+"""An exact join of handles on the overlap of their issues, which avoids pairing a large crowd's members."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,17 +7,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prizeledger.functions.numbers import quotient_up
-from prizeledger.operators.dealing import with_lanes
+from prizeledger.operators.dealing import by_pair, with_lanes
 from prizeledger.operators.graphs import with_node_ids
 from prizeledger.operators.issues import ISSUE, issue_awards
 from prizeledger.operators.joins import lookup, stack
-from prizeledger.session import PARTITIONS_SETTING, materialize, partitions_for, tasks_sized_for
+from prizeledger.session import materialize, measured, partitions_for, tasks_sized_for
 
 # When the finders of one issue must meet, a task takes about this many of them from one side.
 TILE_SIZE = 1_000
 
 _NO_CUT = 2**63 - 1
 
+# Two handles, and how many issues they must share.
+_PAIR = ("a", "b", "required")
+
 
 @dataclass(frozen=True)
 class FinderGraph:
@@ -88,30 +91,42 @@ def twin_classes(finds: DataFrame) -> DataFrame:
 
 def meet_on_issue(left: DataFrame, right: DataFrame) -> DataFrame:
     """Join two tables on ``issue_id``, cutting an issue with many ``left`` rows into tiles for separate tasks."""
-    per_issue = left.groupBy("issue_id").agg(quotient_up(F.count("*"), TILE_SIZE).alias("tiles"))
-    crowded = materialize(per_issue.where(F.col("tiles") > 1))
+    per_issue = left.groupBy("issue_id").count().withColumn("tiles", quotient_up(F.col("count"), TILE_SIZE))
+    crowded, seen = measured(
+        per_issue, lambda issues: materialize(issues.where(F.col("tiles") > 1).drop("count")), size=F.sum("count")
+    )
     tiles = F.coalesce("tiles", F.lit(1))
     in_one_tile = lookup(left, crowded, "issue_id", "left").withColumn("tile", F.pmod(F.xxhash64(*left.columns), tiles))
     in_every_tile = lookup(right, crowded, "issue_id", "left").withColumn(
         "tile", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
     )
-    # The join yields far more than it reads, so the size of its input must not decide how many tasks it gets.
-    partitions = int(left.sparkSession.conf.get(PARTITIONS_SETTING))
+    # The join yields far more than it reads, so Spark must not merge its tasks for the small size of their input.
+    partitions = partitions_for(left.sparkSession, seen["size"])
     keys = ["issue_id", "tile"]
     tiled = in_one_tile.drop("tiles").repartition(partitions, *keys).hint("merge")
     return in_every_tile.drop("tiles").join(tiled, keys).drop("tile")
 
 
-def overlapping_pairs(finds: DataFrame, rule: OverlapRule) -> DataFrame:
-    """All pairs that meet ``rule``: ``a``, ``b``, ``issues_a``, ``issues_b``, ``shared_issues``, ``shared_contests``.
+def overlapping_pairs(finds: DataFrame, rule: OverlapRule, large_crowd: int) -> DataFrame:
+    """All pairs that meet ``rule``: ``a``, ``b``, ``shared_issues`` and ``shared_contests``.
 
     A handle that must share ``k`` issues holds back up to ``k - 1`` of its most crowded ones: any
     partner also shares one of the rest. Only those are joined, and the held-back issues are then
     looked up for the pairs that can still qualify. An issue that everybody found therefore
     produces no pairs by itself, and no pair is lost. This is prefix filtering (Xiao, Wang, Lin and
     Yu, "Efficient similarity joins for near duplicate detection", 2008).
+
+    Only issues with more than ``large_crowd`` finders are held back, since the others cost less to pair than to look
+    up. Two handles that hold nothing back are settled by a single shuffle, and stored only if they qualify.
     """
-    marked = materialize(lookup(finds, _cuts(finds, rule), "handle_id"))
+    cuts = _cuts(finds.where(F.col("crowd") > large_crowd), rule)
+    uncut = {"cut_a": _NO_CUT, "cut_b": _NO_CUT, "held_a": 0, "held_b": 0}
+    marked, seen = measured(
+        lookup(finds, cuts, "handle_id", "left").fillna(uncut),
+        materialize,
+        ends=F.sum(F.when(F.col("crowd") < F.col("cut_a"), F.col("crowd") - 1)),
+        held=F.max(F.greatest("held_a", "held_b")),
+    )
 
     def side(name: str) -> DataFrame:
         return marked.where(F.col("crowd") < F.col(f"cut_{name}")).select(
@@ -123,29 +138,43 @@ def overlapping_pairs(finds: DataFrame, rule: OverlapRule) -> DataFrame:
             f"held_{name}",
         )
 
-    pair = ["a", "b", "issues_a", "issues_b"]
     smaller, larger = F.col("issues_a"), F.col("issues_b")
     required = rule.required(smaller, larger)
     # Below the lower cut the join finds every shared issue. All others are held back by that cut's owner.
     a_owns_cut = F.col("cut_a") <= F.col("cut_b")
-    met = materialize(
-        meet_on_issue(side("a"), side("b").drop("contest"))
-        .where(((smaller < larger) | ((smaller == larger) & (F.col("a") < F.col("b")))) & (smaller >= required))
-        .withColumns({"a_owns_cut": a_owns_cut, "held": F.when(a_owns_cut, F.col("held_a")).otherwise(F.col("held_b"))})
-        .groupBy(*pair, "a_owns_cut", "held", "contest")
-        .agg(F.count("*").alias("shared"))
-    )
+    held = F.when(a_owns_cut, F.col("held_a")).otherwise(F.col("held_b"))
+    count = seen["ends"] // 2
+    with tasks_sized_for(finds.sparkSession, count):
+        meetings = (
+            meet_on_issue(side("a"), side("b").drop("contest"))
+            .where(((smaller < larger) | ((smaller == larger) & (F.col("a") < F.col("b")))) & (smaller >= required))
+            .withColumns({"required": required, "a_owns_cut": a_owns_cut, "held": held})
+        )
+        overlaps = (
+            by_pair(meetings.where(F.col("held") == 0).select(*_PAIR, "contest"), "a", "b", count)
+            .groupBy(*_PAIR, "cell", "contest")
+            .count()
+            .groupBy(*_PAIR, "cell")
+            .agg(F.sum("count").alias("shared_issues"), F.count("contest").alias("shared_contests"))
+        )
+        if seen["held"]:
+            overlaps = stack(overlaps, _with_held_back(meetings.where(F.col("held") > 0), marked, finds))
+        return materialize(overlaps.where(F.col("shared_issues") >= F.col("required")).drop("required", "cell"))
+
+
+def _with_held_back(meetings: DataFrame, marked: DataFrame, finds: DataFrame) -> DataFrame:
+    """The whole overlap of the pairs that can still qualify once their held-back issues are counted."""
+    met = materialize(meetings.groupBy(*_PAIR, "a_owns_cut", "held", "contest").agg(F.count("*").alias("shared")))
     candidates = (
-        met.groupBy(*pair, "a_owns_cut", "held")
+        met.groupBy(*_PAIR, "a_owns_cut", "held")
         .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") + F.col("held") >= required)
+        .where(F.col("shared") + F.col("held") >= F.col("required"))
     )
-    confirmed = _shared_among_held_back(candidates, marked, finds).select(*pair, "contest", F.lit(1).alias("shared"))
+    confirmed = _shared_among_held_back(candidates, marked, finds).select(*_PAIR, "contest", F.lit(1).alias("shared"))
     return (
         stack(met, confirmed)
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .agg(F.sum("shared").alias("shared_issues"), F.count_distinct("contest").alias("shared_contests"))
-        .where(F.col("shared_issues") >= required)
     )
 
 

@@ -137,3 +137,14 @@ def test_components_of_long_chains(spark):
     edges = spark.range(600).select(F.col("id").alias("a"), (F.col("id") + 2).alias("b"))
     components = graphs.connected_components(edges).groupBy("component").agg(F.min("node"), F.count("*"))
     assert sorted_rows(components.drop("component")) == [(0, 301), (1, 301)]
+
+
+def test_handles_that_meet_once_in_small_crowds_are_never_stored_as_pairs(spark, monkeypatch):
+    # The handles are the points of a grid and the issues its lines, so any two share one issue at most.
+    grid = [(x, y) for x in range(23) for y in range(23)]
+    finds = [(str(slope), f"H-{(y + slope * x) % 23}", f"h{x}/{y}") for x, y in grid for slope in range(5)]
+    finds += [("9", f"H-{issue}", handle) for issue in range(3) for handle in ("ann", "bob")]
+    graph, stored, materialize = graph_of(spark, finds), [], overlaps.materialize
+    monkeypatch.setattr(overlaps, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    assert rows_of(network.co_finder_pairs(graph)) == [("ann", "bob", 3, 1, 3, 3)]
+    assert max(table.count() for table in stored) <= len(finds)
