@@ -1,9 +1,11 @@
 """The history that full refreshes do not keep: the all-time standings after every month."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from prizeledger.operators.ledger import DEFAULT_MIN_YEAR
 from prizeledger.operators.rankings import leaderboard_history
+from prizeledger.session import tasks_sized_for
 from prizeledger.sources.snapshot import Snapshot
 from prizeledger.sources.versions import publish
 
@@ -14,7 +16,10 @@ def publish_history(
     spark: SparkSession, snapshot: Snapshot | str, history_root: str, min_year: int = DEFAULT_MIN_YEAR
 ) -> DataFrame:
     """Replace the history at ``history_root`` with that of a snapshot, and return the stored table."""
-    history = leaderboard_history(Snapshot.open(spark, snapshot).ledger().eligible(min_year))
-    with publish(spark, history_root) as version:
-        version.write(HISTORY, history.sortWithinPartitions("month", "place"))
+    ledger = Snapshot.open(spark, snapshot).ledger()
+    # Spark sorts by a single number without comparing rows.
+    month_and_place = F.shiftleft(F.replace("month", F.lit("-")).cast("long"), 40) + F.col("place")
+    with tasks_sized_for(spark, ledger.kept.count()), publish(spark, history_root) as version:
+        history = leaderboard_history(ledger.eligible(min_year))
+        version.write(HISTORY, history.sortWithinPartitions(month_and_place))
     return version.read(HISTORY, history.schema)

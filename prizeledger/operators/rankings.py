@@ -9,11 +9,11 @@ from prizeledger.functions.money import to_cents, total
 from prizeledger.functions.numbers import percent, share_of_max
 from prizeledger.functions.text import sponsor_name
 from prizeledger.functions.times import year_label
-from prizeledger.operators.joins import with_overall
 from prizeledger.operators.ledger import award_count, is_shown, rolled_up
 from prizeledger.operators.ordering import ranks, top, top_per_group
+from prizeledger.operators.spells import ranks_by_period
 from prizeledger.operators.trends import handle_days, income, payout_measures
-from prizeledger.session import materialize
+from prizeledger.session import materialize, measured, partitions_for
 
 DEFAULT_TOP_N = 20
 
@@ -125,24 +125,33 @@ def leaderboard_history(eligible: DataFrame) -> DataFrame:
     """The all-time standings after each month that has awards, with each handle's best place so far.
 
     A handle stays listed from its first month on, idle or not. Ties share a place. The calendar bounds
-    every window over a handle, and each month is ranked across the cluster.
+    every window over a handle. A total is ranked across the cluster as one row for all months in which it stands,
+    and becomes a line per month only after the last shuffle.
     """
-    career = Window.partitionBy("handle").orderBy("month")
-    active = with_overall(materialize(rolled_up(eligible, "handle", "month")), months=F.collect_set("month"))
-    totals = active.withColumns(
-        {
-            "prize_money_usd": to_cents(F.sum("award_usd").over(career)),
-            "total_reports": F.sum("awards").over(career),
-            "next_active": F.lead("month").over(career),
-        }
+    active, seen = measured(rolled_up(eligible, "handle", "month"), materialize, months=F.collect_set("month"))
+    labels = sorted(seen["months"] or ())
+    months = F.lit(labels).cast("array<string>")
+    career = Window.partitionBy("handle").orderBy("first")
+    totals = active.withColumn("first", F.array_position(months, F.col("month")).cast("int")).select(
+        "handle",
+        "first",
+        F.coalesce(F.lead("first").over(career) - 1, F.lit(len(labels))).alias("last"),
+        to_cents(F.sum("award_usd").over(career)).alias("prize_money_usd"),
+        F.sum("awards").over(career).alias("total_reports"),
     )
-
-    def is_unchanged(month: Column) -> Column:
-        return (month >= F.col("month")) & (F.col("next_active").isNull() | (month < F.col("next_active")))
-
-    lines = totals.select(
-        F.explode(F.filter("months", is_unchanged)).alias("month"), "handle", "prize_money_usd", "total_reports"
-    )
-    return ranks(lines, "prize_money_usd", "handle", by=["month"]).select(
-        *lines.columns, F.col("rank").alias("place"), F.min("rank").over(career).alias("best_place")
+    spells, seen = measured(totals, materialize, lines=F.sum(F.col("last") - F.col("first") + 1))
+    tasks = partitions_for(eligible.sparkSession, seen["lines"])
+    return (
+        ranks_by_period(spells, "prize_money_usd", "handle", tasks)
+        .repartition(tasks, "handle")
+        .withColumn("best_before", F.min(F.array_min("ranks")).over(career.rowsBetween(Window.unboundedPreceding, -1)))
+        .select("*", F.posexplode("ranks").alias("idle", "place"))
+        .select(
+            F.element_at(months, F.col("first") + F.col("idle")).alias("month"),
+            "handle",
+            "prize_money_usd",
+            "total_reports",
+            "place",
+            F.least("best_before", F.array_min(F.slice("ranks", 1, F.col("idle") + 1))).alias("best_place"),
+        )
     )
