@@ -1,9 +1,9 @@
 """From raw documents to shuffled training shards, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds the
-``labels`` and ``benchmark`` tables. All but the last return rows of ``docs`` unchanged, with all their columns.
-A null text counts as an empty one, which no filter rejects. Texts of any length are judged whole, and no documents
-give no documents.
+``labels`` and ``benchmark`` tables. All but the last return rows of ``docs`` unchanged, with all their columns;
+only mixing repeats any. A null text counts as an empty one, which no filter rejects. Texts of any length are judged
+whole, and no documents give no documents.
 """
 
 from argparse import ArgumentParser
@@ -42,13 +42,13 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 @in_small_batches
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out each language that has more than its target share of the stage's input tokens, down to that share.
+    """Bring each language to its target share of the stage's input tokens, by thinning it out or repeating its rows.
 
-    Nothing is repeated, so a language below its share stays whole, and a warning tells by how much it falls short. A
-    corpus on target, in one language or without labels keeps every row. A row goes by what its text looks like, also
-    if its ``lang`` is null, and rows with one ``doc_id`` stay or go together.
+    A row is taken four times at most, and a warning tells by how much a language that is scarcer still falls short. A
+    corpus on target, in one language or without labels keeps every row once. A row goes by what its text looks like,
+    also if its ``lang`` is null, and rows with one ``doc_id`` are taken equally often.
     """
-    return resample(docs, language_mixture(docs, sf_dir, max_rate=1.0))
+    return resample(docs, language_mixture(docs, sf_dir))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

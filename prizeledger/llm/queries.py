@@ -28,6 +28,9 @@ SHARDS = 24
 # The share of the tokens that each language should have in the training mix.
 LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
 
+# How often a document of a scarce language may be taken to reach that share.
+MAX_RATE = 4.0
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
@@ -49,7 +52,7 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     return ToxicityModel.fit(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~held_out()))
 
 
-def language_mixture(docs: DataFrame, data_dir: str, max_rate: float) -> Mixture:
+def language_mixture(docs: DataFrame, data_dir: str, max_rate: float = MAX_RATE) -> Mixture:
     """Rates that give ``docs`` the :data:`LANGUAGE_WEIGHTS`. Only labelled documents' stated language is trusted."""
     labelled = read_corpus_table(docs.sparkSession, data_dir, "labels").select("doc_id")
     languages = docs.select("doc_id", F.col("lang").alias("domain")).join(labelled, "doc_id", "left_semi")
@@ -145,7 +148,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 @in_small_batches
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's posterior over the ``domains``, its rate in the target mix (4 at most) and its drawn copies."""
-    mixture = language_mixture(read_corpus_table(spark, data_dir, "documents"), data_dir, max_rate=4.0)
+    mixture = language_mixture(read_corpus_table(spark, data_dir, "documents"), data_dir)
     domains = F.lit(list(mixture.target)).cast("array<string>").alias("domains")
     return mixture.rates.select("doc_id", "n_tokens", domains, "posterior", "rate", copies().alias("copies"))
 
