@@ -1,6 +1,6 @@
 """Which auditors will take part again within a year."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +30,24 @@ def return_prediction(dated: DataFrame) -> DataFrame:
     if 0 < returns < examples:
         labelled = training.withColumn("label", F.col("returned").cast("double"))
         model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(labelled)
-        handles = model.transform(handles).withColumn("probability", vector_to_array(F.col("probability"))[1])
+        handles = handles.withColumn("probability", _probability(model))
     else:
         # With a single outcome there is nothing to tell apart, and the smoothed rate is the best guess.
         handles = handles.withColumn("probability", F.lit((returns + 1) / (examples + 2)))
     return handles.select("handle_norm", "prior_contests", "returned", "probability")
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's estimate for a row's ``features``.
+
+    ``model.transform`` would send the training summary to the tasks, and with it the session, which cannot be
+    serialized once any of its queries has observed metrics.
+    """
+    features = vector_to_array(F.col("features"))
+    terms = [features[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist())]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def _as_of(months: DataFrame, cutoff: int) -> DataFrame:
     """What was known of each handle before the month ``cutoff``, and whether it took part in the following year."""
     age = F.lit(cutoff) - F.col("month_index")

@@ -15,6 +15,7 @@ from prizeledger.models import aliases, anomalies, recommendations, returns, seg
 from prizeledger.operators.careers import careers
 from prizeledger.operators.ledger import Ledger
 from prizeledger.plans.learning import queries
+from prizeledger.session import materialize, measured
 from prizeledger.sources.tables import NEXT, read_awards, read_ledger
 from tests.support import assert_same_rows, award, contest, exact, ledger_of, rows_of, sorted_rows
 
@@ -69,6 +70,16 @@ def test_return_prediction(spark, data_dir, large_dir):
         assert area_under_curve >= 0.75
 
 
+def test_returns_are_predicted_in_a_session_that_has_observed_metrics(spark):
+    session = spark.newSession()
+    measured(session.range(1), materialize, size=F.count("*"))
+    years = ["2021", "2022", "2023", "2024"]
+    findings = [award(year, handle) for year in years for handle in ("ann", "bob", f"guest of {year}")]
+    ledger = ledger_of(session, [contest(year, f"{year}-06-01") for year in years], findings)
+    chances = dict(rows_of(returns.return_prediction(ledger.dated), "handle_norm", "probability"))
+    assert len(chances) == 5 and 0 < chances["guest of 2021"] < 0.5 < chances["ann"] < 1
+
+
 def test_turnout_forecast(spark, data_dir, large_dir):
     rows = sorted_rows(queries.turnout_forecast(spark, data_dir))
     measures = f"contest, count(DISTINCT handle_norm), bool_or({IN_TEST_PERIOD})"
